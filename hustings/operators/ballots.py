@@ -8,7 +8,7 @@ from hustings.functions.times import SECOND, floor_time
 from hustings.operators.integrity import check_filled, check_lengths, default_vote, refuse
 from hustings.operators.joins import broadcast_if_small, flag_members, narrow_to, salted_join
 from hustings.operators.messages import encode_messages
-from hustings.schemas import CANDIDATES, VOTE_EVENT, VOTERS
+from hustings.schemas import CANDIDATES, VOTE_EVENT, VOTERS, VOTES
 
 
 def judge_ballots(
@@ -51,6 +51,11 @@ def complete_ballots(ballots: DataFrame) -> DataFrame:
     return default_vote(ballots).withColumn("voting_time", moment).drop("received_at")
 
 
+def project_ledger(events: DataFrame) -> DataFrame:
+    """Narrow vote events to what the ledger stores."""
+    return events.select(*VOTES.names, "seq")
+
+
 def assign_uniform(rows: DataFrame, key: str, choices: DataFrame, seed: int = PUBLIC_SEED) -> DataFrame:
     """Add to each row the columns of one row of ``choices``, each equally likely, drawn by ``key``.
 

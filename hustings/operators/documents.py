@@ -28,41 +28,34 @@ _STRICT = {
 def parse_documents(rows: DataFrame, text: Column, layout: StructType) -> DataFrame:
     """Add a column for each field of ``layout``, and ``fault``.
 
-    ``fault`` is null for a well-formed text, else ``not_json_object`` or ``wrong_type``; the fields of such
-    a row mean nothing. Only the texts that fail the first parse are parsed again, to learn why.
+    ``fault`` is null for a well-formed text, else ``not_json_object`` or ``wrong_type``; the fields of such a row
+    mean nothing. Only the texts that fail the first parse are parsed again, to learn why.
     """
     times = [field.name for field in layout if field.dataType == TIMESTAMP]
     as_sent = struct(layout, **dict.fromkeys(times, TEXT))
-    typed = [field for field in as_sent if field.dataType != TEXT]
-    any_type = struct(**{field.name: VariantType() for field in typed})
 
-    first, second = F.col("_first"), F.col("_second")
-    parsed = _evaluate_once(rows, "_first", _parse(text, struct(as_sent, **{_END: BOOLEAN})))
-    retry = F.when(first[_ERROR].isNotNull(), _parse(text, struct(any_type, **{_END: BOOLEAN})))
-    parsed = _evaluate_once(parsed, "_second", retry)
+    def outcome(envelope: Column) -> Column:
+        fault = F.when(~_is_one_object(envelope), _diagnose(text, as_sent))
+        return F.struct(_document(envelope).alias("_document"), fault.alias("_fault"))
+
+    # Through a generator, or the optimiser would copy the parse into every filter on one of its fields.
+    parsed = rows.select("*", F.inline(F.transform(F.array(_parse(text, _with_marker(as_sent))), outcome)))
 
-    document = _document(first)
-    values = {name: document[name] for name in layout.names}
-    values |= {name: parse_vote_time(document[name]) for name in times}
-    types_fit = _all([_fits(_document(second)[field.name], field.dataType) for field in typed])
+    document = F.col("_document")
+    values = {name: parse_vote_time(document[name]) if name in times else document[name] for name in layout.names}
     times_fit = _all([document[name].isNull() | values[name].isNotNull() for name in times])
-    fault = F.when(~_is_one_object(first) & ~_is_one_object(second), "not_json_object").when(
-        ~(types_fit & times_fit), "wrong_type"
-    )
-    return parsed.select(
-        *rows.columns, *(value.alias(name) for name, value in values.items()), fault.alias("fault")
-    )
+    fault = F.coalesce("_fault", F.when(~times_fit, "wrong_type"))
+    return parsed.select(*rows.columns, *(value.alias(name) for name, value in values.items()), fault.alias("fault"))
 
 
 def parse_objects(rows: DataFrame, text: Column) -> DataFrame:
-    """Keep the rows whose text is one JSON object, and add ``entries``: its keys and values as text.
+    """Keep the rows whose text is one JSON object, and add ``entries``: its keys, and its values as text.
 
     A key that is given twice appears twice.
     """
-    envelope = F.col("_envelope")
-    parsed = _evaluate_once(rows, "_envelope", _parse(text, MapType(TEXT, TEXT)))
-    entries = F.map_entries(_document(envelope)).alias("entries")
-    return parsed.where(_is_one_object(envelope)).select(*rows.columns, entries)
+    objects = F.filter(F.array(_parse(text, MapType(TEXT, TEXT))), _is_one_object)
+    parsed = rows.select("*", F.explode(objects).alias("_envelope"))
+    return parsed.select(*rows.columns, F.map_entries(_document(F.col("_envelope"))).alias("entries"))
 
 
 def _parse(text: Column, item: DataType) -> Column:
@@ -75,6 +68,10 @@ def _parse(text: Column, item: DataType) -> Column:
     return F.from_json(wrapped, struct(**{_ITEMS: ArrayType(item), _ERROR: TEXT}), _STRICT)
 
 
+def _with_marker(layout: StructType) -> StructType:
+    return struct(layout, **{_END: BOOLEAN})
+
+
 def _document(envelope: Column) -> Column:
     return F.get(envelope[_ITEMS], 0)
 
@@ -84,6 +81,21 @@ def _is_one_object(envelope: Column) -> Column:
     return envelope[_ERROR].isNull() & marker.isNotNull() & _document(envelope).isNotNull()
 
 
+def _diagnose(text: Column, layout: StructType) -> Column:
+    """Why ``text`` did not parse, found by reading its typed keys as variants, which take any value.
+
+    There is no fault if the offending value was overruled by a later one under the same key.
+    """
+    typed = [field for field in layout if field.dataType != TEXT]
+
+    def fault(envelope: Column) -> Column:
+        types_fit = _all([_fits(_document(envelope)[field.name], field.dataType) for field in typed])
+        return F.when(~_is_one_object(envelope), "not_json_object").when(~types_fit, "wrong_type")
+
+    any_type = struct(**{field.name: VariantType() for field in typed})
+    return F.transform(F.array(_parse(text, _with_marker(any_type))), fault)[0]
+
+
 def _fits(value: Column, data_type: DataType) -> Column:
     """Whether a variant is missing, null or of ``data_type``."""
     kind = F.schema_of_variant(value)
@@ -104,8 +116,3 @@ def _fits(value: Column, data_type: DataType) -> Column:
 
 def _all(conditions: list[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
-
-
-def _evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a generator, or the optimiser would copy the parse into every filter on it."""
-    return rows.select("*", F.explode(F.array(value)).alias(name))

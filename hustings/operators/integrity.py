@@ -38,19 +38,20 @@ def rejected(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("reason").isNotNull())
 
 
+def keep_if_refused(rows: DataFrame, column: str) -> DataFrame:
+    """Null a bulky raw ``column`` on the rows that were understood. Only the others need it, for repair."""
+    return rows.withColumn(column, F.when(F.col("reason").isNotNull(), F.col(column)))
+
+
 def check_filled(rows: DataFrame, *ids: str) -> DataFrame:
     """Refuse as ``missing_id`` the rows in which one of ``ids`` is null."""
     return refuse(rows, missing_id=reduce(or_, (F.col(name).isNull() for name in ids)))
 
 
-def check_lengths(rows: DataFrame, limit: int = TEXT_LIMIT) -> DataFrame:
-    """Refuse as ``too_long`` the rows with more than ``limit`` characters in a bounded text column."""
+def check_lengths(rows: DataFrame, bounded: Sequence[str] = BOUNDED_TEXT, limit: int = TEXT_LIMIT) -> DataFrame:
+    """Refuse as ``too_long`` the rows with more than ``limit`` characters in one of their ``bounded`` columns."""
     # Bytes are counted first: that is free, and it settles nearly every value.
-    overlong = [
-        (F.octet_length(name) > limit) & (F.length(name) > limit)
-        for name in rows.columns
-        if name in BOUNDED_TEXT
-    ]
+    overlong = [(F.octet_length(name) > limit) & (F.length(name) > limit) for name in rows.columns if name in bounded]
     return refuse(rows, too_long=reduce(or_, overlong, F.lit(False)))
 
 

@@ -34,7 +34,7 @@ def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left or semi join on ``keys`` in which null matches null."""
+    """An inner, left, semi or anti join on ``keys`` in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

@@ -19,32 +19,22 @@ def decode_payload(payload: str = "payload") -> Column:
 def decode_messages(messages: DataFrame, layout: StructType, *fields: str) -> DataFrame:
     """Add the payload's ``fields`` to every message, and the ``reason`` why it is unreadable, if it is.
 
-    The reasons are ``empty``, ``bad_encoding``, ``not_json_object`` and ``wrong_type``. Text keys that are
-    not asked for are skipped by the parser, since no value can make them wrong. Unless ``address`` itself is
+    The reasons are ``empty``, ``bad_encoding``, ``not_json_object`` and ``wrong_type``. Unless ``address`` itself is
     asked for, an address column takes the nested value where a producer sent one, else the flat one.
     """
-    needed = StructType([field for field in layout if field.name in fields or field.dataType != TEXT])
-    text = decode_payload()
     reason = (
-        F.when(F.col("fault").isNull(), None)
-        .when(F.col("payload").isNull() | (F.length("payload") == 0), "empty")
-        .when(text.isNull(), "bad_encoding")
+        F.when(F.col("payload").isNull() | (F.length("payload") == 0), "empty")
+        .when(decode_payload().isNull(), "bad_encoding")
         .otherwise(F.col("fault"))
     )
-
-    def value(name: str) -> Column:
-        if name in ADDRESS_COLUMNS and "address" in layout.names and "address" not in fields:
-            return F.coalesce(name.replace("_", "."), name).alias(name)
-        return F.col(name)
-
-    parsed = parse_documents(messages, text, needed)
-    return parsed.select(*messages.columns, *map(value, fields), reason.alias("reason"))
+    parsed = _parse_payloads(messages, layout, fields)
+    return parsed.select(*messages.columns, *fields, F.when(F.col("fault").isNotNull(), reason).alias("reason"))
 
 
 def parse_messages(messages: DataFrame, layout: StructType, *fields: str) -> DataFrame:
     """``seq``, ``published_at`` and the payload's ``fields`` of the readable messages."""
-    decoded = decode_messages(messages, layout, *fields)
-    return decoded.where(F.col("reason").isNull()).select("seq", "published_at", *fields)
+    readable = _parse_payloads(messages, layout, fields).where(F.col("fault").isNull())
+    return readable.select("seq", "published_at", *fields)
 
 
 def parse_votes(messages: DataFrame, *fields: str) -> DataFrame:
@@ -65,3 +55,11 @@ def encode_messages(rows: DataFrame, key: str, fields: Sequence[str] | None = No
     ]
     payload = F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
     return rows.select(F.col(key).alias("msg_key"), payload.cast("binary").alias("payload"))
+
+
+def _parse_payloads(messages: DataFrame, layout: StructType, fields: Sequence[str]) -> DataFrame:
+    """The parser skips the text keys that are not asked for, since no value can make them wrong."""
+    needed = StructType([field for field in layout if field.name in fields or field.dataType != TEXT])
+    merged = ADDRESS_COLUMNS if "address" in layout.names and "address" not in fields else ()
+    values = (F.coalesce(name.replace("_", "."), name).alias(name) if name in merged else name for name in fields)
+    return parse_documents(messages, decode_payload(), needed).select(*messages.columns, *values, "fault")

@@ -1,6 +1,6 @@
 """From responses of the profile service to rows of the roll and of the roster."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.functions.draws import uniform_index
@@ -15,20 +15,23 @@ _HTTP_OK = 200
 
 def read_profiles(responses: DataFrame) -> DataFrame:
     """Add each response's first result as ``profile``, or refuse it as ``failed_call`` or ``bad_body``."""
-    first_result = F.get("results", 0)
     judged = refuse(
         parse_documents(responses, F.col("body"), RESPONSE_BODY),
         failed_call=~F.col("status_code").eqNullSafe(_HTTP_OK),
         bad_body=F.col("fault").isNotNull() | (F.zeroifnull(F.array_size("results")) == 0),
     )
-    profile = F.when(F.col("reason").isNull(), first_result)
-    return judged.select(*responses.columns, profile.alias("profile"), "reason")
+    return judged.select(*responses.columns, F.get("results", 0).alias("profile"), "reason")
+
+
+def _trusted_id() -> Column:
+    """The id in a failed or damaged response may be anything, so it is not passed on."""
+    return F.when(F.col("reason").isNull(), F.col("profile.login.uuid"))
 
 
 def flatten_voters(responses: DataFrame) -> DataFrame:
     """Add the columns of the roll to each response, and a ``reason`` if they cannot be stored."""
     columns = {
-        "voter_id": F.col("profile.login.uuid"),
+        "voter_id": _trusted_id(),
         "voter_name": join_text("profile.name.first", "profile.name.last"),
         "date_of_birth": leading_date(F.col("profile.dob.date")),
         "gender": F.col("profile.gender"),
@@ -51,7 +54,7 @@ def flatten_voters(responses: DataFrame) -> DataFrame:
 def flatten_candidates(responses: DataFrame, parties: tuple[str, ...] = PARTIES) -> DataFrame:
     """As ``flatten_voters`` for the roster. The party is drawn by id, so a candidate always gets the same."""
     columns = {
-        "candidate_id": F.col("profile.login.uuid"),
+        "candidate_id": _trusted_id(),
         "candidate_name": join_text("profile.name.first", "profile.name.last"),
         "party_affiliation": F.get(F.lit(list(parties)), uniform_index("profile.login.uuid", len(parties))),
         "place_of_birth": F.col("profile.location.timezone.description"),

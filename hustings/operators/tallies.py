@@ -45,7 +45,7 @@ def turnout_changelog(messages: DataFrame) -> DataFrame:
     return totals.dropna(subset=["total_votes"])
 
 
-def highest_totals(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
+def latest_totals(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's message with the highest total, the earliest on a tie.
 
     Totals are cumulative, so this is the current one even if messages were reordered or sent again.

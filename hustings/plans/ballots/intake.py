@@ -1,18 +1,33 @@
 """What becomes of each received ballot."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hustings.functions.times import HOUR, floor_time
 from hustings.operators.ballots import complete_ballots, enrich_votes, judge_ballots
 from hustings.schemas import VOTE_EVENT
 from hustings.sources.datasets import scan_tables
 
 
+def verdicts(ballots: DataFrame, voters: DataFrame, candidates: DataFrame, votes: DataFrame) -> DataFrame:
+    """Each distinct ballot with its ``verdict``: the rule that refuses it, or ``accepted``."""
+    judged = judge_ballots(ballots, voters, candidates, votes)
+    return judged.withColumn("verdict", F.coalesce("reason", F.lit("accepted")))
+
+
 def ballot_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail of the ballots: each one's verdict under the key rules and one vote per voter."""
-    judged = judge_ballots(*scan_tables(spark, data_dir, "ballots", "voters", "candidates", "votes"))
-    verdict = F.coalesce("reason", F.lit("accepted"))
-    return judged.select("seq", "voter_id", "candidate_id", verdict.alias("verdict"), "standing_seq")
+    ballots, *tables = scan_tables(spark, data_dir, "ballots", "voters", "candidates", "votes")
+    ids = ["seq", "voter_id", "candidate_id"]
+    return verdicts(ballots.select(ids), *tables).select(*ids, "verdict", "standing_seq")
+
+
+def ballot_verdicts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each verdict's number and share among the ballots received in an hour, which shows when a fault began."""
+    judged = verdicts(*scan_tables(spark, data_dir, "ballots", "voters", "candidates", "votes"))
+    hour = floor_time("received_at", HOUR).alias("hour_start")
+    counts = judged.groupBy(hour, "verdict").agg(F.count("*").alias("ballots"))
+    return counts.withColumn("share", F.col("ballots") / F.sum("ballots").over(Window.partitionBy("hour_start")))
 
 
 def enrich_ballots(spark: SparkSession, data_dir: str) -> DataFrame:

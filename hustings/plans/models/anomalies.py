@@ -55,7 +55,7 @@ def _bins(features: DataFrame) -> dict[str, Column]:
 
 
 def _learn_surprise(features: DataFrame) -> dict[str, Column]:
-    """For each feature, how many times rarer than its commonest bin a row's bin is, in bits."""
+    """For each feature, how much rarer than its commonest bin a row's bin is, in thousandths of a bit."""
     bins = _bins(features)
     binned = features.withColumns(bins).unpivot([], list(bins), "feature", "bin")
     histograms: dict[str, dict[int, int]] = {name: {} for name in bins}
@@ -63,28 +63,29 @@ def _learn_surprise(features: DataFrame) -> dict[str, Column]:
         histograms[feature][number] = senders
 
     def surprise(name: str, histogram: dict[int, int]) -> Column:
-        bits = [math.log2(max(histogram.values()) / senders) for senders in histogram.values()]
-        table = F.map_from_arrays(F.lit(list(histogram)).cast("array<int>"), F.lit(bits).cast("array<double>"))
+        rarity = [int(1000 * math.log2(max(histogram.values()) / senders)) for senders in histogram.values()]
+        table = F.map_from_arrays(F.lit(list(histogram)).cast("array<int>"), F.lit(rarity).cast("array<int>"))
         return table[bins[name]]
 
     return {name: surprise(name, histogram) for name, histogram in histograms.items()}
 
 
 def anomaly_ranking(ballots: DataFrame, voters: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Every sender with its ``anomaly_score``, its ``rank`` (1 is the strangest; ties share) and the cause."""
+    """Every sender with its ``anomaly_score`` in bits, its ``rank`` (1 is the strangest; ties share) and the cause."""
     features = materialize(sender_features(ballots, voters, candidates))
     surprise = _learn_surprise(features)
-    strongest = F.greatest(*(F.struct(bits.alias("bits"), F.lit(name).alias("name")) for name, bits in surprise.items()))
-    scored = features.withColumns(
-        {
-            "anomaly_score": F.round(sum(surprise.values()), 3),
-            "main_feature": F.when(strongest["bits"] > 0, strongest["name"]),
-        }
+    parts = F.col("parts")
+    strongest = F.get(F.lit(list(surprise)), (F.array_position(parts, F.array_max(parts)) - 1).cast("int"))
+    score = sum(parts[number] for number in range(len(surprise))) / 1000
+    scored = materialize(
+        features.withColumn("parts", F.array(*surprise.values()))
+        .withColumns({"anomaly_score": score, "main_feature": F.when(F.array_max(parts) > 0, strongest)})
+        .drop("parts")
     )
     # Ranks are found for the distinct scores, of which there are far fewer than senders.
     scores = materialize(scored.groupBy("anomaly_score").count().withColumn("order", -F.col("anomaly_score")))
     ranks = OrderedGroups(scores, [], "order").sum_before("ahead", F.col("count")).rows()
-    ranks = ranks.select("anomaly_score", (F.col("ahead") + 1).alias("rank"))
+    ranks = materialize(ranks.select("anomaly_score", (F.col("ahead") + 1).alias("rank")))
     ranked = salted_join(scored, ranks, ["anomaly_score"], spread_by="voter_id")
     return ranked.select("voter_id", "rank", "anomaly_score", "main_feature", *surprise)
 

@@ -82,8 +82,14 @@ def _agreement(a: Column, b: Column) -> list[Column]:
         return level(a[field] == b[field], F.levenshtein(a[field], b[field], slips) >= 0)
 
     street, postcode = a["street"] == b["street"], a["postcode"] == b["postcode"]
-    address = level(street & postcode, street | postcode)
-    return [typed("given_name", 2), typed("surname", 2), typed("birth_date", 1), address, typed("email", 1), typed("phone", 1)]
+    return [
+        typed("given_name", slips=2),
+        typed("surname", slips=2),
+        typed("birth_date", slips=1),
+        level(same=street & postcode, close=street | postcode),
+        typed("email", slips=1),
+        typed("phone", slips=1),
+    ]
 
 
 def fit_match_chances(patterns: np.ndarray, pairs: np.ndarray) -> np.ndarray:

@@ -1,7 +1,6 @@
 """Loading an election into Spark's catalog or into a relational database, and proving that it arrived."""
 
 import uuid
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,11 +37,11 @@ def describe_table(name: str, rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def load_database(database: Database, tables: Mapping[str, DataFrame], store: ElectionStore) -> None:
-    """Insert the rows that the database lacks. Over-long ones go to the quarantine ``database_<table>``."""
+def load_database(store: ElectionStore, database: Database) -> None:
+    """Insert the store's rows that the database lacks. Over-long ones go to the quarantine ``database_<table>``."""
     database.create_tables()
-    for name, rows in tables.items():
-        checked = check_lengths(rows)
+    for name, table in {"candidates": store.roster, "voters": store.roll, "votes": store.ledger}.items():
+        checked = check_lengths(table.read())
         store.quarantine(f"database_{name}", ELECTION_TABLES[name]).replace(rejected(checked), new_label())
         database.append_new(accepted(checked), name)
 
@@ -93,8 +92,7 @@ def database_load_and_read(spark: SparkSession, data_dir: str, database: Databas
     gets a new embedded Derby database, which no other process can reach.
     """
     database = database or _default_database(spark)
-    tables = {name: scan_table(spark, data_dir, name) for name in ELECTION_TABLES}
-    load_database(database, tables, ElectionStore.scratch(spark))
+    load_database(ElectionStore.scratch(spark, data_dir), database)
     return state_summary(*(database.read(name) for name in ELECTION_TABLES))
 
 

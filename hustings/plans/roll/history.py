@@ -47,6 +47,18 @@ def address_history(voter_messages: DataFrame) -> DataFrame:
     )
 
 
+def state_moves(voter_messages: DataFrame) -> DataFrame:
+    """For each two states, how often a voter's next message named the second after the first, and for how many."""
+    placed = _addresses(voter_messages, "address_state").dropna(subset=["address_state"])
+    steps = OrderedGroups(placed, ["voter_id"], "seq").max_before("previous", F.struct("seq", "address_state")).rows()
+    left, arrived = F.col("previous.address_state"), F.col("address_state")
+    return (
+        steps.where(left != arrived)
+        .groupBy(left.alias("from_state"), arrived.alias("to_state"))
+        .agg(F.count("*").alias("moves"), F.count_distinct("voter_id").alias("voters"))
+    )
+
+
 def turnout_at_voting_time(votes: DataFrame, voter_messages: DataFrame, voters: DataFrame) -> DataFrame:
     """Votes per state, each counted where the voter's latest message before the vote placed them.
 
@@ -75,6 +87,11 @@ def voter_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return address_history(scan_table(spark, data_dir, "voter_messages"))
 
 
+def voter_moves_between_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flows of voters from state to state, which tell the offices whose rolls need to be compared."""
+    return state_moves(scan_table(spark, data_dir, "voter_messages"))
+
+
 def turnout_by_state_at_voting_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded votes by the state in which the voter lived when voting."""
     return turnout_at_voting_time(*scan_tables(spark, data_dir, "votes", "voter_messages", "voters"))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.functions.votes import sum_or_zero
-from hustings.operators.integrity import rejected
+from hustings.operators.integrity import accepted, rejected
 from hustings.operators.profiles import flatten_voters, judge_applications
+from hustings.schemas import VOTERS
 from hustings.sources.datasets import scan_table, scan_tables
 from hustings.sources.scratch import materialize
 
@@ -47,6 +48,12 @@ def voter_roll_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(scan_table(spark, data_dir, "voters"))
 
 
+def flatten_voter_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every storable profile response as a row of the roll, before the key rules choose among them."""
+    applications = accepted(flatten_voters(scan_table(spark, data_dir, "voter_profiles")))
+    return applications.select("seq", *VOTERS.names).distinct()
+
+
 def registration_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed profile responses that cannot be registered, and why."""
     return refused_responses(*scan_tables(spark, data_dir, "voter_profiles", "voters"))

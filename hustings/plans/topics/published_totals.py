@@ -8,7 +8,7 @@ from hustings.operators.ordered import OrderedGroups
 from hustings.operators.periods import carry_forward
 from hustings.operators.tallies import (
     candidate_changelog,
-    highest_totals,
+    latest_totals,
     leading_candidate,
     row_count,
     standing_order,
@@ -22,7 +22,7 @@ from hustings.sources.scratch import materialize
 def current_totals(tally_messages: DataFrame) -> DataFrame:
     """One row per candidate: the message with their highest published total."""
     changelog = candidate_changelog(tally_messages, *CANDIDATE_LABELS.names[1:])
-    return highest_totals(changelog.select(*TALLY_MESSAGE.names, "seq"), ["candidate_id"])
+    return latest_totals(changelog.select(*TALLY_MESSAGE.names, "seq"), ["candidate_id"])
 
 
 def dashboard(voters: DataFrame, candidates: DataFrame, tally_messages: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def latest_candidate_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_turnout_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turnout changelog compacted to one count per state; messages without a state are a group too."""
     changelog = turnout_changelog(scan_table(spark, data_dir, "turnout_messages"))
-    return highest_totals(changelog.select("state", "total_votes", "seq", "published_at"), ["state"])
+    return latest_totals(changelog.select("state", "total_votes", "seq", "published_at"), ["state"])
 
 
 def published_totals_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hustings.functions.votes import sum_or_zero
 from hustings.operators.ballots import ledger_messages
 from hustings.operators.integrity import accepted, check_filled, check_lengths, default_vote, refuse, rejected
 from hustings.operators.joins import broadcast_if_small, flag_members
@@ -50,6 +51,25 @@ def reconcile(votes: DataFrame, vote_messages: DataFrame) -> DataFrame:
     )
 
 
+def tally_drift(votes: DataFrame, vote_messages: DataFrame) -> DataFrame:
+    """Why each candidate's live total differs from the ledger's.
+
+    ``live_votes`` is ``ledger_votes``, less those ``unpublished`` for this candidate, plus those ``unrecorded`` for
+    this candidate, plus the ``surplus`` of recorded votes that were published again or with another weight.
+    """
+    choice = ["voter_id", "candidate_id"]
+    published = parse_votes(vote_messages, *choice, "vote").groupBy(choice).agg(sum_or_zero("vote").alias("live"))
+    compared = votes.select(*choice, F.zeroifnull("vote").alias("recorded")).join(published, choice, "full")
+    live, recorded = F.col("live"), F.col("recorded")
+    return compared.groupBy("candidate_id").agg(
+        sum_or_zero(recorded).alias("ledger_votes"),
+        sum_or_zero(F.when(live.isNull(), recorded)).alias("unpublished"),
+        sum_or_zero(F.when(recorded.isNull(), live)).alias("unrecorded"),
+        sum_or_zero(live - recorded).alias("surplus"),
+        sum_or_zero(live).alias("live_votes"),
+    )
+
+
 def republish_votes(store: ElectionStore, vote_messages: DataFrame) -> None:
     """Publish the ledger rows that have no readable message among ``vote_messages``.
 
@@ -82,6 +102,11 @@ def ledger_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return reconcile(*scan_tables(spark, data_dir, "votes", "vote_messages"))
 
 
+def live_tally_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bridge from each candidate's official total to the one that the live tally shows."""
+    return tally_drift(*scan_tables(spark, data_dir, "votes", "vote_messages"))
+
+
 def republish_missing_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that close the gap between ledger and vote topic, read back after publishing."""
     store = ElectionStore.scratch(spark, data_dir)

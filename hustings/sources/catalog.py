@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,7 @@ def create_tables(spark: SparkSession) -> None:
 
     They are external tables in new folders: dropping one deletes no file, and creating it again starts empty.
     """
-    database = Folder(spark, spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri)
+    database = Folder(spark, unquote(spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri))
     for name, schema in ELECTION_TABLES.items():
         if not spark.catalog.tableExists(_qualified(spark, name)):
             folder = database.child(f"{name}-{uuid.uuid4().hex}")

@@ -23,9 +23,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(DATASET[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
-def stream_folder(
-    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
-) -> DataFrame:
+def scan_folder(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+    """The files below ``path``."""
+    return spark.read.load(path, format=file_format, schema=schema, recursiveFileLookup=True)
+
+
+def stream_folder(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """The files below ``path``, present and future, as a stream."""
     return spark.readStream.load(path, format=file_format, schema=schema, recursiveFileLookup=True)
 

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hustings.session import is_local
+from hustings.session import is_local, session_settings
 from hustings.sources.folders import Folder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -44,8 +44,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a ``with`` block. Lost blocks are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    # Ids and names hardly compress, and trying triples the time that it takes to fill the cache.
+    with session_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()

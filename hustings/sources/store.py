@@ -71,6 +71,11 @@ class ElectionStore:
         for table in (self.roster, self.roll, self.ledger):
             table.create()
 
+    def compact(self) -> None:
+        """Rewrite roll and ledger as one snapshot each. The jobs that write to them must be stopped."""
+        self.roll.compact()
+        self.ledger.compact()
+
     def table(
         self,
         name: str,

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hustings.operators.joins import null_safe_join
 from hustings.operators.ranking import last_per_key
 from hustings.sources.datasets import no_rows
 from hustings.sources.folders import Folder
@@ -88,13 +89,11 @@ class Table:
         parts = self._parts()
         snapshots = [number for number, part in enumerate(parts) if part.mode == "replace"]
         live = parts[max(snapshots, default=0) :]
-        rows = self._scan(live)
+        rows = self._scan([part for part in live if part.mode != "upsert"]).select(self.schema.names)
         if self.opening is not None and not snapshots:
             rows = rows.unionByName(self.opening, allowMissingColumns=True)
-        if any(part.mode == "upsert" for part in live):
-            rows = rows.withColumn("part", F.substring_index("part", "-", 1).cast("int"))
-            rows = last_per_key(rows, self.keys, F.struct(*self.version, "part"))
-        return rows.select(self.schema.names)
+        upserts = [part for part in live if part.mode == "upsert"]
+        return self._merge(rows, self._scan(upserts)) if upserts else rows
 
     def written(self, label: str | None = None) -> DataFrame:
         """The rows that the write with this label brought, or that all writes did."""
@@ -114,6 +113,17 @@ class Table:
         paths = [f"{self.path}/{part.name}" for part in parts]
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
 
+    def _merge(self, rows: DataFrame, upserts: DataFrame) -> DataFrame:
+        """Rows that no upsert touches pass by, so a large table with few changes is read without a shuffle."""
+        keys = list(self.keys)
+        touched = upserts.select(keys)
+        rivals = upserts.withColumn("part", F.substring_index("part", "-", 1).cast("int"))
+        if self.version:
+            versioned = null_safe_join(rows.dropna(subset=list(self.version)), touched, keys, "left_semi")
+            rivals = rivals.unionByName(versioned, allowMissingColumns=True)
+        winners = last_per_key(rivals, keys, F.struct(*self.version, "part")).select(self.schema.names)
+        return null_safe_join(rows, touched, keys, "left_anti").union(winners)
+
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
         labels = self.labels()
         if label in labels:

@@ -18,6 +18,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in _PACKAGE.rglob("*.sql")}
 
 
+def has_sql(name: str) -> bool:
+    """Whether SQL states this query's result. Estimates, models and free-form payloads have no statement."""
+    return name in _files()
+
+
 def sql_text(name: str) -> str:
     """The statement in ``<name>.sql``, made self-contained by the views that it uses."""
     text = _files()[name].read_text(encoding="utf-8").strip()

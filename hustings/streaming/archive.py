@@ -4,39 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.functions.times import utc_date, utc_hour
-from hustings.operators.messages import parse_votes, unreadable_messages
-from hustings.schemas import BIGINT, DATE, INT, MESSAGES, TIMESTAMP, VOTE_MESSAGE, struct
+from hustings.schemas import VOTE_MESSAGE
 from hustings.sources.store import ElectionStore
+from hustings.streaming.decoding import DecodedVotes
 from hustings.streaming.replay import replay
 from hustings.streaming.service import Service
 
-_FOLDERS = struct(voting_date=DATE, voting_hour=INT)
-_ARCHIVE = struct(struct(seq=BIGINT, published_at=TIMESTAMP), VOTE_MESSAGE, _FOLDERS)
 
-
-def _archive_path(store: ElectionStore) -> str:
-    return f"{store.root}/vote_archive"
-
-
-def start_archive(service: Service, store: ElectionStore, vote_messages: DataFrame) -> None:
-    """Store each readable message under its voting date and hour, and the rest in the quarantine ``archive``."""
+def vote_archive(store: ElectionStore) -> DecodedVotes:
+    """Every key of every vote message. A filter on ``voting_date`` or ``voting_hour`` reads only those folders."""
     folders = {"voting_date": utc_date("voting_time"), "voting_hour": utc_hour("voting_time")}
-    votes = parse_votes(vote_messages, *VOTE_MESSAGE.names).withColumns(folders)
-    # Rebalancing gives a quiet hour one file rather than one per task, and still splits a busy hour.
-    service.to_folders("archive", votes.hint("rebalance", *folders), _archive_path(store), _FOLDERS.names)
-    unreadable = unreadable_messages(vote_messages, VOTE_MESSAGE)
-    service.each_batch("archive_quarantine", unreadable, store.quarantine("archive", MESSAGES).append)
+    return DecodedVotes(store, "vote_archive", VOTE_MESSAGE.names, folders)
 
 
-def read_archive(store: ElectionStore) -> DataFrame:
-    """The archived messages. A filter on ``voting_date`` or ``voting_hour`` reads only those folders."""
-    return store.spark.read.schema(_ARCHIVE).parquet(_archive_path(store))
+def start_archive(service: Service, store: ElectionStore, vote_messages: DataFrame) -> None:
+    """Store each readable message under its voting date and hour, however late, and quarantine the rest."""
+    vote_archive(store).start(service, vote_messages)
 
 
 def stream_archive_vote_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each folder holds after the whole vote topic has been archived."""
-    archive = read_archive(replay(spark, data_dir, start_archive, "vote_messages"))
-    return archive.groupBy(_FOLDERS.names).agg(
+    archive = vote_archive(replay(spark, data_dir, start_archive, "vote_messages")).read()
+    return archive.groupBy("voting_date", "voting_hour").agg(
         F.count("*").alias("messages"),
         F.count_distinct("voter_id").alias("voters"),
         F.min("seq").alias("first_seq"),

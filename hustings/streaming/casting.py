@@ -13,17 +13,20 @@ from hustings.operators.ballots import (
     encode_votes,
     judge_ballots,
     ledger_messages,
+    project_ledger,
     stamp_votes,
 )
 from hustings.operators.integrity import (
     accepted,
+    check_filled,
     check_lengths,
+    keep_if_refused,
     one_vote_per_voter,
     rejected,
     require_candidates,
 )
 from hustings.operators.messages import decode_messages, parse_votes
-from hustings.schemas import BALLOTS, MESSAGES, VOTER_MESSAGE, VOTERS
+from hustings.schemas import BALLOTS, MESSAGES, TEXT, VOTER_MESSAGE, VOTERS, struct
 from hustings.sources.scratch import cached
 from hustings.sources.store import VOTE_TOPIC, ElectionStore
 from hustings.streaming.replay import replay
@@ -44,7 +47,7 @@ def start_ballot_recording(service: Service, store: ElectionStore, ballots: Data
         if not store.ledger.has(label):
             with cached(judge_ballots(batch, voters, candidates, store.ledger.read())) as judged:
                 store.quarantine("ballots", BALLOTS).append(rejected(judged), label)
-                store.ledger.append(complete_ballots(accepted(judged)), label)
+                store.ledger.append(project_ledger(complete_ballots(accepted(judged))), label)
         messages = ledger_messages(store.ledger.written(label), voters, candidates)
         store.topic(VOTE_TOPIC).publish(messages, label)
 
@@ -62,15 +65,17 @@ def start_voter_casting(service: Service, store: ElectionStore, voter_messages:
 
     def cast(batch: DataFrame, label: str) -> None:
         if not store.ledger.has(label):
-            claims = check_lengths(batch.select(*MESSAGES.names, "voter_id", "reason"))
+            claims = batch.select(*MESSAGES.names, "voter_id", "reason")
             with cached(one_vote_per_voter(claims, store.ledger.read())) as judged:
-                store.quarantine("casting", MESSAGES).append(rejected(judged), label)
+                store.quarantine("casting", struct(MESSAGES, voter_id=TEXT)).append(rejected(judged), label)
                 chosen = assign_uniform(accepted(judged), "voter_id", candidates.select("candidate_id"))
-                store.ledger.append(stamp_votes(chosen, "published_at"), label)
+                store.ledger.append(project_ledger(stamp_votes(chosen, "published_at")), label)
         votes = store.ledger.written(label).join(batch.select("seq", *VOTERS.names[1:]), "seq")
         store.topic(VOTE_TOPIC).publish(encode_votes(votes, candidates), label)
 
-    service.each_batch("voter_casting", decode_messages(voter_messages, VOTER_MESSAGE, *VOTERS.names), cast)
+    voters = decode_messages(voter_messages, VOTER_MESSAGE, *VOTERS.names)
+    checked = check_lengths(check_filled(voters, "voter_id"), ["voter_id"])
+    service.each_batch("voter_casting", keep_if_refused(checked, "payload"), cast)
 
 
 def record_and_publish_ballots(spark: SparkSession, data_dir: str) -> DataFrame:

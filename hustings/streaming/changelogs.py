@@ -15,7 +15,7 @@ from hustings.sources.topics import Topic
 from hustings.streaming.service import Service
 
 
-def publish_changes(
+def write_changelog(
     service: Service, name: str, totals: DataFrame, topic: Topic, key: str, large_state: bool = False
 ) -> None:
     """After each batch, publish the rows of a streaming aggregation that the batch has touched."""

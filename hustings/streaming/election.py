@@ -4,29 +4,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hustings.operators.tallies import row_count, standing_order
-from hustings.sources.datasets import stream_table
-from hustings.sources.scratch import scratch_folder
 from hustings.sources.store import VOTE_TOPIC, ElectionStore
 from hustings.streaming.casting import start_ballot_recording
 from hustings.streaming.registration import start_registration
+from hustings.streaming.replay import catch_up
 from hustings.streaming.service import Service
 from hustings.streaming.tallies import read_candidate_totals, start_tallies
 
 
-def run_election(store: ElectionStore, responses: DataFrame, ballots: DataFrame, checkpoint: str) -> DataFrame:
-    """Work off the profile ``responses`` and ``ballots`` that have arrived, and return the standings.
+def start_election(service: Service, store: ElectionStore, responses: DataFrame, ballots: DataFrame) -> None:
+    """Register the voters among the profile ``responses``, record the ``ballots``, and tally the published votes.
 
-    Each stage finishes before the next starts, so no ballot is judged before its voter is registered. A later
-    run with the same checkpoint takes up only what has arrived since.
+    When working off what has arrived, each stage ends before the next starts, so no ballot is judged before its
+    voter is registered. A later run with the same checkpoint takes up only what has arrived since.
     """
+    start_registration(service, store, responses)
+    service.next_stage()
+    start_ballot_recording(service, store, ballots)
+    service.next_stage()
     vote_topic = store.topic(VOTE_TOPIC)
-    with Service(store.spark, checkpoint) as service:
-        start_registration(service, store, responses)
-    with Service(store.spark, checkpoint) as service:
-        start_ballot_recording(service, store, ballots)
-    with Service(store.spark, checkpoint) as service:
-        start_tallies(service, store, vote_topic.stream(), drop_copies=not vote_topic.exactly_once)
-    return standings(store)
+    start_tallies(service, store, vote_topic.stream(), drop_copies=not vote_topic.exactly_once)
 
 
 def standings(store: ElectionStore) -> DataFrame:
@@ -43,6 +40,5 @@ def standings(store: ElectionStore) -> DataFrame:
 
 def election_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standings of an election that starts with the given roster and roll, and an empty ledger."""
-    store = ElectionStore.scratch(spark, data_dir, opening_tables=("candidates", "voters"))
-    responses, ballots = (stream_table(spark, data_dir, name) for name in ("voter_profiles", "ballots"))
-    return run_election(store, responses, ballots, scratch_folder(spark))
+    inputs = ["voter_profiles", "ballots"]
+    return standings(catch_up(spark, data_dir, start_election, *inputs, opening=["candidates", "voters"]))

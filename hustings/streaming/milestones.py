@@ -10,7 +10,6 @@ from hustings.operators.joins import broadcast_if_small, narrow_to, null_safe_jo
 from hustings.operators.messages import parse_votes
 from hustings.operators.ordered import OrderedGroups
 from hustings.schemas import BIGINT, INT, TEXT, TIMESTAMP, struct
-from hustings.sources.scratch import cached
 from hustings.sources.store import ElectionStore
 from hustings.sources.tables import Table
 from hustings.streaming.replay import replay
@@ -42,14 +41,15 @@ def start_turnout_milestones(
     voters = store.roll.read().select("voter_id", "address_state")
     start = voters.groupBy("address_state").agg(F.count("*").alias("registered"), F.lit(0).alias("counted"))
     progress = store.table("turnout_progress", _PROGRESS, opening=start)
+    counted = store.table("turnout_counted", struct(address_state=TEXT, seq=BIGINT, published_at=TIMESTAMP))
 
     def announce(first_votes: DataFrame, label: str) -> None:
-        roll = narrow_to(voters, first_votes, ["voter_id"])
-        with cached(with_voters(first_votes, roll, "address_state").drop("voter_id")) as votes:
-            progress.replace(_advance(progress.read(), votes), label)
-            reached = _reached(progress.written(label), percents)
-            if not reached.isEmpty():
-                turnout_milestones(store).append(_with_deciding_message(reached, votes), label)
+        counted.append(with_voters(first_votes, narrow_to(voters, first_votes, ["voter_id"]), *_STATE), label)
+        votes = counted.written(label)
+        progress.replace(_advance(progress.read(), votes), label)
+        reached = _reached(progress.written(label), percents)
+        if not reached.isEmpty():
+            turnout_milestones(store).append(_with_deciding_message(reached, votes), label)
 
     arrivals = first_arrivals(parse_votes(vote_messages, "voter_id").dropna(subset=["voter_id"]), "voter_id")
     service.each_batch("turnout_milestones", arrivals, announce, mode="update", large_state=True)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.functions.times import leading_date
-from hustings.operators.integrity import accepted, check_filled, check_lengths, rejected
+from hustings.operators.integrity import accepted, check_filled, check_lengths, keep_if_refused, rejected
 from hustings.operators.messages import decode_messages, encode_messages
 from hustings.operators.profiles import flatten_voters, judge_applications
 from hustings.operators.ranking import last_per_key
-from hustings.schemas import MESSAGES, RESPONSES, VOTER_MESSAGE, VOTERS
+from hustings.schemas import MESSAGES, RESPONSES, TEXT, VOTER_MESSAGE, VOTERS, struct
 from hustings.sources.scratch import cached
 from hustings.sources.store import VOTER_TOPIC, ElectionStore
 from hustings.streaming.replay import catch_up, replay
@@ -22,17 +22,17 @@ def start_registration(service: Service, store: ElectionStore, responses: DataFr
     a batch that stopped between the two writes finds them on the roll and only publishes.
     """
     store.create_tables()
+    quarantine = store.quarantine("registration", struct(RESPONSES, voter_id=TEXT))
 
     def register(applications: DataFrame, label: str) -> None:
         if not store.roll.has(label):
             with cached(judge_applications(applications, store.roll.read())) as judged:
-                refused = rejected(judged).select(*RESPONSES.names, "reason").distinct()
-                store.quarantine("registration", RESPONSES).append(refused, label)
+                quarantine.append(rejected(judged).select(quarantine.schema.names).distinct(), label)
                 store.roll.append(accepted(judged).select(VOTERS.names).distinct(), label)
         messages = encode_messages(store.roll.written(label), "voter_id", VOTERS.names)
         store.topic(VOTER_TOPIC).publish(messages, label)
 
-    service.each_batch("registration", flatten_voters(responses), register)
+    service.each_batch("registration", keep_if_refused(flatten_voters(responses), "body"), register)
 
 
 def start_roll_sync(service: Service, store: ElectionStore, voter_messages: DataFrame) -> None:
@@ -48,7 +48,7 @@ def start_roll_sync(service: Service, store: ElectionStore, voter_messages: Data
         store.quarantine("roll_sync", MESSAGES).append(rejected(batch), label)
         store.roll.upsert(last_per_key(accepted(batch).select(*VOTERS.names, "seq"), ["voter_id"]), label)
 
-    service.each_batch("roll_sync", check_lengths(check_filled(voters, "voter_id")), merge)
+    service.each_batch("roll_sync", keep_if_refused(check_lengths(check_filled(voters, "voter_id")), "payload"), merge)
 
 
 def register_voters(spark: SparkSession, data_dir: str) -> DataFrame:

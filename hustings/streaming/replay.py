@@ -1,29 +1,28 @@
 """Running a streaming job over stored input, to recount, rehearse or fill a new store."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.operators.skew import range_number
+from hustings.schemas import ELECTION_TABLES
 from hustings.sources.datasets import scan_table, stream_folder, stream_table
 from hustings.sources.folders import Folder
 from hustings.sources.scratch import scratch_folder
 from hustings.sources.store import ElectionStore
-from hustings.streaming.service import Service
-
-# A job takes a service to start its queries in, the store, and its input streams.
-Job = Callable[..., None]
+from hustings.streaming.service import Job, run_job
 
 INSTALMENTS_SETTING = "spark.hustings.replay.instalments"
 _DEFAULT_INSTALMENTS = "2"
 
 
-def catch_up(spark: SparkSession, data_dir: str, job: Job, *tables: str) -> ElectionStore:
-    """Run ``job`` over whole tables where they lie, and return the new store with its output."""
-    store = ElectionStore.scratch(spark, data_dir)
-    with Service(spark, scratch_folder(spark)) as service:
-        job(service, store, *(stream_table(spark, data_dir, name) for name in tables))
+def catch_up(
+    spark: SparkSession, data_dir: str, job: Job, *tables: str, opening: Sequence[str] = tuple(ELECTION_TABLES)
+) -> ElectionStore:
+    """Run ``job`` over whole tables where they lie, in a new store that starts with the ``opening`` tables."""
+    store = ElectionStore.scratch(spark, data_dir, opening)
+    run_job(job, store, [stream_table(spark, data_dir, name) for name in tables], scratch_folder(spark))
     return store
 
 
@@ -41,8 +40,7 @@ def replay(spark: SparkSession, data_dir: str, job: Job, *tables: str) -> Electi
     for number in range(instalments):
         for feed in feeds:
             feed.release(number)
-        with Service(spark, checkpoint) as service:
-            job(service, store, *(feed.stream for feed in feeds))
+        run_job(job, store, [feed.stream for feed in feeds], checkpoint)
     return store
 
 
@@ -59,7 +57,8 @@ class _Feed:
         shares = [number / instalments for number in range(1, instalments)]
         cuts = rows.approxQuantile("seq", shares, relativeError=0.1 / instalments) if shares else []
         numbered = rows.withColumn("instalment", range_number(F.col("seq"), cuts))
-        numbered.write.partitionBy("instalment").parquet(self._held.path)
+        # Payloads and ids seldom repeat, so building dictionaries would only slow the copy down.
+        numbered.write.option("parquet.enable.dictionary", False).parquet(self._held.path, partitionBy="instalment")
 
     def release(self, number: int) -> None:
         instalment = self._held.child(f"instalment={number}")

@@ -8,8 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hustings.session import session_settings, shuffle_partitions
 from hustings.sources.scratch import cached
+from hustings.sources.store import ElectionStore
 
 BatchHandler = Callable[[DataFrame, str], None]
+# A job takes a service to start its queries in, the store, and its input streams.
+Job = Callable[..., None]
 
 _POLL_SECONDS = 0.25
 _ROCKSDB = {
@@ -45,12 +48,19 @@ class Service:
 
     def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
         try:
-            running = [] if error_type else self.queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            if error_type is None:
+                self._wait()
         finally:
             self.stop()
 
+    def next_stage(self) -> None:
+        """Call this before starting queries that read what the earlier ones write.
+
+        Queries that stop at the end of their input must wait for it to be complete. Others just run alongside.
+        """
+        if "availableNow" in self._trigger:
+            self._wait()
+
     def stop(self) -> None:
         """Stop every query that is still running."""
         for query in self.queries:
@@ -81,6 +91,11 @@ class Service:
         """Append a stream to partitioned Parquet with Spark's file sink, which is exactly-once by itself."""
         self._start(name, stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", path), {})
 
+    def _wait(self) -> None:
+        running = self.queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+
     def _small_state(self) -> dict[str, str]:
         """Every partition commits a state store in every batch, so more of them than cores only adds delay."""
         partitions = min(shuffle_partitions(self._spark), self._spark.sparkContext.defaultParallelism)
@@ -91,3 +106,11 @@ class Service:
         # A query copies the session's settings as it starts.
         with session_settings(self._spark, settings):
             self.queries.append(writer.start())
+
+
+def run_job(
+    job: Job, store: ElectionStore, streams: Sequence[DataFrame], checkpoint: str, interval: str | None = None
+) -> None:
+    """Run ``job`` in a ``Service`` of its own, from where its checkpoint left off."""
+    with Service(store.spark, checkpoint, interval) as service:
+        job(service, store, *streams)

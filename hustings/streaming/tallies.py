@@ -5,15 +5,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.operators.messages import parse_votes, unreadable_messages
 from hustings.operators.tallies import turnout_by_location, votes_per_candidate, watermark_votes
-from hustings.schemas import CANDIDATE_LABELS, MESSAGES, TALLY_MESSAGE, TURNOUT_MESSAGE, VOTE_MESSAGE
+from hustings.schemas import CANDIDATE_LABELS, TALLY_MESSAGE, TURNOUT_MESSAGE
 from hustings.sources.store import TALLY_TOPIC, TURNOUT_TOPIC, ElectionStore
-from hustings.streaming.changelogs import last_published, publish_changes
+from hustings.streaming.changelogs import last_published, write_changelog
+from hustings.streaming.decoding import DecodedVotes
 from hustings.streaming.replay import catch_up, replay
 from hustings.streaming.service import Service
 
 
+def tally_input(store: ElectionStore, with_voter: bool = False) -> DecodedVotes:
+    """The few fields of each vote message that the tallies need, and the messages that cannot be read."""
+    fields = [*CANDIDATE_LABELS.names, "address_state", "voting_time", "vote"]
+    return DecodedVotes(store, "tally_input", [*fields, "voter_id"] if with_voter else fields)
+
+
 def start_tallies(
     service: Service,
     store: ElectionStore,
@@ -25,28 +31,23 @@ def start_tallies(
 ) -> None:
     """Keep the totals per candidate and per state, each with its own checkpoint and changelog.
 
-    Every readable message counts, however late; the others go to the quarantine ``tallies``. ``drop_copies``
-    is for a topic that is fed from the ledger at least once, where a voter's messages are all alike.
+    Parsing JSON is most of the work, so one query does it for both tallies and sets the unreadable messages
+    aside. Every other message counts, however late. ``drop_copies`` is for a topic that is fed from the ledger at
+    least once, where a voter's messages are all alike.
     """
-
-    def votes(*fields: str) -> DataFrame:
-        if drop_copies:
-            # Before the watermark, which would otherwise make this drop late votes as well.
-            events = parse_votes(vote_messages, "voter_id", "voting_time", *fields).dropDuplicates(["voter_id"])
-        else:
-            events = parse_votes(vote_messages, "voting_time", *fields)
-        return watermark_votes(events)
+    votes = tally_input(store, with_voter=drop_copies)
+    votes.start(service, vote_messages)
+    service.next_stage()
+    # Copies go before the watermark is declared, or late votes would go with them.
+    events = watermark_votes(votes.stream().dropDuplicates(["voter_id"]) if drop_copies else votes.stream())
 
     def start(name: str, totals: DataFrame, topic: str, key: str) -> None:
-        publish_changes(service, name, totals, store.topic(topic), key, large_state=drop_copies)
+        write_changelog(service, name, totals, store.topic(topic), key, large_state=drop_copies)
 
     if by_candidate:
-        totals = votes_per_candidate(votes(*CANDIDATE_LABELS.names, "vote"))
-        start("votes_per_candidate", totals, TALLY_TOPIC, "candidate_id")
+        start("votes_per_candidate", votes_per_candidate(events), TALLY_TOPIC, "candidate_id")
     if by_state:
-        start("turnout_by_location", turnout_by_location(votes("address_state")), TURNOUT_TOPIC, "state")
-    unreadable = unreadable_messages(vote_messages, VOTE_MESSAGE)
-    service.each_batch("tally_quarantine", unreadable, store.quarantine("tallies", MESSAGES).append)
+        start("turnout_by_location", turnout_by_location(events), TURNOUT_TOPIC, "state")
 
 
 def read_candidate_totals(store: ElectionStore) -> DataFrame:

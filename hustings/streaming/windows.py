@@ -10,7 +10,7 @@ from hustings.operators.tallies import watermark_votes
 from hustings.schemas import BIGINT, TEXT, TIMESTAMP, struct
 from hustings.sources.store import ElectionStore
 from hustings.sources.tables import Table
-from hustings.streaming.changelogs import last_published, publish_changes
+from hustings.streaming.changelogs import last_published, write_changelog
 from hustings.streaming.replay import replay
 from hustings.streaming.service import Service
 
@@ -65,7 +65,7 @@ def start_sliding_turnout(service: Service, store: ElectionStore, vote_messages:
         .withColumns({"start_epoch": F.unix_seconds("window.start"), "end_epoch": F.unix_seconds("window.end")})
         .select(_WINDOW_MESSAGE.names)
     )
-    publish_changes(service, "sliding_turnout", counts, store.topic(SLIDING_TURNOUT_TOPIC), "state")
+    write_changelog(service, "sliding_turnout", counts, store.topic(SLIDING_TURNOUT_TOPIC), "state")
 
 
 def stream_votes_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
