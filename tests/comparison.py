@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -34,7 +36,7 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Names, types and rows must agree. Row order is free, and doubles may differ by rounding."""
-    assert _columns(actual) == _columns(expected)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)}, expected {_columns(expected)}"
     left, right = _sorted_rows(_times_as_numbers(actual)), _sorted_rows(_times_as_numbers(expected))
     if len(left) != len(right) or not all(all(map(_same_value, *pair)) for pair in zip(left, right)):
         extra, missing = Counter(left) - Counter(right), Counter(right) - Counter(left)
@@ -48,6 +50,13 @@ def assert_matches_sql(rows: DataFrame, data_dir: str, name: str) -> None:
     assert_same_table(rows.toArrow(), run_sql(data_dir, sql_text(name)))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
