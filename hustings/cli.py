@@ -19,7 +19,7 @@ from hustings.plans.roll.exports import export_states, publish_roll
 from hustings.plans.topics.published_totals import dashboard
 from hustings.plans.topics.repair import rebuild_ledger, republish_votes
 from hustings.queries import all_queries
-from hustings.schemas import BALLOTS, RESPONSES, ROLL_CHANGES
+from hustings.schemas import BALLOTS, ELECTION_TABLES, RESPONSES, ROLL_CHANGES
 from hustings.session import build_session
 from hustings.sources.database import Database
 from hustings.sources.datasets import scan_folder, stream_folder
@@ -83,7 +83,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _store(spark: SparkSession, options: argparse.Namespace) -> ElectionStore:
-    return ElectionStore(spark, options.store, options.opening, topics=options.topics)
+    return ElectionStore(spark, options.store, topics=options.topics)
 
 
 def _run_streaming_job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -111,6 +111,11 @@ def _run_batch_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job(store, *map(scan, inputs))
 
 
+def _import_tables(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Start a new store from existing candidates, voters and votes."""
+    _store(spark, options).import_tables(options.data, options.tables)
+
+
 def _register_candidates(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the roster up to its target size from landed profile responses."""
     responses = scan_folder(spark, options.responses, RESPONSES, options.format)
@@ -153,7 +158,6 @@ def _parser() -> argparse.ArgumentParser:
     def store_command(name: str, run: Callable, job: Callable, inputs: Sequence[str] = ()) -> argparse.ArgumentParser:
         added = command(name, run, job)
         added.add_argument("--store", required=True, help="folder of the election's tables")
-        added.add_argument("--opening", help="folder with the candidates, voters and votes that the store started with")
         added.add_argument("--topics", help="folder of the topics, or kafka://host:port (default: STORE/topics)")
         landed = [kind for kind in inputs if kind in _LANDED]
         for kind in landed:
@@ -169,6 +173,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, (job, inputs) in _BATCH_JOBS.items():
         store_command(name, _run_batch_job, job, inputs)
 
+    importing = store_command("import-tables", _import_tables, _import_tables)
+    importing.add_argument("--data", required=True, help="folder that holds <table>.parquet for each table")
+    importing.add_argument("--tables", nargs="+", choices=ELECTION_TABLES, default=list(ELECTION_TABLES))
     roster = store_command("register-candidates", _register_candidates, _register_candidates, ["responses"])
     roster.add_argument("--target", type=int, default=ROSTER_TARGET, help="size of the roster (default: %(default)s)")
     store_command("dashboard", _dashboard, _dashboard)

@@ -1,6 +1,7 @@
 """Joins that hold up when one side is small, or when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def salted_join(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    how: str = "inner",
+    how: Literal["inner", "left"] = "inner",
     *,
     spread_by: str = "seq",
     sample_from: DataFrame | None = None,
@@ -82,6 +83,8 @@ def _count_salts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 def _salt(
     spread: DataFrame, copied: DataFrame, keys: Sequence[str], salts: dict[int, int], by: str, name: str
 ) -> tuple[DataFrame, DataFrame]:
+    if spread.select(*keys).dtypes != copied.select(*keys).dtypes:
+        raise TypeError(f"The join keys {list(keys)} must have the same types on both sides, to hash alike")
     groups = F.lit(list(salts)).cast("array<bigint>")
     counts = F.lit(list(salts.values())).cast("array<int>")
     group = group_hash(keys)

@@ -18,22 +18,21 @@ _MAX_BROADCAST_ROWS = 200_000
 
 
 class OrderedGroups:
-    """Rows in groups, each in ascending order of one number or text column that is never null.
+    """Rows in groups, each in ascending order of a number or text column that is filled and unique in the group.
 
-    Without ``keys`` all rows form one group. ``tie_break`` orders the rows that are equal in ``order``.
-    ``rows`` is scanned more than once, so it should be a stored or cached table.
+    Without ``keys`` all rows form one group. ``rows`` is scanned more than once, so it should be a stored table.
 
     Every method adds a column computed from the earlier rows of the same group; ``rows()`` ends the chain.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: str, tie_break: Sequence[str] = ()):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: str):
         sample = sample_pieces(rows, group_hash(keys), order)
         hot = hot_groups(group for group, _ in sample)
         positions = sorted(position for group, position in sample if group in hot)
         cuts = sorted(set(positions[SAMPLES_PER_PIECE::SAMPLES_PER_PIECE]))
 
         self._keys = list(keys)
-        self._order = [order, *tie_break]
+        self._order = order
         self._is_hot = group_hash(keys).isin(*hot)
         self._summary_rows = len(hot) * (len(cuts) + 1)
         ranges = F.when(self._is_hot, range_number(F.col(order), cuts)).otherwise(0)
@@ -63,7 +62,7 @@ class OrderedGroups:
         combine: Callable[[Column, Column], Column],
     ) -> "OrderedGroups":
         ranges = [*self._keys, _RANGE]
-        earlier_rows = Window.partitionBy(*ranges).orderBy(*self._order)
+        earlier_rows = Window.partitionBy(*ranges).orderBy(self._order)
         rows = self._rows.withColumn(name, aggregate(value).over(_before(earlier_rows)))
         if self._summary_rows:
             earlier_ranges = Window.partitionBy(*self._keys).orderBy(_RANGE)

@@ -10,7 +10,7 @@ from hustings.operators.ballots import with_voters
 from hustings.operators.edits import delete_rows
 from hustings.operators.joins import broadcast_if_small, flag_members, null_safe_join
 from hustings.operators.ranking import top_per_group
-from hustings.plans.roll.changes import pending_changes
+from hustings.sources.change_log import pending_changes
 from hustings.sources.datasets import scan_table, scan_tables
 from hustings.sources.store import ElectionStore
 from hustings.sources.tables import Table
@@ -55,8 +55,8 @@ def voided_votes(store: ElectionStore) -> Table:
 def void_votes(store: ElectionStore, changes: DataFrame) -> None:
     """Move the votes of voters whose latest insert or delete is a delete from the ledger to ``voided_votes``."""
     kind = F.col("change_kind")
-    if work := pending_changes(changes.where(kind.isin("insert", "delete")), store.ledger, "voided"):
-        pending, label = work
+    comings_and_goings = changes.where(kind.isin("insert", "delete"))
+    for pending, label in pending_changes(comings_and_goings, "voided", store.ledger, voided_votes(store)):
         latest = pending.groupBy("voter_id").agg(F.max_by(kind == "delete", "seq").alias("struck_off"))
         ledger = store.ledger.read()
         voided_votes(store).append(ledger.join(latest.where("struck_off"), "voter_id", "left_semi"), label)

@@ -40,7 +40,7 @@ def describe_table(name: str, rows: DataFrame) -> DataFrame:
 def load_database(store: ElectionStore, database: Database) -> None:
     """Insert the store's rows that the database lacks. Over-long ones go to the quarantine ``database_<table>``."""
     database.create_tables()
-    for name, table in {"candidates": store.roster, "voters": store.roll, "votes": store.ledger}.items():
+    for name, table in store.tables.items():
         checked = check_lengths(table.read())
         store.quarantine(f"database_{name}", ELECTION_TABLES[name]).replace(rejected(checked), new_label())
         database.append_new(accepted(checked), name)
@@ -103,4 +103,5 @@ def _default_database(spark: SparkSession) -> Database:
     if not is_local(spark):
         raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that every executor can reach")
     folder = scratch_folder(spark).removeprefix("file:")
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder}/derby.log")
     return Database(spark, f"jdbc:derby:{folder}/election;create=true")

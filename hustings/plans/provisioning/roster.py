@@ -57,7 +57,7 @@ def register_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_up_candidate_roster(spark: SparkSession, data_dir: str, target: int = 20) -> DataFrame:
     """The existing roster brought up to ``target`` candidates, with the new ones marked as ``added``."""
-    roster = ElectionStore.scratch(spark, data_dir, ["candidates"]).roster
+    roster = ElectionStore.scratch(spark, data_dir).roster
     top_up_roster(roster, scan_table(spark, data_dir, "candidate_profiles"), target)
     return flag_members(roster.read(), roster.written(), "candidate_id", "added")
 

@@ -7,8 +7,8 @@ from hustings.operators.edits import delete_rows, filter_rows, update_rows
 from hustings.operators.joins import narrow_to, salted_join
 from hustings.operators.ordered import OrderedGroups
 from hustings.operators.ranking import last_per_key
-from hustings.plans.roll.changes import pending_changes
 from hustings.schemas import BIGINT, INT, TEXT, struct
+from hustings.sources.change_log import pending_changes
 from hustings.sources.datasets import scan_table, scan_tables
 from hustings.sources.scratch import materialize
 from hustings.sources.store import ElectionStore
@@ -39,8 +39,7 @@ def corrections(store: ElectionStore) -> Table:
 def update_by_name(store: ElectionStore, changes: DataFrame) -> None:
     """Store a new roll in which each name's latest request has set ``registered_age`` of its first match."""
     requests = _by_name(changes, change_kind="update").select("seq", "voter_name", "registered_age").dropna()
-    if work := pending_changes(requests, store.roll, "updates-by-name"):
-        pending, label = work
+    for pending, label in pending_changes(requests, "updates-by-name", store.roll, corrections(store)):
         voters = store.roll.read()
         standing = last_per_key(pending, _NAME).withColumnRenamed("seq", "applied_seq")
         namesakes = narrow_to(voters.select("voter_name", "voter_id"), pending, _NAME)
@@ -52,8 +51,7 @@ def update_by_name(store: ElectionStore, changes: DataFrame) -> None:
 
 def delete_by_name(store: ElectionStore, changes: DataFrame) -> None:
     """Store a new roll in which every request has removed one voter: k requests take a name's k lowest ids."""
-    if work := pending_changes(_by_name(changes, change_kind="delete"), store.roll, "deletes-by-name"):
-        pending, label = work
+    for pending, label in pending_changes(_by_name(changes, change_kind="delete"), "deletes-by-name", store.roll):
         voters = store.roll.read()
         quotas = pending.groupBy(_NAME).agg(F.count("*").alias("requests"))
         namesakes = salted_join(voters.select("voter_name", "voter_id"), quotas, _NAME, spread_by="voter_id")

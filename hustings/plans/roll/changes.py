@@ -12,27 +12,14 @@ from hustings.operators.integrity import accepted, check_filled, check_lengths,
 from hustings.operators.joins import narrow_to, salted_join
 from hustings.operators.ordered import OrderedGroups
 from hustings.schemas import ROLL_CHANGES, VOTERS
+from hustings.sources.change_log import pending_changes
 from hustings.sources.datasets import scan_table
 from hustings.sources.scratch import cached
 from hustings.sources.store import ElectionStore
-from hustings.sources.tables import Table
 
 _DETAILS = VOTERS.names[1:]
 
 
-def pending_changes(changes: DataFrame, table: Table, job: str) -> tuple[DataFrame, str] | None:
-    """The changes that ``job`` has not yet applied to ``table``, and the label to store the result under.
-
-    The label records the highest ``seq`` applied, so a snapshot and its position in the log are committed
-    together. Returns ``None`` if there is nothing new.
-    """
-    prefix = f"{job}-through-"
-    applied = [int(label.removeprefix(prefix)) for label in table.labels() if label.startswith(prefix)]
-    pending = changes.where(F.col("seq") > max(applied)) if applied else changes
-    (last,) = pending.agg(F.max("seq")).first()
-    return None if last is None else (pending, f"{prefix}{last}")
-
-
 def judge_changes(changes: DataFrame, voters: DataFrame) -> DataFrame:
     """Each change with the ``reason`` that refuses it at its place in the log, or null."""
     kind = F.col("change_kind")
@@ -72,11 +59,11 @@ def apply_changes(voters: DataFrame, changes: DataFrame) -> DataFrame:
 
 def maintain_roll(store: ElectionStore, changes: DataFrame) -> None:
     """Store a new roll with the changes not applied so far; refused ones go to the quarantine ``roll_changes``."""
-    if work := pending_changes(changes, store.roll, "changes"):
-        pending, label = work
+    quarantine = store.quarantine("roll_changes", ROLL_CHANGES)
+    for pending, label in pending_changes(changes, "changes", store.roll, quarantine):
         voters = store.roll.read()
         with cached(judge_changes(pending, voters)) as judged:
-            store.quarantine("roll_changes", ROLL_CHANGES).append(rejected(judged), label)
+            quarantine.append(rejected(judged), label)
             store.roll.replace(apply_changes(voters, accepted(judged)), label)
 
 

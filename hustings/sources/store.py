@@ -1,8 +1,9 @@
 """The tables and topics of one election, which is all that the jobs share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +15,7 @@ from hustings.sources.tables import Table
 from hustings.sources.topics import FolderTopic, KafkaTopic, Topic
 
 KAFKA_SCHEME = "kafka://"
+_IMPORT = "import"
 
 # The names under which producers and consumers know the four main topics.
 VOTER_TOPIC = "voter_topic"
@@ -28,27 +30,20 @@ class ElectionStore:
 
     Attributes:
         root: Folder of the tables.
-        opening_dir: Folder of data that the election starts with. It is only read. Without one the election
-            starts empty.
-        opening_tables: Which of candidates, voters and votes to take from there.
+        opening_dir: Folder whose candidates, voters and votes the tables start with, without a copy. This suits a
+            trial run on existing data; a store that is to last takes them in with ``import_tables``.
         topics: Folder of the topics, or ``kafka://host:port``. By default they lie below ``root``.
     """
 
     spark: SparkSession
     root: str
     opening_dir: str | None = None
-    opening_tables: Sequence[str] = tuple(ELECTION_TABLES)
     topics: str | None = None
 
     @classmethod
-    def scratch(
-        cls,
-        spark: SparkSession,
-        opening_dir: str | None = None,
-        opening_tables: Sequence[str] = tuple(ELECTION_TABLES),
-    ) -> "ElectionStore":
+    def scratch(cls, spark: SparkSession, opening_dir: str | None = None) -> Self:
         """A new store that lasts until the application ends."""
-        return cls(spark, scratch_folder(spark), opening_dir, opening_tables)
+        return cls(spark, scratch_folder(spark), opening_dir)
 
     @cached_property
     def roster(self) -> Table:
@@ -66,11 +61,24 @@ class ElectionStore:
         """The votes, one per voter. ``seq`` is that of the ballot or message which cast it, if known."""
         return self.table("votes", struct(VOTES, seq=BIGINT), opening=self._opening("votes"))
 
+    @property
+    def tables(self) -> dict[str, Table]:
+        """Roster, roll and ledger by their table names."""
+        return {"candidates": self.roster, "voters": self.roll, "votes": self.ledger}
+
     def create_tables(self) -> None:
         """Create roster, roll and ledger where they are absent."""
-        for table in (self.roster, self.roll, self.ledger):
+        for table in self.tables.values():
             table.create()
 
+    def import_tables(self, data_dir: str, names: Iterable[str] = tuple(ELECTION_TABLES)) -> None:
+        """Start the named tables with the rows of a folder of election tables. Doing so again adds nothing."""
+        for name in names:
+            table = self.tables[name]
+            if table.labels()[:1] not in ([], [_IMPORT]):
+                raise ValueError(f"The table {name} is in use already, and an import could repeat its keys")
+            table.append(scan_table(self.spark, data_dir, name), _IMPORT)
+
     def compact(self) -> None:
         """Rewrite roll and ledger as one snapshot each. The jobs that write to them must be stopped."""
         self.roll.compact()
@@ -101,6 +109,4 @@ class ElectionStore:
         return FolderTopic(self.spark, f"{location}/{name}")
 
     def _opening(self, name: str) -> DataFrame | None:
-        if self.opening_dir and name in self.opening_tables:
-            return scan_table(self.spark, self.opening_dir, name)
-        return None
+        return scan_table(self.spark, self.opening_dir, name) if self.opening_dir else None

@@ -24,6 +24,10 @@ from hustings.sources.datasets import no_rows
 from hustings.sources.folders import Folder
 
 
+class ConcurrentWrite(RuntimeError):
+    """A write was abandoned, because its rows were worked out from a table that has since changed."""
+
+
 class _Part(NamedTuple):
     name: str
     mode: str
@@ -125,11 +129,13 @@ class Table:
         return null_safe_join(rows, touched, keys, "left_anti").union(winners)
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
-        labels = self.labels()
-        if label in labels:
+        before = self.labels()
+        if label in before:
             return
         hidden = self._folder.child(f"_writing-{new_label()}")
         present = set(rows.columns)
         columns = [name for name in self.schema.names if name in present]
         rows.select(columns).write.parquet(hidden.path, partitionBy=list(self.partition_by))
-        hidden.rename(self._folder.child(f"part={len(labels):09d}-{mode}-{label}"))
+        if self.labels() != before:
+            raise ConcurrentWrite(f"Another job wrote to {self.path} meanwhile; nothing was changed by this one")
+        hidden.rename(self._folder.child(f"part={len(before):09d}-{mode}-{label}"))

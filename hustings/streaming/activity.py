@@ -14,7 +14,7 @@ from hustings.schemas import BIGINT, TEXT, TIMESTAMP, struct
 from hustings.sources.store import ElectionStore
 from hustings.sources.tables import Table
 from hustings.streaming.replay import replay
-from hustings.streaming.service import Service
+from hustings.streaming.service import Service, State
 
 BURST_GAP = 5 * MINUTE
 BURST_MIN_BALLOTS = 3
@@ -40,7 +40,7 @@ def start_ballot_bursts(service: Service, store: ElectionStore, ballots: DataFra
     """Track when each id sends ballots, for ``read_bursts``. A row that lands twice counts once."""
     distinct = ballots.select("seq", "voter_id", "candidate_id", "received_at").dropna(subset=["voter_id"])
     cells = _cells(distinct.dropDuplicates(["seq"]), "received_at", BURST_GAP, "voter_id", "candidate_id")
-    service.each_batch("ballot_bursts", cells, _ballot_cells(store).upsert, mode="update", large_state=True)
+    service.each_batch("ballot_bursts", cells, _ballot_cells(store).upsert, "update", State.LARGE)
 
 
 def read_bursts(store: ElectionStore, min_ballots: int = BURST_MIN_BALLOTS) -> DataFrame:
@@ -80,7 +80,7 @@ def start_state_silences(service: Service, store: ElectionStore, vote_messages:
         length = micros_between("silent_from", F.coalesce("silent_until", now))
         state_silences(store).replace(pauses.where(length > SILENCE_GAP * MICROS), label)
 
-    service.each_batch("state_silences", cells, refresh, mode="complete")
+    service.each_batch("state_silences", cells, refresh, "complete", State.SMALL)
 
 
 def stream_ballot_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

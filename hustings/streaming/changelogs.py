@@ -12,18 +12,18 @@ from pyspark.sql.types import StructType
 from hustings.operators.messages import encode_messages, parse_messages
 from hustings.operators.ranking import last_per_key
 from hustings.sources.topics import Topic
-from hustings.streaming.service import Service
+from hustings.streaming.service import Service, State
 
 
 def write_changelog(
-    service: Service, name: str, totals: DataFrame, topic: Topic, key: str, large_state: bool = False
+    service: Service, name: str, totals: DataFrame, topic: Topic, key: str, state: State = State.SMALL
 ) -> None:
     """After each batch, publish the rows of a streaming aggregation that the batch has touched."""
 
     def publish(changed: DataFrame, label: str) -> None:
         topic.publish(encode_messages(changed, key), label)
 
-    service.each_batch(name, totals, publish, mode="update", large_state=large_state)
+    service.each_batch(name, totals, publish, "update", state)
 
 
 def last_published(topic: Topic, layout: StructType, keys: Sequence[str], *values: str) -> DataFrame:

@@ -12,7 +12,7 @@ from hustings.sources.store import ElectionStore
 from hustings.sources.tables import Table
 from hustings.streaming.changelogs import last_published
 from hustings.streaming.replay import replay
-from hustings.streaming.service import Service
+from hustings.streaming.service import Service, State
 from hustings.streaming.state import first_arrivals
 
 FIRST_VOTE_TOPIC = "first_votes_per_candidate"
@@ -50,7 +50,7 @@ def start_first_vote_tally(service: Service, store: ElectionStore, vote_messages
         store.topic(FIRST_VOTE_TOPIC).publish(encode_messages(changed, "candidate_id", _TOTALS.names), label)
 
     first_votes = first_arrivals(_choices(vote_messages, "vote"), "voter_id")
-    service.each_batch("first_vote_tally", first_votes, add, mode="update", large_state=True)
+    service.each_batch("first_vote_tally", first_votes, add, "update", State.LARGE)
 
 
 def conflict_alerts(store: ElectionStore) -> Table:

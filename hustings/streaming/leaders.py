@@ -12,7 +12,7 @@ from hustings.schemas import BIGINT, INT, TEXT, struct
 from hustings.sources.store import ElectionStore
 from hustings.sources.tables import Table
 from hustings.streaming.replay import catch_up
-from hustings.streaming.service import Service
+from hustings.streaming.service import Service, State
 
 _LEADERBOARD = struct(
     state=TEXT, place=INT, candidate_id=TEXT, candidate_name=TEXT, party_affiliation=TEXT, total_votes=BIGINT
@@ -40,7 +40,7 @@ def start_state_leaders(service: Service, store: ElectionStore, vote_messages: D
         named = with_candidates(leaders, candidates, "candidate_name", "party_affiliation")
         leaderboard(store).replace(named, label)
 
-    service.each_batch("state_leaders", totals, refresh, mode="complete")
+    service.each_batch("state_leaders", totals, refresh, "complete", State.SMALL)
 
 
 def stream_state_leaders(spark: SparkSession, data_dir: str) -> DataFrame:

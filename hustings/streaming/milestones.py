@@ -13,7 +13,7 @@ from hustings.schemas import BIGINT, INT, TEXT, TIMESTAMP, struct
 from hustings.sources.store import ElectionStore
 from hustings.sources.tables import Table
 from hustings.streaming.replay import replay
-from hustings.streaming.service import Service
+from hustings.streaming.service import Service, State
 from hustings.streaming.state import first_arrivals
 
 MILESTONE_PERCENTS = (10, 25, 50, 75)
@@ -52,7 +52,7 @@ def start_turnout_milestones(
             turnout_milestones(store).append(_with_deciding_message(reached, votes), label)
 
     arrivals = first_arrivals(parse_votes(vote_messages, "voter_id").dropna(subset=["voter_id"]), "voter_id")
-    service.each_batch("turnout_milestones", arrivals, announce, mode="update", large_state=True)
+    service.each_batch("turnout_milestones", arrivals, announce, "update", State.LARGE)
 
 
 def _advance(progress: DataFrame, votes: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Running the streaming queries of a job together."""
 
 from collections.abc import Callable, Sequence
+from enum import Enum, auto
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ BatchHandler = Callable[[DataFrame, str], None]
 Job = Callable[..., None]
 
 _POLL_SECONDS = 0.25
+_MIN_STATE_PARTITIONS = 8
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,6 +27,16 @@ _ROCKSDB = {
 }
 
 
+class State(Enum):
+    """How much a query remembers between batches."""
+
+    NONE = auto()
+    SMALL = auto()
+    """Totals by candidate, place or time, whose number does not grow with the electorate."""
+    LARGE = auto()
+    """An entry per voter or ballot, which must be kept off the heap."""
+
+
 class Service:
     """Streaming queries that run side by side and end together.
 
@@ -67,12 +79,12 @@ class Service:
             query.stop()
 
     def each_batch(
-        self, name: str, stream: DataFrame, handle: BatchHandler, mode: str = "append", large_state: bool = False
+        self, name: str, stream: DataFrame, handle: BatchHandler, mode: str = "append", state: State = State.NONE
     ) -> None:
         """Call ``handle(rows, label)`` for every batch that has rows, which are cached meanwhile.
 
         A batch that is run again after a failure has the same label, and a query with a new checkpoint never
-        reuses one. ``large_state`` is for state that grows with the electorate, and keeps it off the heap.
+        reuses one.
         """
 
         def run(batch: DataFrame, batch_id: int) -> None:
@@ -82,7 +94,7 @@ class Service:
                 if rows.count():
                     handle(rows, f"{query_id}-{batch_id}")
 
-        settings = dict(_ROCKSDB) if large_state else self._small_state()
+        settings = self._state_settings(state)
         # Only closed windows are emitted without new input, and only in append mode.
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(mode == "append")
         self._start(name, stream.writeStream.outputMode(mode).foreachBatch(run), settings)
@@ -96,10 +108,12 @@ class Service:
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
 
-    def _small_state(self) -> dict[str, str]:
-        """Every partition commits a state store in every batch, so more of them than cores only adds delay."""
-        partitions = min(shuffle_partitions(self._spark), self._spark.sparkContext.defaultParallelism)
-        return {"spark.sql.shuffle.partitions": str(partitions)}
+    def _state_settings(self, state: State) -> dict[str, str]:
+        if state is State.SMALL:
+            # Every partition commits a state store in every batch, so more of them than cores only adds delay.
+            cores = max(self._spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+            return {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(self._spark), cores))}
+        return dict(_ROCKSDB) if state is State.LARGE else {}
 
     def _start(self, name: str, writer: DataStreamWriter, settings: dict[str, str]) -> None:
         writer = writer.option("checkpointLocation", f"{self._checkpoint}/{name}").trigger(**self._trigger)

@@ -11,7 +11,7 @@ from hustings.sources.store import TALLY_TOPIC, TURNOUT_TOPIC, ElectionStore
 from hustings.streaming.changelogs import last_published, write_changelog
 from hustings.streaming.decoding import DecodedVotes
 from hustings.streaming.replay import catch_up, replay
-from hustings.streaming.service import Service
+from hustings.streaming.service import Service, State
 
 
 def tally_input(store: ElectionStore, with_voter: bool = False) -> DecodedVotes:
@@ -42,7 +42,7 @@ def start_tallies(
     events = watermark_votes(votes.stream().dropDuplicates(["voter_id"]) if drop_copies else votes.stream())
 
     def start(name: str, totals: DataFrame, topic: str, key: str) -> None:
-        write_changelog(service, name, totals, store.topic(topic), key, large_state=drop_copies)
+        write_changelog(service, name, totals, store.topic(topic), key, State.LARGE if drop_copies else State.SMALL)
 
     if by_candidate:
         start("votes_per_candidate", votes_per_candidate(events), TALLY_TOPIC, "candidate_id")

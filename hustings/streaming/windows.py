@@ -12,7 +12,7 @@ from hustings.sources.store import ElectionStore
 from hustings.sources.tables import Table
 from hustings.streaming.changelogs import last_published, write_changelog
 from hustings.streaming.replay import replay
-from hustings.streaming.service import Service
+from hustings.streaming.service import Service, State
 
 SLIDING_TURNOUT_TOPIC = "sliding_turnout"
 
@@ -37,7 +37,7 @@ def start_votes_per_minute(service: Service, store: ElectionStore, vote_messages
         .groupBy(floor_time("voting_time", MINUTE).alias("minute_start"), "candidate_id")
         .agg(F.count("*").alias("messages"), sum_or_zero("vote").alias("total_votes"))
     )
-    service.each_batch("votes_per_minute", totals, minute_totals(store).upsert, mode="update")
+    service.each_batch("votes_per_minute", totals, minute_totals(store).upsert, "update", State.SMALL)
 
 
 def closed_minutes(store: ElectionStore) -> Table:
@@ -53,7 +53,7 @@ def start_closed_minutes(service: Service, store: ElectionStore, vote_messages:
         .agg(F.count("*").alias("messages"))
         .select(F.col("window.start").alias("minute_start"), "messages")
     )
-    service.each_batch("closed_minutes", counts, closed_minutes(store).append)
+    service.each_batch("closed_minutes", counts, closed_minutes(store).append, "append", State.SMALL)
 
 
 def start_sliding_turnout(service: Service, store: ElectionStore, vote_messages: DataFrame) -> None:

@@ -80,6 +80,12 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert tuples(salted_join(events, table, ["key"], how)) == tuples(events.join(table, "key", how))
 
 
+def test_keys_that_would_hash_differently_are_refused(spark):
+    events = spark.range(500).select(F.col("id").alias("seq"), F.lit(1).alias("key"))
+    with pytest.raises(TypeError, match="same types"):
+        salted_join(events, spark.range(3).toDF("key"), ["key"])
+
+
 def test_a_salted_join_spreads_a_hot_key(spark):
     events = frame(spark, EVENTS, skewed_events(6000))
     table = events.groupBy("key").agg(F.count("*").alias("out"))

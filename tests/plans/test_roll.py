@@ -56,6 +56,22 @@ def test_a_log_applied_in_two_goes_and_once_more_equals_applying_it_one_by_one(s
     assert len(store.roll.labels()) == 2
 
 
+def test_a_run_that_fails_before_the_snapshot_is_finished_first_and_refuses_nothing_twice(spark, store, monkeypatch):
+    def fail(*_):
+        raise OSError("disk full")
+
+    store.roll.append(frame(spark, VOTERS, [voter("v1")]), "roll")
+    log = [change(1, "delete", "v1"), change(2, "delete", "v1"), change(3, "insert", "v2")]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(store.roll, "replace", fail)
+        maintain_roll(store, frame(spark, ROLL_CHANGES, log[:2]))
+    assert tuples(store.roll.read(), "voter_id") == [("v1",)]
+
+    maintain_roll(store, frame(spark, ROLL_CHANGES, log))
+    assert tuples(store.roll.read(), "voter_id") == [("v2",)]
+    assert tuples(store.quarantine("roll_changes", ROLL_CHANGES).read(), "seq", "reason") == [(2, "absent")]
+
+
 def test_requests_by_name_are_not_applied_twice(spark, store):
     store.roll.append(frame(spark, VOTERS, [voter(id_, voter_name="Ann", email=id_) for id_ in "cabd"]), "roll")
     requests = [change(seq, "delete", None, voter_name="Ann") for seq in (1, 2)]

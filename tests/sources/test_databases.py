@@ -2,6 +2,7 @@ import uuid
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hustings.plans.provisioning.databases import load_database, provision_election_tables
 from hustings.schemas import CANDIDATES, VOTERS, VOTES
@@ -23,6 +24,7 @@ def test_values_come_back_unchanged_and_a_second_load_adds_only_what_is_new(spar
         voter("7", voter_name="\U0001f5f3" * 255, picture="x" * 40_000, registered_age=-1),
         voter("it's", voter_name='a "quoted"\\\nname'),
         voter("é"),
+        voter("é "),
     ]
     store.roll.append(frame(spark, VOTERS, [*voters, voter("over", email="x" * 255 + " ")]), "first")
     store.roster.append(frame(spark, CANDIDATES, [candidate("c0", promises="y" * 70_000)]), "first")
@@ -44,6 +46,21 @@ def test_the_database_itself_refuses_a_second_vote(spark, database):
         frame(spark, VOTES, [vote("v1", "c1")]).write.jdbc(database.url, "votes", "append")
 
 
+def test_a_load_survives_a_task_that_ran_twice(spark, database, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def commit_then_repeat(writer, url, table, *options):
+        monkeypatch.undo()
+        write(writer, url, table, *options)
+        votes.write.jdbc(url, table, "append")
+
+    votes = frame(spark, VOTES, [vote("v1", "c0"), vote("v2", "c0")])
+    database.create_tables()
+    monkeypatch.setattr(DataFrameWriter, "jdbc", commit_then_repeat)
+    database.append_new(votes, "votes")
+    assert tuples(database.read("votes")) == tuples(votes)
+
+
 def test_the_definitions_for_postgresql(spark):
     # A made-up address; nothing connects to it.
     database = Database(spark, "jdbc:postgresql://db.example/election")

@@ -2,12 +2,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hustings.schemas import BIGINT, TEXT, struct
+from hustings.sources.datasets import scan_table
 from hustings.sources.folders import Folder
 from hustings.sources.scratch import materialize, scratch_folder
-from hustings.sources.tables import Table
+from hustings.sources.tables import ConcurrentWrite, Table
 from tests.builders import frame
 from tests.comparison import tuples
 
@@ -58,6 +60,27 @@ def test_the_highest_version_wins_in_any_order_and_across_compaction(table, rows
     assert tuples(table.read()) == [("a", "newest", 9), ("b", "added", 3), (None, "same version, later", 1)]
 
 
+def test_a_snapshot_does_not_bury_a_write_that_overtook_it(table, rows, monkeypatch):
+    def write_and_be_overtaken(writer, *arguments, **options):
+        monkeypatch.undo()
+        writer.parquet(*arguments, **options)
+        table.append(rows(("b", "overtaking")), "other job")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_be_overtaken)
+    with pytest.raises(ConcurrentWrite):
+        table.compact()
+    assert tuples(table.read(), "value") == [("opening",), ("overtaking",)]
+
+
+def test_tables_are_imported_once_and_only_into_an_unused_store(spark, store, unruly_dir):
+    for _ in range(2):
+        store.import_tables(unruly_dir, ["candidates"])
+    assert tuples(store.roster.read()) == tuples(scan_table(spark, unruly_dir, "candidates"))
+    store.ledger.append(scan_table(spark, unruly_dir, "votes"), "cast")
+    with pytest.raises(ValueError, match="in use"):
+        store.import_tables(unruly_dir, ["votes"])
+
+
 def test_upserts_need_keys(spark, tmp_path, rows):
     with pytest.raises(ValueError, match="no keys"):
         Table(spark, str(tmp_path), SCHEMA).upsert(rows(), "first")

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from hustings.queries import all_queries
 from hustings.session import session_settings
 from hustings.sources.tables import Table
-from hustings.streaming import replay
+from hustings.streaming import election, replay
 from hustings.streaming.service import run_job
 from tests.comparison import assert_matches_sql
 
@@ -49,7 +49,8 @@ def crashes(monkeypatch):
                 assert "power cut" in str(error) and count["restarts"] < 30
 
     monkeypatch.setattr(Table, "_write", write_and_crash)
-    monkeypatch.setattr(replay, "run_job", run_until_done)
+    for module in (replay, election):
+        monkeypatch.setattr(module, "run_job", run_until_done)
     return count
 
 
