@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hustings.plans.audits.ledger import void_votes
 from hustings.plans.estimates.ballot_traffic import summarise_voted
 from hustings.plans.estimates.distinct_voters import sketch_senders
-from hustings.plans.provisioning.databases import load_database
+from hustings.plans.provisioning.databases import load_catalog, load_database
 from hustings.plans.provisioning.roster import ROSTER_TARGET, top_up_roster
 from hustings.plans.roll.by_name import delete_by_name, update_by_name
 from hustings.plans.roll.changes import maintain_roll
@@ -21,6 +21,7 @@ from hustings.plans.topics.repair import rebuild_ledger, republish_votes
 from hustings.queries import all_queries
 from hustings.schemas import BALLOTS, ELECTION_TABLES, RESPONSES, ROLL_CHANGES
 from hustings.session import build_session
+from hustings.sources import catalog
 from hustings.sources.database import Database
 from hustings.sources.datasets import scan_folder, stream_folder
 from hustings.sources.store import TALLY_TOPIC, VOTE_TOPIC, VOTER_TOPIC, ElectionStore
@@ -83,7 +84,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _store(spark: SparkSession, options: argparse.Namespace) -> ElectionStore:
-    return ElectionStore(spark, options.store, topics=options.topics)
+    return ElectionStore(spark, options.store, topics=options.topics, topic_options=dict(options.option))
 
 
 def _run_streaming_job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -92,7 +93,7 @@ def _run_streaming_job(spark: SparkSession, options: argparse.Namespace) -> None
 
     def stream(name: str) -> DataFrame:
         if name in _LANDED:
-            return stream_folder(spark, getattr(options, name), _LANDED[name], options.format)
+            return stream_folder(spark, getattr(options, name), _LANDED[name], options.format, **dict(options.option))
         return store.topic(name).stream()
 
     checkpoint = options.checkpoint or f"{options.store}/checkpoints"
@@ -136,6 +137,13 @@ def _load_database(spark: SparkSession, options: argparse.Namespace) -> None:
     load_database(_store(spark, options), database)
 
 
+def _load_catalog(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy roster, roll and ledger into a database of Spark's catalog."""
+    catalog.create_database(spark, options.database, options.location)
+    with catalog.use_database(spark, options.database):
+        load_catalog(_store(spark, options), options.buckets)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one query over a folder of election tables."""
     result = all_queries()[options.name](spark, options.data)
@@ -159,6 +167,14 @@ def _parser() -> argparse.ArgumentParser:
         added = command(name, run, job)
         added.add_argument("--store", required=True, help="folder of the election's tables")
         added.add_argument("--topics", help="folder of the topics, or kafka://host:port (default: STORE/topics)")
+        added.add_argument(
+            "--option",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("KEY", "VALUE"),
+            help="an option of Spark's Kafka connector or file source, such as maxBytesPerTrigger",
+        )
         landed = [kind for kind in inputs if kind in _LANDED]
         for kind in landed:
             added.add_argument(f"--{kind}", required=True, help=f"folder in which the {kind} are landed")
@@ -182,6 +198,10 @@ def _parser() -> argparse.ArgumentParser:
     database = store_command("load-database", _load_database, _load_database)
     database.add_argument("--url", required=True, help="JDBC address")
     database.add_argument("--user", help=f"login name; the password is read from {PASSWORD_VARIABLE}")
+    tables = store_command("load-catalog", _load_catalog, _load_catalog)
+    tables.add_argument("--database", required=True, help="name of the catalog database")
+    tables.add_argument("--location", required=True, help="its folder, if it has to be created")
+    tables.add_argument("--buckets", type=int, help="bucket roll and ledger by voter, for joins without a shuffle")
 
     query = command("query", _query, _query)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")

@@ -16,35 +16,35 @@ MAX_BLOCK_SIZE = 32
 def block_pairs(
     records: DataFrame, keys: Sequence[Sequence[str]], refinements: Sequence[str], max_size: int = MAX_BLOCK_SIZE
 ) -> DataFrame:
-    """Pairs of records, as structs ``a`` and ``b``, that agree on one of ``keys``; once for each such key.
+    """The ids ``a`` < ``b`` of the records that agree on all columns of one of ``keys``.
 
-    A value that more than ``max_size`` records share, like a placeholder, is by itself no sign that any two
-    belong together. Its block is not dropped but split by one more of ``refinements`` at a time, until its
-    parts are small. The records must differ in some refinement, so that this ends. The number of pairs is thus
-    linear in the number of records.
+    A value that more than ``max_size`` records share, like a placeholder, is by itself no sign that any two belong
+    together. Its block is not dropped but split by one more of ``refinements`` at a time, until its parts are small.
+    The records must differ in some refinement, so that this ends. The pairs are thus linear in the records.
     """
     blocks = [
-        F.when(reduce(and_, (F.col(field).isNotNull() for field in key)), F.xxhash64(F.lit(number), *key))
+        F.when(reduce(and_, (F.col(name).isNotNull() for name in key)), F.xxhash64(F.lit(number), *key))
         for number, key in enumerate(keys)
     ]
-    pending = records.withColumn("_block", F.explode(F.array(*blocks))).dropna(subset=["_block"])
+    digests = F.array(*map(F.xxhash64, refinements)).alias("digests")
+    pending = records.select("id", digests, F.explode(F.array(*blocks)).alias("block")).dropna(subset=["block"])
     settled = []
-    for field in refinements:
-        crowded = materialize(pending.groupBy("_block").count().where(F.col("count") > max_size))
+    for step in range(len(refinements)):
+        crowded = materialize(pending.groupBy("block").count().where(F.col("count") > max_size))
         if crowded.isEmpty():
             break
-        sized = salted_join(pending, crowded, ["_block"], "left", spread_by=records.columns[0])
-        settled.append(sized.where(F.col("count").isNull()).select(pending.columns))
-        split = sized.where(F.col("count").isNotNull()).withColumn("_block", F.xxhash64("_block", field))
-        pending = materialize(split.select(pending.columns))
+        sized = salted_join(pending, crowded, ["block"], "left", spread_by="id")
+        settled.append(sized.where(F.col("count").isNull()).select("id", "block"))
+        finer = F.xxhash64("block", F.col("digests")[step]).alias("block")
+        pending = materialize(sized.where(F.col("count").isNotNull()).select("id", "digests", finer))
 
-    record = F.struct(*records.columns)
     members = F.col("members")
     return (
-        reduce(DataFrame.union, settled, pending)
-        .groupBy("_block")
-        .agg(F.sort_array(F.collect_list(record)).alias("members"))
+        reduce(DataFrame.union, settled, pending.select("id", "block"))
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list("id")).alias("members"))
         .where(F.array_size(members) > 1)
         .select(members, F.posexplode(members).alias("position", "a"))
         .select("a", F.explode(F.slice(members, F.col("position") + 2, F.array_size(members))).alias("b"))
+        .distinct()
     )

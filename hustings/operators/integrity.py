@@ -62,17 +62,18 @@ def enforce_primary_key(
     *,
     taken: str = "already_stored",
     repeated: str = "duplicate",
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Let the first row to arrive claim each free key, by ``seq``.
 
     A row that was refused before claims nothing. Others are refused as ``missing_id`` if a key is null, as
-    ``taken`` if ``existing`` has the key, and as ``repeated`` if an earlier row claimed it. Copies of one row,
-    which share its ``seq``, share its verdict.
+    ``taken`` if ``existing`` has the key, and as ``repeated`` if an earlier row claimed it. ``drop_copies`` is for
+    input in which a row may have landed more than once.
     """
     filled = check_filled(rows, *keys)
     claims = accepted(filled).groupBy(*keys).agg(F.min("seq").alias("_first_seq"))
     granted = claims.join(narrow_to(existing.select(*keys), rows, keys), list(keys), "left_anti")
-    judged = salted_join(filled, granted, keys, "left")
+    judged = salted_join(filled.distinct() if drop_copies else filled, granted, keys, "left", sample_from=rows)
     rules = {taken: F.col("_first_seq").isNull(), repeated: F.col("seq") != F.col("_first_seq")}
     return refuse(judged, **rules).drop("_first_seq")
 

@@ -25,8 +25,8 @@ def flag_members(rows: DataFrame, table: DataFrame, key: str, flag: str) -> Data
 def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Prepare a large table for a join with ``batch``, keeping at least the rows that will match.
 
-    A micro-batch is normally tiny beside the roll or the ledger. Its keys then filter the table during the
-    scan, and the table is not shuffled. A batch too large to broadcast leaves the table as it is.
+    A micro-batch is normally tiny beside the roll or the ledger. Its keys then filter the table during the scan, and
+    the table is not shuffled. A batch too large to broadcast leaves the table as it is.
     """
     wanted = batch.select(*keys)
     if _can_broadcast(wanted) and not _can_broadcast(table):
@@ -34,6 +34,12 @@ def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     return table
 
 
+def split_by(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """What ``narrow_to`` keeps of ``table``, and the rest, which ``batch`` is sure not to match."""
+    kept = narrow_to(table, batch, keys)
+    return kept, table.limit(0) if kept is table else table.join(batch.select(*keys), list(keys), "left_anti")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -23,6 +23,12 @@ def read_profiles(responses: DataFrame) -> DataFrame:
     return judged.select(*responses.columns, F.get("results", 0).alias("profile"), "reason")
 
 
+def _flatten(responses: DataFrame, columns: dict[str, Column], key: str) -> DataFrame:
+    # A generator, so that filters see plain columns. With the paths inlined, the code grows too long for the JIT.
+    flat = F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+    return check_lengths(check_filled(read_profiles(responses).select(*responses.columns, "reason", flat), key))
+
+
 def _trusted_id() -> Column:
     """The id in a failed or damaged response may be anything, so it is not passed on."""
     return F.when(F.col("reason").isNull(), F.col("profile.login.uuid"))
@@ -47,8 +53,7 @@ def flatten_voters(responses: DataFrame) -> DataFrame:
         "picture": F.col("profile.picture.large"),
         "registered_age": F.col("profile.registered.age"),
     }
-    voters = read_profiles(responses).withColumns(columns).drop("profile")
-    return check_lengths(check_filled(voters, "voter_id"))
+    return _flatten(responses, columns, "voter_id")
 
 
 def flatten_candidates(responses: DataFrame, parties: tuple[str, ...] = PARTIES) -> DataFrame:
@@ -61,10 +66,9 @@ def flatten_candidates(responses: DataFrame, parties: tuple[str, ...] = PARTIES)
         "promises": F.col("profile.login.sha256"),
         "photo_url": F.col("profile.picture.large"),
     }
-    candidates = read_profiles(responses).withColumns(columns).drop("profile")
-    return check_lengths(check_filled(candidates, "candidate_id"))
+    return _flatten(responses, columns, "candidate_id")
 
 
 def judge_applications(applications: DataFrame, voters: DataFrame) -> DataFrame:
-    """Refuse the flattened responses whose id is ``already_registered``, or a ``duplicate`` of an earlier one."""
-    return enforce_primary_key(applications, voters, ["voter_id"], taken="already_registered")
+    """Each distinct flattened response, refused if its id is ``already_registered`` or a ``duplicate``."""
+    return enforce_primary_key(applications, voters, ["voter_id"], taken="already_registered", drop_copies=True)

@@ -23,7 +23,8 @@ def duplicate_pairs(voters: DataFrame, votes: DataFrame) -> DataFrame:
     people = voters.select("voter_id", *block, fold_name("voter_name").alias("name"))
     people = people.dropna().where(F.col("address_postcode") != "")
     blocks = people.groupBy(block).agg(F.count("*").alias("block_size")).where(F.col("block_size") > 1)
-    suspects = materialize(flag_voted(salted_join(people, blocks, block, spread_by="voter_id"), votes))
+    suspects = salted_join(people, blocks, block, spread_by="voter_id", sample_from=voters)
+    suspects = materialize(flag_voted(suspects, votes))
 
     names = suspects.groupBy(*block, "name", "block_size").count()
     shared = names.where(F.col("count") > 1).select(*block, "name", "name", F.lit(0))
@@ -65,21 +66,14 @@ def contact_clusters(voters: DataFrame, votes: DataFrame) -> DataFrame:
     The lowest voter of each shared contact is its hub. The graph that is searched has only the hubs, linked by
     the few voters who share both their contacts, so a contact with millions of users is a single node.
     """
-    contacts = voters.select("voter_id", fold_text("email").alias("email"), phone_digits("phone_number").alias("phone"))
-    contacts = contacts.unpivot("voter_id", ["email", "phone"], "kind", "contact").dropna()
-    hubs = contacts.groupBy("kind", "contact").agg(F.min("voter_id").alias("hub"), F.count("*").alias("users"))
-    linked = materialize(
-        salted_join(contacts, hubs.where(F.col("users") > 1), ["kind", "contact"], spread_by="voter_id")
-        .groupBy("voter_id")
-        .agg(F.min("hub").alias("node"), F.max("hub").alias("other_hub"))
-    )
+    linked = materialize(flag_voted(_hubs_of_voters(voters), votes))
     components = connected_components(linked, "node", "other_hub")
-    members = salted_join(linked, components, ["node"], "left", spread_by="voter_id")
-    members = members.select("voter_id", F.coalesce("component", "node").alias("cluster_id"))
-
-    counts = [F.count("*").alias("size"), F.count_if("voted").alias("votes")]
-    clusters = flag_voted(members, votes).groupBy("cluster_id").agg(*counts)
-    clustered = salted_join(members, clusters, ["cluster_id"], spread_by="voter_id")
+    nodes = linked.groupBy("node").agg(F.count("*").alias("voters"), F.count_if("voted").alias("voted"))
+    nodes = nodes.join(components, "node", "left").withColumn("cluster_id", F.coalesce("component", "node"))
+    nodes = materialize(nodes)
+    clusters = nodes.groupBy("cluster_id").agg(F.sum("voters").alias("size"), F.sum("voted").alias("votes"))
+    sized = salted_join(nodes.select("node", "cluster_id"), clusters, ["cluster_id"], spread_by="node")
+    clustered = salted_join(linked.select("voter_id", "node"), sized, ["node"], spread_by="voter_id")
     return (
         flag_voted(voters, votes)
         .join(clustered, "voter_id", "left")
@@ -92,6 +86,17 @@ def contact_clusters(voters: DataFrame, votes: DataFrame) -> DataFrame:
     )
 
 
+def _hubs_of_voters(voters: DataFrame) -> DataFrame:
+    """For each voter who shares a contact, the lower of their hubs as ``node``, and the ``other_hub``."""
+    contact = ["kind", "contact"]
+    cleaned = voters.withColumns({"email": fold_text("email"), "phone": phone_digits("phone_number")})
+    listed = cleaned.unpivot("voter_id", ["email", "phone"], *contact)
+    contacts = listed.dropna()
+    hubs = contacts.groupBy(contact).agg(F.min("voter_id").alias("hub"), F.count("*").alias("users"))
+    shared = salted_join(contacts, hubs.where(F.col("users") > 1), contact, spread_by="voter_id", sample_from=listed)
+    return shared.groupBy("voter_id").agg(F.min("hub").alias("node"), F.max("hub").alias("other_hub"))
+
+
 def duplicate_registration_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of registrations that look like one person despite typing errors, and whether both voted."""
     return duplicate_pairs(*scan_tables(spark, data_dir, "voters", "votes"))

@@ -41,17 +41,16 @@ def heavy_senders(ballots: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     sketch = F.call_function("approx_top_k_accumulate", F.col("voter_id"), F.lit(_TRACKED_IDS))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_TRACKED_IDS))
     commonest = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / share)))
-    # Merging fails on no sketch at all, so there is always one row, whose null id is not counted.
-    nobody = ballots.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("string"))
     return (
-        ballots.select("voter_id")
-        .union(nobody)
+        ballots.dropna(subset=["voter_id"])
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(sketch.alias("sketch"), F.count("voter_id").alias("rows"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # A constant key, because without any key the merge fails on a partition that holds no sketch.
+        .groupBy(F.lit(True))
         .agg(commonest.alias("commonest"), F.sum("rows").alias("total_rows"))
         .select(F.inline("commonest").alias("voter_id", "approx_rows"), "total_rows")
-        .where(F.col("voter_id").isNotNull() & (F.try_divide("approx_rows", "total_rows") >= share))
+        .where(F.col("approx_rows") / F.col("total_rows") >= share)
     )
 
 

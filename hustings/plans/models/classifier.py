@@ -1,10 +1,8 @@
 """Logistic regression on the columns of the roll, scoring every row with a model that has not seen it."""
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -13,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions.draws import hash_bucket
 from hustings.functions.votes import ELECTION_DAY, age_on
+from hustings.session import in_parallel
 from hustings.sources.scratch import materialize
 
 FOLDS = 3
@@ -57,9 +56,7 @@ def cross_predict(examples: DataFrame, classes: int, folds: int = FOLDS) -> Data
     )
     cells = materialize(counts.unionByName(prior, allowMissingColumns=True))
 
-    fit = inheritable_thread_target(examples.sparkSession)(partial(_fit, cells))
-    with ThreadPoolExecutor(folds) as pool:
-        models = list(pool.map(fit, range(folds)))
+    models = in_parallel(examples.sparkSession, partial(_fit, cells), folds)
     scored = [model.transform(_encode(examples.where(F.col("fold") == fold))) for fold, model in enumerate(models)]
     return reduce(DataFrame.unionByName, scored).select(
         "voter_id", "label", vector_to_array("probability").alias("chances")

@@ -1,9 +1,8 @@
 """Learning, without labels, which records describe one person.
 
-This is probabilistic record linkage after Fellegi and Sunter (1969). Records that share a blocking key are
-compared field by field, and a mixture model is fitted to the counts of the agreement patterns. Besides "same
-person" and "strangers" it has a class for households, who share surname, address and contacts and would
-otherwise pass for duplicates.
+This is probabilistic record linkage after Fellegi and Sunter (1969). Records that share a blocking key are compared
+field by field, and a mixture model is fitted to the counts of the agreement patterns. Besides one person and
+strangers it has a class for households, who share surname, address and contacts and would pass for duplicates.
 """
 
 import numpy as np
@@ -16,124 +15,148 @@ from hustings.operators.integrity import accepted
 from hustings.operators.joins import salted_join
 from hustings.operators.profiles import flatten_voters
 from hustings.operators.ranking import first_per_key
-from hustings.schemas import VOTERS
 from hustings.sources.datasets import scan_tables
 from hustings.sources.scratch import materialize
 
-DIFFERENT, CLOSE, SAME, MISSING = range(4)
-_LEVEL_NAMES = ["different", "close", "same", "missing"]
+_LEVELS = ["different", "close", "same", "missing"]
+_DIFFERENT, _CLOSE, _SAME, _MISSING = range(len(_LEVELS))
+_ONE_PERSON, _HOUSEHOLD, _STRANGERS = range(3)
 
 # Where learning starts: the chances of different, close and same for one person, a household and strangers.
 _FIRST_GUESS = {
-    "given_name": [(0.04, 0.16, 0.80), (0.96, 0.02, 0.02), (0.70, 0.05, 0.25)],
-    "surname": [(0.08, 0.12, 0.80), (0.40, 0.02, 0.58), (0.70, 0.05, 0.25)],
-    "birth_date": [(0.03, 0.07, 0.90), (0.97, 0.02, 0.01), (0.80, 0.02, 0.18)],
-    "address": [(0.20, 0.10, 0.70), (0.30, 0.10, 0.60), (0.90, 0.08, 0.02)],
-    "email": [(0.40, 0.10, 0.50), (0.85, 0.03, 0.12), (0.96, 0.03, 0.01)],
+    "given_name": [(0.04, 0.16, 0.80), (0.97, 0.02, 0.01), (0.98, 0.01, 0.01)],
+    "surname": [(0.08, 0.12, 0.80), (0.40, 0.02, 0.58), (0.98, 0.01, 0.01)],
+    "birth_date": [(0.03, 0.07, 0.90), (0.98, 0.01, 0.01), (0.98, 0.01, 0.01)],
+    "address": [(0.20, 0.10, 0.70), (0.30, 0.10, 0.60), (0.98, 0.01, 0.01)],
+    "email": [(0.40, 0.10, 0.50), (0.85, 0.03, 0.12), (0.98, 0.01, 0.01)],
     "phone": [(0.40, 0.05, 0.55), (0.39, 0.01, 0.60), (0.98, 0.01, 0.01)],
 }
 _FIELDS = list(_FIRST_GUESS)
 _GUESS_WEIGHT_IN_PAIRS = 20
 _EM_STEPS = 200
 
+# Up to so many edits apart, two values of a field are close.
+_SLIPS = {"given_name": 2, "surname": 2, "birth_date": 1, "address": 2, "email": 1, "phone": 1}
 
-def _records(voters: DataFrame, responses: DataFrame) -> DataFrame:
-    """The roll and the applications that would be added to it, reduced to the normalised fields to compare."""
-    applications = accepted(flatten_voters(responses)).select("seq", *VOTERS.names)
-    new = first_per_key(applications, ["voter_id"]).join(voters, "voter_id", "left_anti")
+# Any one of these makes two records worth comparing. Most leave the address out, to survive a move.
+_BLOCKING_KEYS = [
+    ["birth_date", "surname"],
+    ["birth_date", "given_name"],
+    ["given_name", "surname"],
+    ["address"],
+    ["email"],
+    ["phone"],
+]
+
+
+def _normalise(people: DataFrame, source: str, *keep: str) -> DataFrame:
     name = fold_name("voter_name")
-    person = F.struct(
+    return people.select(
+        *keep,
+        "voter_id",
+        F.lit(source).alias("source"),
         F.substring_index(name, " ", 1).alias("given_name"),
         F.substring_index(name, " ", -1).alias("surname"),
         F.col("date_of_birth").cast("string").alias("birth_date"),
-        fold_name("address_street").alias("street"),
-        fold_text("address_postcode").alias("postcode"),
+        F.concat(fold_name("address_street"), F.lit(", "), fold_text("address_postcode")).alias("address"),
         fold_text("email").alias("email"),
         phone_digits("phone_number").alias("phone"),
     )
 
-    def of(rows: DataFrame, source: str) -> DataFrame:
-        return rows.select(F.struct("voter_id", F.lit(source).alias("source")).alias("id"), person.alias("person"))
-
-    return of(voters, "roll").union(of(new, "application"))
-
-
-def _blocking_keys() -> list[list[str]]:
-    """Any one of these makes two records worth comparing. Several leave the address out, to survive a move."""
-    keys = [
-        ("birth_date", "surname"),
-        ("birth_date", "given_name"),
-        ("birth_date", "postcode"),
-        ("given_name", "surname"),
-        ("street", "postcode"),
-        ("email",),
-        ("phone",),
-    ]
-    return [[f"person.{field}" for field in key] for key in keys]
 
+def _records(voters: DataFrame, responses: DataFrame) -> DataFrame:
+    """The roll and the applications that would be added to it, numbered by ``id``."""
+    applications = _normalise(accepted(flatten_voters(responses)), "application", "seq")
+    new = first_per_key(applications, ["voter_id"]).join(voters, "voter_id", "left_anti").drop("seq")
+    return materialize(_normalise(voters, "roll").unionByName(new).withColumn("id", F.monotonically_increasing_id()))
+
+
+def _candidate_pairs(records: DataFrame) -> DataFrame:
+    """Records that are equal in every field are each paired with their lowest, which alone meets the others."""
+    members = records.select(F.struct(*_FIELDS).alias("fields"), F.col("id").alias("b"), "voter_id")
+    groups = members.groupBy("fields").agg(F.min_by("b", "voter_id").alias("a"), F.count("*").alias("size"))
+    twins = materialize(groups.where(F.col("size") > 1))
+    copies = materialize(salted_join(members, twins, ["fields"], spread_by="b").where("a != b").select("a", "b"))
+    originals = records.join(copies.select(F.col("b").alias("id")), "id", "left_anti")
+    return block_pairs(originals, _BLOCKING_KEYS, _FIELDS).union(copies)
+
+
+def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """Each pair as ``lower`` and ``higher`` voter, with its ``pattern``: the level of agreement on each field."""
+
+    def side(name: str) -> DataFrame:
+        return records.select(F.col("id").alias(name), F.struct("*").alias(f"record_{name}"))
+
+    def level(field: str) -> Column:
+        a, b = F.col(f"record_a.{field}"), F.col(f"record_b.{field}")
+        known = F.when(a == b, _SAME).when(F.levenshtein(a, b, _SLIPS[field]) >= 0, _CLOSE).when(a != b, _DIFFERENT)
+        return known.otherwise(_MISSING)
+
+    people = [F.struct(f"record_{name}.voter_id", f"record_{name}.source") for name in "ab"]
+    return (
+        pairs.join(side("a"), "a")
+        .join(side("b"), "b")
+        .select(
+            F.least(*people).alias("lower"),
+            F.greatest(*people).alias("higher"),
+            F.array(*map(level, _FIELDS)).alias("pattern"),
+        )
+    )
 
-def _agreement(a: Column, b: Column) -> list[Column]:
-    """The level of agreement of two persons on each of ``_FIELDS``."""
-
-    def level(same: Column, close: Column) -> Column:
-        return F.when(same, SAME).when(close, CLOSE).when(same.isNull(), MISSING).otherwise(DIFFERENT)
 
-    def typed(field: str, slips: int) -> Column:
-        return level(a[field] == b[field], F.levenshtein(a[field], b[field], slips) >= 0)
+def _coincidence_rates(records: DataFrame) -> np.ndarray:
+    """For each field, the chance that two records drawn at random have the same value."""
+    values = records.unpivot([], _FIELDS, "field", "value").dropna().groupBy("field", F.xxhash64("value")).count()
+    count = F.col("count").cast("double")
+    rate = (F.sum(count * (count - 1)) + 1) / (F.sum(count) * F.sum(count) + 1)
+    rates = dict(values.groupBy("field").agg(rate).collect())
+    return np.array([rates.get(field, 0.5) for field in _FIELDS])
 
-    street, postcode = a["street"] == b["street"], a["postcode"] == b["postcode"]
-    return [
-        typed("given_name", slips=2),
-        typed("surname", slips=2),
-        typed("birth_date", slips=1),
-        level(same=street & postcode, close=street | postcode),
-        typed("email", slips=1),
-        typed("phone", slips=1),
-    ]
 
+def fit_match_chances(patterns: np.ndarray, pairs: np.ndarray, coincidence: np.ndarray, records: int) -> np.ndarray:
+    """The chance that a pair with each agreement pattern is one person, by expectation maximisation.
 
-def fit_match_chances(patterns: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """The chance that a pair with each agreement pattern is one person, by expectation maximisation."""
+    The pairs were chosen for agreeing on something, so they say little about strangers. That class is therefore
+    taken to hold every pair of ``records``, and to agree on a field as often as ``coincidence`` has it.
+    """
     guess = np.array(list(_FIRST_GUESS.values()))
-    observed = (patterns[:, :, None] == np.arange(MISSING)).astype(float)
-    level_chances, class_sizes = guess, np.ones(guess.shape[1])
+    observed = (patterns[:, :, None] == np.arange(_MISSING)).astype(float)
+    counts, class_sizes = guess, np.full(guess.shape[1], pairs.sum() / 2 + 1)
     for _ in range(_EM_STEPS):
-        likelihood = class_sizes * np.exp(np.einsum("pfl,fcl->pc", observed, np.log(level_chances)))
+        chances = counts / counts.sum(axis=2, keepdims=True)
+        strangers = chances[:, _STRANGERS]
+        strangers *= ((1 - coincidence) / (1 - strangers[:, _SAME]))[:, None]
+        strangers[:, _SAME] = coincidence
+        class_sizes[_STRANGERS] = records * records / 2
+
+        likelihood = class_sizes * np.exp(np.einsum("pfl,fcl->pc", observed, np.log(chances)))
         membership = likelihood / likelihood.sum(axis=1, keepdims=True)
         counts = np.einsum("p,pc,pfl->fcl", pairs, membership, observed) + _GUESS_WEIGHT_IN_PAIRS * guess
-        level_chances, class_sizes = counts / counts.sum(axis=2, keepdims=True), pairs @ membership + 1
-    return membership[:, 0]
+        class_sizes = pairs @ membership + 1
+    return membership[:, _ONE_PERSON]
 
 
 def match_records(voters: DataFrame, responses: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The pairs of records whose learned chance of being one person is at least ``threshold``.
 
-    Records that are equal in every compared field are each paired with the lowest of them, which alone is
-    compared with the rest. Following the pairs therefore reaches all, without listing a crowd's every pair.
+    Of records that are equal throughout, each is listed with the lowest only. Following the pairs still reaches all.
     """
-    records = materialize(_records(voters, responses))
-    originals = materialize(records.groupBy("person").agg(F.min("id").alias("id")).select("id", "person"))
-    copies = salted_join(records, originals.withColumnRenamed("id", "original"), ["person"], spread_by="id")
-    copies = copies.where("id != original").select(
-        F.struct(F.col("original").alias("id"), "person").alias("a"), F.struct("id", "person").alias("b")
-    )
-    refinements = [f"person.{field}" for field in originals.schema["person"].dataType.names]
-    pairs = block_pairs(originals, _blocking_keys(), refinements).union(copies)
-    pattern = F.array(*_agreement(F.col("a.person"), F.col("b.person"))).alias("pattern")
-    compared = materialize(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), pattern).distinct())
+    records = _records(voters, responses)
+    compared = materialize(_compare(_candidate_pairs(records), records))
 
     # Four levels of six fields: at most 4,096 patterns, however many pairs there are.
     counts = compared.groupBy("pattern").count().orderBy("pattern").toArrow()
     patterns = np.array(counts["pattern"].to_pylist()).reshape(-1, len(_FIELDS))
-    chances = counts.append_column("match_probability", [fit_match_chances(patterns, counts["count"].to_numpy())])
-    likely = voters.sparkSession.createDataFrame(chances).where(F.col("match_probability") >= threshold)
-    return compared.join(F.broadcast(likely), "pattern").select(
-        F.col("a.voter_id").alias("voter_id_a"),
-        F.col("a.source").alias("source_a"),
-        F.col("b.voter_id").alias("voter_id_b"),
-        F.col("b.source").alias("source_b"),
+    chances = fit_match_chances(patterns, counts["count"].to_numpy(), _coincidence_rates(records), records.count())
+    scored = voters.sparkSession.createDataFrame(counts.append_column("match_probability", [chances]))
+
+    return compared.join(F.broadcast(scored.where(F.col("match_probability") >= threshold)), "pattern").select(
+        F.col("lower.voter_id").alias("voter_id_a"),
+        F.col("lower.source").alias("source_a"),
+        F.col("higher.voter_id").alias("voter_id_b"),
+        F.col("higher.source").alias("source_b"),
         "match_probability",
-        *(F.get(F.lit(_LEVEL_NAMES), F.col("pattern")[number]).alias(field) for number, field in enumerate(_FIELDS)),
+        *(F.get(F.lit(_LEVELS), F.col("pattern")[number]).alias(field) for number, field in enumerate(_FIELDS)),
     )
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from hustings.functions.votes import PARTY_GROUPS, party_group
 from hustings.operators.ballots import with_candidates, with_voters
+from hustings.session import in_parallel
 from hustings.sources.datasets import scan_tables
 from hustings.sources.scratch import cached, materialize
 
 _SHARES = {party: f"{party.lower()}_share" for party in PARTY_GROUPS}
-_MAX_STARTS = 20
+_STARTS = 4
 
 
 def segment_cities(votes: DataFrame, voters: DataFrame, candidates: DataFrame, segments: int = 4) -> DataFrame:
@@ -32,12 +33,15 @@ def segment_cities(votes: DataFrame, voters: DataFrame, candidates: DataFrame, s
 
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
-    """A start of k-means can leave a segment empty, in which case the next start is tried."""
-    for seed in range(_MAX_STARTS):
-        model = KMeans(k=segments, weightCol="weight", predictionCol="segment", seed=seed, tol=1e-3).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            return model
-    raise RuntimeError(f"No start of k-means filled all {segments} segments")
+    """The best of several starts, since one can settle on a poor split or leave a segment empty."""
+
+    def start(seed: int) -> KMeansModel:
+        return KMeans(k=segments, weightCol="weight", predictionCol="segment", seed=seed, tol=0.005).fit(points)
+
+    def shortcoming(model: KMeansModel) -> tuple[int, float]:
+        return segments - sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
+
+    return min(in_parallel(points.sparkSession, start, _STARTS), key=shortcoming)
 
 
 def city_voting_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from hustings.schemas import ELECTION_TABLES
 from hustings.session import is_local
 from hustings.sources import catalog
 from hustings.sources.database import Database
-from hustings.sources.datasets import scan_table
 from hustings.sources.scratch import materialize, scratch_folder
 from hustings.sources.store import ElectionStore
 from hustings.sources.tables import new_label
@@ -37,6 +36,16 @@ def describe_table(name: str, rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
+def load_catalog(store: ElectionStore, buckets: int | None = None) -> None:
+    """Put the store's three tables into the selected catalog database, in place of any that it has."""
+    catalog.drop_tables(store.spark)
+    catalog.create_tables(store.spark, buckets)
+    for name, table in store.tables.items():
+        rows = table.read()
+        # One task per bucket, or every task would write a file to every bucket.
+        catalog.append_table(rows.repartition(buckets, "voter_id") if buckets and name != "candidates" else rows, name)
+
+
 def load_database(store: ElectionStore, database: Database) -> None:
     """Insert the store's rows that the database lacks. Over-long ones go to the quarantine ``database_<table>``."""
     database.create_tables()
@@ -72,9 +81,7 @@ def provision_election_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog.create_database(spark, database, scratch_folder(spark))
     try:
         with catalog.use_database(spark, database):
-            catalog.create_tables(spark)
-            for name in ELECTION_TABLES:
-                catalog.append_table(scan_table(spark, data_dir, name), name)
+            load_catalog(ElectionStore.scratch(spark, data_dir))
             # Every later start of a job does this too, and the description shows that the rows outlive it.
             catalog.create_tables(spark)
             tables = (describe_table(name, catalog.read_table(spark, name)) for name in ELECTION_TABLES)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.operators.integrity import accepted, check_filled, check_lengths, refuse, rejected
-from hustings.operators.joins import narrow_to, salted_join
+from hustings.operators.joins import narrow_to, salted_join, split_by
 from hustings.operators.ordered import OrderedGroups
 from hustings.schemas import ROLL_CHANGES, VOTERS
 from hustings.sources.change_log import pending_changes
@@ -53,8 +53,10 @@ def apply_changes(voters: DataFrame, changes: DataFrame) -> DataFrame:
         new, reset = F.col(f"new_{name}"), F.col("reset_seq")
         return F.when(reset.isNull(), F.coalesce(new["value"], name)).when(new["seq"] >= reset, new["value"])
 
-    remaining = voters.join(net, "voter_id", "full").where(~F.col("deleted").eqNullSafe(True))
-    return remaining.withColumns({name: final(name) for name in _DETAILS}).select(voters.columns)
+    affected, untouched = split_by(voters, changes, ["voter_id"])
+    remaining = affected.join(net, "voter_id", "full").where(~F.col("deleted").eqNullSafe(True))
+    changed = remaining.withColumns({name: final(name) for name in _DETAILS})
+    return changed.select(voters.columns).unionByName(untouched)
 
 
 def maintain_roll(store: ElectionStore, changes: DataFrame) -> None:

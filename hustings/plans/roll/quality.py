@@ -40,7 +40,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 def refused_responses(responses: DataFrame, voters: DataFrame) -> DataFrame:
     """The profile responses that registration would refuse, each with the first rule it breaks."""
     applications = materialize(flatten_voters(responses).select("seq", "voter_id", "reason"))
-    return rejected(judge_applications(applications, voters)).select(applications.columns).distinct()
+    return rejected(judge_applications(applications, voters)).select(applications.columns)
 
 
 def voter_roll_profile(spark: SparkSession, data_dir: str) -> DataFrame:

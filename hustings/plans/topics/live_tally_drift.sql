@@ -1,5 +1,5 @@
 WITH entries AS (
-    SELECT voter_id, candidate_id, coalesce(vote, 0) AS vote, true AS in_ledger FROM votes
+    SELECT voter_id, candidate_id, coalesce(vote, 0)::BIGINT AS vote, true AS in_ledger FROM votes
     UNION ALL
     SELECT voter_id, candidate_id, coalesce(vote, 0), false FROM decoded_votes WHERE reason IS NULL
 ),

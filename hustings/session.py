@@ -1,10 +1,15 @@
 """Starting a Spark session for the jobs, and reading or briefly changing its settings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression costs more than many a micro-batch does.
@@ -29,6 +34,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_parallel(spark: SparkSession, action: Callable[[int], Result], count: int) -> list[Result]:
+    """``action(0)`` to ``action(count - 1)``, with their Spark jobs submitted side by side."""
+    with ThreadPoolExecutor(count) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), number) for number in range(count)]
+        return [future.result() for future in running]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of a ``with`` block, then put back what was there."""

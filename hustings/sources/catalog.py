@@ -27,17 +27,21 @@ def use_database(spark: SparkSession, name: str) -> Iterator[str]:
         spark.catalog.setCurrentDatabase(previous)
 
 
-def create_tables(spark: SparkSession) -> None:
+def create_tables(spark: SparkSession, buckets: int | None = None) -> None:
     """Create those of the three tables that the selected database lacks.
 
-    They are external tables in new folders: dropping one deletes no file, and creating it again starts empty.
+    With ``buckets``, roll and ledger are both bucketed by voter, and the many reports that join them need no shuffle
+    for it. The tables are external and get new folders: dropping one deletes no file, and a new one starts empty.
     """
     database = Folder(spark, unquote(spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri))
     for name, schema in ELECTION_TABLES.items():
-        if not spark.catalog.tableExists(_qualified(spark, name)):
-            folder = database.child(f"{name}-{uuid.uuid4().hex}")
-            folder.create()
-            spark.catalog.createTable(_qualified(spark, name), folder.path, "parquet", schema)
+        if spark.catalog.tableExists(_qualified(spark, name)):
+            continue
+        folder = database.child(f"{name}-{uuid.uuid4().hex}")
+        folder.create()
+        layout = f"CLUSTERED BY (voter_id) INTO {buckets:d} BUCKETS" if buckets and "voter_id" in schema.names else ""
+        statement = f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet {layout} LOCATION :path"
+        spark.sql(statement, {"name": _qualified(spark, name), "path": folder.path})
 
 
 def drop_tables(spark: SparkSession) -> None:

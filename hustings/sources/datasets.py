@@ -28,9 +28,11 @@ def scan_folder(spark: SparkSession, path: str, schema: StructType, file_format:
     return spark.read.load(path, format=file_format, schema=schema, recursiveFileLookup=True)
 
 
-def stream_folder(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    """The files below ``path``, present and future, as a stream."""
-    return spark.readStream.load(path, format=file_format, schema=schema, recursiveFileLookup=True)
+def stream_folder(
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", **options: str
+) -> DataFrame:
+    """The files below ``path``, present and future, as a stream. ``maxBytesPerTrigger`` bounds a batch."""
+    return spark.readStream.load(path, format=file_format, schema=schema, recursiveFileLookup=True, **options)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,7 +1,7 @@
 """The tables and topics of one election, which is all that the jobs share."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Self
 
@@ -33,12 +33,14 @@ class ElectionStore:
         opening_dir: Folder whose candidates, voters and votes the tables start with, without a copy. This suits a
             trial run on existing data; a store that is to last takes them in with ``import_tables``.
         topics: Folder of the topics, or ``kafka://host:port``. By default they lie below ``root``.
+        topic_options: Options of Spark's Kafka connector or file source, such as a limit on the size of a batch.
     """
 
     spark: SparkSession
     root: str
     opening_dir: str | None = None
     topics: str | None = None
+    topic_options: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def scratch(cls, spark: SparkSession, opening_dir: str | None = None) -> Self:
@@ -105,8 +107,8 @@ class ElectionStore:
         """The topic of this name."""
         location = self.topics or f"{self.root}/topics"
         if location.startswith(KAFKA_SCHEME):
-            return KafkaTopic(self.spark, location.removeprefix(KAFKA_SCHEME), name)
-        return FolderTopic(self.spark, f"{location}/{name}")
+            return KafkaTopic(self.spark, location.removeprefix(KAFKA_SCHEME), name, self.topic_options)
+        return FolderTopic(self.spark, f"{location}/{name}", self.topic_options)
 
     def _opening(self, name: str) -> DataFrame | None:
         return scan_table(self.spark, self.opening_dir, name) if self.opening_dir else None

@@ -41,15 +41,16 @@ class FolderTopic:
 
     exactly_once = True
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
         self._table = Table(spark, path, MESSAGES)
+        self._options = options or {}
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def stream(self) -> DataFrame:
         self._table.create()
-        return stream_folder(self._table.spark, self._table.path, MESSAGES)
+        return stream_folder(self._table.spark, self._table.path, MESSAGES, **self._options)
 
     def publish(self, messages: DataFrame, label: str) -> None:
         stamps = {"seq": self._next_seq(), "published_at": F.current_timestamp()}

@@ -15,6 +15,7 @@ from hustings.sources.store import ElectionStore
 from hustings.sources.tables import Table
 from hustings.streaming.replay import replay
 from hustings.streaming.service import Service, State
+from hustings.streaming.state import first_arrivals
 
 BURST_GAP = 5 * MINUTE
 BURST_MIN_BALLOTS = 3
@@ -33,26 +34,34 @@ def _cells(rows: DataFrame, time: str, seconds: int, *keys: str) -> DataFrame:
 
 
 def _ballot_cells(store: ElectionStore) -> Table:
-    return store.table("ballot_cells", _BALLOT_CELLS, keys=["voter_id", "candidate_id", "cell"])
+    return store.table("ballot_cells", _BALLOT_CELLS)
 
 
 def start_ballot_bursts(service: Service, store: ElectionStore, ballots: DataFrame) -> None:
-    """Track when each id sends ballots, for ``read_bursts``. A row that lands twice counts once."""
-    distinct = ballots.select("seq", "voter_id", "candidate_id", "received_at").dropna(subset=["voter_id"])
-    cells = _cells(distinct.dropDuplicates(["seq"]), "received_at", BURST_GAP, "voter_id", "candidate_id")
-    service.each_batch("ballot_bursts", cells, _ballot_cells(store).upsert, "update", State.LARGE)
+    """Track when each id sends ballots, for ``read_bursts``. A row that lands again, however late, counts once."""
+
+    def add(new_ballots: DataFrame, label: str) -> None:
+        _ballot_cells(store).append(_cells(new_ballots, "received_at", BURST_GAP, "voter_id", "candidate_id"), label)
+
+    named = ballots.select("seq", "voter_id", "candidate_id", "received_at").dropna(subset=["voter_id"])
+    service.each_batch("ballot_bursts", first_arrivals(named, "seq"), add, "update", State.LARGE)
 
 
 def read_bursts(store: ElectionStore, min_ballots: int = BURST_MIN_BALLOTS) -> DataFrame:
-    """The bursts so far, open ones included. An id has at most 288 cells a day, which bounds the window."""
+    """The bursts so far, open ones included. An id has at most 288 cells a day, which bounds the windows."""
     cells = _ballot_cells(store).read()
-    spans = cells.groupBy("voter_id", "cell").agg(F.min("first_at").alias("start"), F.max("last_at").alias("end"))
     in_time = Window.partitionBy("voter_id").orderBy("cell")
     continues = micros_between(F.lag("end").over(in_time), "start") <= BURST_GAP * MICROS
-    opened = spans.withColumn("opened", F.when(continues, None).otherwise(F.col("start")))
-    starts = opened.select("voter_id", "cell", F.max("opened").over(in_time).alias("burst_start"))
-    bursts = (
-        cells.join(starts, ["voter_id", "cell"])
+    in_bursts = (
+        cells.groupBy("voter_id", "cell")
+        .agg(F.min("first_at").alias("start"), F.max("last_at").alias("end"), F.sum("rows").alias("ballots"))
+        .withColumn("opened", F.when(continues, None).otherwise(F.col("start")))
+        .withColumn("burst_start", F.max("opened").over(in_time))
+        .withColumn("burst_size", F.sum("ballots").over(Window.partitionBy("voter_id", "burst_start")))
+        .where(F.col("burst_size") >= min_ballots)
+    )
+    return (
+        cells.join(in_bursts, ["voter_id", "cell"])
         .groupBy("voter_id", "burst_start")
         .agg(
             F.max("last_at").alias("burst_end"),
@@ -60,7 +69,6 @@ def read_bursts(store: ElectionStore, min_ballots: int = BURST_MIN_BALLOTS) -> D
             F.count_distinct("candidate_id").alias("candidates_named"),
         )
     )
-    return bursts.where(F.col("ballots_sent") >= min_ballots)
 
 
 def state_silences(store: ElectionStore) -> Table:

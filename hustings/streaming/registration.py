@@ -27,8 +27,8 @@ def start_registration(service: Service, store: ElectionStore, responses: DataFr
     def register(applications: DataFrame, label: str) -> None:
         if not store.roll.has(label):
             with cached(judge_applications(applications, store.roll.read())) as judged:
-                quarantine.append(rejected(judged).select(quarantine.schema.names).distinct(), label)
-                store.roll.append(accepted(judged).select(VOTERS.names).distinct(), label)
+                quarantine.append(rejected(judged), label)
+                store.roll.append(accepted(judged).select(VOTERS.names), label)
         messages = encode_messages(store.roll.written(label), "voter_id", VOTERS.names)
         store.topic(VOTER_TOPIC).publish(messages, label)
 

@@ -89,6 +89,9 @@ class Service:
 
         def run(batch: DataFrame, batch_id: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            if state is not State.NONE:
+                # Moves no row, but drops the sort order of the aggregation, which Spark 4.1 can fail to cache.
+                batch = batch.coalesce(shuffle_partitions(batch.sparkSession))
             with cached(batch) as rows:
                 # Counting also commits the state of a replayed batch, whose writes may all be skipped.
                 if rows.count():

@@ -54,8 +54,7 @@ def test_a_crowded_block_is_split_rather_than_dropped_or_paired_in_full(spark):
 
     pairs = block_pairs(records, [["phone"]], ["phone", "name", "id"], max_size=5)
     namesakes = [(number, number + 1) for number in range(0, 200, 2)]
-    found = tuples(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
-    assert found == namesakes + [(200, 201), (200, 202), (201, 202)]
+    assert tuples(pairs) == namesakes + [(200, 201), (200, 202), (201, 202)]
 
 
 def test_a_bloom_filter_knows_all_its_keys_and_few_others(spark):

@@ -22,6 +22,7 @@ from hustings.plans.estimates.distinct_voters import (
     voters_by_state,
 )
 from hustings.plans.estimates.sampling import quick_count
+from hustings.session import session_settings
 from hustings.sources.datasets import scan_table
 from hustings.sql_text import sql_text
 from tests.builders import read_rows
@@ -102,11 +103,13 @@ def test_heavy_senders(spark, data_dir):
     assert all(rows == total and 0 <= estimate - counts[id_] <= 0.0003 * total for id_, estimate, rows in found)
 
 
-def test_a_sender_exactly_at_the_threshold_is_found_among_many_small_ones(spark):
+@pytest.mark.parametrize("coalescing", ["true", "false"])
+def test_a_sender_exactly_at_the_threshold_is_found_among_many_small_ones(spark, coalescing):
     number = F.col("id")
     sender = F.when(number % 200 == 0, "at it").when(number % 260 == 1, "below").otherwise(number.cast("string"))
     ballots = spark.range(400_000, numPartitions=7).select(sender.alias("voter_id"))
-    assert tuples(heavy_senders(ballots), "voter_id") == [("at it",)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": coalescing}):
+        assert tuples(heavy_senders(ballots), "voter_id") == [("at it",)]
 
 
 def test_the_screen_misses_nobody_who_voted(spark, data_dir):

@@ -153,6 +153,21 @@ def test_anomaly_ranks_follow_the_scores_and_cover_every_sender(spark, sample_di
     assert counts.most_common(1)[0][0] in set(ranking.voter_id[ranking["rank"] <= 5])
 
 
+def test_linkage_does_not_mistake_coincidences_for_matches(spark):
+    draw = random.Random(0)
+
+    def stranger(number):
+        # So few given names and birth dates that hundreds of pairs share both.
+        name = f"{draw.choice('abcdefghij') * 5} {draw.getrandbits(64):x}"
+        born = date(1980, 1, 1) + timedelta(days=draw.randrange(300))
+        return voter(f"v{number}", voter_name=name, date_of_birth=born, email=f"{draw.getrandbits(64):x}@post.example")
+
+    people = [stranger(number) for number in range(2000)]
+    again = [person | {"voter_id": f"{person['voter_id']} again", "email": None} for person in people[:20]]
+    matches = match_records(frame(spark, VOTERS, people + again), frame(spark, RESPONSES, []))
+    assert tuples(matches, "voter_id_b") == sorted((person["voter_id"],) for person in again)
+
+
 def test_linkage_finds_typos_and_moves_but_not_households(spark):
     draw = random.Random(0)
 

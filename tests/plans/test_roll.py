@@ -2,11 +2,12 @@ import json
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from hustings.plans.audits.ledger import void_votes, voided_votes
 from hustings.plans.provisioning.roster import top_up_roster
 from hustings.plans.roll.by_name import delete_by_name, update_by_name
-from hustings.plans.roll.changes import maintain_roll
+from hustings.plans.roll.changes import apply_changes, maintain_roll
 from hustings.plans.roll.exports import export_states, publish_voter_roll, read_state_roll
 from hustings.schemas import (
     BOUNDED_TEXT,
@@ -56,6 +57,15 @@ def test_a_log_applied_in_two_goes_and_once_more_equals_applying_it_one_by_one(s
     assert len(store.roll.labels()) == 2
 
 
+def test_a_few_changes_do_not_shuffle_a_large_roll(spark):
+    roll = spark.range(10**6).select(F.col("id").cast("string").alias("voter_id"))
+    roll = roll.unionByName(frame(spark, VOTERS, []), allowMissingColumns=True)
+    log = [change(1, "delete", "7"), change(2, "update", "8", email="changed"), change(3, "insert", "new", email="new")]
+    changed = apply_changes(roll, frame(spark, ROLL_CHANGES, log))
+    assert "BroadcastHashJoin LeftAnti" in physical_plan(changed) and changed.count() == 10**6
+    assert tuples(changed.where("email IS NOT NULL OR voter_id = '7'"), "voter_id") == [("8",), ("new",)]
+
+
 def test_a_run_that_fails_before_the_snapshot_is_finished_first_and_refuses_nothing_twice(spark, store, monkeypatch):
     def fail(*_):
         raise OSError("disk full")

@@ -4,12 +4,14 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from hustings.plans.provisioning.databases import load_database, provision_election_tables
+from hustings.plans.provisioning.databases import load_catalog, load_database, provision_election_tables
+from hustings.plans.results.standings import winners
 from hustings.schemas import CANDIDATES, VOTERS, VOTES
 from hustings.sources import catalog
 from hustings.sources.database import Database
+from hustings.sources.store import ElectionStore
 from tests.builders import at, candidate, frame, vote, voter
-from tests.comparison import tuples
+from tests.comparison import assert_matches_sql, physical_plan, tuples
 
 
 @pytest.fixture
@@ -88,6 +90,18 @@ def test_catalog_tables_can_be_created_and_dropped_repeatedly(spark, tmp_path):
     assert spark.catalog.currentDatabase() == previous
 
 
+@pytest.mark.usefixtures("large_table_plans")
+def test_reports_join_bucketed_tables_without_shuffling_them(spark, unruly_dir, tmp_path):
+    name = f"test_{uuid.uuid4().hex}"
+    catalog.create_database(spark, name, str(tmp_path))
+    with catalog.use_database(spark, name):
+        for _ in range(2):
+            load_catalog(ElectionStore.scratch(spark, unruly_dir), buckets=4)
+        result = winners(*(catalog.read_table(spark, table) for table in ("votes", "voters", "candidates")))
+    assert "hashpartitioning(voter_id" not in physical_plan(result)
+    assert_matches_sql(result, unruly_dir, "state_winners")
+
+
 def test_provisioning_leaves_the_catalog_as_it_was_even_if_it_fails(spark, tmp_path):
     before = spark.catalog.currentDatabase(), spark.catalog.listDatabases()
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):

@@ -43,12 +43,13 @@ def crashes(monkeypatch):
     def run_until_done(*arguments):
         while True:
             try:
-                return run_job(*arguments)
+                with monkeypatch.context() as patch:
+                    patch.setattr(Table, "_write", write_and_crash)
+                    return run_job(*arguments)
             except StreamingQueryException as error:
                 count["restarts"] += 1
                 assert "power cut" in str(error) and count["restarts"] < 30
 
-    monkeypatch.setattr(Table, "_write", write_and_crash)
     for module in (replay, election):
         monkeypatch.setattr(module, "run_job", run_until_done)
     return count
