@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hustings.operators.integrity import NotEnoughCandidates
 from hustings.plans.audits.ledger import void_votes
 from hustings.plans.estimates.ballot_traffic import summarise_voted
 from hustings.plans.estimates.distinct_voters import sketch_senders
@@ -80,7 +81,10 @@ _BATCH_JOBS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, or the process's own, name."""
     options = _parser().parse_args(arguments)
-    options.run(build_session(), options)
+    try:
+        options.run(build_session(), options)
+    except NotEnoughCandidates as error:
+        raise SystemExit(f"{error}. Run register-candidates first.") from None
 
 
 def _store(spark: SparkSession, options: argparse.Namespace) -> ElectionStore:
@@ -153,13 +157,21 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hustings", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, described_by: Callable) -> argparse.ArgumentParser:
-        text = inspect.getdoc(described_by).replace("``", "")
-        added = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        added = commands.add_parser(
+            name,
+            help=_summary(described_by),
+            description=inspect.getdoc(described_by),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         added.set_defaults(run=run)
         return added
 
@@ -204,7 +216,8 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("--buckets", type=int, help="bucket roll and ledger by voter, for joins without a shuffle")
 
     query = command("query", _query, _query)
-    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
+    query.epilog = "\n".join(f"{name}\n    {_summary(function)}" for name, function in all_queries().items())
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the queries below")
     query.add_argument("--data", required=True, help="folder that holds <table>.parquet for each table")
     query.add_argument("--output", help="new folder for the result as Parquet (default: show the first rows)")
     return parser

@@ -11,6 +11,12 @@ from hustings.session import is_local, session_settings
 from hustings.sources.folders import Folder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_CACHE_SETTINGS = {
+    # Ids and names hardly compress, and trying triples the time that it takes to fill the cache.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Otherwise a few rows stay spread over every shuffle partition, and are written as that many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -44,8 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a ``with`` block. Lost blocks are computed again."""
-    # Ids and names hardly compress, and trying triples the time that it takes to fill the cache.
-    with session_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+    with session_settings(rows.sparkSession, _CACHE_SETTINGS):
         rows.persist()
         try:
             yield rows

@@ -1,5 +1,6 @@
 """Running the streaming queries of a job together."""
 
+import math
 from collections.abc import Callable, Sequence
 from enum import Enum, auto
 from typing import Self
@@ -17,6 +18,8 @@ Job = Callable[..., None]
 
 _POLL_SECONDS = 0.25
 _MIN_STATE_PARTITIONS = 8
+# A small batch is gathered into fewer tasks, so that it does not leave a tiny file for each partition.
+_MIN_ROWS_PER_TASK = 10_000
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -94,8 +97,8 @@ class Service:
                 batch = batch.coalesce(shuffle_partitions(batch.sparkSession))
             with cached(batch) as rows:
                 # Counting also commits the state of a replayed batch, whose writes may all be skipped.
-                if rows.count():
-                    handle(rows, f"{query_id}-{batch_id}")
+                if count := rows.count():
+                    handle(rows.coalesce(math.ceil(count / _MIN_ROWS_PER_TASK)), f"{query_id}-{batch_id}")
 
         settings = self._state_settings(state)
         # Only closed windows are emitted without new input, and only in append mode.

@@ -71,6 +71,15 @@ def test_registration_adds_nobody_twice_even_if_its_checkpoint_is_lost(store, in
     assert [(key, list(content)) for key, content in messages] == [("v1", VOTERS.names), ("v2", VOTERS.names)]
 
 
+def test_a_small_batch_is_not_scattered_over_many_files(spark, store, inbox, run, tmp_path, large_table_plans):
+    store.roll.append(frame(spark, VOTERS, [voter(f"v{seq}") for seq in range(200)]), "roll")
+    ballots = inbox(BALLOTS)
+    ballots.land(*(ballot(seq, f"v{seq}", f"c{seq % 3}") for seq in range(200)))
+    run(start_election, inbox(RESPONSES), ballots)
+    for table in ("votes", f"topics/{TALLY_TOPIC}"):
+        assert len(list((tmp_path / "store" / table).rglob("*.parquet"))) == 1
+
+
 def test_a_vote_recorded_before_a_crash_is_published_as_recorded(spark, store, inbox, run, monkeypatch):
     def fail(*_):
         raise RuntimeError("broker away")

@@ -45,6 +45,12 @@ def test_a_query_is_written_as_parquet(spark, command, sample_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "winners")), sample_dir, "state_winners")
 
 
+def test_casting_without_a_roster_says_what_to_do(spark, command, tmp_path):
+    ballots = Inbox(spark, tmp_path / "ballots", BALLOTS)
+    with pytest.raises(SystemExit, match="register-candidates"):
+        command("record-ballots", "--store", tmp_path / "store", "--ballots", ballots.folder)
+
+
 def test_a_missing_location_is_reported_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         cli.main(["record-ballots", "--store", "somewhere"])
