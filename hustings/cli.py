@@ -5,6 +5,7 @@ import inspect
 import json
 import os
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +25,7 @@ from hustings.schemas import BALLOTS, ELECTION_TABLES, RESPONSES, ROLL_CHANGES
 from hustings.session import build_session
 from hustings.sources import catalog
 from hustings.sources.database import Database
-from hustings.sources.datasets import scan_folder, stream_folder
+from hustings.sources.datasets import scan_folder, scan_table, stream_folder
 from hustings.sources.store import TALLY_TOPIC, VOTE_TOPIC, VOTER_TOPIC, ElectionStore
 from hustings.streaming.activity import start_ballot_bursts, start_state_silences
 from hustings.streaming.archive import start_archive
@@ -41,6 +42,9 @@ from hustings.streaming.windows import start_closed_minutes, start_sliding_turno
 
 PASSWORD_VARIABLE = "HUSTINGS_DATABASE_PASSWORD"
 
+_DATA_HELP = "folder with a <table>.parquet for each table"
+_USER_HELP = f"login name; the password is read from {PASSWORD_VARIABLE}"
+
 # An input is either one of these folders of landed files, given as an option, or a topic of the store.
 _LANDED = {"responses": RESPONSES, "ballots": BALLOTS, "changes": ROLL_CHANGES}
 
@@ -91,6 +95,11 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> ElectionStore:
     return ElectionStore(spark, options.store, topics=options.topics, topic_options=dict(options.option))
 
 
+def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
+    login = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    return Database(spark, options.url, {key: value for key, value in login.items() if value})
+
+
 def _run_streaming_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job, inputs = _STREAMING_JOBS[options.command]
     store = _store(spark, options)
@@ -117,8 +126,14 @@ def _run_batch_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _import_tables(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Start a new store from existing candidates, voters and votes."""
-    _store(spark, options).import_tables(options.data, options.tables)
+    """Start a new store from existing candidates, voters and votes, in a folder or a relational database."""
+    read = _database(spark, options).read if options.url else partial(scan_table, spark, options.data)
+    _store(spark, options).import_tables({name: read(name) for name in options.tables})
+
+
+def _export_tables(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the store's tables and topics to a new folder, for the queries to run on."""
+    _store(spark, options).export_tables(options.data)
 
 
 def _register_candidates(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -136,9 +151,7 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load_database(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load roster, roll and ledger into a relational database."""
-    login = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    database = Database(spark, options.url, {key: value for key, value in login.items() if value})
-    load_database(_store(spark, options), database)
+    load_database(_store(spark, options), _database(spark, options))
 
 
 def _load_catalog(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -165,59 +178,70 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hustings", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, described_by: Callable) -> argparse.ArgumentParser:
-        added = commands.add_parser(
+    def add(name: str, run: Callable, job: Callable | None = None) -> argparse.ArgumentParser:
+        command = commands.add_parser(
             name,
-            help=_summary(described_by),
-            description=inspect.getdoc(described_by),
+            help=_summary(job or run),
+            description=inspect.getdoc(job or run),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        added.set_defaults(run=run)
-        return added
-
-    def store_command(name: str, run: Callable, job: Callable, inputs: Sequence[str] = ()) -> argparse.ArgumentParser:
-        added = command(name, run, job)
-        added.add_argument("--store", required=True, help="folder of the election's tables")
-        added.add_argument("--topics", help="folder of the topics, or kafka://host:port (default: STORE/topics)")
-        added.add_argument(
-            "--option",
-            nargs=2,
-            action="append",
-            default=[],
-            metavar=("KEY", "VALUE"),
-            help="an option of Spark's Kafka connector or file source, such as maxBytesPerTrigger",
-        )
-        landed = [kind for kind in inputs if kind in _LANDED]
-        for kind in landed:
-            added.add_argument(f"--{kind}", required=True, help=f"folder in which the {kind} are landed")
-        if landed:
-            added.add_argument("--format", default="parquet", help="format of the landed files (default: parquet)")
-        return added
+        command.set_defaults(run=run)
+        return command
 
     for name, (job, inputs) in _STREAMING_JOBS.items():
-        streaming = store_command(name, _run_streaming_job, job, inputs)
-        streaming.add_argument("--checkpoint", help="folder of the checkpoints (default: STORE/checkpoints)")
-        streaming.add_argument("--interval", help="keep running, with a batch every so often, such as '5 seconds'")
+        command = _with_locations(add(name, _run_streaming_job, job), inputs)
+        command.add_argument("--checkpoint", help="folder of the checkpoints (default: STORE/checkpoints)")
+        command.add_argument("--interval", help="keep running, with a batch every so often, such as '5 seconds'")
     for name, (job, inputs) in _BATCH_JOBS.items():
-        store_command(name, _run_batch_job, job, inputs)
-
-    importing = store_command("import-tables", _import_tables, _import_tables)
-    importing.add_argument("--data", required=True, help="folder that holds <table>.parquet for each table")
-    importing.add_argument("--tables", nargs="+", choices=ELECTION_TABLES, default=list(ELECTION_TABLES))
-    roster = store_command("register-candidates", _register_candidates, _register_candidates, ["responses"])
-    roster.add_argument("--target", type=int, default=ROSTER_TARGET, help="size of the roster (default: %(default)s)")
-    store_command("dashboard", _dashboard, _dashboard)
-    database = store_command("load-database", _load_database, _load_database)
-    database.add_argument("--url", required=True, help="JDBC address")
-    database.add_argument("--user", help=f"login name; the password is read from {PASSWORD_VARIABLE}")
-    tables = store_command("load-catalog", _load_catalog, _load_catalog)
-    tables.add_argument("--database", required=True, help="name of the catalog database")
-    tables.add_argument("--location", required=True, help="its folder, if it has to be created")
-    tables.add_argument("--buckets", type=int, help="bucket roll and ledger by voter, for joins without a shuffle")
-
-    query = command("query", _query, _query)
-    query.epilog = "\n".join(f"{name}\n    {_summary(function)}" for name, function in all_queries().items())
-    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the queries below")
-    query.add_argument("--data", required=True, help="folder that holds <table>.parquet for each table")
-    query.add_argument("--output", help="new folder for the result as Parquet (default: show the first rows)")
+        _with_locations(add(name, _run_batch_job, job), inputs)
+
+    command = _with_locations(add("register-candidates", _register_candidates), ["responses"])
+    command.add_argument("--target", type=int, default=ROSTER_TARGET, help="size of the roster (default: %(default)s)")
+
+    _with_locations(add("dashboard", _dashboard))
+
+    command = _with_locations(add("import-tables", _import_tables))
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help=_DATA_HELP)
+    source.add_argument("--url", help="JDBC address")
+    command.add_argument("--user", help=_USER_HELP)
+    command.add_argument("--tables", nargs="+", choices=ELECTION_TABLES, default=list(ELECTION_TABLES))
+
+    command = _with_locations(add("export-tables", _export_tables))
+    command.add_argument("--data", required=True, help=f"new {_DATA_HELP}")
+
+    command = _with_locations(add("load-database", _load_database))
+    command.add_argument("--url", required=True, help="JDBC address")
+    command.add_argument("--user", help=_USER_HELP)
+
+    command = _with_locations(add("load-catalog", _load_catalog))
+    command.add_argument("--database", required=True, help="name of the catalog database")
+    command.add_argument("--location", required=True, help="its folder, if it has to be created")
+    command.add_argument("--buckets", type=int, help="bucket roll and ledger by voter, for joins without a shuffle")
+
+    queries, command = all_queries(), add("query", _query)
+    command.epilog = "\n".join(f"{name}\n    {_summary(query)}" for name, query in queries.items())
+    command.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
+    command.add_argument("--data", required=True, help=_DATA_HELP)
+    command.add_argument("--output", help="new folder for the result as Parquet (default: show the first rows)")
     return parser
+
+
+def _with_locations(command: argparse.ArgumentParser, inputs: Sequence[str] = ()) -> argparse.ArgumentParser:
+    """Add the options that say where the store, its topics and the landed ``inputs`` are."""
+    command.add_argument("--store", required=True, help="folder of the election's tables")
+    command.add_argument("--topics", help="folder of the topics, or kafka://host:port (default: STORE/topics)")
+    command.add_argument(
+        "--option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("KEY", "VALUE"),
+        help="an option of Spark's Kafka connector or file source, such as maxBytesPerTrigger",
+    )
+    landed = [kind for kind in inputs if kind in _LANDED]
+    for kind in landed:
+        command.add_argument(f"--{kind}", required=True, help=f"folder in which the {kind} are landed")
+    if landed:
+        command.add_argument("--format", default="parquet", help="format of the landed files (default: parquet)")
+    return command

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hustings.operators.joins import narrow_to, salted_join
 from hustings.schemas import BOUNDED_TEXT, TEXT_LIMIT
 
+# The fewest candidates with whom voting may start.
 MIN_CANDIDATES = 2
 
 

@@ -16,7 +16,7 @@ _HTTP_OK = 200
 def read_profiles(responses: DataFrame) -> DataFrame:
     """Add each response's first result as ``profile``, or refuse it as ``failed_call`` or ``bad_body``."""
     judged = refuse(
-        parse_documents(responses, F.col("body"), RESPONSE_BODY),
+        parse_documents(responses, F.try_validate_utf8("body"), RESPONSE_BODY),
         failed_call=~F.col("status_code").eqNullSafe(_HTTP_OK),
         bad_body=F.col("fault").isNotNull() | (F.zeroifnull(F.array_size("results")) == 0),
     )

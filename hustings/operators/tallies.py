@@ -9,6 +9,7 @@ from hustings.operators.messages import parse_messages
 from hustings.operators.ranking import first_match, last_per_key
 from hustings.schemas import CANDIDATE_LABELS, TALLY_MESSAGE, TURNOUT_MESSAGE
 
+# How far behind the newest vote a vote may be before it is called late.
 LATENESS_ALLOWANCE_SECONDS = 60
 
 

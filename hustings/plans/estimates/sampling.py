@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hustings.functions.draws import PUBLIC_SEED, uniform_index
+from hustings.functions.draws import uniform_index
 from hustings.sources.datasets import scan_tables
 
+# Not the seed that draws a voter's candidate in a trial election, or the sample would follow the choice.
+SAMPLE_SEED = 7
 _Z_95_PERCENT = 1.96
 
 
-def sampled_shares(votes: DataFrame, candidates: DataFrame, one_in: int = 10, seed: int = PUBLIC_SEED) -> DataFrame:
+def sampled_shares(votes: DataFrame, candidates: DataFrame, one_in: int = 10, seed: int = SAMPLE_SEED) -> DataFrame:
     """Each candidate's share of a sample drawn by voter id, with its 95% margin of error."""
     counts = votes.where(uniform_index("voter_id", one_in, seed) == 0).groupBy("candidate_id").count()
     roster = candidates.join(counts, "candidate_id", "left").select(

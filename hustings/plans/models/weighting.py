@@ -70,12 +70,17 @@ def raked_result(voters: DataFrame, votes: DataFrame) -> DataFrame:
         .groupBy("candidate_id")
         .agg(F.sum(count).alias("respondents"), F.sum(count * F.col("weight")).alias("weighted_votes"))
     )
+
+    # A subquery rather than a window, since the ledger may name any number of unknown candidates.
+    def share(column: str) -> Column:
+        return F.col(column) / totals.agg(F.sum(column)).scalar()
+
     return totals.select(
         "candidate_id",
         "respondents",
-        _share(F.col("respondents")).alias("raw_share"),
+        share("respondents").alias("raw_share"),
         "weighted_votes",
-        _share(F.col("weighted_votes")).alias("weighted_share"),
+        share("weighted_votes").alias("weighted_share"),
     )
 
 
@@ -112,7 +117,7 @@ def projection(
 
 
 def _share(value: Column) -> Column:
-    """``value`` over its sum, in a frame of one row per candidate; null if the sum is 0."""
+    """``value`` over its sum, in a frame of one row per candidate on the roster; null if the sum is 0."""
     return F.try_divide(value, F.sum(value).over(Window.partitionBy()))
 
 

@@ -13,6 +13,7 @@ from hustings.sources.datasets import scan_table, scan_tables
 from hustings.sources.store import ElectionStore
 from hustings.sources.tables import Table, new_label
 
+# How many candidates a new election is given, unless told otherwise.
 ROSTER_TARGET = 3
 
 

@@ -32,7 +32,9 @@ def stream_folder(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", **options: str
 ) -> DataFrame:
     """The files below ``path``, present and future, as a stream. ``maxBytesPerTrigger`` bounds a batch."""
-    return spark.readStream.load(path, format=file_format, schema=schema, recursiveFileLookup=True, **options)
+    # By default Spark would silently skip a file that lands with a modification time more than a week old.
+    defaults = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+    return spark.readStream.load(path, format=file_format, schema=schema, **(defaults | options))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

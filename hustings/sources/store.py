@@ -1,6 +1,6 @@
 """The tables and topics of one election, which is all that the jobs share."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Self
@@ -23,6 +23,13 @@ VOTE_TOPIC = "votes_topic"
 TALLY_TOPIC = "aggregated_votes_per_candidates"
 TURNOUT_TOPIC = "aggregated_turnout_by_location"
 
+_STORED_TOPICS = {
+    "voter_messages": VOTER_TOPIC,
+    "vote_messages": VOTE_TOPIC,
+    "tally_messages": TALLY_TOPIC,
+    "turnout_messages": TURNOUT_TOPIC,
+}
+
 
 @dataclass
 class ElectionStore:
@@ -73,13 +80,20 @@ class ElectionStore:
         for table in self.tables.values():
             table.create()
 
-    def import_tables(self, data_dir: str, names: Iterable[str] = tuple(ELECTION_TABLES)) -> None:
-        """Start the named tables with the rows of a folder of election tables. Doing so again adds nothing."""
-        for name in names:
+    def import_tables(self, sources: Mapping[str, DataFrame]) -> None:
+        """Start the tables that ``sources`` names with its rows. Doing so again adds nothing."""
+        for name, rows in sources.items():
             table = self.tables[name]
             if table.labels()[:1] not in ([], [_IMPORT]):
                 raise ValueError(f"The table {name} is in use already, and an import could repeat its keys")
-            table.append(scan_table(self.spark, data_dir, name), _IMPORT)
+            table.append(rows, _IMPORT)
+
+    def export_tables(self, data_dir: str) -> None:
+        """Write the three tables and the four main topics to a new folder, for the queries to run on."""
+        for name, table in self.tables.items():
+            table.read().select(ELECTION_TABLES[name].names).write.parquet(f"{data_dir}/{name}.parquet")
+        for name, topic in _STORED_TOPICS.items():
+            self.topic(topic).read().write.parquet(f"{data_dir}/{name}.parquet")
 
     def compact(self) -> None:
         """Rewrite roll and ledger as one snapshot each. The jobs that write to them must be stopped."""

@@ -19,7 +19,7 @@ def _files() -> dict[str, Path]:
 
 
 def has_sql(name: str) -> bool:
-    """Whether SQL states this query's result. Estimates, models and free-form payloads have no statement."""
+    """Whether SQL states this query's result. Sketches, models and free-form payloads have no statement."""
     return name in _files()
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hustings.operators.tallies import row_count, standing_order
-from hustings.sources.datasets import stream_table
+from hustings.sources.datasets import scan_table, stream_table
 from hustings.sources.store import VOTE_TOPIC, ElectionStore
 from hustings.streaming.casting import start_ballot_recording
 from hustings.streaming.registration import start_registration
@@ -41,7 +41,7 @@ def standings(store: ElectionStore) -> DataFrame:
 def election_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standings of an election that starts with the given roster and roll, and an empty ledger."""
     store = ElectionStore.scratch(spark)
-    store.import_tables(data_dir, ["candidates", "voters"])
+    store.import_tables({name: scan_table(spark, data_dir, name) for name in ("candidates", "voters")})
     landed = [stream_table(spark, data_dir, name) for name in ("voter_profiles", "ballots")]
     run_job(start_election, store, landed, f"{store.root}/checkpoints")
     return standings(store)

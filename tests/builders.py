@@ -82,10 +82,10 @@ class Inbox:
         self.folder, self._schema = folder, schema
         self.stream = stream_folder(spark, str(folder), schema)
 
-    def land(self, *rows: dict) -> None:
+    def land(self, *rows: dict) -> Path:
         name = f"{uuid.uuid4().hex}.parquet"
         pq.write_table(arrow_table(self._schema, rows), self.folder / f"_{name}")
-        (self.folder / f"_{name}").rename(self.folder / name)
+        return (self.folder / f"_{name}").rename(self.folder / name)
 
 
 def _wire_text(value: object) -> str:

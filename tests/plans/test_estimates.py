@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from hustings.operators.ballots import assign_uniform
 from hustings.plans.estimates.ballot_traffic import (
     DELAY_QUANTILES,
     approx_already_voted_screen,
@@ -21,11 +22,12 @@ from hustings.plans.estimates.distinct_voters import (
     sketch_senders,
     voters_by_state,
 )
-from hustings.plans.estimates.sampling import quick_count
+from hustings.plans.estimates.sampling import quick_count, sampled_shares
+from hustings.schemas import CANDIDATES
 from hustings.session import session_settings
 from hustings.sources.datasets import scan_table
 from hustings.sql_text import sql_text
-from tests.builders import read_rows
+from tests.builders import candidate, frame, read_rows
 from tests.comparison import run_sql, tuples
 
 
@@ -132,3 +134,9 @@ def test_quick_count(spark, data_dir):
     for id_, _, sampled, share, margin in found:
         assert share == sampled / size == pytest.approx(votes[id_] / votes.total(), abs=2.5 / math.sqrt(size))
         assert margin == pytest.approx(1.96 * math.sqrt(share * (1 - share) / size))
+
+
+def test_the_sample_is_independent_of_how_a_trial_election_drew_its_votes(spark):
+    candidates = frame(spark, CANDIDATES, map(candidate, "ab"))
+    votes = assign_uniform(spark.range(20_000).selectExpr("string(id) AS voter_id"), "voter_id", candidates)
+    assert all(abs(share - 0.5) < 0.05 for (share,) in tuples(sampled_shares(votes, candidates), "estimated_share"))

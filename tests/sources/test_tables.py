@@ -6,7 +6,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hustings.schemas import BIGINT, TEXT, struct
-from hustings.sources.datasets import scan_table
+from hustings.sources.datasets import scan_tables
 from hustings.sources.folders import Folder
 from hustings.sources.scratch import materialize, scratch_folder
 from hustings.sources.tables import ConcurrentWrite, Table
@@ -73,12 +73,13 @@ def test_a_snapshot_does_not_bury_a_write_that_overtook_it(table, rows, monkeypa
 
 
 def test_tables_are_imported_once_and_only_into_an_unused_store(spark, store, unruly_dir):
+    candidates, votes = scan_tables(spark, unruly_dir, "candidates", "votes")
     for _ in range(2):
-        store.import_tables(unruly_dir, ["candidates"])
-    assert tuples(store.roster.read()) == tuples(scan_table(spark, unruly_dir, "candidates"))
-    store.ledger.append(scan_table(spark, unruly_dir, "votes"), "cast")
+        store.import_tables({"candidates": candidates})
+    assert tuples(store.roster.read()) == tuples(candidates)
+    store.ledger.append(votes, "cast")
     with pytest.raises(ValueError, match="in use"):
-        store.import_tables(unruly_dir, ["votes"])
+        store.import_tables({"votes": votes})
 
 
 def test_upserts_need_keys(spark, tmp_path, rows):

@@ -1,6 +1,7 @@
 """Registration, casting and the live tally, batch by batch."""
 
 import json
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -71,6 +72,15 @@ def test_registration_adds_nobody_twice_even_if_its_checkpoint_is_lost(store, in
     assert [(key, list(content)) for key, content in messages] == [("v1", VOTERS.names), ("v2", VOTERS.names)]
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_read(store, inbox, run):
+    responses = inbox(RESPONSES)
+    responses.land(response(1, "v1"))
+    run(start_registration, responses)
+    os.utime(responses.land(response(2, "v2")), (1e9, 1e9))
+    run(start_registration, responses)
+    assert tuples(store.roll.read(), "voter_id") == [("v1",), ("v2",)]
+
+
 def test_a_small_batch_is_not_scattered_over_many_files(spark, store, inbox, run, tmp_path, large_table_plans):
     store.roll.append(frame(spark, VOTERS, [voter(f"v{seq}") for seq in range(200)]), "roll")
     ballots = inbox(BALLOTS)

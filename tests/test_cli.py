@@ -1,4 +1,5 @@
 import json
+import uuid
 
 import pytest
 
@@ -40,8 +41,14 @@ def test_an_election_run_command_by_command(spark, command, tmp_path, capsys):
     assert figures.items() >= {"total_voters": 4, "total_candidates": 2, "candidate_id": "c2", "total_votes": 2}.items()
 
 
-def test_a_query_is_written_as_parquet(spark, command, sample_dir, tmp_path):
-    command("query", "state_winners", "--data", sample_dir, "--output", tmp_path / "winners")
+def test_an_election_keeps_its_result_on_the_way_through_a_database(spark, command, sample_dir, tmp_path):
+    first, second = (["--store", tmp_path / name] for name in ("first", "second"))
+    database = ["--url", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"]
+    command("import-tables", *first, "--data", sample_dir)
+    command("load-database", *first, *database)
+    command("import-tables", *second, *database)
+    command("export-tables", *second, "--data", tmp_path / "tables")
+    command("query", "state_winners", "--data", tmp_path / "tables", "--output", tmp_path / "winners")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "winners")), sample_dir, "state_winners")
 
 
