@@ -1,5 +1,8 @@
 """Folder operations on any file system that the Spark session can reach."""
 
+import uuid
+from typing import Self
+
 from pyspark.sql import SparkSession
 
 
@@ -32,9 +35,20 @@ class Folder:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not rename {self.path} to {target.path}")
 
-    def create_temporary(self) -> None:
-        """Make a new folder that goes away when the application ends. One that exists is refused."""
-        if self.exists():
-            raise FileExistsError(self.path)
+
+class TemporaryFolder(Folder):
+    """A new folder with a unique name. It goes away after a ``with`` block, or else when the application ends.
+
+    This is the only kind of folder that the library ever deletes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/hustings-{uuid.uuid4().hex}")
         self.create()
         self._file_system.deleteOnExit(self._hadoop_path)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._file_system.delete(self._hadoop_path, True)

@@ -1,14 +1,13 @@
 """Working space for intermediate results, in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.session import is_local, session_settings
-from hustings.sources.folders import Folder
+from hustings.sources.folders import TemporaryFolder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _CACHE_SETTINGS = {
@@ -28,11 +27,14 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 
 
+def temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new, empty folder that all executors share."""
+    return TemporaryFolder(spark, _shared_folder(spark))
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that all executors share and that lasts until the application ends."""
-    folder = Folder(spark, f"{_shared_folder(spark).rstrip('/')}/hustings-{uuid.uuid4().hex}")
-    folder.create_temporary()
-    return folder.path
+    """The path of a ``temporary_folder`` that lasts until the application ends."""
+    return temporary_folder(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

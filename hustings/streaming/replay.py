@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hustings.operators.skew import range_number
 from hustings.sources.datasets import scan_table, stream_folder, stream_table
 from hustings.sources.folders import Folder
-from hustings.sources.scratch import scratch_folder
+from hustings.sources.scratch import scratch_folder, temporary_folder
 from hustings.sources.store import ElectionStore
 from hustings.streaming.service import Job, run_job
 
@@ -31,23 +31,22 @@ def replay(spark: SparkSession, data_dir: str, job: Job, *tables: str) -> Electi
     instalments = int(spark.conf.get(INSTALMENTS_SETTING, _DEFAULT_INSTALMENTS))
     store = ElectionStore.scratch(spark, data_dir)
     checkpoint = scratch_folder(spark)
-    feeds = [_Feed(scan_table(spark, data_dir, name), instalments) for name in tables]
-    for number in range(instalments):
-        for feed in feeds:
-            feed.release(number)
-        run_job(job, store, [feed.stream for feed in feeds], checkpoint)
+    with temporary_folder(spark) as copies:
+        feeds = [_Feed(scan_table(spark, data_dir, name), instalments, copies.child(name)) for name in tables]
+        for number in range(instalments):
+            for feed in feeds:
+                feed.release(number)
+            run_job(job, store, [feed.stream for feed in feeds], checkpoint)
     return store
 
 
 class _Feed:
     """Stored rows, cut into ranges of ``seq`` that are let into a stream one at a time."""
 
-    def __init__(self, rows: DataFrame, instalments: int):
-        spark = rows.sparkSession
-        folder = Folder(spark, scratch_folder(spark))
+    def __init__(self, rows: DataFrame, instalments: int, folder: Folder):
         self._held, self._released = folder.child("held"), folder.child("released")
         self._released.create()
-        self.stream = stream_folder(spark, self._released.path, rows.schema)
+        self.stream = stream_folder(rows.sparkSession, self._released.path, rows.schema)
 
         shares = [number / instalments for number in range(1, instalments)]
         cuts = rows.approxQuantile("seq", shares, relativeError=0.1 / instalments) if shares else []

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hustings.schemas import BIGINT, TEXT, struct
 from hustings.sources.datasets import scan_tables
-from hustings.sources.folders import Folder
+from hustings.sources.folders import Folder, TemporaryFolder
 from hustings.sources.scratch import materialize, scratch_folder
 from hustings.sources.tables import ConcurrentWrite, Table
 from tests.builders import frame
@@ -87,12 +87,16 @@ def test_upserts_need_keys(spark, tmp_path, rows):
         Table(spark, str(tmp_path), SCHEMA).upsert(rows(), "first")
 
 
-def test_a_folder_that_exists_is_neither_made_temporary_nor_renamed_over(spark, tmp_path):
-    existing = Folder(spark, str(tmp_path))
-    with pytest.raises(FileExistsError):
-        existing.create_temporary()
+def test_a_temporary_folder_takes_only_itself_away(spark, tmp_path):
+    (tmp_path / "kept").touch()
+    with TemporaryFolder(spark, str(tmp_path)) as folder:
+        folder.child("inner").create()
+    assert [path.name for path in tmp_path.iterdir()] == ["kept"]
+
+
+def test_a_folder_is_not_renamed_over_another(spark, tmp_path):
     with pytest.raises(OSError, match="Could not rename"):
-        Folder(spark, scratch_folder(spark)).rename(existing)
+        Folder(spark, scratch_folder(spark)).rename(Folder(spark, str(tmp_path)))
 
 
 def test_materialized_rows_are_computed_only_once(spark):
