@@ -36,7 +36,9 @@ def _fit(points: DataFrame, segments: int) -> KMeansModel:
     """The best of several starts, since one can settle on a poor split or leave a segment empty."""
 
     def start(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="weight", predictionCol="segment", seed=seed, tol=0.005).fit(points)
+        # A seeding step per segment, so that even mixes that lie very close together get their own centre.
+        learner = KMeans(k=segments, initSteps=segments, weightCol="weight", predictionCol="segment", tol=0.005)
+        return learner.setSeed(seed).fit(points)
 
     def shortcoming(model: KMeansModel) -> tuple[int, float]:
         return segments - sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost

@@ -146,6 +146,23 @@ def test_copies_are_dropped_on_request_but_late_votes_never(store, inbox, run):
     assert tuples(tally_input(store).quarantined(), "seq", "payload", "reason") == [(3, b"\xff", "bad_encoding")]
 
 
+def test_an_election_counts_once_what_its_topic_delivers_twice(store, inbox, run, monkeypatch):
+    publish = FolderTopic.publish
+
+    def publish_twice(topic, messages, label):
+        for attempt in ("first", "second"):
+            publish(topic, messages, f"{label}-{attempt}")
+
+    monkeypatch.setattr(FolderTopic, "publish", publish_twice)
+    monkeypatch.setattr(FolderTopic, "exactly_once", False)
+    responses, ballots = inbox(RESPONSES), inbox(BALLOTS)
+    responses.land(response(1, "v1"))
+    ballots.land(ballot(1, "v1", "c0"))
+    run(start_election, responses, ballots)
+    assert len(published(store, VOTE_TOPIC)) == 2
+    assert tuples(standings(store), "candidate_id", "total_votes") == [("c0", 1)]
+
+
 def test_an_older_voter_message_does_not_undo_a_newer_one(spark, store, inbox, run):
     roll = [voter("v1", email="old", gender="male"), voter("v2", email="kept")]
     store.roll.append(frame(spark, VOTERS, roll), "roll")
