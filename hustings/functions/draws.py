@@ -1,7 +1,7 @@
 """Repeatable random draws.
 
-A draw is a digest of a seed and the row's key. Unlike ``rand()`` it does not depend on partitioning, so a
-retried task, a replayed batch or an outside observer with another tool all draw the same.
+A draw is a digest of a seed and the row's key. Unlike ``rand()`` it does not depend on partitioning, so a retried task,
+a replayed batch or an outside observer with another tool all draw the same.
 """
 
 from pyspark.sql import Column

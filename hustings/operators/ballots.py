@@ -11,9 +11,7 @@ from hustings.operators.messages import encode_messages
 from hustings.schemas import CANDIDATES, VOTE_EVENT, VOTERS, VOTES
 
 
-def judge_ballots(
-    ballots: DataFrame, voters: DataFrame, candidates: DataFrame, ledger: DataFrame
-) -> DataFrame:
+def judge_ballots(ballots: DataFrame, voters: DataFrame, candidates: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each distinct ballot with the ``reason`` that refuses it, or null if it is to be recorded.
 
     Unknown ids are refused before one vote per voter is applied, so a spoilt ballot does not use up a vote.

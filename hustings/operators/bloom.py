@@ -1,7 +1,7 @@
 """A Bloom filter kept as a table, so that neither building nor probing it needs it whole in one place.
 
-It is a blocked filter: a key sets two bits in each of the four 64-bit words of a single row. At 16 bits a
-key, about one absent key in 700 passes.
+It is a blocked filter: a key sets two bits in each of the four 64-bit words of a single row. At 16 bits a key, about
+one absent key in 700 passes.
 """
 
 import math

@@ -1,8 +1,8 @@
 """Strict JSON parsing with ``from_json``.
 
-A text is well formed under a layout if it is exactly one JSON object in which every declared key is missing,
-null or of its type. Integers must be JSON integers in range and times must read ``yyyy-MM-dd HH:mm:ss``; a
-text key takes any value. Of a key given twice the last counts, and undeclared keys are ignored.
+A text is well formed under a layout if it is exactly one JSON object in which every declared key is missing, null or of
+its type. Integers must be JSON integers in range and times must read ``yyyy-MM-dd HH:mm:ss``; a text key takes any
+value. Of a key given twice the last counts, and undeclared keys are ignored.
 """
 
 from functools import reduce
@@ -28,8 +28,8 @@ _STRICT = {
 def parse_documents(rows: DataFrame, text: Column, layout: StructType) -> DataFrame:
     """Add a column for each field of ``layout``, and ``fault``.
 
-    ``fault`` is null for a well-formed text, else ``not_json_object`` or ``wrong_type``; the fields of such a row
-    mean nothing. Only the texts that fail the first parse are parsed again, to learn why.
+    ``fault`` is null for a well-formed text, else ``not_json_object`` or ``wrong_type``; the fields of such a row mean
+    nothing. Only the texts that fail the first parse are parsed again, to learn why.
     """
     times = [field.name for field in layout if field.dataType == TIMESTAMP]
     as_sent = struct(layout, **dict.fromkeys(times, TEXT))
@@ -61,8 +61,8 @@ def parse_objects(rows: DataFrame, text: Column) -> DataFrame:
 def _parse(text: Column, item: DataType) -> Column:
     """Parse ``text`` as the first of two array items.
 
-    ``from_json`` stops reading at the end of the first value and would let trailing rubbish pass. Within the
-    envelope, the closing marker is only reached in second place if the text is a single complete value.
+    ``from_json`` stops reading at the end of the first value and would let trailing rubbish pass. Within the envelope,
+    the closing marker is only reached in second place if the text is a single complete value.
     """
     wrapped = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
     return F.from_json(wrapped, struct(**{_ITEMS: ArrayType(item), _ERROR: TEXT}), _STRICT)

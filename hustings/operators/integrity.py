@@ -1,7 +1,7 @@
 """The constraints of the election tables, which Parquet cannot enforce by itself.
 
-A rule never drops a row. It sets the row's ``reason``, unless an earlier rule has done so, and ``accepted``
-and ``rejected`` then split the rows, so that the two always add up to the input.
+A rule never drops a row. It sets the row's ``reason``, unless an earlier rule has done so, and ``accepted`` and
+``rejected`` then split the rows, so that the two always add up to the input.
 """
 
 from collections.abc import Sequence
@@ -67,9 +67,9 @@ def enforce_primary_key(
 ) -> DataFrame:
     """Let the first row to arrive claim each free key, by ``seq``.
 
-    A row that was refused before claims nothing. Others are refused as ``missing_id`` if a key is null, as
-    ``taken`` if ``existing`` has the key, and as ``repeated`` if an earlier row claimed it. ``drop_copies`` is for
-    input in which a row may have landed more than once.
+    A row that was refused before claims nothing. Others are refused as ``missing_id`` if a key is null, as ``taken`` if
+    ``existing`` has the key, and as ``repeated`` if an earlier row claimed it. ``drop_copies`` is for input in which a
+    row may have landed more than once.
     """
     filled = check_filled(rows, *keys)
     claims = accepted(filled).groupBy(*keys).agg(F.min("seq").alias("_first_seq"))
@@ -89,9 +89,8 @@ def default_vote(votes: DataFrame) -> DataFrame:
     return votes.withColumn("vote", F.coalesce("vote", F.lit(1)))
 
 
-def require_candidates(candidates: DataFrame, minimum: int = MIN_CANDIDATES) -> int:
-    """Return the number of candidates, or raise ``NotEnoughCandidates`` if it is below ``minimum``."""
+def require_candidates(candidates: DataFrame, minimum: int = MIN_CANDIDATES) -> None:
+    """Raise ``NotEnoughCandidates`` if the roster has fewer than ``minimum``."""
     found = candidates.count()
     if found < minimum:
         raise NotEnoughCandidates(f"Voting needs at least {minimum} candidates, but the roster has {found}")
-    return found

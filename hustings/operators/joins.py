@@ -58,8 +58,8 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join in which the hot keys of ``rows`` are spread over many tasks.
 
-    Rows of a hot key are salted by ``spread_by``, and only that key's rows of ``table`` are copied, once
-    per salt. Hot keys are looked for in ``sample_from``, where that is cheaper to scan than ``rows``.
+    Rows of a hot key are salted by ``spread_by``, and only that key's rows of ``table`` are copied, once per salt. Hot
+    keys are looked for in ``sample_from``, where that is cheaper to scan than ``rows``.
     """
     sampled = rows if sample_from is None else sample_from
     harmless = rows.isStreaming or _can_broadcast(sampled) or _can_broadcast(table)
@@ -70,9 +70,7 @@ def salted_join(
     return rows.join(table, [*keys, "_salt"], how).drop("_salt")
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str
-) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
     """An inner join for keys that may be hot on either side: both are salted, which cuts a key into tiles."""
     if _can_broadcast(left) and _can_broadcast(right):
         return left.join(right, list(keys))

@@ -1,8 +1,8 @@
 """Running aggregates over groups that may be too large for one task.
 
-A window sends each group to a single task. Here a hot group is cut into ranges of its order column instead.
-Each range gets its own window, and what the earlier ranges add up to is carried in from a small summary.
-Groups that are not hot stay whole and pay nothing extra.
+A window sends each group to a single task. Here a hot group is cut into ranges of its order column instead. Each range
+gets its own window, and what the earlier ranges add up to is carried in from a small summary. Groups that are not hot
+stay whole and pay nothing extra.
 """
 
 from collections.abc import Callable, Sequence

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 def carry_forward(series: DataFrame, key: str, period: str) -> DataFrame:
     """Repeat each row for the periods in which its key is silent but some other key is not.
 
-    ``series`` has at most one row per key and period, and is scanned twice. The added column ``carried`` is
-    true on the repeats. Only the list of periods is gathered in one place; the calendar bounds it, at 35,136
-    quarter hours a year, whatever the number of rows behind it.
+    ``series`` has at most one row per key and period, and is scanned twice. The added column ``carried`` is true on the
+    repeats. Only the list of periods is gathered in one place; the calendar bounds it, at 35,136 quarter hours a year,
+    whatever the number of rows behind it.
     """
     calendar = series.agg(F.sort_array(F.collect_set(period)).alias("periods")).select(
         F.posexplode("periods").alias("_step", period), F.array_size("periods").alias("_steps")

@@ -27,9 +27,7 @@ def first_match(rows: DataFrame, condition: Column, order: Sequence[Column | str
     return rows.where(condition).orderBy(*order).limit(1)
 
 
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], pick: Callable[..., Column], order: Column | str
-) -> DataFrame:
+def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: Callable[..., Column], order: Column | str) -> DataFrame:
     values = F.struct(*(name for name in rows.columns if name not in keys))
     picked = rows.groupBy(*keys).agg(pick(values, order).alias("_row"))
     return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))

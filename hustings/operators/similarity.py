@@ -1,9 +1,9 @@
 """Finding all texts that lie within two edits of each other, without comparing every pair.
 
-Cut a text into pieces. Two edits touch at most two of them, so a text within reach repeats all the other
-pieces unchanged, shifted by what the touched ones grew or shrank. Each text is filed under its remainder for
-every choice of two pieces, looks itself up under every possible shift, and is compared only with what it
-finds. No pair can be missed. Larger blocks are cut finer, which keeps chance meetings rare.
+Cut a text into pieces. Two edits touch at most two of them, so a text within reach repeats all the other pieces
+unchanged, shifted by what the touched ones grew or shrank. Each text is filed under its remainder for every choice of
+two pieces, looks itself up under every possible shift, and is compared only with what it finds. No pair can be missed.
+Larger blocks are cut finer, which keeps chance meetings rare.
 """
 
 from collections.abc import Sequence
@@ -25,8 +25,8 @@ _GROWTHS = [
 def close_texts(texts: DataFrame, block: Sequence[str], text: str, block_size: str) -> DataFrame:
     """The pairs of different texts in one block that are at most two edits apart.
 
-    ``texts`` has one row per block and text. The result has the ``block`` columns, ``text_a``, the higher
-    ``text_b`` and their ``distance``.
+    ``texts`` has one row per block and text. The result has the ``block`` columns, ``text_a``, the higher ``text_b``
+    and their ``distance``.
     """
     pieces = F.floor(F.log10(block_size)).cast("int") + MAX_EDITS + 1
     choices = (

@@ -63,8 +63,8 @@ def crowded(voters: DataFrame, votes: DataFrame, minimum: int = CROWDED_FROM) ->
 def contact_clusters(voters: DataFrame, votes: DataFrame) -> DataFrame:
     """Each voter's cluster: everyone reached through chains of shared e-mail addresses and phone numbers.
 
-    The lowest voter of each shared contact is its hub. The graph that is searched has only the hubs, linked by
-    the few voters who share both their contacts, so a contact with millions of users is a single node.
+    The lowest voter of each shared contact is its hub. The graph that is searched has only the hubs, linked by the few
+    voters who share both their contacts, so a contact with millions of users is a single node.
     """
     linked = materialize(flag_voted(_hubs_of_voters(voters), votes))
     components = connected_components(linked, "node", "other_hub")

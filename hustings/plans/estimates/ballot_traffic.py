@@ -35,8 +35,8 @@ def delay_quantiles(ballots: DataFrame) -> DataFrame:
 def heavy_senders(ballots: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """The ids with at least ``share`` of all rows, found in one scan that shuffles sketches instead of ids.
 
-    The sketch never undercounts an id that it reports, so no heavy one is missed. The tasks' sketches are
-    merged in two steps, so that no single task has to take them all.
+    The sketch never undercounts an id that it reports, so no heavy one is missed. The tasks' sketches are merged in two
+    steps, so that no single task has to take them all.
     """
     sketch = F.call_function("approx_top_k_accumulate", F.col("voter_id"), F.lit(_TRACKED_IDS))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_TRACKED_IDS))

@@ -1,8 +1,8 @@
 """Ranking ballot senders by how unlike the others they behave.
 
-Normal behaviour is learned as one histogram per feature, over all senders. A sender's score adds up how rare
-its bin is in each (the histogram-based outlier score of Goldstein and Dengel, 2012), so it needs no labels and
-every score can be explained by the feature that contributes most.
+Normal behaviour is learned as one histogram per feature, over all senders. A sender's score adds up how rare its bin is
+in each (the histogram-based outlier score of Goldstein and Dengel, 2012), so it needs no labels and every score can be
+explained by the feature that contributes most.
 """
 
 import math

@@ -1,8 +1,8 @@
 """Learning, without labels, which records describe one person.
 
 This is probabilistic record linkage after Fellegi and Sunter (1969). Records that share a blocking key are compared
-field by field, and a mixture model is fitted to the counts of the agreement patterns. Besides one person and
-strangers it has a class for households, who share surname, address and contacts and would pass for duplicates.
+field by field, and a mixture model is fitted to the counts of the agreement patterns. Besides one person and strangers
+it has a class for households, who share surname, address and contacts and would pass for duplicates.
 """
 
 import numpy as np
@@ -116,8 +116,8 @@ def _coincidence_rates(records: DataFrame) -> np.ndarray:
 def fit_match_chances(patterns: np.ndarray, pairs: np.ndarray, coincidence: np.ndarray, records: int) -> np.ndarray:
     """The chance that a pair with each agreement pattern is one person, by expectation maximisation.
 
-    The pairs were chosen for agreeing on something, so they say little about strangers. That class is therefore
-    taken to hold every pair of ``records``, and to agree on a field as often as ``coincidence`` has it.
+    The pairs were chosen for agreeing on something, so they say little about strangers. That class is therefore taken
+    to hold every pair of ``records``, and to agree on a field as often as ``coincidence`` has it.
     """
     guess = np.array(list(_FIRST_GUESS.values()))
     observed = (patterns[:, :, None] == np.arange(_MISSING)).astype(float)

@@ -23,10 +23,10 @@ def rake(
 ) -> DataFrame:
     """The ``weight`` of one respondent in each cell, by iterative proportional fitting.
 
-    ``cells`` has a row for each combination of ``traits``, with the numbers ``registered`` and ``respondents``.
-    Each step scales the weights so that the categories of one trait weigh as much as they do on the roll.
-    The cells are normally a few thousand whatever the size of the roll; up to ``max_collected`` of them are
-    fitted in memory, and more than that by a Spark job per step.
+    ``cells`` has a row for each combination of ``traits``, with the numbers ``registered`` and ``respondents``. Each
+    step scales the weights so that the categories of one trait weigh as much as they do on the roll. The cells are
+    normally a few thousand whatever the size of the roll; up to ``max_collected`` of them are fitted in memory, and
+    more than that by a Spark job per step.
     """
     head = cells.limit(max_collected + 1).toArrow()
     if head.num_rows > max_collected:
@@ -89,10 +89,10 @@ def projection(
 ) -> DataFrame:
     """Each candidate's share at the end of ``day``, the final share projected from it, and the true one.
 
-    The old vote earlier than the young. The early rate of each ten-year age group is learned from the roll, and
-    its votes are weighted by the inverse of that rate to the power ``catch_up``. With 0 a slow group is taken
-    to stay as far behind as it is, with 1 to draw level; the default puts half its lag down to voting later and
-    half to voting less. Later votes enter only ``final_share``.
+    The old vote earlier than the young. The early rate of each ten-year age group is learned from the roll, and its
+    votes are weighted by the inverse of that rate to the power ``catch_up``. With 0 a slow group is taken to stay as
+    far behind as it is, with 1 to draw level; the default puts half its lag down to voting later and half to voting
+    less. Later votes enter only ``final_share``.
     """
     day_end = datetime.combine(day + timedelta(days=1), time(), UTC)
     counts = (

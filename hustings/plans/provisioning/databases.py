@@ -95,8 +95,8 @@ def provision_election_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_load_and_read(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Load the three tables into a relational database, and summarise the states from what it returns.
 
-    Without ``database`` the address comes from ``spark.hustings.database.url``. A local session that has none
-    gets a new embedded Derby database, which no other process can reach.
+    Without ``database`` the address comes from ``spark.hustings.database.url``. A local session that has none gets a
+    new embedded Derby database, which no other process can reach.
     """
     database = database or _default_database(spark)
     load_database(ElectionStore.scratch(spark, data_dir), database)

@@ -1,7 +1,7 @@
 """How the race went over time.
 
-No vote is ever sorted into one long sequence. The ledger is summed by quarter hour, which says in which few
-quarter hours something can have happened, and only those are looked at second by second.
+No vote is ever sorted into one long sequence. The ledger is summed by quarter hour, which says in which few quarter
+hours something can have happened, and only those are looked at second by second.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -104,8 +104,8 @@ def changes_of_lead(votes: DataFrame, candidates: DataFrame) -> DataFrame:
 def decided_times(votes: DataFrame, voters: DataFrame, candidates: DataFrame) -> DataFrame:
     """For each state, the first moment at which the leader was further ahead than there were votes to come.
 
-    A state that is decided stays so. The search therefore runs once over quarter hours, and once more over the
-    deciding one, with everything before it and everything after it each drawn together into a single moment.
+    A state that is decided stays so. The search therefore runs once over quarter hours, and once more over the deciding
+    one, with everything before it and everything after it each drawn together into a single moment.
     """
     cast = with_voters(_timed_votes(votes, candidates), voters, "address_state")
     counts = materialize(cast.groupBy("address_state", "candidate_id", "voting_time").count())

@@ -1,8 +1,8 @@
 """Applying an ordered log of inserts, updates and deletes to the roll.
 
-The outcome is that of applying the changes one by one, but nothing is folded per voter. After an insert the
-voter is present whether or not it was accepted, and after a delete absent. So a change only needs to know the
-latest insert or delete before it, and the new roll only needs the latest accepted value of each column.
+The outcome is that of applying the changes one by one, but nothing is folded per voter. After an insert the voter is
+present whether or not it was accepted, and after a delete absent. So a change only needs to know the latest insert or
+delete before it, and the new roll only needs the latest accepted value of each column.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

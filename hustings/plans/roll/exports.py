@@ -15,8 +15,8 @@ _READABLE_CHARACTERS = 40
 def state_folder(state: Column) -> Column:
     """A folder name that is safe on any file system and differs for every two states.
 
-    The name itself will not do: Spark files null and the empty text together, and a file system may fold case
-    or limit the length. So a readable hint is followed by a digest of the exact name.
+    The name itself will not do: Spark files null and the empty text together, and a file system may fold case or limit
+    the length. So a readable hint is followed by a digest of the exact name.
     """
     hint = F.substring(F.regexp_replace(state, "[^A-Za-z0-9]+", "_"), 1, _READABLE_CHARACTERS)
     return F.coalesce(F.concat(hint, F.lit("-"), F.sha2(state, 224)), F.lit("no_state"))

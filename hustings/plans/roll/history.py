@@ -62,8 +62,8 @@ def state_moves(voter_messages: DataFrame) -> DataFrame:
 def turnout_at_voting_time(votes: DataFrame, voter_messages: DataFrame, voters: DataFrame) -> DataFrame:
     """Votes per state, each counted where the voter's latest message before the vote placed them.
 
-    Without such a message the roll decides. A voter has one vote, so this as-of join needs no sorting: the
-    vote's time is brought to the voter's messages, and an aggregation picks the latest that precedes it.
+    Without such a message the roll decides. A voter has one vote, so this as-of join needs no sorting: the vote's time
+    is brought to the voter's messages, and an aggregation picks the latest that precedes it.
     """
     messages = _addresses(voter_messages, "address_state")
     in_force = (

@@ -27,8 +27,8 @@ from hustings.sources.tables import new_label
 def reconcile(votes: DataFrame, vote_messages: DataFrame) -> DataFrame:
     """The voters on whom ledger and topic disagree: ``unpublished``, ``unrecorded``, ``mismatch``, ``repeated``.
 
-    All of a voter's messages equal the ledger row exactly if the lowest and the highest do. So the topic is
-    reduced to one row per voter before the join, however many messages a voter has.
+    All of a voter's messages equal the ledger row exactly if the lowest and the highest do. So the topic is reduced to
+    one row per voter before the join, however many messages a voter has.
     """
     content = F.struct("candidate_id", "voting_time", "vote")
     published = (

@@ -108,9 +108,7 @@ ADDRESS_COLUMNS = tuple(f"address_{name}" for name in ADDRESS.names)
 CANDIDATE_LABELS = struct(candidate_id=TEXT, candidate_name=TEXT, party_affiliation=TEXT, photo_url=TEXT)
 
 VOTER_MESSAGE = struct(VOTERS, date_of_birth=TEXT)
-VOTE_MESSAGE = struct(
-    VOTER_MESSAGE, CANDIDATES, struct(biography=TEXT, campaign_platform=TEXT), VOTES, address=ADDRESS
-)
+VOTE_MESSAGE = struct(VOTER_MESSAGE, CANDIDATES, struct(biography=TEXT, campaign_platform=TEXT), VOTES, address=ADDRESS)
 TALLY_MESSAGE = struct(CANDIDATE_LABELS, total_votes=BIGINT)
 TURNOUT_MESSAGE = struct(state=TEXT, count=BIGINT, total_votes=BIGINT)
 TOPIC_LAYOUTS = {

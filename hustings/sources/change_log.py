@@ -13,8 +13,8 @@ def pending_changes(
 ) -> Iterator[tuple[DataFrame, str]]:
     """The stretches of the log that ``job`` has yet to apply to ``target``, each with the label to write under.
 
-    The label names the stretch's last ``seq``, so a snapshot and its position in the log are committed together. A
-    run that wrote its ``audit`` table and then failed is finished first, on exactly the same stretch.
+    The label names the stretch's last ``seq``, so a snapshot and its position in the log are committed together. A run
+    that wrote its ``audit`` table and then failed is finished first, on exactly the same stretch.
     """
     prefix = f"{job}-through-"
 

@@ -40,8 +40,8 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, and return a scan of it.
 
-    The table survives the loss of executors, cuts the lineage, and gives the optimiser a true size to plan
-    the following joins with.
+    The table survives the loss of executors, cuts the lineage, and gives the optimiser a true size to plan the
+    following joins with.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"

@@ -1,11 +1,11 @@
 """Parquet tables that jobs can write to again after a failure without doubling or losing rows.
 
-Every write is an ordinary Spark write into a hidden folder, which is then renamed to
-``part=<number>-<mode>-<label>``. Readers therefore see a write whole or not at all, and a write whose label
-is there already is skipped. Nothing is ever overwritten or deleted.
+Every write is an ordinary Spark write into a hidden folder, which is then renamed to ``part=<number>-<mode>-<label>``.
+Readers therefore see a write whole or not at all, and a write whose label is there already is skipped. Nothing is ever
+overwritten or deleted.
 
-Like streaming checkpoints, this needs a file system that renames folders atomically, and one writer per
-table at a time.
+Like streaming checkpoints, this needs a file system that renames folders atomically, and one writer per table at a
+time.
 """
 
 import uuid

@@ -1,7 +1,7 @@
 """Topics of keyed messages, kept in Kafka or in a folder.
 
-Both kinds are read as rows of ``schemas.MESSAGES`` and written from rows of ``msg_key`` and ``payload``.
-``seq`` is unique within a topic, and a message published later under the same key has a higher one.
+Both kinds are read as rows of ``schemas.MESSAGES`` and written from rows of ``msg_key`` and ``payload``. ``seq`` is
+unique within a topic, and a message published later under the same key has a higher one.
 """
 
 from collections.abc import Mapping

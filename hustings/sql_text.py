@@ -1,8 +1,7 @@
 """The plain-SQL statements of what the queries return, in DuckDB's dialect.
 
-Each ``.sql`` file lies beside the code that it describes and is written for clarity, not for scale. The tests
-hold the Spark jobs to them. A statement reads the input tables by name, and may use the decoded views in
-``operators``.
+Each ``.sql`` file lies beside the code that it describes and is written for clarity, not for scale. The tests hold the
+Spark jobs to them. A statement reads the input tables by name, and may use the decoded views in ``operators``.
 """
 
 import re

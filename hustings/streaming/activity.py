@@ -1,8 +1,8 @@
 """Bursts and silences: too many messages close together, and none for too long.
 
-Both depend on the gaps between neighbouring times. Time is cut into cells as long as the gap that matters,
-and only the first and last time of each cell is kept: no such gap fits inside a cell. Unlike a session
-window, that is a plain aggregation. It folds a hot key before the shuffle, and takes rows in any order.
+Both depend on the gaps between neighbouring times. Time is cut into cells as long as the gap that matters, and only the
+first and last time of each cell is kept: no such gap fits inside a cell. Unlike a session window, that is a plain
+aggregation. It folds a hot key before the shuffle, and takes rows in any order.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

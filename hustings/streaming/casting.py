@@ -1,8 +1,8 @@
 """Recording votes in the ledger and publishing them to the vote topic.
 
-The two writes cannot be one transaction. So the ledger is written first, under the batch's label, and the
-messages are built from the rows as stored: a batch that is run again records nothing twice, changes no
-recorded choice, and still publishes.
+The two writes cannot be one transaction. So the ledger is written first, under the batch's label, and the messages are
+built from the rows as stored: a batch that is run again records nothing twice, changes no recorded choice, and still
+publishes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +36,8 @@ from hustings.streaming.service import Service
 def start_ballot_recording(service: Service, store: ElectionStore, ballots: DataFrame) -> None:
     """Record and publish each registered voter's first valid ballot.
 
-    Every other ballot goes to the quarantine ``ballots``. The roster is read once, at the start; the roll is
-    read for every batch, so registration can go on while people vote.
+    Every other ballot goes to the quarantine ``ballots``. The roster is read once, at the start; the roll is read for
+    every batch, so registration can go on while people vote.
     """
     candidates = store.roster.read()
     require_candidates(candidates)
@@ -57,8 +57,8 @@ def start_ballot_recording(service: Service, store: ElectionStore, ballots: Data
 def start_voter_casting(service: Service, store: ElectionStore, voter_messages: DataFrame) -> None:
     """Cast one vote for every voter on the voter topic, for a candidate drawn evenly from the roster.
 
-    This exercises ledger, tallies and reports at full load before there are real ballots. Messages that cast
-    no vote go to the quarantine ``casting``.
+    This exercises ledger, tallies and reports at full load before there are real ballots. Messages that cast no vote go
+    to the quarantine ``casting``.
     """
     candidates = store.roster.read()
     require_candidates(candidates)

@@ -1,7 +1,7 @@
 """Publishing running totals and reading them back.
 
-A message is a group's new cumulative total, not a difference, so sending it twice does no harm. It is keyed
-by the group, so that a group's totals stay in order.
+A message is a group's new cumulative total, not a difference, so sending it twice does no harm. It is keyed by the
+group, so that a group's totals stay in order.
 """
 
 from collections.abc import Sequence

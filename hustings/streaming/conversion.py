@@ -29,8 +29,8 @@ def start_conversion(
 ) -> None:
     """Append each pair of a voter message and a vote of that voter within the following 24 hours.
 
-    A stream-stream join would need watermarks, which drop late rows, and would keep all of a hot voter's
-    messages in one state store. So each batch is joined with the stored messages of the days around it.
+    A stream-stream join would need watermarks, which drop late rows, and would keep all of a hot voter's messages in
+    one state store. So each batch is joined with the stored messages of the days around it.
     """
     voters = parse_messages(voter_messages, VOTER_MESSAGE, "voter_id").withColumn("is_vote", F.lit(False))
     votes = parse_votes(vote_messages, "voter_id", "candidate_id").withColumn("is_vote", F.lit(True))

@@ -35,8 +35,8 @@ def start_turnout_milestones(
 ) -> None:
     """Append each milestone in the batch that reaches it.
 
-    A voter counts once, in the state that the roll gives. The number of registered voters is fixed by the
-    first batch, so that a milestone cannot move and be announced twice.
+    A voter counts once, in the state that the roll gives. The number of registered voters is fixed by the first batch,
+    so that a milestone cannot move and be announced twice.
     """
     voters = store.roll.read().select("voter_id", "address_state")
     start = voters.groupBy("address_state").agg(F.count("*").alias("registered"), F.lit(0).alias("counted"))

@@ -18,8 +18,8 @@ from hustings.streaming.service import Service
 def start_registration(service: Service, store: ElectionStore, responses: DataFrame) -> None:
     """Add the new voters among the profile ``responses`` to the roll, then publish each to the voter topic.
 
-    Refused responses go to the quarantine ``registration``. Voters are published from the rows as stored, so
-    a batch that stopped between the two writes finds them on the roll and only publishes.
+    Refused responses go to the quarantine ``registration``. Voters are published from the rows as stored, so a batch
+    that stopped between the two writes finds them on the roll and only publishes.
     """
     store.create_tables()
     quarantine = store.quarantine("registration", struct(RESPONSES, voter_id=TEXT))
@@ -38,8 +38,8 @@ def start_registration(service: Service, store: ElectionStore, responses: DataFr
 def start_roll_sync(service: Service, store: ElectionStore, voter_messages: DataFrame) -> None:
     """Keep the roll in step with the voter topic: a voter's latest message replaces their row, or adds it.
 
-    A batch writes only its own voters, never the roll as a whole. Since the highest ``seq`` wins, the order
-    of the batches does not matter. Unusable messages go to the quarantine ``roll_sync``.
+    A batch writes only its own voters, never the roll as a whole. Since the highest ``seq`` wins, the order of the
+    batches does not matter. Unusable messages go to the quarantine ``roll_sync``.
     """
     voters = decode_messages(voter_messages, VOTER_MESSAGE, *VOTERS.names)
     voters = voters.withColumn("date_of_birth", leading_date(F.col("date_of_birth")))

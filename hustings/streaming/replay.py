@@ -24,11 +24,13 @@ def catch_up(spark: SparkSession, data_dir: str, job: Job, *tables: str) -> Elec
 def replay(spark: SparkSession, data_dir: str, job: Job, *tables: str) -> ElectionStore:
     """As ``catch_up``, but the tables arrive in instalments in the order of ``seq``.
 
-    The job stops after each instalment and resumes from its checkpoint. Stored rows are in no particular
-    order, so this costs one copy of the input, without a shuffle. ``spark.hustings.replay.instalments`` sets
-    the number of instalments, and with it the size of a batch.
+    The job stops after each instalment and resumes from its checkpoint. Stored rows are in no particular order, so this
+    costs one copy of the input, without a shuffle. ``spark.hustings.replay.instalments`` sets the number of
+    instalments, and with it the size of a batch; a single one needs no copy.
     """
     instalments = int(spark.conf.get(INSTALMENTS_SETTING, _DEFAULT_INSTALMENTS))
+    if instalments <= 1:
+        return catch_up(spark, data_dir, job, *tables)
     store = ElectionStore.scratch(spark, data_dir)
     checkpoint = scratch_folder(spark)
     with temporary_folder(spark) as copies:
@@ -49,7 +51,7 @@ class _Feed:
         self.stream = stream_folder(rows.sparkSession, self._released.path, rows.schema)
 
         shares = [number / instalments for number in range(1, instalments)]
-        cuts = rows.approxQuantile("seq", shares, relativeError=0.1 / instalments) if shares else []
+        cuts = rows.approxQuantile("seq", shares, relativeError=0.1 / instalments)
         numbered = rows.withColumn("instalment", range_number(F.col("seq"), cuts))
         # Payloads and ids seldom repeat, so building dictionaries would only slow the copy down.
         numbered.write.option("parquet.enable.dictionary", False).parquet(self._held.path, partitionBy="instalment")

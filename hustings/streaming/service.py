@@ -43,8 +43,8 @@ class State(Enum):
 class Service:
     """Streaming queries that run side by side and end together.
 
-    Start the queries inside ``with Service(...) as service``. Leaving the block waits for them; as soon as
-    one fails, the others are stopped and its error is raised.
+    Start the queries inside ``with Service(...) as service``. Leaving the block waits for them; as soon as one fails,
+    the others are stopped and its error is raised.
 
     Args:
         checkpoint: Folder in which each query keeps its position and state under its own name.
@@ -86,8 +86,8 @@ class Service:
     ) -> None:
         """Call ``handle(rows, label)`` for every batch that has rows, which are cached meanwhile.
 
-        A batch that is run again after a failure has the same label, and a query with a new checkpoint never
-        reuses one.
+        A batch that is run again after a failure has the same label, and a query with a new checkpoint never reuses
+        one.
         """
 
         def run(batch: DataFrame, batch_id: int) -> None:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """Each key's row with the lowest ``seq``, emitted once, in the batch where the key first appears.
 
-    Write the result in update mode. ``dropDuplicates`` will not do here: within a batch it keeps an arbitrary
-    row, and with a watermark it forgets keys and drops late first votes. An aggregation has neither fault,
-    and folds a hot key before the shuffle. It emits every key that a batch touches, so the keys that an
-    earlier batch has seen are told by the batch times in their state.
+    Write the result in update mode. ``dropDuplicates`` will not do here: within a batch it keeps an arbitrary row, and
+    with a watermark it forgets keys and drops late first votes. An aggregation has neither fault, and folds a hot key
+    before the shuffle. It emits every key that a batch touches, so the keys that an earlier batch has seen are told by
+    the batch times in their state.
     """
     values = [name for name in stream.columns if name != key]
     seen = (

@@ -31,9 +31,9 @@ def start_tallies(
 ) -> None:
     """Keep the totals per candidate and per state, each with its own checkpoint and changelog.
 
-    Parsing JSON is most of the work, so one query does it for both tallies and sets the unreadable messages
-    aside. Every other message counts, however late. ``drop_copies`` is for a topic that is fed from the ledger at
-    least once, where a voter's messages are all alike.
+    Parsing JSON is most of the work, so one query does it for both tallies and sets the unreadable messages aside.
+    Every other message counts, however late. ``drop_copies`` is for a topic that is fed from the ledger at least once,
+    where a voter's messages are all alike.
     """
     votes = tally_input(store, with_voter=drop_copies)
     votes.start(service, vote_messages)

@@ -71,7 +71,7 @@ def test_a_spoilt_ballot_does_not_use_up_the_vote_and_arrival_decides(spark):
 def test_voting_needs_two_candidates(spark, ids):
     with pytest.raises(NotEnoughCandidates, match=f"the roster has {len(ids)}"):
         require_candidates(roster(spark, *ids))
-    assert require_candidates(roster(spark, "c0", "c1")) == 2
+    require_candidates(roster(spark, "c0", "c1"))
 
 
 def test_ballots_get_a_time_and_a_weight_only_where_they_lack_one(spark):

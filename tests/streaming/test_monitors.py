@@ -12,7 +12,12 @@ from hustings.sql_text import sql_text
 from hustings.streaming.activity import read_bursts, start_ballot_bursts, start_state_silences, state_silences
 from hustings.streaming.archive import start_archive, vote_archive
 from hustings.streaming.conversion import read_conversion, start_conversion
-from hustings.streaming.first_votes import conflict_alerts, start_conflict_alerts
+from hustings.streaming.first_votes import (
+    FIRST_VOTE_TOPIC,
+    conflict_alerts,
+    start_conflict_alerts,
+    start_first_vote_tally,
+)
 from hustings.streaming.leaders import leaderboard, start_state_leaders
 from hustings.streaming.milestones import start_turnout_milestones, turnout_milestones
 from hustings.streaming.windows import (
@@ -96,6 +101,14 @@ def test_a_silence_is_reported_while_it_lasts_and_shortened_by_a_straggler(store
         assert tuples(state_silences(store).read()) == expected
 
 
+def test_a_repeated_voter_publishes_nothing_and_a_new_one_only_their_candidate(store, inbox, run):
+    votes = inbox(MESSAGES)
+    for seq, choice in enumerate([("v1", "c0"), ("v1", "c1"), ("v2", "c2")]):
+        votes.land(message(seq, vote(*choice)))
+        run(start_first_vote_tally, votes)
+    assert [key for _, key in tuples(store.topic(FIRST_VOTE_TOPIC).read(), "seq", "msg_key")] == ["c0", "c2"]
+
+
 def test_a_conflict_is_raised_once_by_the_batch_that_reveals_it(store, inbox, run):
     votes, alert = inbox(MESSAGES), ("v1", 0, "c0", 2, "c1")
     for seq, (choice, expected) in enumerate([("c0", []), ("c0", []), ("c1", [alert]), ("c2", [alert])]):

@@ -1,7 +1,7 @@
 """A made-up election in which the rare cases are common.
 
-Values are drawn from very short lists, so ties, namesakes, repeats and exact boundaries occur all the time. One
-voter has a third of all input rows, no time follows the order of arrival, and some text is corrupted on purpose.
+Values are drawn from very short lists, so ties, namesakes, repeats and exact boundaries occur all the time. One voter
+has a third of all input rows, no time follows the order of arrival, and some text is corrupted on purpose.
 """
 
 import random
