@@ -4,22 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.functions.votes import sum_or_zero
-from hustings.operators.joins import narrow_to
 from hustings.operators.messages import encode_messages, parse_votes
-from hustings.operators.ranking import first_per_key
+from hustings.operators.ranking import top_per_group
 from hustings.schemas import BIGINT, BOOLEAN, TEXT, struct
 from hustings.sources.store import ElectionStore
 from hustings.sources.tables import Table
 from hustings.streaming.changelogs import last_published
 from hustings.streaming.replay import replay
 from hustings.streaming.service import Service, State
-from hustings.streaming.state import first_arrivals
+from hustings.streaming.state import first_arrivals, first_seen
 
 FIRST_VOTE_TOPIC = "first_votes_per_candidate"
 
 _TOTALS = struct(candidate_id=TEXT, voters=BIGINT, total_votes=BIGINT)
-_FIRST_VOTES = struct(voter_id=TEXT, first_seq=BIGINT, first_candidate_id=TEXT)
-_ALERTS = struct(_FIRST_VOTES, conflict_seq=BIGINT, conflict_candidate_id=TEXT)
+_ALERTS = struct(
+    voter_id=TEXT, first_seq=BIGINT, first_candidate_id=TEXT, conflict_seq=BIGINT, conflict_candidate_id=TEXT
+)
 
 
 def _choices(vote_messages: DataFrame, *fields: str) -> DataFrame:
@@ -59,25 +59,31 @@ def conflict_alerts(store: ElectionStore) -> Table:
 
 
 def start_conflict_alerts(service: Service, store: ElectionStore, vote_messages: DataFrame) -> None:
-    """Append an alert in the batch in which a voter first names another candidate than in their first vote."""
-    first_votes = store.table("first_votes", _FIRST_VOTES)
+    """Append an alert in the batch in which a voter first names another candidate than in their first vote.
+
+    The state holds each voter's first message, and their first for every candidate. A batch yields the former if it
+    came earlier, and the new ones of the latter; if that makes two or more, the second is the conflict. A voter's
+    messages must arrive in order, as they do on a keyed topic.
+    """
     alerts = conflict_alerts(store)
-    voter = ["voter_id"]
+    scoped = _choices(vote_messages).withColumn("scope", F.explode(F.array(F.lit(None), "candidate_id")))
+    firsts = first_seen(scoped, ["voter_id", "scope"]).where(F.col("is_new") == F.col("scope").isNotNull())
 
     def check(batch: DataFrame, label: str) -> None:
-        def stored(table: Table) -> DataFrame:
-            return narrow_to(table.read(), batch, voter)
-
-        def earliest(choices: DataFrame, role: str) -> DataFrame:
-            names = {"seq": f"{role}_seq", "candidate_id": f"{role}_candidate_id"}
-            return first_per_key(choices, voter).withColumnsRenamed(names)
-
-        first_votes.append(earliest(batch, "first").join(stored(first_votes), voter, "left_anti"), label)
-        choices = batch.groupBy("voter_id", "candidate_id").agg(F.min("seq").alias("seq"))
-        conflicts = choices.join(stored(first_votes), voter).where("candidate_id != first_candidate_id")
-        alerts.append(earliest(conflicts, "conflict").join(stored(alerts), voter, "left_anti"), label)
+        conflicts = (
+            top_per_group(batch, ["voter_id"], ["seq"], 2)
+            .groupBy("voter_id")
+            .agg(
+                F.min("seq").alias("first_seq"),
+                F.min_by("candidate_id", "seq").alias("first_candidate_id"),
+                F.max("seq").alias("conflict_seq"),
+                F.max_by("candidate_id", "seq").alias("conflict_candidate_id"),
+            )
+            .where("first_candidate_id != conflict_candidate_id")
+        )
+        alerts.append(conflicts.join(alerts.read(), "voter_id", "left_anti"), label)
 
-    service.each_batch("conflict_alerts", _choices(vote_messages), check)
+    service.each_batch("conflict_alerts", firsts.drop("scope", "is_new"), check, "update", State.LARGE)
 
 
 def stream_tally_once_per_voter(spark: SparkSession, data_dir: str) -> DataFrame:

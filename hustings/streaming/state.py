@@ -1,24 +1,30 @@
-"""Stateful building blocks that Structured Streaming does not have ready-made."""
+"""Stateful building blocks that Structured Streaming does not have ready-made. Write their results in update mode."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Each key's row with the lowest ``seq``, emitted once, in the batch where the key first appears.
+def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For every key that a batch touches: its row with the lowest ``seq`` ever, and whether the key ``is_new``.
 
-    Write the result in update mode. ``dropDuplicates`` will not do here: within a batch it keeps an arbitrary row, and
-    with a watermark it forgets keys and drops late first votes. An aggregation has neither fault, and folds a hot key
-    before the shuffle. It emits every key that a batch touches, so the keys that an earlier batch has seen are told by
-    the batch times in their state.
+    ``dropDuplicates`` will not do here: within a batch it keeps an arbitrary row, and with a watermark it forgets keys
+    and drops late first votes. An aggregation has neither fault, and folds a hot key before the shuffle. A key is new
+    as long as all its rows have come in one and the same batch.
     """
-    values = [name for name in stream.columns if name != key]
-    seen = (
+    values = [name for name in stream.columns if name not in keys]
+    return (
         stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(key)
+        .groupBy(*keys)
         .agg(
             F.min_by(F.struct(*values), "seq").alias("first"),
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
+        .select(*keys, "first.*", "is_new")
     )
-    return seen.where("is_new").select(key, "first.*")
+
+
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each key's row with the lowest ``seq``, emitted once, in the batch where the key first appears."""
+    return first_seen(stream, [key]).where("is_new").drop("is_new")
