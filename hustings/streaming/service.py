@@ -18,7 +18,7 @@ Job = Callable[..., None]
 
 _POLL_SECONDS = 0.25
 _MIN_STATE_PARTITIONS = 8
-# A small batch is gathered into fewer tasks, so that it does not leave a tiny file for each partition.
+# A few changes of state are gathered into fewer tasks, or they would leave a tiny file for each state partition.
 _MIN_ROWS_PER_TASK = 10_000
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -90,15 +90,16 @@ class Service:
         one.
         """
 
+        def gathered(rows: DataFrame, partitions: int) -> DataFrame:
+            return rows if state is State.NONE else rows.coalesce(partitions)
+
         def run(batch: DataFrame, batch_id: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            if state is not State.NONE:
-                # Moves no row, but drops the sort order of the aggregation, which Spark 4.1 can fail to cache.
-                batch = batch.coalesce(shuffle_partitions(batch.sparkSession))
-            with cached(batch) as rows:
+            # This moves no row, but drops the sort order of an aggregation, which Spark 4.1 can fail to cache.
+            with cached(gathered(batch, shuffle_partitions(batch.sparkSession))) as rows:
                 # Counting also commits the state of a replayed batch, whose writes may all be skipped.
                 if count := rows.count():
-                    handle(rows.coalesce(math.ceil(count / _MIN_ROWS_PER_TASK)), f"{query_id}-{batch_id}")
+                    handle(gathered(rows, math.ceil(count / _MIN_ROWS_PER_TASK)), f"{query_id}-{batch_id}")
 
         settings = self._state_settings(state)
         # Only closed windows are emitted without new input, and only in append mode.
