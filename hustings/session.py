@@ -14,6 +14,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Join by hashing instead of sorting wherever the measured partitions are small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # A stream leaves many small folders. Listing each in a task of its own would take longer than reading them.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python call site of every column expression costs more than many a micro-batch does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Several queries repeat their plans in every micro-batch; the default of 100 classes would evict them.

@@ -66,6 +66,10 @@ class Table:
         """The labels of all completed writes, oldest first."""
         return [part.label for part in self._parts()]
 
+    def write_count(self) -> int:
+        """The number of completed writes."""
+        return self._folder.count("part=*")
+
     def has(self, label: str) -> bool:
         """Whether the write with this label was completed."""
         return bool(self._parts(label))
@@ -129,13 +133,13 @@ class Table:
         return null_safe_join(rows, touched, keys, "left_anti").union(winners)
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
-        before = self.labels()
-        if label in before:
+        if self.has(label):
             return
+        number = self.write_count()
         hidden = self._folder.child(f"_writing-{new_label()}")
         present = set(rows.columns)
         columns = [name for name in self.schema.names if name in present]
         rows.select(columns).write.parquet(hidden.path, partitionBy=list(self.partition_by))
-        if self.labels() != before:
+        if self.write_count() != number:
             raise ConcurrentWrite(f"Another job wrote to {self.path} meanwhile; nothing was changed by this one")
-        hidden.rename(self._folder.child(f"part={len(before):09d}-{mode}-{label}"))
+        hidden.rename(self._folder.child(f"part={number:09d}-{mode}-{label}"))

@@ -57,7 +57,7 @@ class FolderTopic:
         self._table.append(messages.coalesce(1 << _PARTITION_BITS).withColumns(stamps), label)
 
     def _next_seq(self) -> Column:
-        publication = F.lit(len(self._table.labels()) << _PARTITION_BITS).cast("bigint")
+        publication = F.lit(self._table.write_count() << _PARTITION_BITS).cast("bigint")
         row = F.monotonically_increasing_id() % (1 << _ROW_BITS)
         return F.shiftleft(publication + F.spark_partition_id(), _ROW_BITS) + row
 

@@ -46,7 +46,10 @@ def closed_minutes(store: ElectionStore) -> Table:
 
 
 def start_closed_minutes(service: Service, store: ElectionStore, vote_messages: DataFrame) -> None:
-    """Append each minute's count once the watermark has passed it, and forget the minute."""
+    """Append each minute's count once the watermark has passed it, and forget the minute.
+
+    Spark's watermark starts at 1970, so an earlier voting time is late from the outset.
+    """
     counts = (
         watermark_votes(_timed_votes(vote_messages))
         .groupBy(F.window("voting_time", "1 minute"))
