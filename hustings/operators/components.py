@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows
-with the logarithm of the longest chain, and the number of edges never grows.
+The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges never
+grows, and in practice the number of passes is about the logarithm of the longest chain.
 """
 
 from pyspark.sql import DataFrame

@@ -11,7 +11,7 @@ from hustings.sources.datasets import scan_table
 from hustings.sources.store import ElectionStore
 from hustings.sources.tables import Table, new_label
 
-# 32,768 registers: about 16 KB a sketch, for a standard error of 0.6%.
+# 32,768 registers: up to 32 KB a sketch, for a standard error of 0.6%.
 _LOG2_REGISTERS = 15
 
 

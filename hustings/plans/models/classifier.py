@@ -46,7 +46,7 @@ def cross_predict(examples: DataFrame, classes: int, folds: int = FOLDS) -> Data
     """``voter_id``, ``label`` and the array of ``chances`` of each class, for ``voter_traits`` with a ``label``.
 
     Voters are dealt into folds, and each fold is scored by a model of the others. The models learn from counts of equal
-    examples, so their iterations take the same time however many voters there are.
+    examples, so an iteration takes as long as there are combinations of traits, however many voters share them.
     """
     examples = materialize(examples.withColumn("fold", hash_bucket("voter_id", folds)))
     counts = examples.groupBy("fold", "label", *_TRAITS).agg(F.count("*").alias("weight"))
