@@ -2,6 +2,7 @@
 
 import uuid
 from functools import reduce
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,8 +108,8 @@ def _default_database(spark: SparkSession) -> Database:
     url = spark.conf.get(DATABASE_URL_SETTING, None)
     if url:
         return Database(spark, url)
-    if not is_local(spark):
+    folder = urlsplit(scratch_folder(spark))
+    if not is_local(spark) or folder.scheme not in ("", "file"):
         raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that every executor can reach")
-    folder = scratch_folder(spark).removeprefix("file:")
-    spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder}/derby.log")
-    return Database(spark, f"jdbc:derby:{folder}/election;create=true")
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder.path}/derby.log")
+    return Database(spark, f"jdbc:derby:{folder.path}/election;create=true")

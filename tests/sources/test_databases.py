@@ -4,6 +4,7 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from hustings.plans.provisioning import databases
 from hustings.plans.provisioning.databases import load_catalog, load_database, provision_election_tables
 from hustings.plans.results.standings import winners
 from hustings.schemas import CANDIDATES, VOTERS, VOTES
@@ -63,6 +64,14 @@ def test_a_load_survives_a_task_that_ran_twice(spark, database, monkeypatch):
     assert tuples(database.read("votes")) == tuples(votes)
 
 
+def test_the_embedded_database_needs_a_local_folder_however_it_is_spelt(spark, empty_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(databases, "scratch_folder", lambda _: tmp_path.as_uri())
+    assert tuples(databases.database_load_and_read(spark, empty_dir)) == []
+    monkeypatch.setattr(databases, "scratch_folder", lambda _: "hdfs:///shared")
+    with pytest.raises(RuntimeError, match=databases.DATABASE_URL_SETTING):
+        databases.database_load_and_read(spark, empty_dir)
+
+
 def test_the_definitions_for_postgresql(spark):
     # A made-up address; nothing connects to it.
     database = Database(spark, "jdbc:postgresql://db.example/election")
