@@ -27,6 +27,16 @@ class Folder:
         """Make the folder and its parents, unless they are there."""
         self._file_system.mkdirs(self._hadoop_path)
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Make a small new file in the folder, and return its path."""
+        file = self.child(name)
+        stream = self._file_system.create(file._hadoop_path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return file.path
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._matches(pattern))

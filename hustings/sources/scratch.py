@@ -10,6 +10,8 @@ from hustings.session import is_local, session_settings
 from hustings.sources.folders import TemporaryFolder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Once a table is written nothing can need the shuffles that made it, so they need not wait for garbage collection.
+_STORE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _CACHE_SETTINGS = {
     # Ids and names hardly compress, and trying triples the time that it takes to fill the cache.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
@@ -43,9 +45,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table survives the loss of executors, cuts the lineage, and gives the optimiser a true size to plan the
     following joins with.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``materialize``, for a table that is needed only during a ``with`` block and is freed after it."""
+    with temporary_folder(rows.sparkSession) as folder:
+        yield _store(rows, folder.path)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/rows"
+    with session_settings(spark, _STORE_SETTINGS):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
