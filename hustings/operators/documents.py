@@ -2,44 +2,55 @@
 
 A text is well formed under a layout if it is exactly one JSON object in which every declared key is missing, null or of
 its type. Integers must be JSON integers in range and times must read ``yyyy-MM-dd HH:mm:ss``; a text key takes any
-value. Of a key given twice the last counts, and undeclared keys are ignored.
+value, and a number there reads exactly as it was written. Of a key given twice the last counts, and undeclared keys are
+ignored.
 """
 
+import secrets
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from hustings.functions.times import parse_vote_time
 from hustings.schemas import BOOLEAN, TEXT, TIMESTAMP, struct
 
-_ITEMS = "__envelope_items__"
-_END = "__envelope_end__"
-_ERROR = "__envelope_error__"
+# The parser's own keys and marks hold a secret that is drawn anew in every process, so that no text can imitate them.
+_SECRET = secrets.token_hex(16)
+_ITEMS, _END, _ERROR = (f"{name}_{_SECRET}" for name in ("items", "end", "error"))
 _STRICT = {
     "columnNameOfCorruptRecord": _ERROR,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
+# How Spark spells a fraction, or a value that may hold one, when it finds it under a text key.
+_RESPELT = r'^(-?\d+\.\d+(E-?\d+)?$|"?-?Infinity|[\[{])'
+# All up to the next fraction that is outside any string, and that fraction.
+_NEXT_FRACTION = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)([\d.eE+-]++)'
+# The opening quote of a string that begins like a number, an array or an object.
+_LOOKALIKE = r'"(?=[-\d\[{]|\\u00(?i:2d|3\d|5b|7b))'
 
 
 def parse_documents(rows: DataFrame, text: Column, layout: StructType) -> DataFrame:
     """Add a column for each field of ``layout``, and ``fault``.
 
     ``fault`` is null for a well-formed text, else ``not_json_object`` or ``wrong_type``; the fields of such a row mean
-    nothing. Only the texts that fail the first parse are parsed again, to learn why.
+    nothing. A text is parsed again only if it fails, to learn why, or if it has a fraction under a text key.
     """
     times = [field.name for field in layout if field.dataType == TIMESTAMP]
     as_sent = struct(layout, **dict.fromkeys(times, TEXT))
+    item = _with_marker(as_sent)
 
     def outcome(envelope: Column) -> Column:
         fault = F.when(~_is_one_object(envelope), _diagnose(text, as_sent))
-        return F.struct(_document(envelope).alias("_document"), fault.alias("_fault"))
+        first_read = _document(envelope)
+        exact = F.when(_has_respelt_text(first_read, as_sent), _with_written_fractions(text, item)).otherwise(first_read)
+        return F.struct(exact.alias("_document"), fault.alias("_fault"))
 
     # Through a generator, or the optimiser would copy the parse into every filter on one of its fields.
-    parsed = rows.select("*", F.inline(F.transform(F.array(_parse(text, _with_marker(as_sent))), outcome)))
+    parsed = rows.select("*", F.inline(F.transform(F.array(_parse(text, item)), outcome)))
 
     document = F.col("_document")
     values = {name: parse_vote_time(document[name]) if name in times else document[name] for name in layout.names}
@@ -81,37 +92,55 @@ def _is_one_object(envelope: Column) -> Column:
     return envelope[_ERROR].isNull() & marker.isNotNull() & _document(envelope).isNotNull()
 
 
+def _has_respelt_text(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        return reduce(or_, (_has_respelt_text(value[field.name], field.dataType) for field in data_type), F.lit(False))
+    if isinstance(data_type, ArrayType):
+        return F.exists(value, lambda item: _has_respelt_text(item, data_type.elementType))
+    return value.rlike(_RESPELT) if data_type == TEXT else F.lit(False)
+
+
+def _with_written_fractions(text: Column, layout: StructType) -> Column:
+    """Parse ``text`` with its fractions as marked strings, which Spark leaves alone, and take the marks off again."""
+    marked = F.from_json(F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_SECRET}$2"'), layout)
+    return F.from_json(F.regexp_replace(F.to_json(marked), rf'\\"{_SECRET}([^\\]*)\\"|{_SECRET}', "$1"), layout)
+
+
 def _diagnose(text: Column, layout: StructType) -> Column:
-    """Why ``text`` did not parse, found by reading its typed keys as variants, which take any value.
+    """Why ``text`` did not parse, found by reading its typed keys as text, which takes any value.
 
-    There is no fault if the offending value was overruled by a later one under the same key.
+    Strings are first made unlike numbers, arrays and objects, so that a value's text tells its type. There is no fault
+    if the offending value was overruled by a later one under the same key.
     """
-    typed = [field for field in layout if field.dataType != TEXT]
 
     def fault(envelope: Column) -> Column:
-        types_fit = _all([_fits(_document(envelope)[field.name], field.dataType) for field in typed])
+        types_fit = _members_fit(_document(envelope), layout)
         return F.when(~_is_one_object(envelope), "not_json_object").when(~types_fit, "wrong_type")
 
-    any_type = struct(**{field.name: VariantType() for field in typed})
-    return F.transform(F.array(_parse(text, _with_marker(any_type))), fault)[0]
+    telling = F.regexp_replace(text, _LOOKALIKE, '"_')
+    return F.transform(F.array(_parse(telling, _with_marker(_typed_as_text(layout)))), fault)[0]
+
+
+def _typed_as_text(layout: StructType) -> StructType:
+    return struct(**{field.name: TEXT for field in layout if field.dataType != TEXT})
+
+
+def _members_fit(members: Column, layout: StructType) -> Column:
+    return _all([_fits(members[name], layout[name].dataType) for name in _typed_as_text(layout).names])
 
 
 def _fits(value: Column, data_type: DataType) -> Column:
-    """Whether a variant is missing, null or of ``data_type``."""
-    kind = F.schema_of_variant(value)
+    """Whether the JSON value with this text is missing, null or of ``data_type``."""
     if isinstance(data_type, StructType):
-        members = [
-            _fits(F.try_variant_get(value, f"$.{field.name}", "variant"), field.dataType)
-            for field in data_type
-            if field.dataType != TEXT
-        ]
-        matches = kind.startswith("OBJECT") & _all(members)
+        matches = value.startswith("{")
+        if typed := _typed_as_text(data_type):
+            matches &= F.forall(F.array(F.from_json(value, typed)), lambda members: _members_fit(members, data_type))
     elif isinstance(data_type, ArrayType):
-        items = value.try_cast("array<variant>")
-        matches = kind.startswith("ARRAY") & F.forall(items, lambda item: _fits(item, data_type.elementType))
+        items = F.from_json(value, ArrayType(TEXT))
+        matches = value.startswith("[") & F.forall(items, lambda item: _fits(item, data_type.elementType))
     else:
-        matches = (kind == "BIGINT") & value.try_cast(data_type).isNotNull()
-    return value.isNull() | F.is_variant_null(value) | matches
+        matches = value.rlike(r"^-?\d+$") & value.try_cast(data_type).isNotNull()
+    return value.isNull() | matches
 
 
 def _all(conditions: list[Column]) -> Column:

@@ -1,16 +1,21 @@
 """The payloads here are made up, and most are corrupted on purpose."""
 
 import json
+import runpy
 from datetime import UTC, date, datetime
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from hustings.operators import documents
 from hustings.operators.messages import decode_messages, encode_messages, parse_messages, parse_votes
 from hustings.schemas import MESSAGES, TALLY_MESSAGE, VOTE_EVENT, VOTE_MESSAGE
 from tests.builders import at, frame, message, vote
 from tests.comparison import physical_plan, records, tuples
 
+# The keys of the parser's envelope as a sender could learn them: from another run of the same code.
+FOREIGN_ENVELOPE_KEYS = [runpy.run_path(documents.__file__)[name] for name in ("_ITEMS", "_END", "_ERROR")]
+
 
 def topic(spark, payloads):
     return frame(spark, MESSAGES, [message(seq, payload) for seq, payload in enumerate(payloads)])
@@ -40,6 +45,33 @@ def test_each_kind_of_unreadable_message_gets_its_reason(spark):
     assert dict(zip(expected, reasons(spark, expected))) == expected
 
 
+def test_a_payload_cannot_pass_for_the_parsers_envelope(spark):
+    forged = [
+        b'{"candidate_id":"c0","vote":7},{"__envelope_end__":true}]} rubbish',
+        *(b'{"vote":7},{"%s":true}]} rubbish' % key.encode() for key in FOREIGN_ENVELOPE_KEYS),
+        *(b'{}],"%s":[{"vote":7}' % key.encode() for key in FOREIGN_ENVELOPE_KEYS),
+    ]
+    assert set(reasons(spark, forged)) == {"not_json_object"}
+    assert set(reasons(spark, [{"vote": 1, key: "x"} for key in ["__envelope_end__", *FOREIGN_ENVELOPE_KEYS]])) == {None}
+
+
+def test_a_key_repeated_inside_an_object_hides_no_other_verdict(spark):
+    address = b'"address":{"state":"a","state":"b"}}'
+    payloads = [b'{"vote":"1","vote":1,' + address, b'{"vote":"1",' + address, b'{"vote":{"a":1,"a":2}}']
+    payloads += [b'{"address":"{}"}', b'{"address":"\\u007B}"}', b'{"vote":"\\u0031"}', b'{"vote":" 1"}']
+    assert reasons(spark, payloads) == [None] + ["wrong_type"] * 6
+    assert tuples(parse_votes(topic(spark, payloads), "vote", "address_state"), "vote", "address_state") == [(1, "b")]
+
+
+def test_a_number_under_a_text_key_reads_as_it_was_written(spark):
+    values = ["12345678.90", "1.50", "-0.10e+2", "1E3", "1e999", "123456789012345678901234", '[1.50,{"a":2e0},"3.0"]']
+    layout = '{"promises":"%s", "email": %s, "vote":-3, "gender":"a\\": 1.50,", "address":{"postcode":%s}}'
+    payloads = [(layout % ("long \\n" * 20_000, value, value)).encode() for value in values]
+    fields = ["email", "address_postcode", "vote", "gender"]
+    expected = [(seq, value, value, -3, 'a": 1.50,') for seq, value in enumerate(values)]
+    assert tuples(parse_votes(topic(spark, payloads), *fields), "seq", *fields) == expected
+
+
 def test_a_total_must_fit_64_bits(spark):
     totals = [{"total_votes": 2**63 - 1}, {"total_votes": -(2**63)}, {"total_votes": 2**63}]
     assert reasons(spark, totals, TALLY_MESSAGE) == [None, None, "wrong_type"]
@@ -71,8 +103,8 @@ def test_encoding_spells_out_every_key_and_survives_the_trip(spark):
 
 def test_filters_on_fields_do_not_repeat_the_parse(spark, sample_dir):
     parsed = parse_messages(spark.read.parquet(f"{sample_dir}/vote_messages.parquet"), VOTE_MESSAGE, "voter_id", "vote")
-    # One parse for every message, and one that only the unreadable ones reach.
-    assert physical_plan(parsed.where("vote > 0 AND voter_id IS NOT NULL")).count("from_json") == 2
+    # One parse for every message, one that only the unreadable ones reach, and two for fractions under text keys.
+    assert physical_plan(parsed.where("vote > 0 AND voter_id IS NOT NULL")).count("from_json") == 4
 
 
 def plain_decode(payload):
@@ -98,7 +130,8 @@ def plain_decode(payload):
 GOOD_TIME = "2024-03-12 10:00:00"
 TEXTS = st.text(max_size=4)
 VALUES = st.sampled_from([None, 1, -7, 2**31, 1.5, True, "1", GOOD_TIME, [], [1], {}, {"state": "Kent"}])
-ENTRIES = st.tuples(st.sampled_from(["vote", "address", "voting_time", "extra"]), VALUES)
+ENTRIES = st.tuples(st.sampled_from(["vote", "address", "voting_time", "extra", *FOREIGN_ENVELOPE_KEYS]), VALUES)
+ENDINGS = [b"", b"", b"", b"\n", b"}", b"]", b",{}", b"\xc3", b',{"%s":true}]}' % FOREIGN_ENVELOPE_KEYS[1].encode()]
 
 
 @st.composite
@@ -107,7 +140,7 @@ def damaged_payloads(draw):
     body = ", ".join(f'"{key}": {json.dumps(value, ensure_ascii=False)}' for key, value in entries)
     payload = f"{{{body}}}".encode()
     keep = draw(st.just(len(payload)) | st.integers(0, len(payload)))
-    return payload[:keep] + draw(st.sampled_from([b"", b"", b"", b"\n", b"}", b"]", b",{}", b"\xc3"]))
+    return payload[:keep] + draw(st.sampled_from(ENDINGS))
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
