@@ -18,6 +18,8 @@ from hustings.sources.tables import Table
 # ``seq`` packs the number of the publication, the partition and the row into one 64-bit integer.
 _PARTITION_BITS = 14
 _ROW_BITS = 27
+_PUBLICATION_BITS = 63 - _PARTITION_BITS - _ROW_BITS
+_SPARK_ROWS_PER_PARTITION = 1 << 33
 
 
 class Topic(Protocol):
@@ -57,9 +59,13 @@ class FolderTopic:
         self._table.append(messages.coalesce(1 << _PARTITION_BITS).withColumns(stamps), label)
 
     def _next_seq(self) -> Column:
-        publication = F.lit(self._table.write_count() << _PARTITION_BITS).cast("bigint")
-        row = F.monotonically_increasing_id() % (1 << _ROW_BITS)
-        return F.shiftleft(publication + F.spark_partition_id(), _ROW_BITS) + row
+        publication = self._table.write_count()
+        if publication >> _PUBLICATION_BITS:
+            raise OverflowError(f"The topic at {self._table.path} has used up its numbers for publications")
+        partition = F.lit(publication << _PARTITION_BITS).cast("bigint") + F.spark_partition_id()
+        row = F.monotonically_increasing_id() % _SPARK_ROWS_PER_PARTITION
+        too_many = F.raise_error(f"A task may publish at most {1 << _ROW_BITS} messages; use more partitions")
+        return F.shiftleft(partition, _ROW_BITS) + F.when(row < 1 << _ROW_BITS, row).otherwise(too_many)
 
 
 @dataclass

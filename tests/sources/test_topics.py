@@ -20,6 +20,15 @@ def test_a_folder_topic_numbers_messages_uniquely_and_in_order_of_publication(sp
     assert len({seq for seq, _ in messages}) == 40
 
 
+def test_a_task_with_more_messages_than_it_can_number_fails_instead_of_repeating_a_seq(spark, store, monkeypatch):
+    monkeypatch.setattr("hustings.sources.topics._ROW_BITS", 2)
+    messages = spark.range(5, numPartitions=1).selectExpr("string(id) AS msg_key", "binary('') AS payload")
+    store.topic("any").publish(messages.limit(4), "fits")
+    with pytest.raises(Exception, match="at most 4 messages"):
+        store.topic("any").publish(messages, "overflows")
+    assert tuples(store.topic("any").read(), "seq") == [(0,), (1,), (2,), (3,)]
+
+
 def test_kafka_records_keep_their_order_within_a_partition(spark):
     schema = struct(key=BYTES, value=BYTES, partition=INT, offset=BIGINT, timestamp=TIMESTAMP)
     rows = [(b"a", b"later", 1, 2**40, at()), (b"a", b"earlier", 1, 0, at()), (None, None, 0, 0, at())]
