@@ -10,17 +10,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hustings.schemas import DATASET
 from hustings.sql_text import sql_text
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """The result of a DuckDB statement over a folder of election tables."""
+    """The result of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in DATASET:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 

@@ -11,6 +11,13 @@ from tests.builders import write_dataset
 from tests.unruly_election import unruly_tables
 
 
+def folder_from_environment(variable: str, content: str) -> str:
+    """The folder that an environment variable names. There is no default."""
+    if not os.environ.get(variable):
+        pytest.fail(f"Set {variable} to the folder that holds {content}", pytrace=False)
+    return os.environ[variable]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     work = tmp_path_factory.mktemp("spark")
@@ -37,13 +44,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A few thousand rows of every table."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return folder_from_environment("TEST_DATA_DIR", "sf0.01") + "/sf0.01"
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """Tens of thousands of rows, enough for estimates and models to be judged."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return folder_from_environment("TEST_DATA_DIR", "sf0.1") + "/sf0.1"
 
 
 @pytest.fixture(scope="session")
