@@ -6,20 +6,23 @@ Prefix Filtering?", 2012). Each document picks the ``m`` for which its estimated
 more of the index, but leaves fewer candidates to verify.
 
 A large family of near copies is not compared pair by pair. First each document is verified against one leader, the
-most typical document in its index lists. The full search then pairs only documents that are not yet connected, so it
-misses no link that could change a group.
+most typical document in its index lists. In the full search that follows, a document looks only for partners in larger
+components than its own. So the connected bulk of a family looks for none, and yet no link that could change a group is
+missed. The documents left outside do read their whole lists, as any exact search must.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import groupby, pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hustings.llm.arrays import distinct_within, list_column, offsets_of, owners, ranges, text_portions
+from hustings.llm.arrays import distinct_within, list_column, offsets_of, owners, portions, ranges, run_offsets, text_portions
 from hustings.llm.blocks import BLOCK_BYTES, Block, TextBlocks
 from hustings.llm.columns import whole_text
 from hustings.llm.words import Words, ngram_hashes
@@ -27,10 +30,14 @@ from hustings.operators.components import connected_components
 from hustings.operators.joins import salted_join
 from hustings.sources.scratch import materialize, materialized
 
+Numbers = TypeVar("Numbers", Column, np.ndarray)
+
 _PORTION_BYTES = 1 << 18
 # Verifying this many shingles costs about as much as pairing two entries of the index.
 _SHINGLES_PER_ENTRY = 16
-_TILE_ENTRIES = 256
+_CELL_ENTRIES = 1 << 14
+_MEETINGS_PER_STEP = 1 << 18
+_ENTRY = ["shingle", "node", "size", "matches", "position"]
 _SETS = (
     "doc_ids array<long>, text_hash long, size long, matches long, typicality double, "
     "unshared long, prefix array<long>, suffix array<long>"
@@ -52,10 +59,15 @@ class Similarity:
         if not 0 < self.threshold <= 1 or min(self.words, self.max_matches) < 1:
             raise ValueError("The threshold must lie above 0 and up to 1, and the counts must be positive")
 
-    def needed_overlap(self, size: Column, other_size: Column) -> Column:
-        """The fewest shingles that sets of these sizes must share to link."""
+    def suffices(self, overlap: Numbers, sizes: Numbers) -> Numbers:
+        """Whether two sets link if they share ``overlap`` shingles and their sizes add up to ``sizes``."""
         above, below = self.threshold.as_integer_ratio()
-        return F.call_function("div", above * (size + other_size) + above + below - 1, F.lit(above + below))
+        return below * overlap >= above * (sizes - overlap)
+
+    def in_prefix(self, size: Numbers, position: Numbers, other_size: Numbers, matches: Numbers) -> Numbers:
+        """Whether ``position`` is in a set's prefix for so many ``matches`` with a set of ``other_size``."""
+        sizes = size + other_size
+        return self.suffices(size, sizes) & self.suffices(size - position + matches - 1, sizes)
 
 
 def near_duplicate_groups(
@@ -170,12 +182,13 @@ def cheapest_matches(entries: np.ndarray, sizes: np.ndarray, least_overlap: np.n
 
 def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of every ``node`` that is linked to a lower one."""
-    posted = sets.select("node", "size", "matches", "typicality", "unshared", F.posexplode("prefix").alias("at", "shingle"))
-    entry = F.struct("node", "size", "matches", (F.col("unshared") + F.col("at")).alias("position"))
-    index = posted.select("shingle", "node", "typicality", entry.alias("a"))
-    with materialized(_leader_candidates(index, similarity)) as candidates:
+    sets = sets.where(F.col("size") > F.col("unshared"))
+    with materialized(_leader_candidates(_index(sets), similarity)) as candidates:
         families = connected_components(_verify(candidates, sets, similarity), "node", "other")
-    with materialized(_open_candidates(_with_component(index, families), similarity)) as candidates:
+    weights = families.groupBy("component").agg(F.count("*").alias("weight"))
+    nodes = salted_join(_with_component(sets.select("node"), families), weights, ["component"], "left", spread_by="node")
+    standings = materialize(nodes.fillna({"weight": 0}))
+    with materialized(_open_candidates(_index(sets.join(standings, "node")), similarity)) as candidates:
         bridges = _verify(candidates, sets, similarity)
         return connected_components(families.toDF("node", "other").unionByName(bridges), "node", "other")
 
@@ -184,51 +197,118 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def _index(sets: DataFrame) -> DataFrame:
+    """An entry for each ``shingle`` of each prefix, with its ``position`` in the set."""
+    entries = sets.select("*", F.posexplode("prefix").alias("position", "shingle"))
+    return entries.withColumn("position", F.col("unshared") + F.col("position"))
+
+
 def _leader_candidates(index: DataFrame, similarity: Similarity) -> DataFrame:
     """At most one candidate for each set: the leader of most of its lists."""
-    leaders = index.groupBy("shingle").agg(F.max_by("a", F.struct("typicality", "node")).alias("b"))
-    pairs = _multi_matches(index.join(leaders, "shingle").where(F.col("a.node") != F.col("b.node")), similarity)
-    return pairs.groupBy("node").agg(F.max_by("other", F.struct("shared", "other")).alias("other"))
+    leader = F.max_by(F.struct(*_ENTRY), F.struct("typicality", "node")).alias("b")
+    met = index.select("shingle", F.struct(*_ENTRY).alias("a")).join(index.groupBy("shingle").agg(leader), "shingle")
+    a, b, asked = F.col("a"), F.col("b"), F.least("a.matches", "b.matches")
+    pairs = (
+        met.where((a["node"] != b["node"]) & _is_match(a, b, asked, similarity))
+        .groupBy(a["node"].alias("node"), b["node"].alias("other"), asked.alias("asked"))
+        .count()
+        .where(F.col("count") >= F.col("asked"))
+    )
+    return pairs.groupBy("node").agg(F.max_by("other", F.struct("count", "other")).alias("other"))
+
+
+def _is_match(a: Column | dict, b: Column | dict, asked: Numbers, similarity: Similarity) -> Numbers:
+    """Whether two entries of one list both lie within the prefixes that their sets' sizes call for."""
+    in_first = similarity.in_prefix(a["size"], a["position"], b["size"], asked)
+    return in_first & similarity.in_prefix(b["size"], b["position"], a["size"], asked)
 
 
 def _open_candidates(index: DataFrame, similarity: Similarity) -> DataFrame:
     """All candidates whose sets lie in different components.
 
-    In each list, only the entries outside its largest component look for partners. Long lists are cut into tiles.
+    The lists that span several components are dealt into cells by set. An entry visits each cell in which a larger
+    component has its shingle. All matches of a pair thus arise in one task, and only candidates leave it.
     """
-    shares = index.groupBy("shingle", "component").count()
-    lists = shares.groupBy("shingle").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"),
-        F.ceil(F.sum("count") / _TILE_ENTRIES).alias("tiles"),
-        F.count("*").alias("components"),
+    standing = F.struct("weight", "component")
+    lists = index.groupBy("shingle").agg(F.max(standing), F.min(standing), F.count("*"))
+    open_lists = lists.toDF("shingle", "top", "bottom", "length").where(F.col("bottom") < F.col("top"))
+    entries = materialize(index.select(*_ENTRY, "weight", "component").join(open_lists, "shingle"))
+    residents = entries.select(*_ENTRY, "weight", "component").join(_cells(entries), "node")
+    directory = residents.groupBy("shingle", "cell").agg(F.max(standing).alias("top"), F.min("size").alias("smallest"))
+    may_match = similarity.in_prefix(*map(F.col, ("size", "position", "smallest", "matches")))
+    visitors = residents.drop("cell").join(directory, "shingle").where((standing < F.col("top")) & may_match)
+    arrivals = residents.withColumn("is_visitor", F.lit(False)).unionByName(
+        visitors.select(*residents.columns, F.lit(True).alias("is_visitor"))
+    )
+    prefixes = arrivals.groupBy("cell", "is_visitor", "node", "size", "matches", "weight", "component").agg(
+        F.collect_list(F.struct("shingle", "position")).alias("entries")
     )
-    entries = materialize(index.drop("typicality").join(lists.where(F.col("components") > 1), "shingle"))
-    is_settled = F.col("component") == F.col("largest")
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
-    seekers = entries.where(~is_settled).select("shingle", every_tile, "a", F.col("component").alias("own"))
-    tile = F.pmod(F.xxhash64("node"), "tiles").alias("tile")
-    partners = entries.select("shingle", tile, F.col("a").alias("b"), "component", is_settled.alias("is_settled"))
-    met = seekers.join(partners, ["shingle", "tile"]).where(F.col("is_settled") | (F.col("own") < F.col("component")))
-    ordered = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return _multi_matches(ordered, similarity).select("node", "other")
-
-
-def _multi_matches(met: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose entries ``a`` and ``b`` meet often enough, within the prefixes that their two sizes call for."""
-    needed = similarity.needed_overlap(F.col("a.size"), F.col("b.size"))
-    asked = F.least("a.matches", "b.matches")
-    for side in (F.col("a"), F.col("b")):
-        met = met.where((side["size"] >= needed) & (side["position"] < side["size"] - needed + asked))
-    pairs = met.groupBy(F.col("a.node").alias("node"), F.col("b.node").alias("other"), asked.alias("asked"))
-    return pairs.agg(F.count("*").alias("shared")).where(F.col("shared") >= F.col("asked"))
+    in_turn = prefixes.repartition("cell").sortWithinPartitions("cell", "is_visitor")
+    return in_turn.mapInArrow(lambda batches: _search_cells(batches, similarity), "node long, other long")
+
+
+def _cells(entries: DataFrame) -> DataFrame:
+    """A ``cell`` for each set. Sets whose longest lists belong to one family fill as few cells as they can."""
+    family = F.max_by("top.component", F.struct("length", "shingle")).alias("family")
+    homes = materialize(entries.groupBy("node").agg(family, F.count("*").alias("entries")))
+    tiles = homes.groupBy("family").agg(F.ceil(F.sum("entries") / _CELL_ENTRIES).alias("tiles"))
+    tile = F.xxhash64("family", F.pmod(F.xxhash64("node"), "tiles"))
+    cell = F.pmod(tile, F.lit(entries.count() // _CELL_ENTRIES + 1)).alias("cell")
+    return materialize(salted_join(homes, tiles, ["family"], spread_by="node").select("node", cell))
+
+
+def _search_cells(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """Hold each cell's own sets, which come first, and let any number of visitors stream past them."""
+    stretches = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise(run_offsets(np.asarray(batch["cell"]), np.asarray(batch["is_visitor"])).tolist())
+    )
+    residents: dict[str, np.ndarray] = {}
+    for (_, is_visitor), parts in groupby(stretches, lambda part: (part["cell"][0], part["is_visitor"][0].as_py())):
+        if is_visitor:
+            for part in parts:
+                yield from _count_matches(*_entries(part), residents, similarity)
+        else:
+            entries, _ = _entries(pa.concat_batches(parts))
+            residents = _take(entries, np.argsort(entries["shingle"]))
+
+
+def _entries(sets: pa.RecordBatch) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The entries of ``sets`` as flat columns, each with the ``row`` of its set, and the offsets of the sets."""
+    offsets, flat = offsets_of(sets["entries"].value_lengths().to_numpy()), sets["entries"].flatten()
+    rows = owners(offsets)
+    columns = {name: sets[name].to_numpy()[rows] for name in ("node", "size", "matches", "weight", "component")}
+    return columns | {name: flat.field(name).to_numpy() for name in ("shingle", "position")} | {"row": rows}, offsets
+
+
+def _take(entries: dict[str, np.ndarray], chosen: np.ndarray) -> dict[str, np.ndarray]:
+    return {name: values[chosen] for name, values in entries.items()}
+
+
+def _count_matches(
+    visitors: dict[str, np.ndarray], offsets: np.ndarray, residents: dict[str, np.ndarray], similarity: Similarity
+) -> Iterator[pa.RecordBatch]:
+    """The visitors and residents of a larger component that share as many prefix shingles as both ask for."""
+    first = np.searchsorted(residents["shingle"], visitors["shingle"])
+    lengths = np.searchsorted(residents["shingle"], visitors["shingle"], "right") - first
+    for part in portions(offsets_of(lengths)[offsets], _MEETINGS_PER_STEP):
+        chosen = np.arange(offsets[part.start], offsets[part.stop])
+        a, b = _take(visitors, np.repeat(chosen, lengths[chosen])), _take(residents, ranges(first[chosen], lengths[chosen]))
+        asked = np.minimum(a["matches"], b["matches"])
+        is_larger = np.where(a["weight"] == b["weight"], a["component"] < b["component"], a["weight"] < b["weight"])
+        matches = np.flatnonzero(is_larger & _is_match(a, b, asked, similarity))
+        _, pairs, counts = np.unique(a["row"][matches] << 32 | b["row"][matches], return_index=True, return_counts=True)
+        found = matches[pairs[counts >= asked[matches[pairs]]]]
+        yield pa.record_batch({"node": a["node"][found], "other": b["node"][found]})
 
 
 def _verify(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The candidates whose whole sets overlap enough."""
-    whole = sets.where(F.col("size") > F.col("unshared")).select("node", "size", F.concat("prefix", "suffix"))
-    paired = candidates.join(whole.toDF("node", "size", "shingles"), "node")
-    paired = salted_join(
-        paired, whole.toDF("other", "other_size", "other_shingles"), ["other"], spread_by="node", sample_from=candidates
-    )
-    overlap = F.size(F.array_intersect("shingles", "other_shingles"))
-    return paired.where(overlap >= similarity.needed_overlap(F.col("size"), F.col("other_size"))).select("node", "other")
+    whole = sets.select("node", "size", F.concat("prefix", "suffix"))
+    paired = candidates
+    for side, other_side in (("node", "other"), ("other", "node")):
+        named = whole.toDF(side, f"{side}_size", f"{side}_shingles")
+        paired = salted_join(paired, named, [side], spread_by=other_side, sample_from=candidates)
+    overlap = F.size(F.array_intersect("node_shingles", "other_shingles")).cast("long")
+    return paired.where(similarity.suffices(overlap, F.col("node_size") + F.col("other_size"))).select("node", "other")
