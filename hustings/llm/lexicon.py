@@ -1,9 +1,11 @@
 """Encoding texts word by word, so that a tokenizer sees each distinct word only once.
 
-The split pattern of byte-level BPE never joins a visible character to the white space after it. A text can therefore
-be cut at those places, into words that carry their leading white space, without changing its ids.
+The split pattern of byte-level BPE never joins a visible character to the white space after it, a letter to the
+punctuation after it, or a single line break to anything. A text can therefore be cut at those places, into words that
+carry their leading white space, without changing its ids.
 """
 
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,21 +19,33 @@ from hustings.llm.words import is_space
 WordEncoder = Callable[[list[str]], list[list[int]]]
 
 IDS = pa.list_(pa.int32())
-# A lexicon holds no longer word, which bounds its bytes as well as its entries. Longer words are encoded where they occur.
+# A lexicon holds no longer word, which bounds its bytes. Longer words are encoded wherever they occur.
 MAX_WORD_BYTES = 48
-# The last two UTF-8 bytes of every white space character beyond ASCII.
-_ENDS_WIDE_SPACE = np.zeros(1 << 16, bool)
-_ENDS_WIDE_SPACE[[int.from_bytes(c.encode()[-2:]) for c in map(chr, range(0x80, 0x3001)) if c.isspace()]] = True
+
+# Classes of characters by their UTF-8 bytes. Leaving a letter out, or taking a character for a space, only saves a cut.
+_WIDE_SPACES = [character.encode() for character in map(chr, range(0x80, 0x3001)) if character.isspace()]
+_WIDE_LETTERS = [character.encode() for character in map(chr, range(0x80, 0x530)) if character.isalpha()]
+_BYTES, _PAIRS = np.arange(1 << 8), np.arange(1 << 16)
+_IS_PUNCTUATION = np.isin(_BYTES, list(string.punctuation.encode()))
+_STARTS_VISIBLE = (_BYTES > 0x20) & ~np.isin(_BYTES, [space[0] for space in _WIDE_SPACES])
+_ENDS_VISIBLE = ((_PAIRS & 0xFF) > 0x20) & ~np.isin(_PAIRS, [int.from_bytes(space[-2:]) for space in _WIDE_SPACES])
+_ENDS_LETTER = np.isin(_PAIRS & 0xFF, list(string.ascii_letters.encode()))
+_ENDS_LETTER[[int.from_bytes(letter) for letter in _WIDE_LETTERS]] = True
 
 
 def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all ``texts`` as bytes, and the offsets of each text's words. Together they spell the texts."""
     data, bounds = flat_bytes(texts)
-    space = is_space(data)
-    gaps = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+
+    def following(ending: np.ndarray, marked: np.ndarray) -> np.ndarray:
+        places = np.flatnonzero(marked[1:]) + 1
+        return places[ending.take(data.take(places - 2).astype(np.intp) << 8 | data.take(places - 1))]
+
+    gaps = following(_ENDS_VISIBLE, is_space(data))
+    lines = gaps[data.take(gaps) == ord("\n")] + 1
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[gaps] = ~_ENDS_WIDE_SPACE[data[gaps - 2].astype(np.uint16) << 8 | data[gaps - 1]]
-    cuts[bounds] = True
+    cuts[lines] = _STARTS_VISIBLE[data.take(lines, mode="clip")]
+    cuts[gaps] = cuts[bounds] = cuts[following(_ENDS_LETTER, _IS_PUNCTUATION[data])] = True
     starts = np.flatnonzero(cuts)
     return binary_column(data, starts), np.searchsorted(starts, bounds)
 
