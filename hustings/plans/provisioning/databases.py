@@ -38,13 +38,8 @@ def describe_table(name: str, rows: DataFrame) -> DataFrame:
 
 
 def load_catalog(store: ElectionStore, buckets: int | None = None) -> None:
-    """Put the store's three tables into the selected catalog database, in place of any that it has."""
-    catalog.drop_tables(store.spark)
-    catalog.create_tables(store.spark, buckets)
-    for name, table in store.tables.items():
-        rows = table.read()
-        # One task per bucket, or every task would write a file to every bucket.
-        catalog.append_table(rows.repartition(buckets, "voter_id") if buckets and name != "candidates" else rows, name)
+    """Put the store's three tables into the selected catalog database, in place of those of an earlier load."""
+    catalog.replace_tables(store.spark, {name: table.read() for name, table in store.tables.items()}, buckets)
 
 
 def load_database(store: ElectionStore, database: Database) -> None:

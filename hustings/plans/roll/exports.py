@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from hustings.operators.edits import filter_rows
 from hustings.operators.messages import decode_messages, decode_payload, encode_messages
 from hustings.schemas import TEXT, VOTER_MESSAGE, VOTERS, struct
+from hustings.sources.folders import Folder
 from hustings.sources.store import VOTER_TOPIC, ElectionStore
-from hustings.sources.tables import Table, new_label
+from hustings.sources.tables import new_label
 
+_EXPORT = "state_rolls"
 _READABLE_CHARACTERS = 40
 
 
@@ -22,21 +24,31 @@ def state_folder(state: Column) -> Column:
     return F.coalesce(F.concat(hint, F.lit("-"), F.sha2(state, 224)), F.lit("no_state"))
 
 
-def state_rolls(store: ElectionStore) -> Table:
-    """The last export, with one folder per state."""
-    return store.table("state_rolls", struct(VOTERS, state_folder=TEXT), partition_by=["state_folder"])
+def state_rolls(store: ElectionStore) -> DataFrame:
+    """The last export: plain Parquet in the store's ``state_rolls``, with one folder per state."""
+    return store.spark.read.schema(struct(VOTERS, state_folder=TEXT)).parquet(f"{store.root}/{_EXPORT}")
 
 
 def export_states(store: ElectionStore) -> None:
-    """Replace the export by the present roll. A small state gets one file, a large one many writers."""
-    voters = store.roll.read().withColumn("state_folder", state_folder(F.col("address_state")))
-    state_rolls(store).replace(voters.hint("rebalance", "state_folder"), new_label())
+    """Replace the export by the present roll. A small state gets one file, a large one many writers.
+
+    A state's folder keeps its path from one export to the next. The new export takes the place of the old only when it
+    is complete, and the old one is kept in the store's ``superseded``.
+    """
+    root, label = Folder(store.spark, store.root), new_label()
+    current, written = root.child(_EXPORT), root.child(f"_writing-{label}")
+    voters = store.roll.read().select(*VOTERS.names, state_folder(F.col("address_state")).alias("state_folder"))
+    voters.hint("rebalance", "state_folder").write.parquet(written.path, partitionBy="state_folder")
+    if current.exists():
+        root.child("superseded").create()
+        current.rename(root.child(f"superseded/{_EXPORT}-{label}"))
+    written.rename(current)
 
 
 def read_state_roll(store: ElectionStore, state: str | None) -> DataFrame:
     """The exported voters of one state. No file of another state is opened."""
     folder = F.col("state_folder") == state_folder(F.lit(state).cast("string"))
-    return filter_rows(state_rolls(store).read().where(folder), address_state=state).select(VOTERS.names)
+    return filter_rows(state_rolls(store).where(folder), address_state=state).select(VOTERS.names)
 
 
 def publish_roll(store: ElectionStore) -> None:
@@ -50,7 +62,6 @@ def export_state_rolls(spark: SparkSession, data_dir: str) -> DataFrame:
     export_states(store)
     return (
         state_rolls(store)
-        .read()
         .groupBy("address_state")
         .agg(
             F.count("*").alias("registered"),

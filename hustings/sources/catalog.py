@@ -1,7 +1,7 @@
 """The election tables in Spark's catalog, for users who query them with SQL."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -10,6 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from hustings.schemas import ELECTION_TABLES
 from hustings.sources.folders import Folder
 
+_OWN_TABLE = "hustings.own"
+
+
+class ForeignTable(RuntimeError):
+    """The database has a table of one of the three names that someone else made. Nothing was dropped or replaced."""
+
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create a database whose tables lie below ``location``, unless there is one of that name."""
@@ -33,26 +39,39 @@ def create_tables(spark: SparkSession, buckets: int | None = None) -> None:
     With ``buckets``, roll and ledger are both bucketed by voter, and the many reports that join them need no shuffle
     for it. The tables are external and get new folders: dropping one deletes no file, and a new one starts empty.
     """
-    database = Folder(spark, unquote(spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri))
-    for name, schema in ELECTION_TABLES.items():
-        if spark.catalog.tableExists(_qualified(spark, name)):
-            continue
-        folder = database.child(f"{name}-{uuid.uuid4().hex}")
-        folder.create()
-        layout = f"CLUSTERED BY (voter_id) INTO {buckets:d} BUCKETS" if buckets and "voter_id" in schema.names else ""
-        statement = f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet {layout} LOCATION :path"
-        spark.sql(statement, {"name": _qualified(spark, name), "path": folder.path})
+    for name in ELECTION_TABLES:
+        if not spark.catalog.tableExists(_qualified(spark, name)):
+            _create(spark, name, name, _new_folder(spark, name), buckets)
 
 
 def drop_tables(spark: SparkSession) -> None:
-    """Take the three tables out of the selected database, as far as it has them."""
+    """Take the three tables out of the selected database, as far as it has them. See ``ForeignTable``."""
+    _refuse_foreign_tables(spark)
     for name in ELECTION_TABLES:
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": _qualified(spark, name)})
+        _drop(spark, name)
+
+
+def replace_tables(spark: SparkSession, sources: Mapping[str, DataFrame], buckets: int | None = None) -> None:
+    """Make ``sources`` the tables of those names. All are loaded before the first takes an old one's place."""
+    _refuse_foreign_tables(spark)
+    folders = {name: _new_folder(spark, name) for name in sources}
+    for name, rows in sources.items():
+        staging = f"{name}_{uuid.uuid4().hex}"
+        _create(spark, staging, name, folders[name], buckets)
+        try:
+            # One task per bucket, or every task would write a file to every bucket.
+            dealt = rows.repartition(buckets, "voter_id") if buckets and "voter_id" in rows.columns else rows
+            append_table(dealt, staging)
+        finally:
+            _drop(spark, staging)
+    for name, folder in folders.items():
+        _drop(spark, name)
+        _create(spark, name, name, folder, buckets)
 
 
 def append_table(rows: DataFrame, name: str) -> None:
-    """Add ``rows`` to one of the three tables of the selected database."""
-    rows.select(ELECTION_TABLES[name].names).write.insertInto(_qualified(rows.sparkSession, name))
+    """Add ``rows`` to a table of the selected database, matching the columns by name."""
+    rows.select(read_table(rows.sparkSession, name).columns).write.insertInto(_qualified(rows.sparkSession, name))
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
@@ -60,6 +79,35 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(_qualified(spark, name))
 
 
+def _new_folder(spark: SparkSession, name: str) -> str:
+    database = Folder(spark, unquote(spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri))
+    folder = database.child(f"{name}-{uuid.uuid4().hex}")
+    folder.create()
+    return folder.path
+
+
+def _create(spark: SparkSession, name: str, layout_of: str, folder: str, buckets: int | None) -> None:
+    schema = ELECTION_TABLES[layout_of]
+    bucketing = f"CLUSTERED BY (voter_id) INTO {buckets:d} BUCKETS" if buckets and "voter_id" in schema.names else ""
+    spark.sql(
+        f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet {bucketing} LOCATION :path "
+        f"TBLPROPERTIES ('{_OWN_TABLE}' = 'true')",
+        {"name": _qualified(spark, name), "path": folder},
+    )
+
+
+def _drop(spark: SparkSession, name: str) -> None:
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": _qualified(spark, name)})
+
+
+def _refuse_foreign_tables(spark: SparkSession) -> None:
+    for name in (_qualified(spark, name) for name in ELECTION_TABLES):
+        if spark.catalog.tableExists(name):
+            properties = dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": name}).collect())
+            if _OWN_TABLE not in properties:
+                raise ForeignTable(f"The table {name} was not made by this library; choose another database")
+
+
 def _qualified(spark: SparkSession, name: str) -> str:
     """A bare name would mean a temporary view, if the session has one called that."""
     return f"{spark.catalog.currentDatabase()}.{name}"

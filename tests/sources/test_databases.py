@@ -3,6 +3,7 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from hustings.plans.provisioning import databases
 from hustings.plans.provisioning.databases import load_catalog, load_database, provision_election_tables
@@ -111,6 +112,31 @@ def test_reports_join_bucketed_tables_without_shuffling_them(spark, unruly_dir,
     assert_matches_sql(result, unruly_dir, "state_winners")
 
 
+def test_a_load_leaves_a_table_that_it_did_not_make_untouched(spark, store, tmp_path):
+    name = f"test_{uuid.uuid4().hex}"
+    catalog.create_database(spark, name, str(tmp_path / "database"))
+    with catalog.use_database(spark, name):
+        spark.range(2).write.saveAsTable("votes")
+        for attempt in (lambda: load_catalog(store), lambda: catalog.drop_tables(spark)):
+            with pytest.raises(catalog.ForeignTable):
+                attempt()
+        assert [table.name for table in spark.catalog.listTables()] == ["votes"]
+        assert tuples(spark.table("votes")) == [(0,), (1,)]
+
+
+def test_a_load_that_fails_leaves_the_earlier_one_in_place(spark, tmp_path):
+    name = f"test_{uuid.uuid4().hex}"
+    catalog.create_database(spark, name, str(tmp_path))
+    voters, votes = frame(spark, VOTERS, [voter("v1")]), frame(spark, VOTES, [vote("v1", "c0")])
+    with catalog.use_database(spark, name):
+        catalog.replace_tables(spark, {"voters": voters, "votes": votes})
+        failing = votes.withColumn("vote", F.raise_error("disk full"))
+        with pytest.raises(Exception, match="disk full"):
+            catalog.replace_tables(spark, {"voters": voters.limit(0), "votes": failing})
+        assert [table.name for table in spark.catalog.listTables()] == ["voters", "votes"]
+        assert tuples(catalog.read_table(spark, "voters")) == tuples(voters)
+
+
 def test_provisioning_leaves_the_catalog_as_it_was_even_if_it_fails(spark, tmp_path):
     before = spark.catalog.currentDatabase(), spark.catalog.listDatabases()
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
