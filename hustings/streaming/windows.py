@@ -1,9 +1,9 @@
 """The pace of voting, in windows of voting time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.functions.times import MINUTE, floor_time
+from hustings.functions.times import DAY, MINUTE, floor_time
 from hustings.functions.votes import sum_or_zero
 from hustings.operators.messages import parse_votes
 from hustings.operators.tallies import watermark_votes
@@ -19,6 +19,12 @@ SLIDING_TURNOUT_TOPIC = "sliding_turnout"
 _MINUTE_TOTALS = struct(minute_start=TIMESTAMP, candidate_id=TEXT, messages=BIGINT, total_votes=BIGINT)
 _CLOSED_MINUTES = struct(minute_start=TIMESTAMP, messages=BIGINT)
 _WINDOW_MESSAGE = struct(start_epoch=BIGINT, end_epoch=BIGINT, state=TEXT, total_votes=BIGINT)
+# Spark's watermark starts at 1970, and anything earlier is late from the outset. This moves the year 1 beyond it.
+_WATERMARK_SHIFT = 720_000 * DAY
+
+
+def _shifted(time: str, seconds: int) -> Column:
+    return F.timestamp_seconds(F.unix_seconds(time) + seconds)
 
 
 def _timed_votes(vote_messages: DataFrame, *fields: str) -> DataFrame:
@@ -46,15 +52,13 @@ def closed_minutes(store: ElectionStore) -> Table:
 
 
 def start_closed_minutes(service: Service, store: ElectionStore, vote_messages: DataFrame) -> None:
-    """Append each minute's count once the watermark has passed it, and forget the minute.
-
-    Spark's watermark starts at 1970, so an earlier voting time is late from the outset.
-    """
+    """Append each minute's count once the watermark has passed it, and forget the minute."""
+    votes = _timed_votes(vote_messages).withColumn("voting_time", _shifted("voting_time", _WATERMARK_SHIFT))
     counts = (
-        watermark_votes(_timed_votes(vote_messages))
+        watermark_votes(votes)
         .groupBy(F.window("voting_time", "1 minute"))
         .agg(F.count("*").alias("messages"))
-        .select(F.col("window.start").alias("minute_start"), "messages")
+        .select(_shifted("window.start", -_WATERMARK_SHIFT).alias("minute_start"), "messages")
     )
     service.each_batch("closed_minutes", counts, closed_minutes(store).append, "append", State.SMALL)
 
