@@ -37,7 +37,7 @@ from hustings.streaming.leaders import start_state_leaders
 from hustings.streaming.milestones import start_turnout_milestones
 from hustings.streaming.registration import start_registration, start_roll_sync
 from hustings.streaming.service import run_job
-from hustings.streaming.tallies import start_tallies
+from hustings.streaming.tallies import start_candidate_tally, start_tallies, start_turnout_tally
 from hustings.streaming.windows import start_closed_minutes, start_sliding_turnout, start_votes_per_minute
 
 PASSWORD_VARIABLE = "HUSTINGS_DATABASE_PASSWORD"
@@ -54,6 +54,8 @@ _STREAMING_JOBS = {
     "record-ballots": (start_ballot_recording, ["ballots"]),
     "cast-votes": (start_voter_casting, [VOTER_TOPIC]),
     "tally": (start_tallies, [VOTE_TOPIC]),
+    "tally-candidates": (start_candidate_tally, [VOTE_TOPIC]),
+    "tally-turnout": (start_turnout_tally, [VOTE_TOPIC]),
     "sync-roll": (start_roll_sync, [VOTER_TOPIC]),
     "tally-first-votes": (start_first_vote_tally, [VOTE_TOPIC]),
     "state-leaders": (start_state_leaders, [VOTE_TOPIC]),
@@ -237,7 +239,7 @@ def _with_locations(command: argparse.ArgumentParser, inputs: Sequence[str] = ()
         action="append",
         default=[],
         metavar=("KEY", "VALUE"),
-        help="an option of Spark's Kafka connector or file source, such as maxBytesPerTrigger",
+        help="an option of Spark's Kafka connector or file source, such as maxOffsetsPerTrigger",
     )
     landed = [kind for kind in inputs if kind in _LANDED]
     for kind in landed:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions.draws import PUBLIC_SEED, uniform_index
 from hustings.functions.times import SECOND, floor_time
-from hustings.operators.integrity import check_filled, check_lengths, default_vote, refuse
+from hustings.operators.integrity import check_filled, check_lengths, default_vote, recorded_votes, refuse
 from hustings.operators.joins import broadcast_if_small, flag_members, narrow_to, salted_join
 from hustings.operators.messages import encode_messages
 from hustings.schemas import CANDIDATES, VOTE_EVENT, VOTERS, VOTES
@@ -16,21 +16,33 @@ def judge_ballots(ballots: DataFrame, voters: DataFrame, candidates: DataFrame,
 
     Unknown ids are refused before one vote per voter is applied, so a spoilt ballot does not use up a vote.
     ``standing_seq`` is the voter's accepted ballot, on that ballot and on every ``second_vote``.
-
-    Roll and ledger are looked up once per sender, however many ballots the sender has.
     """
-    roster = broadcast_if_small(candidates)
-    first_valid = F.min(F.when(F.col("on_roster"), F.col("seq"))).alias("first_seq")
-    senders = flag_members(ballots, roster, "candidate_id", "on_roster").groupBy("voter_id").agg(first_valid)
-    senders = senders.join(narrow_to(voters.select("voter_id"), ballots, ["voter_id"]), "voter_id")
-    senders = flag_members(senders, narrow_to(ledger, ballots, ["voter_id"]), "voter_id", "has_voted")
+    voters, ledger = (narrow_to(table.select("voter_id"), ballots, ["voter_id"]) for table in (voters, ledger))
+    return apply_verdicts(ballots, look_up_senders(ballots, voters, candidates, ledger), candidates)
+
+
+def look_up_senders(ballots: DataFrame, voters: DataFrame, candidates: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One row for each registered sender: the ``first_seq`` of a valid ballot, ``has_voted`` and ``recorded_seq``."""
+    valid_seq = F.when(F.col("on_roster"), F.col("seq"))
+    flagged = flag_members(ballots, broadcast_if_small(candidates), "candidate_id", "on_roster")
+    senders = flagged.groupBy("voter_id").agg(F.min(valid_seq).alias("first_seq"))
+    recorded = recorded_votes(ledger).withColumn("has_voted", F.lit(True))
+    registered = senders.join(voters.select("voter_id"), "voter_id")
+    return registered.join(recorded, "voter_id", "left").fillna({"has_voted": False})
 
-    distinct = flag_members(ballots.distinct(), roster, "candidate_id", "on_roster")
+
+def apply_verdicts(ballots: DataFrame, senders: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``judge_ballots`` for ``senders`` who have been looked up.
+
+    A ballot that should have stood, but landed after a later one was recorded, is refused as ``out_of_order``.
+    """
+    distinct = flag_members(ballots.distinct(), broadcast_if_small(candidates), "candidate_id", "on_roster")
     looked_up = salted_join(distinct, senders, ["voter_id"], "left", sample_from=ballots)
     judged = refuse(
         check_lengths(check_filled(looked_up, "voter_id", "candidate_id")),
         unknown_voter=F.col("has_voted").isNull(),
         unknown_candidate=~F.col("on_roster"),
+        out_of_order=F.col("seq") < F.col("recorded_seq"),
         already_voted=F.col("has_voted"),
     ).withColumn("standing_seq", F.when(F.col("reason").isNull(), F.col("first_seq")))
     judged = refuse(judged, second_vote=F.col("seq") != F.col("standing_seq"))

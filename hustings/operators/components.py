@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.operators.joins import salted_join
-from hustings.sources.scratch import materialize
+from hustings.sources.scratch import Passes
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """For every node that is linked to a lower one: the ``node``, and the lowest in its ``component``."""
     ordered = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    edges = materialize(ordered.distinct())
+    passes = Passes()
+    edges = passes.materialize(ordered.distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges), sample_from=edges))
+        edges = passes.materialize(_small_star(_large_star(edges), sample_from=edges))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

@@ -40,7 +40,7 @@ def rejected(rows: DataFrame) -> DataFrame:
 
 
 def keep_if_refused(rows: DataFrame, column: str) -> DataFrame:
-    """Null a bulky raw ``column`` on the rows that were understood. Only the others need it, for repair."""
+    """Null a bulky raw ``column`` on the rows that were understood. Call this after the last rule."""
     return rows.withColumn(column, F.when(F.col("reason").isNotNull(), F.col(column)))
 
 
@@ -56,32 +56,54 @@ def check_lengths(rows: DataFrame, bounded: Sequence[str] = BOUNDED_TEXT, limit:
     return refuse(rows, too_long=reduce(or_, overlong, F.lit(False)))
 
 
-def enforce_primary_key(
-    rows: DataFrame,
-    existing: DataFrame,
-    keys: Sequence[str],
-    *,
-    taken: str = "already_stored",
-    repeated: str = "duplicate",
-    drop_copies: bool = False,
+def claim_keys(rows: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each key that an unrefused row asks for: the ``first_seq`` to do so, and whether it ``is_taken``.
+
+    Further columns of ``existing`` come along.
+    """
+    claims = accepted(check_filled(rows, *keys)).groupBy(*keys).agg(F.min("seq").alias("first_seq"))
+    return claims.join(existing.withColumn("is_taken", F.lit(True)), list(keys), "left")
+
+
+def settle_claims(
+    rows: DataFrame, claims: DataFrame, keys: Sequence[str], taken: str, repeated: str, **earlier_rules: Column
 ) -> DataFrame:
-    """Let the first row to arrive claim each free key, by ``seq``.
+    """Let the first row to arrive have each free key, by the ``claims`` that ``claim_keys`` has found.
 
-    A row that was refused before claims nothing. Others are refused as ``missing_id`` if a key is null, as ``taken`` if
-    ``existing`` has the key, and as ``repeated`` if an earlier row claimed it. ``drop_copies`` is for input in which a
-    row may have landed more than once.
+    Others are refused as ``missing_id`` if a key is null, as ``taken`` if the key was stored already, and as
+    ``repeated`` if an earlier row claimed it.
     """
-    filled = check_filled(rows, *keys)
-    claims = accepted(filled).groupBy(*keys).agg(F.min("seq").alias("_first_seq"))
-    granted = claims.join(narrow_to(existing.select(*keys), rows, keys), list(keys), "left_anti")
-    judged = salted_join(filled.distinct() if drop_copies else filled, granted, keys, "left", sample_from=rows)
-    rules = {taken: F.col("_first_seq").isNull(), repeated: F.col("seq") != F.col("_first_seq")}
-    return refuse(judged, **rules).drop("_first_seq")
+    judged = salted_join(check_filled(rows, *keys), claims, keys, "left")
+    rules = earlier_rules | {taken: F.col("is_taken"), repeated: F.col("seq") != F.col("first_seq")}
+    return refuse(judged, **rules).drop(*(name for name in claims.columns if name not in keys))
+
 
+def enforce_primary_key(
+    rows: DataFrame, existing: DataFrame, keys: Sequence[str], *, taken: str = "already_stored", repeated: str = "duplicate"
+) -> DataFrame:
+    """Claim and settle in one go. A row that was refused before claims nothing."""
+    claims = claim_keys(rows, narrow_to(existing.select(*keys), rows, keys), keys)
+    return settle_claims(rows, claims, keys, taken, repeated)
 
-def one_vote_per_voter(votes: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Let each voter's first vote to arrive stand, whatever its time and whoever later ones are for."""
-    return enforce_primary_key(votes, ledger, ["voter_id"], taken="already_voted", repeated="second_vote")
+
+def claim_votes(votes: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``claim_keys`` for voters, with the ``recorded_seq`` of their vote if the ledger has one."""
+    return claim_keys(votes, recorded_votes(ledger), ["voter_id"])
+
+
+def recorded_votes(ledger: DataFrame) -> DataFrame:
+    """Each ``voter_id`` of the ledger with its ``recorded_seq``, which is null where that is not known."""
+    seq = F.col("seq") if "seq" in ledger.columns else F.lit(None).cast("bigint")
+    return ledger.select("voter_id", seq.alias("recorded_seq"))
+
+
+def one_vote_per_voter(votes: DataFrame, claims: DataFrame) -> DataFrame:
+    """Let each voter's first vote to arrive stand, whatever its time and whoever later ones are for.
+
+    A recorded vote is never changed. One that should have stood, but landed after it, is refused as ``out_of_order``.
+    """
+    overtaken = F.col("seq") < F.col("recorded_seq")
+    return settle_claims(votes, claims, ["voter_id"], "already_voted", "second_vote", out_of_order=overtaken)
 
 
 def default_vote(votes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from hustings.functions.draws import uniform_index
 from hustings.functions.text import join_text
 from hustings.functions.times import leading_date
 from hustings.operators.documents import parse_documents
-from hustings.operators.integrity import check_filled, check_lengths, enforce_primary_key, refuse
+from hustings.operators.integrity import check_filled, check_lengths, claim_keys, refuse, settle_claims
 from hustings.schemas import PARTIES, RESPONSE_BODY
 
 _HTTP_OK = 200
@@ -69,6 +69,16 @@ def flatten_candidates(responses: DataFrame, parties: tuple[str, ...] = PARTIES)
     return _flatten(responses, columns, "candidate_id")
 
 
+def claim_ids(applications: DataFrame, voters: DataFrame) -> DataFrame:
+    """The ids that the flattened responses ask for, each with its first application and whether it is taken."""
+    return claim_keys(applications, voters.select("voter_id"), ["voter_id"])
+
+
+def settle_applications(applications: DataFrame, claims: DataFrame) -> DataFrame:
+    """Each flattened response, refused if by the ``claims`` its id is ``already_registered`` or a ``duplicate``."""
+    return settle_claims(applications, claims, ["voter_id"], "already_registered", "duplicate")
+
+
 def judge_applications(applications: DataFrame, voters: DataFrame) -> DataFrame:
-    """Each distinct flattened response, refused if its id is ``already_registered`` or a ``duplicate``."""
-    return enforce_primary_key(applications, voters, ["voter_id"], taken="already_registered", drop_copies=True)
+    """Claim and settle in one go. A response that landed twice is returned once."""
+    return settle_applications(applications, claim_ids(applications, voters)).distinct()

@@ -56,7 +56,7 @@ def void_votes(store: ElectionStore, changes: DataFrame) -> None:
     """Move the votes of voters whose latest insert or delete is a delete from the ledger to ``voided_votes``."""
     kind = F.col("change_kind")
     comings_and_goings = changes.where(kind.isin("insert", "delete"))
-    for pending, label in pending_changes(comings_and_goings, "voided", store.ledger, voided_votes(store)):
+    for pending, label in pending_changes(store, comings_and_goings, "voided", store.ledger):
         latest = pending.groupBy("voter_id").agg(F.max_by(kind == "delete", "seq").alias("struck_off"))
         ledger = store.ledger.read()
         voided_votes(store).append(ledger.join(latest.where("struck_off"), "voter_id", "left_semi"), label)

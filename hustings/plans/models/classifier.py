@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions.draws import hash_bucket
 from hustings.functions.votes import ELECTION_DAY, age_on
-from hustings.session import in_parallel
+from hustings.session import side_by_side
 from hustings.sources.scratch import materialize
 
 FOLDS = 3
@@ -56,7 +56,7 @@ def cross_predict(examples: DataFrame, classes: int, folds: int = FOLDS) -> Data
     )
     cells = materialize(counts.unionByName(prior, allowMissingColumns=True))
 
-    models = in_parallel(examples.sparkSession, partial(_fit, cells), folds)
+    models = side_by_side(examples.sparkSession, *(partial(_fit, cells, fold) for fold in range(folds)))
     scored = [model.transform(_encode(examples.where(F.col("fold") == fold))) for fold, model in enumerate(models)]
     return reduce(DataFrame.unionByName, scored).select(
         "voter_id", "label", vector_to_array("probability").alias("chances")

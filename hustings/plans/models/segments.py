@@ -1,5 +1,7 @@
 """Cities with a similar party mix."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions.votes import PARTY_GROUPS, party_group
 from hustings.operators.ballots import with_candidates, with_voters
-from hustings.session import in_parallel
+from hustings.session import side_by_side
 from hustings.sources.datasets import scan_tables
 from hustings.sources.scratch import cached, materialize
 
@@ -43,7 +45,7 @@ def _fit(points: DataFrame, segments: int) -> KMeansModel:
     def shortcoming(model: KMeansModel) -> tuple[int, float]:
         return segments - sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
 
-    return min(in_parallel(points.sparkSession, start, _STARTS), key=shortcoming)
+    return min(side_by_side(points.sparkSession, *(partial(start, seed) for seed in range(_STARTS))), key=shortcoming)
 
 
 def city_voting_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,10 +38,11 @@ def corrections(store: ElectionStore) -> Table:
 
 def update_by_name(store: ElectionStore, changes: DataFrame) -> None:
     """Store a new roll in which each name's latest request has set ``registered_age`` of its first match."""
-    requests = _by_name(changes, change_kind="update").select("seq", "voter_name", "registered_age").dropna()
-    for pending, label in pending_changes(requests, "updates-by-name", store.roll, corrections(store)):
+    requests = _by_name(changes, change_kind="update").dropna(subset=["registered_age"])
+    for pending, label in pending_changes(store, requests, "updates-by-name", store.roll):
         voters = store.roll.read()
-        standing = last_per_key(pending, _NAME).withColumnRenamed("seq", "applied_seq")
+        ages = pending.select(F.col("seq").alias("applied_seq"), "voter_name", "registered_age")
+        standing = last_per_key(ages, _NAME, "applied_seq")
         namesakes = narrow_to(voters.select("voter_name", "voter_id"), pending, _NAME)
         first_matches = namesakes.groupBy(_NAME).agg(F.min("voter_id").alias("voter_id"))
         corrections(store).append(standing.join(first_matches, _NAME), label)
@@ -51,7 +52,8 @@ def update_by_name(store: ElectionStore, changes: DataFrame) -> None:
 
 def delete_by_name(store: ElectionStore, changes: DataFrame) -> None:
     """Store a new roll in which every request has removed one voter: k requests take a name's k lowest ids."""
-    for pending, label in pending_changes(_by_name(changes, change_kind="delete"), "deletes-by-name", store.roll):
+    requests = _by_name(changes, change_kind="delete")
+    for pending, label in pending_changes(store, requests, "deletes-by-name", store.roll):
         voters = store.roll.read()
         quotas = pending.groupBy(_NAME).agg(F.count("*").alias("requests"))
         namesakes = salted_join(voters.select("voter_name", "voter_id"), quotas, _NAME, spread_by="voter_id")

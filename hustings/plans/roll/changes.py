@@ -62,7 +62,7 @@ def apply_changes(voters: DataFrame, changes: DataFrame) -> DataFrame:
 def maintain_roll(store: ElectionStore, changes: DataFrame) -> None:
     """Store a new roll with the changes not applied so far; refused ones go to the quarantine ``roll_changes``."""
     quarantine = store.quarantine("roll_changes", ROLL_CHANGES)
-    for pending, label in pending_changes(changes, "changes", store.roll, quarantine):
+    for pending, label in pending_changes(store, changes, "changes", store.roll):
         voters = store.roll.read()
         with cached(judge_changes(pending, voters)) as judged:
             quarantine.append(rejected(judged), label)

@@ -5,21 +5,13 @@ from pyspark.sql import functions as F
 
 from hustings.functions.votes import sum_or_zero
 from hustings.operators.ballots import ledger_messages, project_ledger
-from hustings.operators.integrity import (
-    accepted,
-    check_filled,
-    check_lengths,
-    default_vote,
-    keep_if_refused,
-    refuse,
-    rejected,
-)
+from hustings.operators.integrity import accepted, check_filled, check_lengths, default_vote, refuse, rejected
 from hustings.operators.joins import broadcast_if_small, flag_members
 from hustings.operators.messages import decode_messages, decode_payload, parse_votes
 from hustings.operators.ranking import first_per_key
 from hustings.schemas import MESSAGES, TEXT, VOTE_MESSAGE, VOTES, struct
 from hustings.sources.datasets import scan_table, scan_tables
-from hustings.sources.scratch import cached
+from hustings.sources.scratch import cached, materialized
 from hustings.sources.store import VOTE_TOPIC, ElectionStore
 from hustings.sources.tables import new_label
 
@@ -96,14 +88,12 @@ def republish_votes(store: ElectionStore, vote_messages: DataFrame) -> None:
 def rebuild_ledger(store: ElectionStore, vote_messages: DataFrame) -> None:
     """Replace the ledger by each voter's first usable message; the quarantine ``rebuild`` lists the others."""
     quarantine, label = store.quarantine("rebuild", struct(MESSAGES, VOTES)), new_label()
-    decoded = decode_messages(vote_messages, VOTE_MESSAGE, *VOTES.names)
-    checked = check_lengths(check_filled(decoded, "voter_id", "candidate_id"))
-    with cached(keep_if_refused(checked, "payload")) as messages:
-        usable = project_ledger(accepted(messages))
-        store.ledger.replace(default_vote(first_per_key(usable, ["voter_id"])), label)
+    decoded = decode_messages(vote_messages, VOTE_MESSAGE, *VOTES.names).select("seq", *VOTES.names, "reason")
+    with materialized(check_lengths(check_filled(decoded, "voter_id", "candidate_id"))) as votes:
+        store.ledger.replace(default_vote(first_per_key(project_ledger(accepted(votes)), ["voter_id"])), label)
         # Matched on seq, which unlike the voter is never a hot key.
-        unused = messages.join(store.ledger.read(), "seq", "left_anti")
-        quarantine.replace(refuse(unused, second_vote=F.lit(True)), label)
+        unused = refuse(votes.join(store.ledger.read(), "seq", "left_anti"), second_vote=F.lit(True))
+        quarantine.replace(vote_messages.join(unused, "seq"), label)
 
 
 def ledger_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,10 +38,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_parallel(spark: SparkSession, action: Callable[[int], Result], count: int) -> list[Result]:
-    """``action(0)`` to ``action(count - 1)``, with their Spark jobs submitted side by side."""
-    with ThreadPoolExecutor(count) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), number) for number in range(count)]
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """The results of ``actions``, whose Spark jobs are submitted at the same time. All end before any error is raised."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
 

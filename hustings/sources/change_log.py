@@ -5,26 +5,35 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.sources.tables import Table
+from hustings.schemas import BIGINT, ROLL_CHANGES, struct
+from hustings.sources.store import ElectionStore
+from hustings.sources.tables import Table, new_label
 
 
-def pending_changes(
-    changes: DataFrame, job: str, target: Table, audit: Table | None = None
-) -> Iterator[tuple[DataFrame, str]]:
-    """The stretches of the log that ``job`` has yet to apply to ``target``, each with the label to write under.
+def late_changes(store: ElectionStore, job: str) -> Table:
+    """The changes that ``job`` refused as ``out_of_order``, because they landed after it had applied a later one."""
+    return store.quarantine(f"late-{job}", ROLL_CHANGES)
 
-    The label names the stretch's last ``seq``, so a snapshot and its position in the log are committed together. A run
-    that wrote its ``audit`` table and then failed is finished first, on exactly the same stretch.
-    """
-    prefix = f"{job}-through-"
 
-    def positions(table: Table) -> list[int]:
-        return [int(label.removeprefix(prefix)) for label in table.labels() if label.startswith(prefix)]
+def pending_changes(store: ElectionStore, changes: DataFrame, job: str, target: Table) -> Iterator[tuple[DataFrame, str]]:
+    """The stretches of the log that ``job`` has yet to apply to ``target``, each with the label to write under.
 
-    seq = F.col("seq")
-    done = max(positions(target), default=None)
+    The label names the stretch's last ``seq``, so a snapshot and its position in the log are committed together. The
+    members of a stretch are noted before it is applied. A run that failed is thus finished on exactly the same
+    changes, and one that turns up inside an old stretch is known to be late.
+    """
+    prefix, seq = f"{job}-through-", F.col("seq")
+    taken = store.table(f"progress/{job}", struct(seq=BIGINT))
+    if labels := taken.labels():
+        end = int(labels[-1].removeprefix(prefix))
+        late = changes.where(seq <= end).join(taken.read(), "seq", "left_anti")
+        unreported = late.join(late_changes(store, job).read(), "seq", "left_anti")
+        if not unreported.isEmpty():
+            late_changes(store, job).append(unreported.withColumn("reason", F.lit("out_of_order")), new_label())
+        if not target.has(labels[-1]):
+            yield changes.join(taken.written(labels[-1]), "seq", "left_semi"), labels[-1]
+        changes = changes.where(seq > end)
     (newest,) = changes.agg(F.max(seq)).first()
-    for end in sorted({newest, *(positions(audit) if audit else ())} - {None}):
-        if done is None or end > done:
-            yield changes.where(seq <= end if done is None else seq.between(done + 1, end)), f"{prefix}{end}"
-            done = end
+    if newest is not None:
+        taken.append(changes, f"{prefix}{newest}")
+        yield changes, f"{prefix}{newest}"

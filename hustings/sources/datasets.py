@@ -31,7 +31,9 @@ def scan_folder(spark: SparkSession, path: str, schema: StructType, file_format:
 def stream_folder(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", **options: str
 ) -> DataFrame:
-    """The files below ``path``, present and future, as a stream. ``maxBytesPerTrigger`` bounds a batch."""
+    """The files below ``path``, present and future, as a stream. Each batch has all files that have landed."""
+    if {"maxfilespertrigger", "maxbytespertrigger"} & {key.lower() for key in options}:
+        raise ValueError("A limit on files would let their dates decide what came first; set spark.hustings.batch.rows")
     # By default Spark would silently skip a file that lands with a modification time more than a week old.
     defaults = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
     return spark.readStream.load(path, format=file_format, schema=schema, **(defaults | options))

@@ -1,10 +1,8 @@
 """Folder operations on any file system that the Spark session can reach."""
 
 import uuid
-from collections.abc import Sequence
 from typing import Self
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +18,10 @@ class Folder:
     def child(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def full_path(self) -> str:
+        """The absolute path with its file system. The catalog would take a relative one to lie in its warehouse."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -39,20 +41,14 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
-        return sorted(status.getPath().getName() for status in self._matches(pattern))
-
-    def count(self, pattern: str) -> int:
-        """How many entries match a glob pattern, which is much quicker than fetching thousands of names."""
-        return len(self._matches(pattern))
+        matches = self._file_system.globStatus(self._hadoop_path.suffix(f"/{pattern}")) or ()
+        return sorted(status.getPath().getName() for status in matches)
 
     def rename(self, target: "Folder") -> None:
         """Give the folder a name that is still free, so that all its files appear there at once."""
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not rename {self.path} to {target.path}")
 
-    def _matches(self, pattern: str) -> Sequence[JavaObject]:
-        return self._file_system.globStatus(self._hadoop_path.suffix(f"/{pattern}")) or ()
-
 
 class TemporaryFolder(Folder):
     """A new folder with a unique name. It goes away after a ``with`` block, or else when the application ends.
@@ -69,4 +65,8 @@ class TemporaryFolder(Folder):
         return self
 
     def __exit__(self, *_: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Take the folder away now."""
         self._file_system.delete(self._hadoop_path, True)

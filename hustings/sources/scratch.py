@@ -55,6 +55,21 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _store(rows, folder.path)
 
 
+class Passes:
+    """The scratch tables of an iteration. Each is freed as soon as the next one is written."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Store the next pass, which may be computed from the one before."""
+        previous, self._folder = self._folder, temporary_folder(rows.sparkSession)
+        stored = _store(rows, self._folder.path)
+        if previous:
+            previous.remove()
+        return stored
+
+
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/rows"
     with session_settings(spark, _STORE_SETTINGS):
@@ -71,3 +86,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
             yield rows
         finally:
             rows.unpersist()
+
+
+@contextmanager
+def counted(rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``cached``, but computed at once, so that the joins which follow are planned with their true size."""
+    with cached(rows):
+        rows.count()
+        yield rows

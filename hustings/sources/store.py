@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hustings.schemas import BIGINT, CANDIDATES, ELECTION_TABLES, TEXT, VOTERS, VOTES, struct
+from hustings.session import side_by_side
 from hustings.sources.datasets import scan_table
 from hustings.sources.scratch import scratch_folder
 from hustings.sources.tables import Table
@@ -40,7 +41,7 @@ class ElectionStore:
         opening_dir: Folder whose candidates, voters and votes the tables start with, without a copy. This suits a
             trial run on existing data; a store that is to last takes them in with ``import_tables``.
         topics: Folder of the topics, or ``kafka://host:port``. By default they lie below ``root``.
-        topic_options: Options of Spark's Kafka connector or file source, such as a limit on the size of a batch.
+        topic_options: Options of Spark's Kafka connector or file source.
     """
 
     spark: SparkSession
@@ -68,7 +69,7 @@ class ElectionStore:
     @cached_property
     def ledger(self) -> Table:
         """The votes, one per voter. ``seq`` is that of the ballot or message which cast it, if known."""
-        return self.table("votes", struct(VOTES, seq=BIGINT), opening=self._opening("votes"))
+        return self.table("votes", struct(VOTES, seq=BIGINT), opening=self._opening("votes"), keys=["voter_id"])
 
     @property
     def tables(self) -> dict[str, Table]:
@@ -82,11 +83,10 @@ class ElectionStore:
 
     def import_tables(self, sources: Mapping[str, DataFrame]) -> None:
         """Start the tables that ``sources`` names with its rows. Doing so again adds nothing."""
-        for name, rows in sources.items():
-            table = self.tables[name]
-            if table.labels()[:1] not in ([], [_IMPORT]):
+        for name in sources:
+            if self.tables[name].labels()[:1] not in ([], [_IMPORT]):
                 raise ValueError(f"The table {name} is in use already, and an import could repeat its keys")
-            table.append(rows, _IMPORT)
+        side_by_side(self.spark, *(partial(self.tables[name].load, rows, _IMPORT) for name, rows in sources.items()))
 
     def export_tables(self, data_dir: str) -> None:
         """Write the three tables and the four main topics to a new folder, for the queries to run on."""
@@ -96,7 +96,7 @@ class ElectionStore:
             self.topic(topic).read().write.parquet(f"{data_dir}/{name}.parquet")
 
     def compact(self) -> None:
-        """Rewrite roll and ledger as one snapshot each. The jobs that write to them must be stopped."""
+        """Rewrite roll and ledger as one bucketed snapshot each. The jobs that write to them must be stopped."""
         self.roll.compact()
         self.ledger.compact()
 

@@ -1,35 +1,44 @@
 """Parquet tables that jobs can write to again after a failure without doubling or losing rows.
 
-Every write is an ordinary Spark write into a hidden folder, which is then renamed to ``part=<number>-<mode>-<label>``.
-Readers therefore see a write whole or not at all, and a write whose label is there already is skipped. Nothing is ever
-overwritten or deleted.
+Every write is an ordinary Spark write into a hidden folder, which gets an empty file that names the write and is then
+renamed to ``part=<number>``. Readers therefore see a write whole or not at all, and a write whose label is there
+already is skipped. Nothing is ever overwritten or deleted.
 
 Like streaming checkpoints, this needs a file system that renames folders atomically, and one writer per table at a
 time.
 """
 
+import threading
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hustings.operators.joins import null_safe_join
+from hustings.operators.joins import narrow_bucketed, narrow_to, null_safe_join
 from hustings.operators.ranking import last_per_key
+from hustings.session import shuffle_partitions
+from hustings.sources.buckets import scan_buckets, write_buckets
 from hustings.sources.datasets import no_rows
 from hustings.sources.folders import Folder
 
+_PARTS_PER_FOLD = 8
+
 
 class ConcurrentWrite(RuntimeError):
     """A write was abandoned, because its rows were worked out from a table that has since changed."""
 
 
 class _Part(NamedTuple):
-    name: str
+    """A completed write. It takes the place of all parts from ``first`` on, which is mostly its own number."""
+
+    number: int
+    first: int
+    buckets: int
     mode: str
     label: str
 
@@ -45,7 +54,8 @@ class Table:
 
     Attributes:
         opening: Rows that the table starts with. They are read where they lie rather than copied in.
-        keys: Columns that identify a row, for ``upsert``.
+        keys: Columns that identify a row, for ``upsert`` and ``matching``. Loaded and compacted rows are bucketed
+            by them.
         version: Columns that decide between rows of one key, highest first. After them the later write wins.
         partition_by: Columns whose values each get a folder.
     """
@@ -58,26 +68,35 @@ class Table:
     version: Sequence[str] = ()
     partition_by: Sequence[str] = ()
 
+    def __post_init__(self) -> None:
+        self._lock = threading.Lock()
+        self._known: dict[str, _Part] = {}
+        self._bucketed_scans: dict[_Part, DataFrame] = {}
+
     def create(self) -> None:
         """Make the table's folder, unless it is there."""
         self._folder.create()
 
     def labels(self) -> list[str]:
         """The labels of all completed writes, oldest first."""
-        return [part.label for part in self._parts()]
+        return list(self._parts())
 
     def write_count(self) -> int:
         """The number of completed writes."""
-        return self._folder.count("part=*")
+        return len(self._parts())
 
     def has(self, label: str) -> bool:
         """Whether the write with this label was completed."""
-        return bool(self._parts(label))
+        return label in self._parts()
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows``."""
         self._write(rows, "append", label)
 
+    def load(self, rows: DataFrame, label: str) -> None:
+        """Add many ``rows`` at once, in the layout that ``compact`` would give them."""
+        self._write(rows, "append", label, bucketed=True)
+
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Add ``rows`` in place of those with the same keys. Only ``rows`` is written; ``read`` merges."""
         if not self.keys:
@@ -86,60 +105,119 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table. The previous snapshot is what readers get until this succeeds."""
-        self._write(rows, "replace", label)
+        self._write(rows, "replace", label, first=0)
 
     def compact(self) -> None:
-        """Fold the many small writes of a stream into one snapshot, which is quicker to read."""
-        self.replace(self.read().hint("rebalance"), new_label())
+        """Rewrite the table as one snapshot, which is quickest to read."""
+        self._write(self.read().hint("rebalance"), "replace", new_label(), first=0, bucketed=True)
+
+    def fold(self) -> None:
+        """Merge the latest appends once several of a size have gathered. A stream calls this after each batch.
+
+        Both the parts that a reader opens and the times that a row is rewritten grow with the logarithm of the batches.
+        """
+        while len(latest := self._live()[-_PARTS_PER_FOLD:]) == _PARTS_PER_FOLD:
+            oldest, newest = latest[0], latest[-1]
+            is_even = oldest.number - oldest.first <= newest.number - newest.first
+            if not is_even or any(part.mode not in ("append", "fold") for part in latest):
+                return
+            rows = self._scan(latest).hint("rebalance", *self.partition_by)
+            self._write(rows, "fold", new_label(), first=oldest.first, bucketed=True)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
-        parts = self._parts()
-        snapshots = [number for number, part in enumerate(parts) if part.mode == "replace"]
-        live = parts[max(snapshots, default=0) :]
-        rows = self._scan([part for part in live if part.mode != "upsert"]).select(self.schema.names)
-        if self.opening is not None and not snapshots:
-            rows = rows.unionByName(self.opening, allowMissingColumns=True)
-        upserts = [part for part in live if part.mode == "upsert"]
-        return self._merge(rows, self._scan(upserts)) if upserts else rows
+        return self._read(None)
+
+    def matching(self, batch: DataFrame) -> DataFrame:
+        """As ``read``, but it may leave out the rows whose keys are not in ``batch``.
+
+        Bucketed rows are filtered where they lie, so that a join with the batch moves only the batch's share of them.
+        """
+        return self._read(batch)
 
     def written(self, label: str | None = None) -> DataFrame:
         """The rows that the write with this label brought, or that all writes did."""
-        return self._scan(self._parts(label)).select(self.schema.names)
+        parts = [part for part in self._parts().values() if label in (None, part.label) and part.mode != "fold"]
+        return self._scan(parts).select(self.schema.names)
 
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _parts(self, label: str | None = None) -> list[_Part]:
-        parts = (_Part(name, *name.split("-", 2)[1:]) for name in self._folder.names(f"part=*-{label or '*'}"))
-        return [part for part in parts if label in (None, part.label)]
+    def _part_folder(self, number: int) -> Folder:
+        return self._folder.child(f"part={number:09d}")
+
+    def _parts(self) -> dict[str, _Part]:
+        """All parts by label. They never change, so only the next number is looked for and no folder is listed."""
+        with self._lock:
+            while markers := self._part_folder(len(self._known)).names("_write-*"):
+                _, first, buckets, mode, label = markers[0].split("-", 4)
+                self._known[label] = _Part(len(self._known), int(first), int(buckets), mode, label)
+            return dict(self._known)
+
+    def _live(self) -> list[_Part]:
+        live: list[_Part] = []
+        for part in self._parts().values():
+            while live and live[-1].number >= part.first:
+                live.pop()
+            live.append(part)
+        return live
+
+    def _read(self, batch: DataFrame | None) -> DataFrame:
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if batch is None else narrow_to(rows, batch, self.keys)
+
+        live = self._live()
+        bucketed = [part for part in live if part.buckets and batch is not None]
+        upserts = [part for part in live if part.mode == "upsert"]
+        rows = self._scan([part for part in live if part.mode != "upsert" and part not in bucketed])
+        rows = rows.select(self.schema.names)
+        if self.opening is not None and not any(part.mode == "replace" for part in live):
+            rows = rows.unionByName(self.opening, allowMissingColumns=True)
+        in_place = [narrow_bucketed(scan, batch, self.keys) for scan in self._scan_bucketed(bucketed)]
+        rows = reduce(DataFrame.unionByName, in_place, narrowed(rows))
+        return self._merge(rows, narrowed(self._scan(upserts))) if upserts else rows
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             return no_rows(self.spark, self.schema)
-        paths = [f"{self.path}/{part.name}" for part in parts]
+        paths = [self._part_folder(part.number).path for part in parts]
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
 
+    def _scan_bucketed(self, parts: list[_Part]) -> list[DataFrame]:
+        """A scan of each part. Those of the last call are used again, since making one goes through the catalog."""
+        scans = {
+            part: self._bucketed_scans.get(part)
+            or scan_buckets(self.spark, self._part_folder(part.number).path, self.schema, self.keys, part.buckets)
+            for part in parts
+        }
+        self._bucketed_scans = scans or self._bucketed_scans
+        return list(scans.values())
+
     def _merge(self, rows: DataFrame, upserts: DataFrame) -> DataFrame:
         """Rows that no upsert touches pass by, so a large table with few changes is read without a shuffle."""
         keys = list(self.keys)
         touched = upserts.select(keys)
-        rivals = upserts.withColumn("part", F.substring_index("part", "-", 1).cast("int"))
+        rivals = upserts
         if self.version:
             versioned = null_safe_join(rows.dropna(subset=list(self.version)), touched, keys, "left_semi")
             rivals = rivals.unionByName(versioned, allowMissingColumns=True)
         winners = last_per_key(rivals, keys, F.struct(*self.version, "part")).select(self.schema.names)
-        return null_safe_join(rows, touched, keys, "left_anti").union(winners)
+        return null_safe_join(rows, touched, keys, "left_anti").unionByName(winners)
 
-    def _write(self, rows: DataFrame, mode: str, label: str) -> None:
-        if self.has(label):
+    def _write(self, rows: DataFrame, mode: str, label: str, first: int | None = None, bucketed: bool = False) -> None:
+        parts = self._parts()
+        if label in parts:
             return
-        number = self.write_count()
-        hidden = self._folder.child(f"_writing-{new_label()}")
+        number, hidden = len(parts), self._folder.child(f"_writing-{new_label()}")
         present = set(rows.columns)
-        columns = [name for name in self.schema.names if name in present]
-        rows.select(columns).write.parquet(hidden.path, partitionBy=list(self.partition_by))
-        if self.write_count() != number:
+        rows = rows.select([name for name in self.schema.names if name in present])
+        buckets = shuffle_partitions(self.spark) if bucketed and self.keys else 0
+        if buckets:
+            write_buckets(rows, hidden.path, self.keys, buckets)
+        else:
+            rows.write.parquet(hidden.path, partitionBy=list(self.partition_by))
+        hidden.write_file(f"_write-{number if first is None else first}-{buckets}-{mode}-{label}", b"")
+        if self._part_folder(number).exists():
             raise ConcurrentWrite(f"Another job wrote to {self.path} meanwhile; nothing was changed by this one")
-        hidden.rename(self._folder.child(f"part={number:09d}-{mode}-{label}"))
+        hidden.rename(self._part_folder(number))

@@ -8,28 +8,29 @@ publishes.
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.operators.ballots import (
+    apply_verdicts,
     assign_uniform,
     complete_ballots,
     encode_votes,
-    judge_ballots,
-    ledger_messages,
+    look_up_senders,
     project_ledger,
     stamp_votes,
+    with_voters,
 )
 from hustings.operators.integrity import (
     accepted,
     check_filled,
     check_lengths,
-    keep_if_refused,
+    claim_votes,
     one_vote_per_voter,
     rejected,
     require_candidates,
 )
 from hustings.operators.messages import decode_messages, parse_votes
 from hustings.schemas import BALLOTS, MESSAGES, TEXT, VOTER_MESSAGE, VOTERS, struct
-from hustings.sources.scratch import cached
+from hustings.sources.scratch import counted
 from hustings.sources.store import VOTE_TOPIC, ElectionStore
-from hustings.streaming.replay import replay
+from hustings.streaming.replay import catch_up
 from hustings.streaming.service import Service
 
 
@@ -41,17 +42,22 @@ def start_ballot_recording(service: Service, store: ElectionStore, ballots: Data
     """
     candidates = store.roster.read()
     require_candidates(candidates)
+    quarantine, topic = store.quarantine("ballots", BALLOTS), store.topic(VOTE_TOPIC)
 
-    def record(batch: DataFrame, label: str) -> None:
-        voters = store.roll.read()
+    def record(arrived: DataFrame, label: str) -> None:
         if not store.ledger.has(label):
-            with cached(judge_ballots(batch, voters, candidates, store.ledger.read())) as judged:
-                store.quarantine("ballots", BALLOTS).append(rejected(judged), label)
-                store.ledger.append(project_ledger(complete_ballots(accepted(judged))), label)
-        messages = ledger_messages(store.ledger.written(label), voters, candidates)
-        store.topic(VOTE_TOPIC).publish(messages, label)
+            with counted(arrived) as batch:
+                voters, ledger = store.roll.matching(batch), store.ledger.matching(batch)
+                with counted(look_up_senders(batch, voters, candidates, ledger)) as senders:
+                    judged = apply_verdicts(batch, senders, candidates)
+                    quarantine.append(rejected(judged), label)
+                    store.ledger.append(project_ledger(complete_ballots(accepted(judged))), label)
+        votes = store.ledger.written(label)
+        events = with_voters(votes, store.roll.matching(votes), *VOTERS.names[1:])
+        topic.publish(encode_votes(events, candidates), label)
+        store.ledger.fold()
 
-    service.each_batch("ballot_recording", ballots, record)
+    service.each_range("ballot_recording", ballots, record)
 
 
 def start_voter_casting(service: Service, store: ElectionStore, voter_messages: DataFrame) -> None:
@@ -62,30 +68,32 @@ def start_voter_casting(service: Service, store: ElectionStore, voter_messages:
     """
     candidates = store.roster.read()
     require_candidates(candidates)
+    quarantine, topic = store.quarantine("casting", struct(MESSAGES, voter_id=TEXT)), store.topic(VOTE_TOPIC)
 
-    def cast(batch: DataFrame, label: str) -> None:
-        if not store.ledger.has(label):
-            claims = batch.select(*MESSAGES.names, "voter_id", "reason")
-            with cached(one_vote_per_voter(claims, store.ledger.read())) as judged:
-                store.quarantine("casting", struct(MESSAGES, voter_id=TEXT)).append(rejected(judged), label)
-                chosen = assign_uniform(accepted(judged), "voter_id", candidates.select("candidate_id"))
-                store.ledger.append(project_ledger(stamp_votes(chosen, "published_at")), label)
-        votes = store.ledger.written(label).join(batch.select("seq", *VOTERS.names[1:]), "seq")
-        store.topic(VOTE_TOPIC).publish(encode_votes(votes, candidates), label)
+    def cast(arrived: DataFrame, label: str) -> None:
+        voters = decode_messages(arrived, VOTER_MESSAGE, *VOTERS.names)
+        with counted(check_lengths(check_filled(voters, "voter_id"), ["voter_id"])) as batch:
+            if not store.ledger.has(label):
+                with counted(claim_votes(batch, store.ledger.matching(batch))) as claims:
+                    judged = one_vote_per_voter(batch.select(*MESSAGES.names, "voter_id", "reason"), claims)
+                    quarantine.append(rejected(judged), label)
+                    chosen = assign_uniform(accepted(judged), "voter_id", candidates.select("candidate_id"))
+                    store.ledger.append(project_ledger(stamp_votes(chosen, "published_at")), label)
+            votes = store.ledger.written(label).join(batch.select("seq", *VOTERS.names[1:]), "seq")
+            topic.publish(encode_votes(votes, candidates), label)
+        store.ledger.fold()
 
-    voters = decode_messages(voter_messages, VOTER_MESSAGE, *VOTERS.names)
-    checked = check_lengths(check_filled(voters, "voter_id"), ["voter_id"])
-    service.each_batch("voter_casting", keep_if_refused(checked, "payload"), cast)
+    service.each_range("voter_casting", voter_messages, cast)
 
 
 def record_and_publish_ballots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after all received ballots have been judged and the valid ones recorded."""
-    return replay(spark, data_dir, start_ballot_recording, "ballots").ledger.read()
+    return catch_up(spark, data_dir, start_ballot_recording, "ballots").ledger.read()
 
 
 def cast_votes_from_voter_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The votes cast for the voters on the voter topic: each ledger row beside the message that agrees with it."""
-    store = replay(spark, data_dir, start_voter_casting, "voter_messages")
+    store = catch_up(spark, data_dir, start_voter_casting, "voter_messages")
     voter = ["voter_name", "address_state"]
     choice = ["candidate_id", "candidate_name", "party_affiliation"]
     published = parse_votes(store.topic(VOTE_TOPIC).read(), "voter_id", *voter, *choice).drop("seq")

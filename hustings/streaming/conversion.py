@@ -17,7 +17,7 @@ _MATCHES = struct(voter_seq=BIGINT, vote_seq=BIGINT, voter_id=TEXT, candidate_id
 
 
 def _arrivals(store: ElectionStore) -> Table:
-    return store.table("conversion_arrivals", _ARRIVALS)
+    return store.table("conversion_arrivals", _ARRIVALS, partition_by=["day"])
 
 
 def _matches(store: ElectionStore) -> Table:
@@ -35,16 +35,17 @@ def start_conversion(
     voters = parse_messages(voter_messages, VOTER_MESSAGE, "voter_id").withColumn("is_vote", F.lit(False))
     votes = parse_votes(vote_messages, "voter_id", "candidate_id").withColumn("is_vote", F.lit(True))
     both = voters.unionByName(votes, allowMissingColumns=True).dropna(subset=["voter_id"])
+    arrivals, matches = _arrivals(store), _matches(store)
 
     def match(batch: DataFrame, label: str) -> None:
         # Matches are written first: until they are, the stored arrivals cannot include this batch.
-        if not _matches(store).has(label):
+        if not matches.has(label):
             first, last = batch.agg(F.min(F.unix_date("day")), F.max(F.unix_date("day"))).first()
             near = F.col("day").between(*(F.date_from_unix_date(F.lit(day)) for day in (first - 1, last + 1)))
-            earlier = narrow_to(_arrivals(store).read().where(near), batch, ["voter_id"])
-            pairs = _pairs(batch, batch.unionByName(earlier)).unionByName(_pairs(earlier, batch))
-            _matches(store).append(pairs, label)
-        _arrivals(store).append(batch, label)
+            earlier = narrow_to(arrivals.read().where(near), batch, ["voter_id"])
+            matches.append(_pairs(batch, batch.unionByName(earlier)).unionByName(_pairs(earlier, batch)), label)
+        arrivals.append(batch, label)
+        arrivals.fold()
 
     service.each_batch("conversion", both.withColumn("day", utc_date("published_at")), match)
 

@@ -15,8 +15,8 @@ from hustings.streaming.tallies import read_candidate_totals, start_tallies
 def start_election(service: Service, store: ElectionStore, responses: DataFrame, ballots: DataFrame) -> None:
     """Register the voters among the profile ``responses``, record the ``ballots``, and tally the published votes.
 
-    When working off what has arrived, each stage ends before the next starts, so no ballot is judged before its voter
-    is registered. A later run with the same checkpoint takes up only what has arrived since.
+    Whether the job stops or runs for good, no ballot is judged until every profile that landed before it has been
+    registered. A later run with the same checkpoint takes up only what has arrived since.
     """
     start_registration(service, store, responses)
     service.next_stage()

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.functions.votes import sum_or_zero
-from hustings.operators.messages import encode_messages, parse_votes
+from hustings.operators.messages import parse_votes
 from hustings.operators.ranking import top_per_group
-from hustings.schemas import BIGINT, BOOLEAN, TEXT, struct
+from hustings.schemas import BIGINT, TEXT, struct
 from hustings.sources.store import ElectionStore
 from hustings.sources.tables import Table
 from hustings.streaming.changelogs import last_published
 from hustings.streaming.replay import replay
 from hustings.streaming.service import Service, State
 from hustings.streaming.state import first_arrivals, first_seen
+from hustings.streaming.totals import RunningTotals
 
 FIRST_VOTE_TOPIC = "first_votes_per_candidate"
 
@@ -29,25 +29,11 @@ def _choices(vote_messages: DataFrame, *fields: str) -> DataFrame:
 
 def start_first_vote_tally(service: Service, store: ElectionStore, vote_messages: DataFrame) -> None:
     """Publish totals in which each voter counts once, however often their vote is sent or changed."""
-    totals = store.table("first_vote_totals", struct(_TOTALS, changed=BOOLEAN))
+    folder = service.state_folder("first_vote_tally")
+    totals = RunningTotals(store.spark, folder, _TOTALS, ["candidate_id"], store.topic(FIRST_VOTE_TOPIC))
 
     def add(votes: DataFrame, label: str) -> None:
-        before = totals.read().withColumn("changed", F.lit(False))
-        gains = votes.select(
-            "candidate_id", F.lit(1).alias("voters"), F.col("vote").alias("total_votes"), F.lit(True).alias("changed")
-        )
-        after = (
-            before.unionByName(gains)
-            .groupBy("candidate_id")
-            .agg(
-                F.sum("voters").alias("voters"),
-                sum_or_zero("total_votes").alias("total_votes"),
-                F.bool_or("changed").alias("changed"),
-            )
-        )
-        totals.replace(after, label)
-        changed = totals.written(label).where("changed")
-        store.topic(FIRST_VOTE_TOPIC).publish(encode_messages(changed, "candidate_id", _TOTALS.names), label)
+        totals.add(votes.select("candidate_id", F.lit(1), F.zeroifnull("vote")).toDF(*_TOTALS.names), label)
 
     first_votes = first_arrivals(_choices(vote_messages, "vote"), "voter_id")
     service.each_batch("first_vote_tally", first_votes, add, "update", State.LARGE)

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from hustings.functions.times import leading_date
 from hustings.operators.integrity import accepted, check_filled, check_lengths, keep_if_refused, rejected
 from hustings.operators.messages import decode_messages, encode_messages
-from hustings.operators.profiles import flatten_voters, judge_applications
+from hustings.operators.profiles import claim_ids, flatten_voters, settle_applications
 from hustings.operators.ranking import last_per_key
 from hustings.schemas import MESSAGES, RESPONSES, TEXT, VOTER_MESSAGE, VOTERS, struct
-from hustings.sources.scratch import cached
+from hustings.sources.scratch import counted
 from hustings.sources.store import VOTER_TOPIC, ElectionStore
 from hustings.streaming.replay import catch_up, replay
 from hustings.streaming.service import Service
@@ -22,17 +22,18 @@ def start_registration(service: Service, store: ElectionStore, responses: DataFr
     that stopped between the two writes finds them on the roll and only publishes.
     """
     store.create_tables()
-    quarantine = store.quarantine("registration", struct(RESPONSES, voter_id=TEXT))
+    quarantine, topic = store.quarantine("registration", struct(RESPONSES, voter_id=TEXT)), store.topic(VOTER_TOPIC)
 
-    def register(applications: DataFrame, label: str) -> None:
+    def register(arrived: DataFrame, label: str) -> None:
         if not store.roll.has(label):
-            with cached(judge_applications(applications, store.roll.read())) as judged:
-                quarantine.append(rejected(judged), label)
-                store.roll.append(accepted(judged).select(VOTERS.names), label)
-        messages = encode_messages(store.roll.written(label), "voter_id", VOTERS.names)
-        store.topic(VOTER_TOPIC).publish(messages, label)
+            with counted(flatten_voters(arrived)) as batch, counted(claim_ids(batch, store.roll.matching(batch))) as claims:
+                judged = settle_applications(batch, claims)
+                quarantine.append(rejected(judged).select(quarantine.schema.names).distinct(), label)
+                store.roll.append(accepted(judged).select(VOTERS.names).distinct(), label)
+        topic.publish(encode_messages(store.roll.written(label), "voter_id", VOTERS.names), label)
+        store.roll.fold()
 
-    service.each_batch("registration", keep_if_refused(flatten_voters(responses), "body"), register)
+    service.each_range("registration", responses, register)
 
 
 def start_roll_sync(service: Service, store: ElectionStore, voter_messages: DataFrame) -> None:
@@ -41,14 +42,16 @@ def start_roll_sync(service: Service, store: ElectionStore, voter_messages: Data
     A batch writes only its own voters, never the roll as a whole. Since the highest ``seq`` wins, the order of the
     batches does not matter. Unusable messages go to the quarantine ``roll_sync``.
     """
-    voters = decode_messages(voter_messages, VOTER_MESSAGE, *VOTERS.names)
-    voters = voters.withColumn("date_of_birth", leading_date(F.col("date_of_birth")))
+    quarantine = store.quarantine("roll_sync", MESSAGES)
 
-    def merge(batch: DataFrame, label: str) -> None:
-        store.quarantine("roll_sync", MESSAGES).append(rejected(batch), label)
-        store.roll.upsert(last_per_key(accepted(batch).select(*VOTERS.names, "seq"), ["voter_id"]), label)
+    def merge(arrived: DataFrame, label: str) -> None:
+        voters = decode_messages(arrived, VOTER_MESSAGE, *VOTERS.names)
+        voters = voters.withColumn("date_of_birth", leading_date(F.col("date_of_birth")))
+        with counted(keep_if_refused(check_lengths(check_filled(voters, "voter_id")), "payload")) as batch:
+            quarantine.append(rejected(batch), label)
+            store.roll.upsert(last_per_key(accepted(batch).select(*VOTERS.names, "seq"), ["voter_id"]), label)
 
-    service.each_batch("roll_sync", keep_if_refused(check_lengths(check_filled(voters, "voter_id")), "payload"), merge)
+    service.each_range("roll_sync", voter_messages, merge)
 
 
 def register_voters(spark: SparkSession, data_dir: str) -> DataFrame:

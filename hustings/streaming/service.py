@@ -1,7 +1,10 @@
 """Running the streaming queries of a job together."""
 
 import math
+import time
 from collections.abc import Callable, Sequence
+from contextlib import closing
+from datetime import UTC, datetime
 from enum import Enum, auto
 from typing import Self
 
@@ -9,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hustings.session import session_settings, shuffle_partitions
+from hustings.sources.folders import Folder
 from hustings.sources.scratch import cached
 from hustings.sources.store import ElectionStore
+from hustings.streaming.ranges import batch_rows, seq_ranges
 
 BatchHandler = Callable[[DataFrame, str], None]
 # A job takes a service to start its queries in, the store, and its input streams.
@@ -20,6 +25,7 @@ _POLL_SECONDS = 0.25
 _MIN_STATE_PARTITIONS = 8
 # A few changes of state are gathered into fewer tasks, or they would leave a tiny file for each state partition.
 _MIN_ROWS_PER_TASK = 10_000
+_REPORT_IDLE_TRIGGERS = {"spark.sql.streaming.noDataProgressEventInterval": "0ms"}
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,6 +62,7 @@ class Service:
         self._spark = spark
         self._checkpoint = checkpoint
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        self._earlier: list[StreamingQuery] = []
         self.queries: list[StreamingQuery] = []
 
     def __enter__(self) -> Self:
@@ -71,14 +78,21 @@ class Service:
     def next_stage(self) -> None:
         """Call this before starting queries that read what the earlier ones write.
 
-        Queries that stop at the end of their input must wait for it to be complete. Others just run alongside.
+        Queries that stop at the end of their input must wait for it to be complete. Others run alongside, and those
+        started by ``each_range`` let the earlier ones catch up before every batch.
         """
         if "availableNow" in self._trigger:
             self._wait()
+        else:
+            self._earlier = list(self.queries)
+
+    def state_folder(self, name: str) -> str:
+        """Where the query ``name`` may keep tables that are only right together with its checkpoint."""
+        return f"{self._checkpoint}/{name}/tables"
 
     def stop(self) -> None:
         """Stop every query that is still running."""
-        for query in self.queries:
+        for query in reversed(self.queries):
             query.stop()
 
     def each_batch(
@@ -94,22 +108,45 @@ class Service:
             return rows if state is State.NONE else rows.coalesce(partitions)
 
         def run(batch: DataFrame, batch_id: int) -> None:
-            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             # This moves no row, but drops the sort order of an aggregation, which Spark 4.1 can fail to cache.
             with cached(gathered(batch, shuffle_partitions(batch.sparkSession))) as rows:
                 # Counting also commits the state of a replayed batch, whose writes may all be skipped.
                 if count := rows.count():
-                    handle(gathered(rows, math.ceil(count / _MIN_ROWS_PER_TASK)), f"{query_id}-{batch_id}")
+                    handle(gathered(rows, math.ceil(count / _MIN_ROWS_PER_TASK)), _label(batch, batch_id))
 
         settings = self._state_settings(state)
         # Only closed windows are emitted without new input, and only in append mode.
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(mode == "append")
         self._start(name, stream.writeStream.outputMode(mode).foreachBatch(run), settings)
 
+    def each_backlog(self, name: str, stream: DataFrame, handle: BatchHandler) -> None:
+        """As ``each_batch`` for a stream without state and a handler that reads its rows once, so none are cached."""
+        writer = stream.writeStream.foreachBatch(lambda batch, batch_id: handle(batch, _label(batch, batch_id)))
+        self._start(name, writer, {})
+
+    def each_range(self, name: str, stream: DataFrame, handle: BatchHandler) -> None:
+        """As ``each_backlog``, with all that has landed handed over in bounded ranges of ascending ``seq``."""
+        earlier, rows = list(self._earlier), self._pinned_batch_rows(name)
+
+        def run(backlog: DataFrame, label: str) -> None:
+            _await_fresh_batches(earlier)
+            with closing(seq_ranges(backlog, rows)) as ranges:
+                for number, batch in enumerate(ranges):
+                    handle(batch, f"{label}-{number}")
+
+        self.each_backlog(name, stream, run)
+
     def to_folders(self, name: str, stream: DataFrame, path: str, partition_by: Sequence[str]) -> None:
         """Append a stream to partitioned Parquet with Spark's file sink, which is exactly-once by itself."""
         self._start(name, stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", path), {})
 
+    def _pinned_batch_rows(self, name: str) -> int:
+        """The size of a range when the query first started. An interrupted backlog must be cut in the same places."""
+        folder = Folder(self._spark, self.state_folder(name))
+        if not folder.names("batch-rows=*"):
+            folder.write_file(f"batch-rows={batch_rows(self._spark)}", b"")
+        return int(folder.names("batch-rows=*")[0].partition("=")[2])
+
     def _wait(self) -> None:
         running = self.queries
         while running:
@@ -125,10 +162,24 @@ class Service:
     def _start(self, name: str, writer: DataStreamWriter, settings: dict[str, str]) -> None:
         writer = writer.option("checkpointLocation", f"{self._checkpoint}/{name}").trigger(**self._trigger)
         # A query copies the session's settings as it starts.
-        with session_settings(self._spark, settings):
+        with session_settings(self._spark, settings | _REPORT_IDLE_TRIGGERS):
             self.queries.append(writer.start())
 
 
+def _label(batch: DataFrame, batch_id: int) -> str:
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
+def _await_fresh_batches(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until each query has finished a trigger that began after this call, and so has all that landed before it."""
+    now = datetime.now(UTC)
+    for query in queries:
+        while not ((progress := query.lastProgress) and datetime.fromisoformat(progress["timestamp"]) > now):
+            if not query.isActive:
+                raise RuntimeError("An earlier stage of the job stopped before it had caught up")
+            time.sleep(_POLL_SECONDS)
+
+
 def run_job(
     job: Job, store: ElectionStore, streams: Sequence[DataFrame], checkpoint: str, interval: str | None = None
 ) -> None:

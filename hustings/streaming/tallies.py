@@ -2,16 +2,30 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from hustings.operators.messages import decode_messages
 from hustings.operators.tallies import turnout_by_location, votes_per_candidate, watermark_votes
-from hustings.schemas import CANDIDATE_LABELS, TALLY_MESSAGE, TURNOUT_MESSAGE
+from hustings.schemas import (
+    BIGINT,
+    CANDIDATE_LABELS,
+    MESSAGES,
+    TALLY_MESSAGE,
+    TEXT,
+    TURNOUT_MESSAGE,
+    VOTE_MESSAGE,
+    struct,
+)
+from hustings.session import side_by_side
+from hustings.sources.scratch import counted
 from hustings.sources.store import TALLY_TOPIC, TURNOUT_TOPIC, ElectionStore
 from hustings.streaming.changelogs import last_published, write_changelog
 from hustings.streaming.decoding import DecodedVotes
 from hustings.streaming.replay import catch_up, replay
 from hustings.streaming.service import Service, State
+from hustings.streaming.totals import RunningTotals
 
 
 def tally_input(store: ElectionStore, with_voter: bool = False) -> DecodedVotes:
@@ -20,15 +34,7 @@ def tally_input(store: ElectionStore, with_voter: bool = False) -> DecodedVotes:
     return DecodedVotes(store, "tally_input", [*fields, "voter_id"] if with_voter else fields)
 
 
-def start_tallies(
-    service: Service,
-    store: ElectionStore,
-    vote_messages: DataFrame,
-    *,
-    by_candidate: bool = True,
-    by_state: bool = True,
-    drop_copies: bool = False,
-) -> None:
+def start_tallies(service: Service, store: ElectionStore, vote_messages: DataFrame, *, drop_copies: bool = False) -> None:
     """Keep the totals per candidate and per state, each with its own checkpoint and changelog.
 
     Parsing JSON is most of the work, so one query does it for both tallies and sets the unreadable messages aside.
@@ -44,10 +50,43 @@ def start_tallies(
     def start(name: str, totals: DataFrame, topic: str, key: str) -> None:
         write_changelog(service, name, totals, store.topic(topic), key, State.LARGE if drop_copies else State.SMALL)
 
-    if by_candidate:
-        start("votes_per_candidate", votes_per_candidate(events), TALLY_TOPIC, "candidate_id")
-    if by_state:
-        start("turnout_by_location", turnout_by_location(events), TURNOUT_TOPIC, "state")
+    start("votes_per_candidate", votes_per_candidate(events), TALLY_TOPIC, "candidate_id")
+    start("turnout_by_location", turnout_by_location(events), TURNOUT_TOPIC, "state")
+
+
+def start_candidate_tally(service: Service, store: ElectionStore, vote_messages: DataFrame) -> None:
+    """Keep only the totals per candidate. Unreadable messages go to the quarantine ``candidate_tally``."""
+    votes = decode_messages(vote_messages, VOTE_MESSAGE, *CANDIDATE_LABELS.names, "vote")
+    _start_single_tally(service, store, "candidate_tally", votes, CANDIDATE_LABELS, F.sum("vote"), TALLY_TOPIC)
+
+
+def start_turnout_tally(service: Service, store: ElectionStore, vote_messages: DataFrame) -> None:
+    """Keep only the totals per state. Unreadable messages go to the quarantine ``turnout_tally``."""
+    votes = decode_messages(vote_messages, VOTE_MESSAGE, "address_state").withColumnRenamed("address_state", "state")
+    _start_single_tally(service, store, "turnout_tally", votes, struct(state=TEXT), F.count("*"), TURNOUT_TOPIC)
+
+
+def _start_single_tally(
+    service: Service, store: ElectionStore, name: str, votes: DataFrame, keys: StructType, total: Column, topic: str
+) -> None:
+    """With one reader there is no point in storing the parsed votes, so they are added up as they are parsed.
+
+    Each unreadable message passes through that aggregation as a group of its own, which saves parsing twice.
+    """
+    quarantine, schema = store.quarantine(name, MESSAGES), struct(keys, total_votes=BIGINT)
+    totals = RunningTotals(store.spark, service.state_folder(name), schema, keys.names, store.topic(topic))
+    unreadable = F.when(F.col("reason").isNotNull(), F.struct(quarantine.schema.names)).alias("unreadable")
+
+    def add(batch: DataFrame, label: str) -> None:
+        with counted(batch.groupBy(*keys.names, "unreadable").agg(total.alias("total_votes"))) as groups:
+            gains, refused = groups.where(F.isnull("unreadable")), groups.where(F.isnotnull("unreadable"))
+            side_by_side(
+                store.spark,
+                partial(totals.add, gains.drop("unreadable"), label),
+                partial(quarantine.append, refused.select("unreadable.*"), label),
+            )
+
+    service.each_backlog(name, votes.select("*", unreadable).drop(*quarantine.schema.names), add)
 
 
 def read_candidate_totals(store: ElectionStore) -> DataFrame:
@@ -62,14 +101,12 @@ def read_state_totals(store: ElectionStore) -> DataFrame:
 
 def live_votes_per_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's total once the live tally has worked off the vote topic."""
-    tally = partial(start_tallies, by_state=False)
-    return read_candidate_totals(catch_up(spark, data_dir, tally, "vote_messages"))
+    return read_candidate_totals(catch_up(spark, data_dir, start_candidate_tally, "vote_messages"))
 
 
 def live_turnout_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's number of votes once the live tally has worked off the vote topic."""
-    tally = partial(start_tallies, by_candidate=False)
-    return read_state_totals(catch_up(spark, data_dir, tally, "vote_messages"))
+    return read_state_totals(catch_up(spark, data_dir, start_turnout_tally, "vote_messages"))
 
 
 def live_tallies_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:

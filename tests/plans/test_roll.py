@@ -19,6 +19,7 @@ from hustings.schemas import (
     VOTERS,
     VOTES,
 )
+from hustings.sources.change_log import late_changes
 from hustings.sources.datasets import scan_table
 from hustings.sources.store import ElectionStore
 from tests.builders import candidate, change, frame, read_rows, response, vote, voter
@@ -82,6 +83,16 @@ def test_a_run_that_fails_before_the_snapshot_is_finished_first_and_refuses_noth
     assert tuples(store.quarantine("roll_changes", ROLL_CHANGES).read(), "seq", "reason") == [(2, "absent")]
 
 
+@pytest.mark.parametrize(("job", "name"), [(maintain_roll, "changes"), (void_votes, "voided")])
+def test_a_change_that_lands_behind_an_applied_one_is_reported_once_and_whole(spark, store, job, name):
+    store.roll.append(frame(spark, VOTERS, [voter("v1"), voter("v2")]), "roll")
+    applied, late = change(9, "delete", "v1"), change(3, "delete", "v2", email="kept")
+    for log in ([applied], [applied, late], [applied, late]):
+        job(store, frame(spark, ROLL_CHANGES, log))
+    assert ("v2",) in tuples(store.roll.read(), "voter_id")
+    assert tuples(late_changes(store, name).read()) == [(*tuples(frame(spark, ROLL_CHANGES, [late]))[0], "out_of_order")]
+
+
 def test_requests_by_name_are_not_applied_twice(spark, store):
     store.roll.append(frame(spark, VOTERS, [voter(id_, voter_name="Ann", email=id_) for id_ in "cabd"]), "roll")
     requests = [change(seq, "delete", None, voter_name="Ann") for seq in (1, 2)]
@@ -114,12 +125,16 @@ def test_the_roster_is_topped_up_to_three_in_order_of_arrival(spark, store, pres
 def test_each_state_reads_exactly_its_own_voters_from_its_own_folder(spark, store, tmp_path):
     states = ["Kent", "kent", "Kent ", "../Fife/Isles", "É", "È", "\U0001f5f3" * 255, "no_state", "007", "", None]
     store.roll.append(frame(spark, VOTERS, [voter(repr(state), address_state=state) for state in states]), "roll")
+    export = tmp_path / "store" / "state_rolls"
     export_states(store)
+    folders = sorted(export.rglob("state_folder=*"))
     export_states(store)
 
     for state in states:
         assert tuples(read_state_roll(store, state), "voter_id", "address_state") == [(repr(state), state)]
-    assert len({folder.name.lower() for folder in tmp_path.rglob("state_folder=*")}) == len(states)
+    assert sorted(export.rglob("state_folder=*")) == folders
+    assert len({folder.name.lower() for folder in folders}) == len(folders) == len(states)
+    assert tuples(spark.read.parquet(str(export)), *VOTERS.names) == tuples(store.roll.read(), *VOTERS.names)
     (partition_filter,) = re.findall("PartitionFilters: .*", physical_plan(read_state_roll(store, "Kent")))
     assert "= Kent-" in partition_filter
 

@@ -49,7 +49,8 @@ def test_a_rebuild_accounts_for_every_message(spark, store):
     assert tuples(store.ledger.read(), "seq", "candidate_id", "vote") == [(2, "c0", 1)]
     refused = dict(tuples(store.quarantine("rebuild", struct(seq=BIGINT)).read()))
     assert refused == {0: "missing_id", 1: "too_long", 3: "second_vote", 4: "empty", 5: "not_json_object"}
-    assert tuples(store.quarantine("rebuild", MESSAGES).read().where("seq = 5"), "payload") == [(b"17",)]
+    kept = tuples(store.quarantine("rebuild", MESSAGES).read(), "seq", "payload")
+    assert kept == [(seq, message(seq, contents[seq])["payload"]) for seq in refused]
 
 
 def test_the_quarantine_keeps_bytes_intact_and_judges_by_each_topics_own_keys(spark, store):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hustings.schemas import BIGINT, TEXT, struct
 from hustings.sources.datasets import scan_tables
 from hustings.sources.folders import Folder, TemporaryFolder
-from hustings.sources.scratch import materialize, scratch_folder
+from hustings.sources.scratch import Passes, materialize, scratch_folder
 from hustings.sources.tables import ConcurrentWrite, Table
 from tests.builders import frame
 from tests.comparison import tuples
@@ -60,13 +60,31 @@ def test_the_highest_version_wins_in_any_order_and_across_compaction(table, rows
     assert tuples(table.read()) == [("a", "newest", 9), ("b", "added", 3), (None, "same version, later", 1)]
 
 
+def test_folding_keeps_every_row_and_label_while_readers_open_few_parts(spark, table, rows):
+    for number in range(18):
+        table.append(rows((f"k{number}", "added")), f"batch-{number}")
+        table.fold()
+    reopened = Table(spark, table.path, SCHEMA, table.opening, keys=["key"])
+    assert len({Path(file).parent for file in reopened.read().inputFiles()}) == 4
+    assert tuples(reopened.read(), "key") == sorted([("a",), *((f"k{number}",) for number in range(18))])
+    assert len(tuples(reopened.written())) == 18 and tuples(reopened.written("batch-3"), "key") == [("k3",)]
+    assert ("k3",) in tuples(reopened.matching(rows(("k3",))), "key")
+
+
+def test_each_pass_frees_the_one_before(spark):
+    passes = Passes()
+    first = passes.materialize(spark.range(3))
+    second = passes.materialize(first.select((F.col("id") + 1).alias("id")))
+    assert tuples(second) == [(1,), (2,), (3,)] and not Folder(spark, first.inputFiles()[0]).exists()
+
+
 def test_a_snapshot_does_not_bury_a_write_that_overtook_it(table, rows, monkeypatch):
     def write_and_be_overtaken(writer, *arguments, **options):
         monkeypatch.undo()
-        writer.parquet(*arguments, **options)
+        writer.saveAsTable(*arguments, **options)
         table.append(rows(("b", "overtaking")), "other job")
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_be_overtaken)
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", write_and_be_overtaken)
     with pytest.raises(ConcurrentWrite):
         table.compact()
     assert tuples(table.read(), "value") == [("opening",), ("overtaking",)]

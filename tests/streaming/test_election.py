@@ -15,7 +15,13 @@ from hustings.streaming.casting import start_ballot_recording, start_voter_casti
 from hustings.streaming.election import standings, start_election
 from hustings.streaming.registration import start_registration, start_roll_sync
 from hustings.streaming.service import Service
-from hustings.streaming.tallies import read_candidate_totals, read_state_totals, start_tallies, tally_input
+from hustings.streaming.tallies import (
+    read_candidate_totals,
+    read_state_totals,
+    start_candidate_tally,
+    start_tallies,
+    tally_input,
+)
 from tests.builders import at, ballot, candidate, frame, message, response, vote, voter
 from tests.comparison import tuples
 
@@ -64,6 +70,7 @@ def test_registration_adds_nobody_twice_even_if_its_checkpoint_is_lost(store, in
     run(start_registration, responses)
     refused = store.quarantine("registration", RESPONSES).read()
     assert tuples(refused, "seq", "reason") == [(2, "duplicate"), (3, "failed_call")]
+    assert tuples(refused.where("seq = 2"), "body") == [(response(2, "v1", nat="XB")["body"],)]
 
     responses.land(response(4, "v2"))
     run(start_registration, responses, checkpoint="new")
@@ -107,7 +114,7 @@ def test_a_vote_recorded_before_a_crash_is_published_as_recorded(spark, store, i
     assert tuples(store.ledger.read(), "voter_id", "candidate_id") == recorded
     assert sorted((key, content["candidate_id"]) for key, content in published(store, VOTE_TOPIC)) == recorded
     refused = tuples(store.quarantine("casting", MESSAGES).read(), "seq", "reason", "payload")
-    assert refused == [(30, "not_json_object", b"{"), (31, "second_vote", None)]
+    assert refused == [(30, "not_json_object", b"{"), (31, "second_vote", b'{"voter_id": "v0"}')]
 
 
 def test_a_voter_can_vote_as_soon_as_registered_while_the_service_keeps_running(spark, store, inbox, tmp_path):
@@ -136,6 +143,17 @@ def test_the_failure_of_the_second_tally_ends_a_service_that_would_run_for_good(
     assert spark.streams.active == []
 
 
+def test_a_single_tally_resumes_publishes_only_changes_and_keeps_what_it_cannot_read(store, inbox, run):
+    votes = inbox(MESSAGES)
+    blank, late = vote("v2", "c1", vote=None), vote("v3", "c0", voting_time=at(hours=-5))
+    for batch in [[message(1, vote("v1", "c0")), message(2, blank), message(3, b"{")], [message(4, late)]]:
+        votes.land(*batch)
+        run(start_candidate_tally, votes)
+    changelog = [(key, content["total_votes"]) for key, content in published(store, TALLY_TOPIC)]
+    assert sorted(changelog[:2]) + changelog[2:] == [("c0", 1), ("c1", None), ("c0", 2)]
+    assert tuples(store.quarantine("candidate_tally", MESSAGES).read(), "seq", "payload") == [(3, b"{")]
+
+
 def test_copies_are_dropped_on_request_but_late_votes_never(store, inbox, run):
     votes = inbox(MESSAGES)
     first, late = vote("v1", "c0", voting_time=at(hours=9)), vote("v2", "c0", voting_time=at(hours=1))

@@ -9,7 +9,9 @@ from hustings.queries import all_queries
 from hustings.session import session_settings
 from hustings.sources.tables import Table
 from hustings.streaming import election, replay
+from hustings.streaming.ranges import BATCH_ROWS_SETTING
 from hustings.streaming.service import run_job
+from tests.builders import read_rows
 from tests.comparison import assert_matches_sql
 
 JOBS = [
@@ -17,6 +19,7 @@ JOBS = [
     "upsert_voters_from_topic",
     "cast_votes_from_voter_topic",
     "record_and_publish_ballots",
+    "live_votes_per_candidate",
     "live_tallies_with_restart",
     "election_end_to_end",
     "stream_tally_once_per_voter",
@@ -34,9 +37,9 @@ def crashes(monkeypatch):
     """Makes each job fail right after every write that it completes, and restarts it until it gets through."""
     count, write = Counter(), Table._write
 
-    def write_and_crash(table, rows, mode, label):
+    def write_and_crash(table, rows, mode, label, **layout):
         repeated = table.has(label)
-        write(table, rows, mode, label)
+        write(table, rows, mode, label, **layout)
         if not repeated:
             raise RuntimeError("power cut")
 
@@ -61,8 +64,15 @@ def test_a_crash_after_each_write_changes_nothing(spark, unruly_dir, crashes, na
     assert crashes["restarts"] > 0
 
 
+def test_a_backlog_in_several_ranges_survives_a_crash_after_each_write(spark, unruly_dir, crashes):
+    name, ballots = "record_and_publish_ballots", len(read_rows(unruly_dir, "ballots"))
+    with session_settings(spark, {BATCH_ROWS_SETTING: str(ballots // 2)}):
+        assert_matches_sql(all_queries()[name](spark, unruly_dir), unruly_dir, name)
+    assert crashes["restarts"] >= 6
+
+
 @pytest.mark.parametrize("instalments", ["1", "5"])
-@pytest.mark.parametrize("name", ["record_and_publish_ballots", "stream_conflicting_vote_alerts"])
-def test_batch_boundaries_change_nothing(spark, unruly_dir, name, instalments):
+def test_batch_boundaries_change_no_alert(spark, unruly_dir, instalments):
+    name = "stream_conflicting_vote_alerts"
     with session_settings(spark, {replay.INSTALMENTS_SETTING: instalments}):
         assert_matches_sql(all_queries()[name](spark, unruly_dir), unruly_dir, name)
