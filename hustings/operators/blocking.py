@@ -1,50 +1,67 @@
-"""Choosing the pairs of records that are worth comparing."""
+"""Choosing the pairs of records that are worth comparing, by rules that are the same for blocks of every size."""
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.operators.joins import salted_join
+from hustings.operators.similarity import close_texts
+from hustings.session import shuffle_partitions
 from hustings.sources.scratch import materialize
 
-MAX_BLOCK_SIZE = 32
+_TILE_RECORDS = 128
 
 
-def block_pairs(
-    records: DataFrame, keys: Sequence[Sequence[str]], refinements: Sequence[str], max_size: int = MAX_BLOCK_SIZE
-) -> DataFrame:
-    """The ids ``a`` < ``b`` of the records that agree on all columns of one of ``keys``.
+class Rule(NamedTuple):
+    """Two records meet if they agree on all ``equal`` fields and are at most two edits apart on ``close``."""
 
-    A value that more than ``max_size`` records share, like a placeholder, is by itself no sign that any two belong
-    together. Its block is not dropped but split by one more of ``refinements`` at a time, until its parts are small.
-    The records must differ in some refinement, so that this ends. The pairs are thus linear in the records.
+    equal: Sequence[str]
+    close: str
+
+
+def block_pairs(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The ids ``a`` < ``b`` of all records that meet by one of ``rules``. Null agrees with nothing."""
+
+    def entry(number: int, rule: Rule) -> Column:
+        filled = reduce(and_, (F.col(name).isNotNull() for name in (*rule.equal, rule.close)))
+        block = F.xxhash64(F.lit(number), *rule.equal)
+        return F.when(filled, F.struct(block.alias("block"), F.col(rule.close).alias("text")))
+
+    entries = records.select("id", F.inline(F.array(*(entry(number, rule) for number, rule in enumerate(rules)))))
+    pairs = close_records(materialize(entries.dropna()), ["block"], "text", "id")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def close_records(rows: DataFrame, block: Sequence[str], text: str, record: str) -> DataFrame:
+    """Every two rows of a block whose texts are at most two edits apart, as ``a``, ``b`` and ``distance``.
+
+    ``a`` and ``b`` are values of the unique column ``record``. Texts are matched once per spelling, and only then
+    replaced by their bearers. That work is the product of two numbers of bearers, so it is cut into tiles by their
+    exact counts, however small a share of the input they are.
     """
-    blocks = [
-        F.when(reduce(and_, (F.col(name).isNotNull() for name in key)), F.xxhash64(F.lit(number), *key))
-        for number, key in enumerate(keys)
-    ]
-    digests = F.array(*map(F.xxhash64, refinements)).alias("digests")
-    pending = records.select("id", digests, F.explode(F.array(*blocks)).alias("block")).dropna(subset=["block"])
-    settled = []
-    for step in range(len(refinements)):
-        crowded = materialize(pending.groupBy("block").count().where(F.col("count") > max_size))
-        if crowded.isEmpty():
-            break
-        sized = salted_join(pending, crowded, ["block"], "left", spread_by="id")
-        settled.append(sized.where(F.col("count").isNull()).select("id", "block"))
-        finer = F.xxhash64("block", F.col("digests")[step]).alias("block")
-        pending = materialize(sized.where(F.col("count").isNotNull()).select("id", "digests", finer))
-
-    members = F.col("members")
-    return (
-        reduce(DataFrame.union, settled, pending.select("id", "block"))
-        .groupBy("block")
-        .agg(F.sort_array(F.collect_list("id")).alias("members"))
-        .where(F.array_size(members) > 1)
-        .select(members, F.posexplode(members).alias("position", "a"))
-        .select("a", F.explode(F.slice(members, F.col("position") + 2, F.array_size(members))).alias("b"))
-        .distinct()
-    )
+    spelling = [*block, text]
+    counts = materialize(rows.groupBy(spelling).agg(F.count("*").alias("bearers")))
+    blocks = counts.groupBy(*block).agg(F.count("*").alias("block_size"))
+    sized = salted_join(counts, blocks, block, spread_by=text).withColumn("tiles", F.ceil(F.col("bearers") / _TILE_RECORDS))
+    spellings = materialize(sized.where((F.col("block_size") > 1) | (F.col("bearers") > 1)))
+    shared = spellings.where(F.col("bearers") > 1).select(*block, text, text, F.lit(0))
+    pairs = close_texts(spellings.where(F.col("block_size") > 1), block, text, "block_size").union(shared)
+
+    tiled = salted_join(rows, spellings, spelling, spread_by=record)
+    tiles = tiled.groupBy(*spelling, F.pmod(F.xxhash64(record), "tiles")).agg(F.collect_list(record))
+    tiles = materialize(tiles.toDF(*spelling, "tile", "records"))
+    for side in "ab":
+        named = spellings.select(*block, F.col(text).alias(f"text_{side}"), "tiles")
+        every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+        pairs = pairs.join(named, [*block, f"text_{side}"]).withColumn(f"tile_{side}", every_tile).drop("tiles")
+    for side in "ab":
+        keys = [*block, f"text_{side}", f"tile_{side}"]
+        pairs = pairs.join(tiles.toDF(*keys, side), keys)
+    # A set number of partitions, since Spark would merge these few rows without knowing how many they become.
+    dealt = pairs.repartition(shuffle_partitions(rows.sparkSession), *block, "text_a", "text_b", "tile_a", "tile_b")
+    expanded = dealt.withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
+    return expanded.where((F.col("distance") > 0) | (F.col("a") < F.col("b"))).select("a", "b", "distance")

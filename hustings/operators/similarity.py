@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hustings.operators.joins import tiled_join
+
 MAX_EDITS = 2
 
 # How much the two touched pieces can each have grown, in the longer text of a pair.
@@ -40,8 +42,8 @@ def close_texts(texts: DataFrame, block: Sequence[str], text: str, block_size: s
         *block, "text", _remainder(growth[0], growth[1])
     )
     # Spark's size estimate ignores the generators above, so it might otherwise broadcast a side.
-    met = seeking.join(filed.hint("merge"), ["remainder", *block]).where(F.col("text") != F.col("other"))
-    pairs = met.select(
+    met = tiled_join(seeking, filed.hint("merge"), ["remainder", *block], "text", "other")
+    pairs = met.where(F.col("text") != F.col("other")).select(
         *block,
         F.least("text", "other").alias("text_a"),
         F.greatest("text", "other").alias("text_b"),

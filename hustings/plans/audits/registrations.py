@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from hustings.functions.text import fold_name, fold_text, phone_digits
 from hustings.operators.ballots import flag_voted
+from hustings.operators.blocking import close_records
 from hustings.operators.components import connected_components
 from hustings.operators.joins import salted_join
-from hustings.operators.similarity import close_texts
 from hustings.sources.datasets import scan_tables
 from hustings.sources.scratch import materialize
 
@@ -15,32 +15,18 @@ CROWDED_FROM = 10
 
 
 def duplicate_pairs(voters: DataFrame, votes: DataFrame) -> DataFrame:
-    """Every two voters with the same birth date and postcode whose names are at most two edits apart.
-
-    Names are matched once per spelling, and only then replaced by the voters who bear them.
-    """
+    """Every two voters with the same birth date and postcode whose names are at most two edits apart."""
     block = ["date_of_birth", "address_postcode"]
     people = voters.select("voter_id", *block, fold_name("voter_name").alias("name"))
     people = people.dropna().where(F.col("address_postcode") != "")
-    blocks = people.groupBy(block).agg(F.count("*").alias("block_size")).where(F.col("block_size") > 1)
-    suspects = salted_join(people, blocks, block, spread_by="voter_id", sample_from=voters)
-    suspects = materialize(flag_voted(suspects, votes))
-
-    names = suspects.groupBy(*block, "name", "block_size").count()
-    shared = names.where(F.col("count") > 1).select(*block, "name", "name", F.lit(0))
-    name_pairs = materialize(close_texts(names, block, "name", "block_size").union(shared))
-
-    def bearers(side: str) -> DataFrame:
-        renamed = {"name": f"text_{side}", "voter_id": f"id_{side}", "voted": f"voted_{side}"}
-        return suspects.drop("block_size").withColumnsRenamed(renamed)
-
-    half_pairs = salted_join(bearers("a"), name_pairs, [*block, "text_a"], spread_by="id_a")
-    pairs = salted_join(half_pairs, bearers("b"), [*block, "text_b"], spread_by="id_a")
-    return pairs.where((F.col("distance") > 0) | (F.col("id_a") < F.col("id_b"))).select(
-        F.least("id_a", "id_b").alias("voter_id_a"),
-        F.greatest("id_a", "id_b").alias("voter_id_b"),
+    blocks = people.groupBy(block).count().where(F.col("count") > 1)
+    suspects = flag_voted(salted_join(people, blocks, block, spread_by="voter_id", sample_from=voters), votes)
+    suspects = materialize(suspects.select(*block, "name", F.struct("voter_id", "voted").alias("person")))
+    return close_records(suspects, block, "name", "person").select(
+        F.least("a.voter_id", "b.voter_id").alias("voter_id_a"),
+        F.greatest("a.voter_id", "b.voter_id").alias("voter_id_b"),
         F.col("distance").alias("name_distance"),
-        (F.col("voted_a") & F.col("voted_b")).alias("both_voted"),
+        (F.col("a.voted") & F.col("b.voted")).alias("both_voted"),
     )
 
 

@@ -1,6 +1,6 @@
 """Learning, without labels, which records describe one person.
 
-This is probabilistic record linkage after Fellegi and Sunter (1969). Records that share a blocking key are compared
+This is probabilistic record linkage after Fellegi and Sunter (1969). Records that meet by a blocking rule are compared
 field by field, and a mixture model is fitted to the counts of the agreement patterns. Besides one person and strangers
 it has a class for households, who share surname, address and contacts and would pass for duplicates.
 """
@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.functions.text import fold_name, fold_text, phone_digits
-from hustings.operators.blocking import block_pairs
+from hustings.operators.blocking import Rule, block_pairs
+from hustings.operators.components import connected_components
 from hustings.operators.integrity import accepted
 from hustings.operators.joins import salted_join
 from hustings.operators.profiles import flatten_voters
@@ -38,14 +39,13 @@ _EM_STEPS = 200
 # Up to so many edits apart, two values of a field are close.
 _SLIPS = {"given_name": 2, "surname": 2, "birth_date": 1, "address": 2, "email": 1, "phone": 1}
 
-# Any one of these makes two records worth comparing. Most leave the address out, to survive a move.
-_BLOCKING_KEYS = [
-    ["birth_date", "surname"],
-    ["birth_date", "given_name"],
-    ["given_name", "surname"],
-    ["address"],
-    ["email"],
-    ["phone"],
+# Any one of these makes two records worth comparing. Each asks for two kinds of evidence, since one alone is shared by
+# whole crowds, and most leave the address out, to survive a move.
+_RULES = [
+    *(Rule([field], close="name") for field in ("birth_date", "address", "email", "phone")),
+    *(Rule(["birth_date", field], close=field) for field in ("address", "email", "phone")),
+    Rule(["address", "phone"], close="given_name"),
+    Rule(["address", "surname"], close="email"),
 ]
 
 
@@ -55,7 +55,8 @@ def _normalise(people: DataFrame, source: str, *keep: str) -> DataFrame:
         *keep,
         "voter_id",
         F.lit(source).alias("source"),
-        F.substring_index(name, " ", 1).alias("given_name"),
+        name.alias("name"),
+        F.regexp_replace(name, " [^ ]*$", "").alias("given_name"),
         F.substring_index(name, " ", -1).alias("surname"),
         F.col("date_of_birth").cast("string").alias("birth_date"),
         F.concat(fold_name("address_street"), F.lit(", "), fold_text("address_postcode")).alias("address"),
@@ -78,7 +79,7 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
     twins = materialize(groups.where(F.col("size") > 1))
     copies = materialize(salted_join(members, twins, ["fields"], spread_by="b").where("a != b").select("a", "b"))
     originals = records.join(copies.select(F.col("b").alias("id")), "id", "left_anti")
-    return block_pairs(originals, _BLOCKING_KEYS, _FIELDS).union(copies)
+    return block_pairs(originals, _RULES).union(copies)
 
 
 def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
@@ -139,7 +140,8 @@ def fit_match_chances(patterns: np.ndarray, pairs: np.ndarray, coincidence: np.n
 def match_records(voters: DataFrame, responses: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The pairs of records whose learned chance of being one person is at least ``threshold``.
 
-    Of records that are equal throughout, each is listed with the lowest only. Following the pairs still reaches all.
+    Of records that are equal throughout, each is listed with the lowest only. ``person_id`` completes the answer: it is
+    the lowest id that the pairs lead to, so any two records with the same one are one person.
     """
     records = _records(voters, responses)
     compared = materialize(_compare(_candidate_pairs(records), records))
@@ -150,7 +152,7 @@ def match_records(voters: DataFrame, responses: DataFrame, threshold: float = 0.
     chances = fit_match_chances(patterns, counts["count"].to_numpy(), _coincidence_rates(records), records.count())
     scored = voters.sparkSession.createDataFrame(counts.append_column("match_probability", [chances]))
 
-    return compared.join(F.broadcast(scored.where(F.col("match_probability") >= threshold)), "pattern").select(
+    matches = compared.join(F.broadcast(scored.where(F.col("match_probability") >= threshold)), "pattern").select(
         F.col("lower.voter_id").alias("voter_id_a"),
         F.col("lower.source").alias("source_a"),
         F.col("higher.voter_id").alias("voter_id_b"),
@@ -158,6 +160,8 @@ def match_records(voters: DataFrame, responses: DataFrame, threshold: float = 0.
         "match_probability",
         *(F.get(F.lit(_LEVELS), F.col("pattern")[number]).alias(field) for number, field in enumerate(_FIELDS)),
     )
+    people = connected_components(matches, "voter_id_a", "voter_id_b").toDF("voter_id_b", "person_id")
+    return matches.join(people, "voter_id_b").select("person_id", *matches.columns)
 
 
 def same_person_match_model(spark: SparkSession, data_dir: str) -> DataFrame:

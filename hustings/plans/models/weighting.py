@@ -3,8 +3,6 @@
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,47 +10,26 @@ from hustings.functions.votes import ELECTION_DAY, age_on
 from hustings.operators.ballots import with_candidates
 from hustings.operators.joins import null_safe_join
 from hustings.sources.datasets import scan_tables
-from hustings.sources.scratch import materialize
+from hustings.sources.scratch import Passes, materialize
 
 RAKING_SWEEPS = 20
-MAX_COLLECTED_CELLS = 200_000
 
 
-def rake(
-    cells: DataFrame, traits: Sequence[str], sweeps: int = RAKING_SWEEPS, max_collected: int = MAX_COLLECTED_CELLS
-) -> DataFrame:
+def rake(cells: DataFrame, traits: Sequence[str], sweeps: int = RAKING_SWEEPS) -> DataFrame:
     """The ``weight`` of one respondent in each cell, by iterative proportional fitting.
 
     ``cells`` has a row for each combination of ``traits``, with the numbers ``registered`` and ``respondents``. Each
-    step scales the weights so that the categories of one trait weigh as much as they do on the roll. The cells are
-    normally a few thousand whatever the size of the roll; up to ``max_collected`` of them are fitted in memory, and
-    more than that by a Spark job per step.
+    step scales the weights so that the categories of one trait weigh as much as they do on the roll.
     """
-    head = cells.limit(max_collected + 1).toArrow()
-    if head.num_rows > max_collected:
-        return _rake_with_joins(cells, traits, sweeps)
-    weights = _rake_in_memory(head, traits, sweeps)
-    return cells.sparkSession.createDataFrame(head.select(traits).append_column("weight", [weights]))
-
-
-def _rake_in_memory(cells: pa.Table, traits: Sequence[str], sweeps: int) -> np.ndarray:
-    registered, respondents = cells["registered"].to_numpy(), cells["respondents"].to_numpy()
-    codes = [cells[trait].combine_chunks().dictionary_encode("encode").indices.to_numpy() for trait in traits]
-    weights = np.ones(cells.num_rows)
-    for category in codes * sweeps:
-        wanted, present = np.bincount(category, registered), np.bincount(category, respondents * weights)
-        weights *= np.divide(wanted, present, out=np.ones(len(wanted)), where=present > 0)[category]
-    return weights
-
-
-def _rake_with_joins(cells: DataFrame, traits: Sequence[str], sweeps: int) -> DataFrame:
-    cells = cells.withColumn("weight", F.lit(1.0))
+    passes = Passes()
+    cells = passes.materialize(cells.withColumn("weight", F.lit(1.0)))
     factor = F.try_divide(F.sum("registered"), F.sum(F.col("respondents") * F.col("weight")))
-    for trait in list(traits) * sweeps:
-        cells = materialize(cells)
-        factors = cells.groupBy(trait).agg(F.coalesce(factor, F.lit(1.0)).alias("factor"))
-        scaled = null_safe_join(cells, factors, [trait]).withColumn("weight", F.col("weight") * F.col("factor"))
-        cells = scaled.drop("factor")
+    for _ in range(0 if cells.isEmpty() else sweeps):
+        for trait in traits:
+            factors = cells.groupBy(trait).agg(F.coalesce(factor, F.lit(1.0)).alias("factor"))
+            scaled = null_safe_join(cells, factors, [trait]).withColumn("weight", F.col("weight") * F.col("factor"))
+            cells = scaled.drop("factor")
+        cells = passes.materialize(cells)
     return cells.select(*traits, "weight")
 
 

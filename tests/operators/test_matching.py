@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from hustings.operators.blocking import block_pairs
+from hustings.operators.blocking import Rule, block_pairs, close_records
 from hustings.operators.bloom import build_bloom_filter, probe_bloom_filter
 from hustings.operators.components import connected_components
 from hustings.operators.similarity import close_texts
@@ -46,15 +46,22 @@ def test_components_of_chains_stars_and_tangles(spark):
     assert tuples(found) == sorted((node, low) for node, low in lowest_reachable(links).items() if node != low)
 
 
-def test_a_crowded_block_is_split_rather_than_dropped_or_paired_in_full(spark):
-    crowd = [{"id": number, "phone": "switchboard", "name": f"name {number // 2}"} for number in range(200)]
-    family = [{"id": 200 + number, "phone": "home", "name": name} for number, name in enumerate("abc")]
-    unreachable = [{"id": 300, "name": "d"}, {"id": 301, "name": "d"}]
-    records = frame(spark, struct(id=BIGINT, phone=TEXT, name=TEXT), crowd + family + unreachable)
+def test_a_rule_finds_the_same_pairs_in_a_crowd_as_in_a_household(spark):
+    draw = random.Random(0)
+    crowd = [{"id": number, "phone": "switchboard", "name": f"{draw.getrandbits(64):x}"} for number in range(2000)]
+    planted = [(phone, name) for phone in ("switchboard", "home", None) for name in ("jonathan", "jonathon", "ann")]
+    planted = [{"id": number, "phone": phone, "name": name} for number, (phone, name) in enumerate(planted, 2000)]
+    records = frame(spark, struct(id=BIGINT, phone=TEXT, name=TEXT), crowd + planted)
+    assert tuples(block_pairs(records, [Rule(["phone"], close="name")])) == [(2000, 2001), (2003, 2004)]
+
 
-    pairs = block_pairs(records, [["phone"]], ["phone", "name", "id"], max_size=5)
-    namesakes = [(number, number + 1) for number in range(0, 200, 2)]
-    assert tuples(pairs) == namesakes + [(200, 201), (200, 202), (201, 202)]
+def test_the_pairs_of_one_large_group_are_spread_although_it_is_a_small_share_of_the_rows(spark):
+    equal = 1500
+    rows = spark.range(200_000).select("id", F.greatest("id", F.lit(equal - 1)).alias("block"), F.lit("ann").alias("name"))
+    pairs = close_records(rows, ["block"], "name", "id")
+    loads = [count for (count,) in tuples(pairs.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(loads) == pairs.where("a < b").distinct().count() == equal * (equal - 1) // 2
+    assert max(loads) < sum(loads) / 4
 
 
 def test_a_bloom_filter_knows_all_its_keys_and_few_others(spark):

@@ -104,11 +104,12 @@ def test_raking_equals_reweighting_each_respondent(spark, request, tables):
     assert tuples(rake_result_to_roll(spark, data_dir)) == expected
 
 
-def test_raking_gives_the_same_weights_when_the_cells_are_too_many_to_collect(spark):
+def test_a_sweep_of_raking_worked_by_hand(spark):
     schema = struct(a=TEXT, b=BIGINT, registered=BIGINT, respondents=BIGINT)
-    rows = [("x", 1, 9, 2), ("x", None, 5, 4), (None, 1, 7, 1), (None, None, 3, 3), ("silent", 2, 4, 0)]
+    rows = [("x", 1, 8, 2), ("x", None, 4, 4), (None, 1, 13, 1), (None, None, 3, 3), ("silent", 2, 4, 0)]
     cells = frame(spark, schema, [dict(zip(schema.names, row)) for row in rows])
-    assert_same_table(rake(cells, ["a", "b"], 2, max_collected=4).toArrow(), rake(cells, ["a", "b"], 2).toArrow())
+    weights = [weight for *_, weight in tuples(rake(cells, ["a", "b"], sweeps=1))]
+    assert weights == pytest.approx([1, 2 * 21 / 8, 2 * 7 / 20, 4 * 21 / 8, 4 * 7 / 20])
 
 
 def test_the_projection_is_closer_than_the_early_count(spark, large_dir):
@@ -168,6 +169,31 @@ def test_linkage_does_not_mistake_coincidences_for_matches(spark):
     assert tuples(matches, "voter_id_b") == sorted((person["voter_id"],) for person in again)
 
 
+def test_linkage_finds_a_typo_at_an_address_of_any_size_and_names_the_person(spark):
+    draw, people = random.Random(0), []
+    for residents in (32, 33, 5000):
+        home = {"address_street": f"{draw.getrandbits(64):x} road", "address_postcode": "1"}
+        for number in range(residents - 2):
+            name, born = f"{draw.getrandbits(40):x} {draw.getrandbits(40):x}", date.fromordinal(draw.randint(700_000, 730_000))
+            people.append(voter(f"{residents}-{number}", voter_name=name, date_of_birth=born, email=name, **home))
+        surname, year = f"{draw.getrandbits(40):x}", 1900 + residents % 31 * 11
+        for id_, given, day in (("a", "jonathan peter", 1), ("b", "jonathon peter", 2)):
+            details = {"date_of_birth": date(year, 5, day), "email": f"{surname}{day}@post.example"}
+            people.append(voter(f"{residents}{id_}", voter_name=f"{given} {surname}", **details, **home))
+    people.append(people[-1] | {"voter_id": "5000c"})
+    people.append(people[-1] | {"voter_id": "5000d", "voter_name": f"jonathon pete {surname}"})
+
+    matches = match_records(frame(spark, VOTERS, people), frame(spark, RESPONSES, []))
+    assert tuples(matches, "voter_id_a", "voter_id_b", "given_name", "person_id") == [
+        ("32a", "32b", "close", "32a"),
+        ("33a", "33b", "close", "33a"),
+        ("5000a", "5000b", "close", "5000a"),
+        ("5000a", "5000d", "close", "5000a"),
+        ("5000b", "5000c", "same", "5000a"),
+        ("5000b", "5000d", "close", "5000a"),
+    ]
+
+
 def test_linkage_finds_typos_and_moves_but_not_households(spark):
     draw = random.Random(0)
 
