@@ -46,7 +46,8 @@ def close_records(rows: DataFrame, block: Sequence[str], text: str, record: str)
     spelling = [*block, text]
     counts = materialize(rows.groupBy(spelling).agg(F.count("*").alias("bearers")))
     blocks = counts.groupBy(*block).agg(F.count("*").alias("block_size"))
-    sized = salted_join(counts, blocks, block, spread_by=text).withColumn("tiles", F.ceil(F.col("bearers") / _TILE_RECORDS))
+    sized = salted_join(counts, blocks, block, spread_by=text)
+    sized = sized.withColumn("tiles", F.ceil(F.col("bearers") / _TILE_RECORDS))
     spellings = materialize(sized.where((F.col("block_size") > 1) | (F.col("bearers") > 1)))
     shared = spellings.where(F.col("bearers") > 1).select(*block, text, text, F.lit(0))
     pairs = close_texts(spellings.where(F.col("block_size") > 1), block, text, "block_size").union(shared)

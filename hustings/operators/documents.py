@@ -45,8 +45,8 @@ def parse_documents(rows: DataFrame, text: Column, layout: StructType) -> DataFr
 
     def outcome(envelope: Column) -> Column:
         fault = F.when(~_is_one_object(envelope), _diagnose(text, as_sent))
-        first_read = _document(envelope)
-        exact = F.when(_has_respelt_text(first_read, as_sent), _with_written_fractions(text, item)).otherwise(first_read)
+        read = _document(envelope)
+        exact = F.when(_has_respelt_text(read, as_sent), _with_written_fractions(text, item)).otherwise(read)
         return F.struct(exact.alias("_document"), fault.alias("_fault"))
 
     # Through a generator, or the optimiser would copy the parse into every filter on one of its fields.

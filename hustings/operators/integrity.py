@@ -79,7 +79,11 @@ def settle_claims(
 
 
 def enforce_primary_key(
-    rows: DataFrame, existing: DataFrame, keys: Sequence[str], *, taken: str = "already_stored", repeated: str = "duplicate"
+    rows: DataFrame,
+    existing: DataFrame,
+    keys: Sequence[str],
+    taken: str = "already_stored",
+    repeated: str = "duplicate",
 ) -> DataFrame:
     """Claim and settle in one go. A row that was refused before claims nothing."""
     claims = claim_keys(rows, narrow_to(existing.select(*keys), rows, keys), keys)

@@ -37,7 +37,9 @@ def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
 def narrow_bucketed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a table bucketed by ``keys`` that match ``batch``. A batch too large to broadcast goes to them."""
     wanted = batch.select(*keys)
-    return table.join(wanted if _can_broadcast(wanted) else wanted.distinct().hint("shuffle_hash"), list(keys), "left_semi")
+    if not _can_broadcast(wanted):
+        wanted = wanted.distinct().hint("shuffle_hash")
+    return table.join(wanted, list(keys), "left_semi")
 
 
 def split_by(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -7,10 +7,18 @@ from hustings.functions.draws import uniform_index
 from hustings.functions.text import join_text
 from hustings.functions.times import leading_date
 from hustings.operators.documents import parse_documents
-from hustings.operators.integrity import check_filled, check_lengths, claim_keys, refuse, settle_claims
+from hustings.operators.integrity import (
+    check_filled,
+    check_lengths,
+    claim_keys,
+    enforce_primary_key,
+    refuse,
+    settle_claims,
+)
 from hustings.schemas import PARTIES, RESPONSE_BODY
 
 _HTTP_OK = 200
+_REFUSALS = {"taken": "already_registered", "repeated": "duplicate"}
 
 
 def read_profiles(responses: DataFrame) -> DataFrame:
@@ -76,9 +84,9 @@ def claim_ids(applications: DataFrame, voters: DataFrame) -> DataFrame:
 
 def settle_applications(applications: DataFrame, claims: DataFrame) -> DataFrame:
     """Each flattened response, refused if by the ``claims`` its id is ``already_registered`` or a ``duplicate``."""
-    return settle_claims(applications, claims, ["voter_id"], "already_registered", "duplicate")
+    return settle_claims(applications, claims, ["voter_id"], **_REFUSALS)
 
 
 def judge_applications(applications: DataFrame, voters: DataFrame) -> DataFrame:
     """Claim and settle in one go. A response that landed twice is returned once."""
-    return settle_applications(applications, claim_ids(applications, voters)).distinct()
+    return enforce_primary_key(applications, voters, ["voter_id"], **_REFUSALS).distinct()

@@ -39,7 +39,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """The results of ``actions``, whose Spark jobs are submitted at the same time. All end before any error is raised."""
+    """The results of ``actions``, whose Spark jobs run at the same time. All end before any error is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -15,7 +15,9 @@ def late_changes(store: ElectionStore, job: str) -> Table:
     return store.quarantine(f"late-{job}", ROLL_CHANGES)
 
 
-def pending_changes(store: ElectionStore, changes: DataFrame, job: str, target: Table) -> Iterator[tuple[DataFrame, str]]:
+def pending_changes(
+    store: ElectionStore, changes: DataFrame, job: str, target: Table
+) -> Iterator[tuple[DataFrame, str]]:
     """The stretches of the log that ``job`` has yet to apply to ``target``, each with the label to write under.
 
     The label names the stretch's last ``seq``, so a snapshot and its position in the log are committed together. The

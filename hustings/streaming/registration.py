@@ -26,7 +26,10 @@ def start_registration(service: Service, store: ElectionStore, responses: DataFr
 
     def register(arrived: DataFrame, label: str) -> None:
         if not store.roll.has(label):
-            with counted(flatten_voters(arrived)) as batch, counted(claim_ids(batch, store.roll.matching(batch))) as claims:
+            with (
+                counted(flatten_voters(arrived)) as batch,
+                counted(claim_ids(batch, store.roll.matching(batch))) as claims,
+            ):
                 judged = settle_applications(batch, claims)
                 quarantine.append(rejected(judged).select(quarantine.schema.names).distinct(), label)
                 store.roll.append(accepted(judged).select(VOTERS.names).distinct(), label)

@@ -34,7 +34,9 @@ def tally_input(store: ElectionStore, with_voter: bool = False) -> DecodedVotes:
     return DecodedVotes(store, "tally_input", [*fields, "voter_id"] if with_voter else fields)
 
 
-def start_tallies(service: Service, store: ElectionStore, vote_messages: DataFrame, *, drop_copies: bool = False) -> None:
+def start_tallies(
+    service: Service, store: ElectionStore, vote_messages: DataFrame, *, drop_copies: bool = False
+) -> None:
     """Keep the totals per candidate and per state, each with its own checkpoint and changelog.
 
     Parsing JSON is most of the work, so one query does it for both tallies and sets the unreadable messages aside.

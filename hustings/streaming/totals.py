@@ -13,7 +13,7 @@ from hustings.sources.topics import Topic
 
 
 class RunningTotals:
-    """Sums by ``keys`` in a snapshot at ``path``, for groups such as candidates that do not grow with the electorate."""
+    """Sums by ``keys`` in a snapshot at ``path``, for groups whose number does not grow with the electorate."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], topic: Topic):
         self._table = Table(spark, path, struct(schema, changed=BOOLEAN))

@@ -57,7 +57,7 @@ def test_a_rule_finds_the_same_pairs_in_a_crowd_as_in_a_household(spark):
 
 def test_the_pairs_of_one_large_group_are_spread_although_it_is_a_small_share_of_the_rows(spark):
     equal = 1500
-    rows = spark.range(200_000).select("id", F.greatest("id", F.lit(equal - 1)).alias("block"), F.lit("ann").alias("name"))
+    rows = spark.range(200_000).selectExpr("id", f"greatest(id, {equal - 1}) AS block", "'ann' AS name")
     pairs = close_records(rows, ["block"], "name", "id")
     loads = [count for (count,) in tuples(pairs.groupBy(F.spark_partition_id()).count(), "count")]
     assert sum(loads) == pairs.where("a < b").distinct().count() == equal * (equal - 1) // 2

@@ -52,7 +52,8 @@ def test_a_payload_cannot_pass_for_the_parsers_envelope(spark):
         *(b'{}],"%s":[{"vote":7}' % key.encode() for key in FOREIGN_ENVELOPE_KEYS),
     ]
     assert set(reasons(spark, forged)) == {"not_json_object"}
-    assert set(reasons(spark, [{"vote": 1, key: "x"} for key in ["__envelope_end__", *FOREIGN_ENVELOPE_KEYS]])) == {None}
+    valid = [{"vote": 1, key: "x"} for key in ["__envelope_end__", *FOREIGN_ENVELOPE_KEYS]]
+    assert set(reasons(spark, valid)) == {None}
 
 
 def test_a_key_repeated_inside_an_object_hides_no_other_verdict(spark):

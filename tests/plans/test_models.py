@@ -174,7 +174,8 @@ def test_linkage_finds_a_typo_at_an_address_of_any_size_and_names_the_person(spa
     for residents in (32, 33, 5000):
         home = {"address_street": f"{draw.getrandbits(64):x} road", "address_postcode": "1"}
         for number in range(residents - 2):
-            name, born = f"{draw.getrandbits(40):x} {draw.getrandbits(40):x}", date.fromordinal(draw.randint(700_000, 730_000))
+            name = f"{draw.getrandbits(40):x} {draw.getrandbits(40):x}"
+            born = date.fromordinal(draw.randint(700_000, 730_000))
             people.append(voter(f"{residents}-{number}", voter_name=name, date_of_birth=born, email=name, **home))
         surname, year = f"{draw.getrandbits(40):x}", 1900 + residents % 31 * 11
         for id_, given, day in (("a", "jonathan peter", 1), ("b", "jonathon peter", 2)):

@@ -90,7 +90,8 @@ def test_a_change_that_lands_behind_an_applied_one_is_reported_once_and_whole(sp
     for log in ([applied], [applied, late], [applied, late]):
         job(store, frame(spark, ROLL_CHANGES, log))
     assert ("v2",) in tuples(store.roll.read(), "voter_id")
-    assert tuples(late_changes(store, name).read()) == [(*tuples(frame(spark, ROLL_CHANGES, [late]))[0], "out_of_order")]
+    (reported,) = records(late_changes(store, name).read())
+    assert reported == dict.fromkeys(ROLL_CHANGES.names) | late | {"reason": "out_of_order"}
 
 
 def test_requests_by_name_are_not_applied_twice(spark, store):

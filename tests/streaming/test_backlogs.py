@@ -68,10 +68,11 @@ def test_a_vote_that_lands_behind_a_recorded_later_one_is_reported(spark, store,
 
 def test_a_running_election_counts_a_backlog_like_one_that_stops(spark, sample_dir, store, tmp_path, monkeypatch):
     store.import_tables({name: scan_table(spark, sample_dir, name) for name in ("candidates", "voters")})
+    landed = [stream_table(spark, sample_dir, name) for name in ("voter_profiles", "ballots")]
     append = store.roll.append
     monkeypatch.setattr(store.roll, "append", lambda *write: (time.sleep(2), append(*write)))
     with Service(spark, str(tmp_path / "checkpoint"), interval="200 milliseconds") as service:
-        start_election(service, store, *(stream_table(spark, sample_dir, name) for name in ("voter_profiles", "ballots")))
+        start_election(service, store, *landed)
         for query in service.queries:
             query.processAllAvailable()
         service.stop()
@@ -95,7 +96,7 @@ def test_every_refused_row_is_kept_as_it_came(spark, sample_dir, job, table, qua
 
 
 @pytest.mark.usefixtures("large_table_plans")
-def test_without_broadcasts_a_batch_still_does_not_shuffle_roll_or_ledger(spark, sample_dir, store, inbox, run, written_plans):
+def test_a_large_batch_does_not_shuffle_roll_or_ledger(spark, sample_dir, store, inbox, run, written_plans):
     store.import_tables({name: scan_table(spark, sample_dir, name) for name in store.tables})
     ballots = inbox(BALLOTS)
     ballots.land(*read_rows(sample_dir, "ballots"))
