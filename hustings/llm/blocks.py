@@ -65,7 +65,7 @@ class TextBlocks:
         self._rows = self.deal(salted.select(block, "doc_id", "text_hash", "text"), "block")
 
     def deal(self, rows: DataFrame, key: str) -> DataFrame:
-        """Partition by ``key`` into a set number of tasks. Spark would merge them by bytes, which understate the work."""
+        """Partition by ``key`` into a set number of tasks. Spark would go by bytes, which understate the work."""
         return rows.repartition(min(self.count, shuffle_partitions(rows.sparkSession)), key)
 
     def map(self, work: Callable[[Block], pa.Table], schema: str) -> DataFrame:

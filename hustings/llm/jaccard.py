@@ -1,74 +1,22 @@
 """Near duplicates by the Jaccard similarity of word shingles: an exact join on adaptive prefixes.
 
-Shingles are ordered from rare to common over the whole corpus. If two sets must share ``t`` shingles, then the first
-``size - t + m`` of each have at least ``m`` in common, for any ``m`` up to ``t`` (Wang, Li and Feng, "Can We Beat the
-Prefix Filtering?", 2012). Each document picks the ``m`` for which its estimated cost is lowest: a longer prefix reads
-more of the index, but leaves fewer candidates to verify.
-
 A large family of near copies is not compared pair by pair. First each document is verified against one leader, the
 most typical document in its index lists. In the full search that follows, a document looks only for partners in larger
 components than its own. So the connected bulk of a family looks for none, and yet no link that could change a group is
 missed. The documents left outside do read their whole lists, as any exact search must.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-from itertools import groupby, pairwise
-from typing import TypeVar
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.llm.arrays import distinct_within, list_column, offsets_of, owners, portions, ranges, run_offsets, text_portions
-from hustings.llm.blocks import BLOCK_BYTES, Block, TextBlocks
+from hustings.llm.blocks import BLOCK_BYTES, TextBlocks
+from hustings.llm.candidates import leader_candidates, open_candidates
 from hustings.llm.columns import whole_text
-from hustings.llm.words import Words, ngram_hashes
+from hustings.llm.prefixes import Similarity, prefixed_sets
 from hustings.operators.components import connected_components
 from hustings.operators.joins import salted_join
 from hustings.sources.scratch import materialize, materialized
 
-Numbers = TypeVar("Numbers", Column, np.ndarray)
-
-_PORTION_BYTES = 1 << 18
-# Verifying this many shingles costs about as much as pairing two entries of the index.
-_SHINGLES_PER_ENTRY = 16
-_CELL_ENTRIES = 1 << 14
-_MEETINGS_PER_STEP = 1 << 18
-_ENTRY = ["shingle", "node", "size", "matches", "position"]
-_SETS = (
-    "doc_ids array<long>, text_hash long, size long, matches long, typicality double, "
-    "unshared long, prefix array<long>, suffix array<long>"
-)
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Documents link if their sets of ``words``-word shingles have a Jaccard similarity of ``threshold`` or more.
-
-    No document asks for more than ``max_matches`` shared prefix shingles; that changes the work, not the links.
-    """
-
-    words: int = 5
-    threshold: Fraction = Fraction(3, 4)
-    max_matches: int = 8
-
-    def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or min(self.words, self.max_matches) < 1:
-            raise ValueError("The threshold must lie above 0 and up to 1, and the counts must be positive")
-
-    def suffices(self, overlap: Numbers, sizes: Numbers) -> Numbers:
-        """Whether two sets link if they share ``overlap`` shingles and their sizes add up to ``sizes``."""
-        above, below = self.threshold.as_integer_ratio()
-        return below * overlap >= above * (sizes - overlap)
-
-    def in_prefix(self, size: Numbers, position: Numbers, other_size: Numbers, matches: Numbers) -> Numbers:
-        """Whether ``position`` is in a set's prefix for so many ``matches`` with a set of ``other_size``."""
-        sizes = size + other_size
-        return self.suffices(size, sizes) & self.suffices(size - position + matches - 1, sizes)
-
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
@@ -103,92 +51,27 @@ def drop_near_duplicates(
 
 def _members(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """Every row with the ``head`` of its group, which is the ``doc_id`` and ``text_hash`` of the lowest row."""
-    described = TextBlocks(docs, block_bytes).map_with_counts(
-        lambda block: shingle_sets(block.texts, similarity.words)[0],
-        lambda block, count_of: _describe_sets(block, count_of, similarity),
-        _SETS,
-    )
+    described = prefixed_sets(TextBlocks(docs, block_bytes), similarity)
     with materialized(described.withColumn("node", F.monotonically_increasing_id())) as sets:
         texts = sets.select("node", "doc_ids", "text_hash", F.col("size").alias("n_shingles"))
         texts = _with_component(texts, _components(sets, similarity))
         rows = materialize(texts.select("component", F.explode("doc_ids").alias("doc_id"), "text_hash", "n_shingles"))
     own = F.struct("doc_id", "text_hash")
-    groups = rows.where(F.col("n_shingles") > 0).groupBy("component")
-    groups = groups.agg(F.min_by(own, F.struct(F.isnull("doc_id"), own)).alias("head"), F.count("*").alias("group_size"))
+    head = F.min_by(own, F.struct(F.isnull("doc_id"), own)).alias("head")
+    groups = rows.where(F.col("n_shingles") > 0).groupBy("component").agg(head, F.count("*").alias("group_size"))
     joined = salted_join(rows, groups.where(F.col("group_size") > 1), ["component"], "left", spread_by="doc_id")
     return joined.withColumns({"head": F.coalesce("head", own), "group_size": F.coalesce("group_size", F.lit(1))})
 
 
-def shingle_sets(texts: pa.Array, words_per_shingle: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's distinct shingles, and their offsets."""
-    shingles, sizes = [], []
-    for part in text_portions(texts, _PORTION_BYTES):
-        words = Words.of(texts[part])
-        lengths = np.diff(words.offsets)
-        counts = np.maximum(lengths - words_per_shingle + 1, lengths > 0)
-        hashes = ngram_hashes(words.hashes(), words.offsets, words_per_shingle)[ranges(words.offsets[:-1], counts)]
-        distinct, _, offsets = distinct_within(hashes, offsets_of(counts))
-        shingles.append(distinct)
-        sizes.append(np.diff(offsets))
-    return np.concatenate(shingles), offsets_of(np.concatenate(sizes))
-
-
-def _describe_sets(block: Block, count_of: Callable[[np.ndarray], np.ndarray], similarity: Similarity) -> pa.Table:
-    """Each text's shingles from rare to common, cut into ``prefix`` and ``suffix``.
-
-    The ``unshared`` ones, which no other text has, come first and can never match, so only their number is kept. A
-    text with too many of them links with nothing, and keeps no shingles at all.
-    """
-    shingles, offsets = shingle_sets(block.texts, similarity.words)
-    sizes, texts, frequencies = np.diff(offsets), owners(offsets), count_of(shingles)
-    above, below = similarity.threshold.as_integer_ratio()
-    least_overlap = -(-sizes * above // below)
-    shared = np.bincount(texts[frequencies > 1], minlength=len(sizes))
-    shared[shared < least_overlap] = 0
-    kept = np.flatnonzero((frequencies > 1) & (shared > 0)[texts])
-    kept = kept[np.argsort(texts[kept] << 32 | frequencies[kept], kind="stable")]
-    shingles, starts = shingles[kept].view(np.int64), offsets_of(shared)[:-1]
-
-    entries_before = offsets_of(frequencies[kept] - 1)
-    choices = np.arange(1, similarity.max_matches + 1)
-    lengths = np.clip((shared - least_overlap)[:, None] + choices, 0, shared[:, None])
-    entries = entries_before[starts[:, None] + lengths] - entries_before[starts, None]
-    matches = cheapest_matches(entries, sizes, least_overlap)
-    prefix = lengths[np.arange(len(sizes)), matches - 1]
-    return pa.table(
-        {
-            "doc_ids": list_column(block.rows["doc_id"].combine_chunks(), block.offsets),
-            "text_hash": block.rows["text_hash"].take(block.offsets[:-1]),
-            "size": sizes,
-            "matches": matches,
-            "typicality": entries[:, 0] / (sizes - least_overlap + 1),
-            "unshared": sizes - shared,
-            "prefix": list_column(shingles[ranges(starts, prefix)], offsets_of(prefix)),
-            "suffix": list_column(shingles[ranges(starts + prefix, shared - prefix)], offsets_of(shared - prefix)),
-        }
-    )
-
-
-def cheapest_matches(entries: np.ndarray, sizes: np.ndarray, least_overlap: np.ndarray) -> np.ndarray:
-    """For each set, how many shared prefix shingles to ask of a candidate.
-
-    ``entries[s, m - 1]`` is the number of index entries that set ``s`` meets with the prefix for ``m`` matches. A
-    candidate uses up ``m`` of them, which bounds how many are left to verify.
-    """
-    choices = np.arange(1, entries.shape[1] + 1)
-    costs = entries + entries // choices * (sizes[:, None] / _SHINGLES_PER_ENTRY)
-    return np.where(choices <= least_overlap[:, None], costs, np.inf).argmin(axis=1) + 1
-
-
 def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of every ``node`` that is linked to a lower one."""
     sets = sets.where(F.col("size") > F.col("unshared"))
-    with materialized(_leader_candidates(_index(sets), similarity)) as candidates:
+    with materialized(leader_candidates(sets, similarity)) as candidates:
         families = connected_components(_verify(candidates, sets, similarity), "node", "other")
     weights = families.groupBy("component").agg(F.count("*").alias("weight"))
-    nodes = salted_join(_with_component(sets.select("node"), families), weights, ["component"], "left", spread_by="node")
-    standings = materialize(nodes.fillna({"weight": 0}))
-    with materialized(_open_candidates(_index(sets.join(standings, "node")), similarity)) as candidates:
+    nodes = _with_component(sets.select("node"), families)
+    standings = materialize(salted_join(nodes, weights, ["component"], "left", spread_by="node").fillna({"weight": 0}))
+    with materialized(open_candidates(sets.join(standings, "node"), similarity)) as candidates:
         bridges = _verify(candidates, sets, similarity)
         return connected_components(families.toDF("node", "other").unionByName(bridges), "node", "other")
 
@@ -197,112 +80,6 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _index(sets: DataFrame) -> DataFrame:
-    """An entry for each ``shingle`` of each prefix, with its ``position`` in the set."""
-    entries = sets.select("*", F.posexplode("prefix").alias("position", "shingle"))
-    return entries.withColumn("position", F.col("unshared") + F.col("position"))
-
-
-def _leader_candidates(index: DataFrame, similarity: Similarity) -> DataFrame:
-    """At most one candidate for each set: the leader of most of its lists."""
-    leader = F.max_by(F.struct(*_ENTRY), F.struct("typicality", "node")).alias("b")
-    met = index.select("shingle", F.struct(*_ENTRY).alias("a")).join(index.groupBy("shingle").agg(leader), "shingle")
-    a, b, asked = F.col("a"), F.col("b"), F.least("a.matches", "b.matches")
-    pairs = (
-        met.where((a["node"] != b["node"]) & _is_match(a, b, asked, similarity))
-        .groupBy(a["node"].alias("node"), b["node"].alias("other"), asked.alias("asked"))
-        .count()
-        .where(F.col("count") >= F.col("asked"))
-    )
-    return pairs.groupBy("node").agg(F.max_by("other", F.struct("count", "other")).alias("other"))
-
-
-def _is_match(a: Column | dict, b: Column | dict, asked: Numbers, similarity: Similarity) -> Numbers:
-    """Whether two entries of one list both lie within the prefixes that their sets' sizes call for."""
-    in_first = similarity.in_prefix(a["size"], a["position"], b["size"], asked)
-    return in_first & similarity.in_prefix(b["size"], b["position"], a["size"], asked)
-
-
-def _open_candidates(index: DataFrame, similarity: Similarity) -> DataFrame:
-    """All candidates whose sets lie in different components.
-
-    The lists that span several components are dealt into cells by set. An entry visits each cell in which a larger
-    component has its shingle. All matches of a pair thus arise in one task, and only candidates leave it.
-    """
-    standing = F.struct("weight", "component")
-    lists = index.groupBy("shingle").agg(F.max(standing), F.min(standing), F.count("*"))
-    open_lists = lists.toDF("shingle", "top", "bottom", "length").where(F.col("bottom") < F.col("top"))
-    entries = materialize(index.select(*_ENTRY, "weight", "component").join(open_lists, "shingle"))
-    residents = entries.select(*_ENTRY, "weight", "component").join(_cells(entries), "node")
-    directory = residents.groupBy("shingle", "cell").agg(F.max(standing).alias("top"), F.min("size").alias("smallest"))
-    may_match = similarity.in_prefix(*map(F.col, ("size", "position", "smallest", "matches")))
-    visitors = residents.drop("cell").join(directory, "shingle").where((standing < F.col("top")) & may_match)
-    arrivals = residents.withColumn("is_visitor", F.lit(False)).unionByName(
-        visitors.select(*residents.columns, F.lit(True).alias("is_visitor"))
-    )
-    prefixes = arrivals.groupBy("cell", "is_visitor", "node", "size", "matches", "weight", "component").agg(
-        F.collect_list(F.struct("shingle", "position")).alias("entries")
-    )
-    in_turn = prefixes.repartition("cell").sortWithinPartitions("cell", "is_visitor")
-    return in_turn.mapInArrow(lambda batches: _search_cells(batches, similarity), "node long, other long")
-
-
-def _cells(entries: DataFrame) -> DataFrame:
-    """A ``cell`` for each set. Sets whose longest lists belong to one family fill as few cells as they can."""
-    family = F.max_by("top.component", F.struct("length", "shingle")).alias("family")
-    homes = materialize(entries.groupBy("node").agg(family, F.count("*").alias("entries")))
-    tiles = homes.groupBy("family").agg(F.ceil(F.sum("entries") / _CELL_ENTRIES).alias("tiles"))
-    tile = F.xxhash64("family", F.pmod(F.xxhash64("node"), "tiles"))
-    cell = F.pmod(tile, F.lit(entries.count() // _CELL_ENTRIES + 1)).alias("cell")
-    return materialize(salted_join(homes, tiles, ["family"], spread_by="node").select("node", cell))
-
-
-def _search_cells(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """Hold each cell's own sets, which come first, and let any number of visitors stream past them."""
-    stretches = (
-        batch[start:end]
-        for batch in batches
-        for start, end in pairwise(run_offsets(np.asarray(batch["cell"]), np.asarray(batch["is_visitor"])).tolist())
-    )
-    residents: dict[str, np.ndarray] = {}
-    for (_, is_visitor), parts in groupby(stretches, lambda part: (part["cell"][0], part["is_visitor"][0].as_py())):
-        if is_visitor:
-            for part in parts:
-                yield from _count_matches(*_entries(part), residents, similarity)
-        else:
-            entries, _ = _entries(pa.concat_batches(parts))
-            residents = _take(entries, np.argsort(entries["shingle"]))
-
-
-def _entries(sets: pa.RecordBatch) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """The entries of ``sets`` as flat columns, each with the ``row`` of its set, and the offsets of the sets."""
-    offsets, flat = offsets_of(sets["entries"].value_lengths().to_numpy()), sets["entries"].flatten()
-    rows = owners(offsets)
-    columns = {name: sets[name].to_numpy()[rows] for name in ("node", "size", "matches", "weight", "component")}
-    return columns | {name: flat.field(name).to_numpy() for name in ("shingle", "position")} | {"row": rows}, offsets
-
-
-def _take(entries: dict[str, np.ndarray], chosen: np.ndarray) -> dict[str, np.ndarray]:
-    return {name: values[chosen] for name, values in entries.items()}
-
-
-def _count_matches(
-    visitors: dict[str, np.ndarray], offsets: np.ndarray, residents: dict[str, np.ndarray], similarity: Similarity
-) -> Iterator[pa.RecordBatch]:
-    """The visitors and residents of a larger component that share as many prefix shingles as both ask for."""
-    first = np.searchsorted(residents["shingle"], visitors["shingle"])
-    lengths = np.searchsorted(residents["shingle"], visitors["shingle"], "right") - first
-    for part in portions(offsets_of(lengths)[offsets], _MEETINGS_PER_STEP):
-        chosen = np.arange(offsets[part.start], offsets[part.stop])
-        a, b = _take(visitors, np.repeat(chosen, lengths[chosen])), _take(residents, ranges(first[chosen], lengths[chosen]))
-        asked = np.minimum(a["matches"], b["matches"])
-        is_larger = np.where(a["weight"] == b["weight"], a["component"] < b["component"], a["weight"] < b["weight"])
-        matches = np.flatnonzero(is_larger & _is_match(a, b, asked, similarity))
-        _, pairs, counts = np.unique(a["row"][matches] << 32 | b["row"][matches], return_index=True, return_counts=True)
-        found = matches[pairs[counts >= asked[matches[pairs]]]]
-        yield pa.record_batch({"node": a["node"][found], "other": b["node"][found]})
-
-
 def _verify(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The candidates whose whole sets overlap enough."""
     whole = sets.select("node", "size", F.concat("prefix", "suffix"))

@@ -111,7 +111,8 @@ def _thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """Add to each target its whole ``epochs``, and the ``threshold`` below which documents are taken once more."""
     epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size"))).cast("int")
     unspent = F.col("target") - epochs * F.col("source_size")
-    search = materialize(targets.withColumns({"epochs": epochs, "threshold": F.lit(0).cast("long"), "unspent": unspent}))
+    start = {"epochs": epochs, "threshold": F.lit(0).cast("long"), "unspent": unspent}
+    search = materialize(targets.withColumns(start))
     for bits in range(_HASH_BITS, 0, -_BUCKET_BITS):
         if search.where(F.col("unspent") > 0).isEmpty():
             break

@@ -24,6 +24,7 @@ from hustings.operators.ranking import top_per_group
 from hustings.sources.scratch import materialize
 
 _PAIRS = "query_id long, vec_id long, score double"
+_COUNTED = "point long, is_query boolean, curve int, range int, passed long"
 _PAGE_ROWS = 4096
 _QUERIES_PER_STEP = 256
 
@@ -57,9 +58,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
     ship_library(vectors.sparkSession)
     # Of equal vectors only the first k + 1 ids can be anyone's answer, so those stand for the whole group.
     distinct = top_per_group(_usable(vectors), ["embedding"], ["vec_id"], search.k + 1).drop("place")
-    both = distinct.withColumn("is_query", F.lit(False)).unionByName(_usable(queries).withColumn("is_query", F.lit(True)))
-    points = materialize(both.withColumn("point", F.monotonically_increasing_id()))
-    size, asked, width = points.agg(F.count_if(~F.col("is_query")), F.count_if("is_query"), F.max(F.size("embedding"))).first()
+    both = distinct.unionByName(_usable(queries).withColumn("is_query", F.lit(True)), allowMissingColumns=True)
+    points = materialize(both.fillna({"is_query": False}).withColumn("point", F.monotonically_increasing_id()))
+    total, asked, width = points.agg(F.count("*"), F.count_if("is_query"), F.max(F.size("embedding"))).first()
+    size = total - asked
     if not size or not asked:
         return _best(points.sparkSession.createDataFrame([], _PAIRS), search.k)
 
@@ -105,7 +107,7 @@ def _positions(points: DataFrame, curves: Curves, width: int, size: int) -> Data
     entries = keyed.select("point", "is_query", "vec_id", "tie", F.posexplode_outer("keys").alias("curve", "key"))
     ordered = entries.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged = ordered.select("point", "is_query", "curve", F.spark_partition_id().alias("range"))
-    counted = materialize(ranged.mapInArrow(count_along, "point long, is_query boolean, curve int, range int, passed long"))
+    counted = materialize(ranged.mapInArrow(count_along, _COUNTED))
     # One row for each shuffle partition, which bounds both the window and the broadcast.
     sizes = counted.groupBy("range").agg(F.count_if(~F.col("is_query")).alias("size"))
     starts = sizes.select("range", (F.sum("size").over(Window.orderBy("range")) - F.col("size")).alias("start"))

@@ -44,7 +44,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     parent = F.coalesce(first["original"], F.when(F.col("message") > 0, F.col("message") - 1))
     replies = materialize(numbers.join(quotes, _MESSAGE, "left").withColumn("parent", parent))
     placed = replies.join(reply_order(replies), _MESSAGE)
-    listed = F.transform("quotes", lambda quote: F.struct(*(quote[name].alias(name) for name in ("level", "turn", "characters"))))
+    listed = F.transform("quotes", lambda quote: quote.dropFields("order", "original"))
     return (
         parsed.dropDuplicates(["thread", "slot"])
         .join(placed, ["thread", "slot"])
@@ -66,7 +66,8 @@ def format_chats(linked: DataFrame, messages_per_part: int = 256) -> DataFrame:
         F.count_if(F.size("quotes") > 0).alias("n_linked"),
         F.sort_array(F.collect_list(F.struct("position", "turn", shown))).alias("messages"),
     )
-    return parts.withColumns({"turns": F.col("messages.turn"), "chat": F.array_join("messages.shown", "\n")}).drop("messages")
+    rendered = {"turns": F.col("messages.turn"), "chat": F.array_join("messages.shown", "\n")}
+    return parts.withColumns(rendered).drop("messages")
 
 
 def _parse(messages: DataFrame) -> DataFrame:
@@ -131,6 +132,8 @@ def _quoted_messages(prints: DataFrame) -> DataFrame:
     matches = salted_join(quoted, originals, ["thread", "digest"], spread_by="message")
     matches = matches.where(F.col("original") < F.col("message")).repartition(*_MESSAGE).distinct()
     by_lines, by_passages = (F.sum(F.when(F.col("is_line") == flag, F.col("characters"))) for flag in (True, False))
-    links = matches.groupBy(*_MESSAGE, "level", "original", "turn").agg(F.greatest(by_lines, by_passages).alias("characters"))
-    quote = F.struct("level", -F.col("characters"), -F.col("original"), "original", "turn", "characters")
+    characters = F.greatest(by_lines, by_passages).alias("characters")
+    links = matches.groupBy(*_MESSAGE, "level", "original", "turn").agg(characters)
+    order = F.struct("level", -F.col("characters"), -F.col("original")).alias("order")
+    quote = F.struct(order, "original", "level", "turn", "characters")
     return links.groupBy(*_MESSAGE).agg(F.sort_array(F.collect_list(quote)).alias("quotes"))

@@ -42,7 +42,9 @@ from hustings.llm.words import ORDER_FACTOR
 _LATEST = np.iinfo(np.int64).max
 _SCAN_BYTES = 1 << 15
 _ARRAY_BYTES = 1 << 20
-_PASSAGES = "shard long, block long, anchors array<int>, starts array<int>, firsts array<long>, sizes array<int>, data binary"
+_PASSAGES = (
+    "shard long, block long, anchors array<int>, starts array<int>, firsts array<long>, sizes array<int>, data binary"
+)
 _VERDICTS = "block long, starts array<int>, windows array<int>, firsts array<long>"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 

@@ -56,7 +56,7 @@ def _tour(replies: DataFrame) -> DataFrame:
 
 def _jump(pending: DataFrame, steps: DataFrame) -> DataFrame:
     """Point each pending step twice as far back, adding the counts of the stretch that it jumps over."""
-    targets = steps.select("thread", F.col("step").alias("previous"), F.struct("previous", "entered", "left").alias("far"))
+    targets = steps.select("thread", "step", F.struct("previous", "entered", "left")).toDF("thread", "previous", "far")
     return pending.join(targets, ["thread", "previous"]).select(
         "thread",
         "step",

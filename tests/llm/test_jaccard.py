@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from hustings.llm.blocks import TextBlocks
-from hustings.llm.jaccard import Similarity, cheapest_matches, drop_near_duplicates, near_duplicate_groups
+from hustings.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from hustings.llm.prefixes import Similarity, cheapest_matches
 from hustings.llm.queries import near_duplicates
 from tests.comparison import tuples
 from tests.llm.corpus import documents, edited, in_order, odd_rows, prose, stored_rows

@@ -33,7 +33,8 @@ def assert_on_target(report, rows):
     targets = targets_by_hand(totals)
     for row in records(report):
         source, size = sources[row["doc_id"]], sizes.pop(row["doc_id"])
-        assert (row["size"], row["source_size"], row["target"]) == (size, totals[source], pytest.approx(targets[source]))
+        assert (row["size"], row["source_size"]) == (size, totals[source])
+        assert row["target"] == pytest.approx(targets[source])
         assert row["taken"] in (0, size, 2 * size)
         taken[source] += row["taken"]
     assert not sizes

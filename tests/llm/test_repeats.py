@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from hustings.llm.queries import repeated_passages
 from hustings.llm.repeats import remove_repeats
 from hustings.llm.suffix_array import permuted_common_prefixes, suffix_array
-from tests.comparison import records, tuples
+from tests.comparison import tuples
 from tests.llm.corpus import documents, edited, in_order, odd_rows, prose, stored_rows
 
 
@@ -31,8 +31,8 @@ def removed_by_hand(rows, length=50):
 
 
 def assert_removed_as_by_hand(spark, rows, length=50, **options):
-    found = records(remove_repeats(documents(spark, rows), length, **options))
-    flat = [(row["doc_id"], row["n_bytes"], [tuple(span.values()) for span in row["spans"]], row["kept"]) for row in found]
+    found = remove_repeats(documents(spark, rows), length, **options).collect()
+    flat = [(doc_id, size, list(map(tuple, spans)), bytes(kept)) for doc_id, size, spans, kept in found]
     assert in_order(flat) == in_order(removed_by_hand(rows, length))
 
 
