@@ -6,7 +6,7 @@ The sample only decides how work is split. It never decides which rows are in a
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.session import shuffle_partitions
@@ -14,7 +14,7 @@ from hustings.session import shuffle_partitions
 # Work is measured in pieces, a few to each shuffle partition. So many sampled rows stand for one piece.
 SAMPLES_PER_PIECE = 24
 _PIECES_PER_PARTITION = 4
-_MAX_PIECES = 8192
+_MAX_PIECES = 1 << 17
 
 
 def group_hash(keys: Sequence[str]) -> Column:
@@ -22,11 +22,12 @@ def group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def sample_pieces(rows: DataFrame, *columns: Column | str) -> list[Row]:
+def sample_pieces(rows: DataFrame, *columns: Column | str) -> list[tuple]:
     """``columns`` of a uniform sample, whose size depends on the session's parallelism and not on the data."""
     pieces = min(shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION, _MAX_PIECES)
     fraction = min(1.0, pieces * SAMPLES_PER_PIECE / max(rows.count(), 1))
-    return rows.sample(fraction, seed=0).select(*columns).collect()
+    sample = rows.sample(fraction, seed=0).select(*columns).toArrow()
+    return list(zip(*(column.to_pylist() for column in sample.columns)))
 
 
 def hot_groups(sampled_hashes: Iterable[int]) -> dict[int, int]:

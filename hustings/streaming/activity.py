@@ -39,9 +39,11 @@ def _ballot_cells(store: ElectionStore) -> Table:
 
 def start_ballot_bursts(service: Service, store: ElectionStore, ballots: DataFrame) -> None:
     """Track when each id sends ballots, for ``read_bursts``. A row that lands again, however late, counts once."""
+    cells = _ballot_cells(store)
 
     def add(new_ballots: DataFrame, label: str) -> None:
-        _ballot_cells(store).append(_cells(new_ballots, "received_at", BURST_GAP, "voter_id", "candidate_id"), label)
+        cells.append(_cells(new_ballots, "received_at", BURST_GAP, "voter_id", "candidate_id"), label)
+        cells.fold()
 
     named = ballots.select("seq", "voter_id", "candidate_id", "received_at").dropna(subset=["voter_id"])
     service.each_batch("ballot_bursts", first_arrivals(named, "seq"), add, "update", State.LARGE)
@@ -80,13 +82,14 @@ def start_state_silences(service: Service, store: ElectionStore, vote_messages:
     """Refresh the list of silences after each batch. The latest message of any state stands for the clock."""
     votes = parse_votes(vote_messages, "address_state").withColumnRenamed("address_state", "state")
     cells = _cells(votes.dropna(subset=["state"]), "published_at", SILENCE_GAP, "state")
+    silences = state_silences(store)
 
     def refresh(all_cells: DataFrame, label: str) -> None:
         resumed = F.lead("first_at").over(Window.partitionBy("state").orderBy("cell"))
         pauses = all_cells.select("state", F.col("last_at").alias("silent_from"), resumed.alias("silent_until"))
         now = all_cells.agg(F.max("last_at")).scalar()
         length = micros_between("silent_from", F.coalesce("silent_until", now))
-        state_silences(store).replace(pauses.where(length > SILENCE_GAP * MICROS), label)
+        silences.replace(pauses.where(length > SILENCE_GAP * MICROS), label)
 
     service.each_batch("state_silences", cells, refresh, "complete", State.SMALL)
 

@@ -29,7 +29,7 @@ def start_state_leaders(service: Service, store: ElectionStore, vote_messages: D
 
     The state holds one total per state and candidate on the roster, which is little enough to rank anew.
     """
-    candidates = store.roster.read()
+    candidates, board = store.roster.read(), leaderboard(store)
     votes = with_candidates(parse_votes(vote_messages, "address_state", "candidate_id", "vote"), candidates)
     totals = votes.groupBy(F.col("address_state").alias("state"), "candidate_id").agg(
         sum_or_zero("vote").alias("total_votes")
@@ -38,7 +38,7 @@ def start_state_leaders(service: Service, store: ElectionStore, vote_messages: D
     def refresh(all_totals: DataFrame, label: str) -> None:
         leaders = top_per_group(all_totals, ["state"], standing_order(), places)
         named = with_candidates(leaders, candidates, "candidate_name", "party_affiliation")
-        leaderboard(store).replace(named, label)
+        board.replace(named, label)
 
     service.each_batch("state_leaders", totals, refresh, "complete", State.SMALL)
 

@@ -42,6 +42,7 @@ def start_turnout_milestones(
     start = voters.groupBy("address_state").agg(F.count("*").alias("registered"), F.lit(0).alias("counted"))
     progress = store.table("turnout_progress", _PROGRESS, opening=start)
     counted = store.table("turnout_counted", struct(address_state=TEXT, seq=BIGINT, published_at=TIMESTAMP))
+    milestones = turnout_milestones(store)
 
     def announce(first_votes: DataFrame, label: str) -> None:
         counted.append(with_voters(first_votes, narrow_to(voters, first_votes, ["voter_id"]), *_STATE), label)
@@ -49,7 +50,7 @@ def start_turnout_milestones(
         progress.replace(_advance(progress.read(), votes), label)
         reached = _reached(progress.written(label), percents)
         if not reached.isEmpty():
-            turnout_milestones(store).append(_with_deciding_message(reached, votes), label)
+            milestones.append(_with_deciding_message(reached, votes), label)
 
     arrivals = first_arrivals(parse_votes(vote_messages, "voter_id").dropna(subset=["voter_id"]), "voter_id")
     service.each_batch("turnout_milestones", arrivals, announce, "update", State.LARGE)
