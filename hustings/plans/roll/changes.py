@@ -5,6 +5,8 @@ present whether or not it was accepted, and after a delete absent. So a change o
 delete before it, and the new roll only needs the latest accepted value of each column.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from hustings.operators.ordered import OrderedGroups
 from hustings.schemas import ROLL_CHANGES, VOTERS
 from hustings.sources.change_log import pending_changes
 from hustings.sources.datasets import scan_table
-from hustings.sources.scratch import cached
+from hustings.sources.scratch import counted
 from hustings.sources.store import ElectionStore
 
 _DETAILS = VOTERS.names[1:]
@@ -64,9 +66,9 @@ def maintain_roll(store: ElectionStore, changes: DataFrame) -> None:
     quarantine = store.quarantine("roll_changes", ROLL_CHANGES)
     for pending, label in pending_changes(store, changes, "changes", store.roll):
         voters = store.roll.read()
-        with cached(judge_changes(pending, voters)) as judged:
-            quarantine.append(rejected(judged), label)
-            store.roll.replace(apply_changes(voters, accepted(judged)), label)
+        with counted(judge_changes(pending, voters)) as judged:
+            set_aside = partial(quarantine.append, rejected(judged), label)
+            store.roll.replace(apply_changes(voters, accepted(judged)), label, after=set_aside)
 
 
 def maintain_voter_roll(spark: SparkSession, data_dir: str) -> DataFrame:

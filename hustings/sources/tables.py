@@ -10,9 +10,9 @@ time.
 
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from hustings.operators.joins import narrow_bucketed, narrow_to, null_safe_join
 from hustings.operators.ranking import last_per_key
-from hustings.session import shuffle_partitions
+from hustings.session import shuffle_partitions, side_by_side
 from hustings.sources.buckets import scan_buckets, write_buckets
 from hustings.sources.datasets import no_rows
 from hustings.sources.folders import Folder
@@ -89,9 +89,9 @@ class Table:
         """Whether the write with this label was completed."""
         return label in self._parts()
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add ``rows``."""
-        self._write(rows, "append", label)
+    def append(self, rows: DataFrame, label: str, after: Callable[[], None] | None = None) -> None:
+        """Add ``rows``. The action ``after`` runs while they are written, and must succeed before they appear."""
+        self._write(rows, "append", label, after=after)
 
     def load(self, rows: DataFrame, label: str) -> None:
         """Add many ``rows`` at once, in the layout that ``compact`` would give them."""
@@ -103,9 +103,9 @@ class Table:
             raise ValueError(f"The table at {self.path} has no keys to upsert by")
         self._write(rows, "upsert", label)
 
-    def replace(self, rows: DataFrame, label: str) -> None:
+    def replace(self, rows: DataFrame, label: str, after: Callable[[], None] | None = None) -> None:
         """Make ``rows`` the whole table. The previous snapshot is what readers get until this succeeds."""
-        self._write(rows, "replace", label, first=0)
+        self._write(rows, "replace", label, first=0, after=after)
 
     def compact(self) -> None:
         """Rewrite the table as one snapshot, which is quickest to read."""
@@ -205,19 +205,35 @@ class Table:
         winners = last_per_key(rivals, keys, F.struct(*self.version, "part")).select(self.schema.names)
         return null_safe_join(rows, touched, keys, "left_anti").unionByName(winners)
 
-    def _write(self, rows: DataFrame, mode: str, label: str, first: int | None = None, bucketed: bool = False) -> None:
+    def _write(
+        self,
+        rows: DataFrame,
+        mode: str,
+        label: str,
+        first: int | None = None,
+        bucketed: bool = False,
+        after: Callable[[], None] | None = None,
+    ) -> None:
         parts = self._parts()
         if label in parts:
             return
         number, hidden = len(parts), self._folder.child(f"_writing-{new_label()}")
-        present = set(rows.columns)
-        rows = rows.select([name for name in self.schema.names if name in present])
         buckets = shuffle_partitions(self.spark) if bucketed and self.keys else 0
-        if buckets:
-            write_buckets(rows, hidden.path, self.keys, buckets)
+        write = partial(self._write_files, rows, hidden.path, buckets)
+        if after:
+            side_by_side(self.spark, after, write)
         else:
-            rows.write.parquet(hidden.path, partitionBy=list(self.partition_by))
+            write()
         hidden.write_file(f"_write-{number if first is None else first}-{buckets}-{mode}-{label}", b"")
-        if self._part_folder(number).exists():
+        target = self._part_folder(number)
+        if target.exists():
             raise ConcurrentWrite(f"Another job wrote to {self.path} meanwhile; nothing was changed by this one")
-        hidden.rename(self._part_folder(number))
+        hidden.rename(target)
+
+    def _write_files(self, rows: DataFrame, path: str, buckets: int) -> None:
+        present = set(rows.columns)
+        rows = rows.select([name for name in self.schema.names if name in present])
+        if buckets:
+            write_buckets(rows, path, self.keys, buckets)
+        else:
+            rows.write.parquet(path, partitionBy=list(self.partition_by))

@@ -5,6 +5,8 @@ built from the rows as stored: a batch that is run again records nothing twice,
 publishes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.operators.ballots import (
@@ -50,8 +52,8 @@ def start_ballot_recording(service: Service, store: ElectionStore, ballots: Data
                 voters, ledger = store.roll.matching(batch), store.ledger.matching(batch)
                 with counted(look_up_senders(batch, voters, candidates, ledger)) as senders:
                     judged = apply_verdicts(batch, senders, candidates)
-                    quarantine.append(rejected(judged), label)
-                    store.ledger.append(project_ledger(complete_ballots(accepted(judged))), label)
+                    set_aside = partial(quarantine.append, rejected(judged), label)
+                    store.ledger.append(project_ledger(complete_ballots(accepted(judged))), label, after=set_aside)
         votes = store.ledger.written(label)
         events = with_voters(votes, store.roll.matching(votes), *VOTERS.names[1:])
         topic.publish(encode_votes(events, candidates), label)
@@ -76,9 +78,9 @@ def start_voter_casting(service: Service, store: ElectionStore, voter_messages:
             if not store.ledger.has(label):
                 with counted(claim_votes(batch, store.ledger.matching(batch))) as claims:
                     judged = one_vote_per_voter(batch.select(*MESSAGES.names, "voter_id", "reason"), claims)
-                    quarantine.append(rejected(judged), label)
+                    set_aside = partial(quarantine.append, rejected(judged), label)
                     chosen = assign_uniform(accepted(judged), "voter_id", candidates.select("candidate_id"))
-                    store.ledger.append(project_ledger(stamp_votes(chosen, "published_at")), label)
+                    store.ledger.append(project_ledger(stamp_votes(chosen, "published_at")), label, after=set_aside)
             votes = store.ledger.written(label).join(batch.select("seq", *VOTERS.names[1:]), "seq")
             topic.publish(encode_votes(votes, candidates), label)
         store.ledger.fold()

@@ -1,5 +1,7 @@
 """Getting voters onto the roll: from the profile service, and from the voter topic."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +33,9 @@ def start_registration(service: Service, store: ElectionStore, responses: DataFr
                 counted(claim_ids(batch, store.roll.matching(batch))) as claims,
             ):
                 judged = settle_applications(batch, claims)
-                quarantine.append(rejected(judged).select(quarantine.schema.names).distinct(), label)
-                store.roll.append(accepted(judged).select(VOTERS.names).distinct(), label)
+                refused = rejected(judged).select(quarantine.schema.names).distinct()
+                new_voters = accepted(judged).select(VOTERS.names).distinct()
+                store.roll.append(new_voters, label, after=partial(quarantine.append, refused, label))
         topic.publish(encode_messages(store.roll.written(label), "voter_id", VOTERS.names), label)
         store.roll.fold()
 

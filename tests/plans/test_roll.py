@@ -68,7 +68,8 @@ def test_a_few_changes_do_not_shuffle_a_large_roll(spark):
 
 
 def test_a_run_that_fails_before_the_snapshot_is_finished_first_and_refuses_nothing_twice(spark, store, monkeypatch):
-    def fail(*_):
+    def fail(*_, after):
+        after()
         raise OSError("disk full")
 
     store.roll.append(frame(spark, VOTERS, [voter("v1")]), "roll")

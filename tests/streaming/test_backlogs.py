@@ -27,9 +27,9 @@ def written_plans(monkeypatch):
     """The plan of everything that is appended to a table."""
     plans, append = [], Table.append
 
-    def note_and_append(table, rows, label):
+    def note_and_append(table, rows, label, **options):
         plans.append(rows._jdf.queryExecution().executedPlan().toString() + physical_plan(rows))
-        append(table, rows, label)
+        append(table, rows, label, **options)
 
     monkeypatch.setattr(Table, "append", note_and_append)
     return plans
@@ -70,7 +70,7 @@ def test_a_running_election_counts_a_backlog_like_one_that_stops(spark, sample_d
     store.import_tables({name: scan_table(spark, sample_dir, name) for name in ("candidates", "voters")})
     landed = [stream_table(spark, sample_dir, name) for name in ("voter_profiles", "ballots")]
     append = store.roll.append
-    monkeypatch.setattr(store.roll, "append", lambda *write: (time.sleep(2), append(*write)))
+    monkeypatch.setattr(store.roll, "append", lambda *write, **options: (time.sleep(2), append(*write, **options)))
     with Service(spark, str(tmp_path / "checkpoint"), interval="200 milliseconds") as service:
         start_election(service, store, *landed)
         for query in service.queries:
