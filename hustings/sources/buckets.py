@@ -21,7 +21,7 @@ def write_buckets(rows: DataFrame, path: str, keys: Sequence[str], buckets: int)
 
 
 def scan_buckets(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], buckets: int) -> DataFrame:
-    """The rows that ``write_buckets`` wrote, which a join on ``keys`` does not shuffle."""
+    """What ``write_buckets`` wrote to the folders that match ``path``. A join on ``keys`` does not shuffle it."""
     layout = f"({schema.toDDL()}) USING parquet CLUSTERED BY ({', '.join(keys)}) INTO {buckets:d} BUCKETS"
     with _borrowed_name(spark) as name:
         spark.sql(f"CREATE TABLE {name} {layout} LOCATION :path", {"path": Folder(spark, path).full_path()})

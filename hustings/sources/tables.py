@@ -43,6 +43,10 @@ class _Part(NamedTuple):
     label: str
 
 
+def _part_name(number: int) -> str:
+    return f"part={number:09d}"
+
+
 def new_label() -> str:
     """A label for a write that is not a repetition of any earlier one."""
     return uuid.uuid4().hex
@@ -71,7 +75,7 @@ class Table:
     def __post_init__(self) -> None:
         self._lock = threading.Lock()
         self._known: dict[str, _Part] = {}
-        self._bucketed_scans: dict[_Part, DataFrame] = {}
+        self._bucketed_scans: tuple[list[_Part], list[DataFrame]] = [], []
 
     def create(self) -> None:
         """Make the table's folder, unless it is there."""
@@ -145,7 +149,7 @@ class Table:
         return Folder(self.spark, self.path)
 
     def _part_folder(self, number: int) -> Folder:
-        return self._folder.child(f"part={number:09d}")
+        return self._folder.child(_part_name(number))
 
     def _parts(self) -> dict[str, _Part]:
         """All parts by label. They never change, so only the next number is looked for and no folder is listed."""
@@ -181,18 +185,19 @@ class Table:
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             return no_rows(self.spark, self.schema)
-        paths = [self._part_folder(part.number).path for part in parts]
+        paths = [f"{self.path}/{_part_name(part.number)}" for part in parts]
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
 
     def _scan_bucketed(self, parts: list[_Part]) -> list[DataFrame]:
-        """A scan of each part. Those of the last call are used again, since making one goes through the catalog."""
-        scans = {
-            part: self._bucketed_scans.get(part)
-            or scan_buckets(self.spark, self._part_folder(part.number).path, self.schema, self.keys, part.buckets)
-            for part in parts
-        }
-        self._bucketed_scans = scans or self._bucketed_scans
-        return list(scans.values())
+        """One scan for each number of buckets. Making one goes through the catalog, so the last are used again."""
+        known_parts, scans = self._bucketed_scans
+        if parts and parts != known_parts:
+            scans = []
+            for buckets in sorted({part.buckets for part in parts}):
+                names = ",".join(_part_name(part.number) for part in parts if part.buckets == buckets)
+                scans.append(scan_buckets(self.spark, f"{self.path}/{{{names}}}", self.schema, self.keys, buckets))
+            self._bucketed_scans = parts, scans
+        return scans if parts else []
 
     def _merge(self, rows: DataFrame, upserts: DataFrame) -> DataFrame:
         """Rows that no upsert touches pass by, so a large table with few changes is read without a shuffle."""
