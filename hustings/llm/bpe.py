@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hustings.llm.arrays import binary_column, flat_bytes, flat_values, portions, text_portions
 from hustings.llm.columns import ids_and_texts
-from hustings.llm.lexicon import IDS, MAX_WORD_BYTES, Lexicon, cut_words, encode_words
+from hustings.llm.lexicon import MAX_WORD_BYTES, Lexicon, cut_words, encode_words
 from hustings.llm.merges import Vocabulary
 from hustings.llm.shipping import ship_library
 from hustings.sources.scratch import materialized
@@ -42,7 +42,7 @@ def encode_texts(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_portions(batch["text"], _PORTION_BYTES):
-                ids, _ = lexicon.value.encode(batch["text"][part], merges.value.encode)
+                ids = lexicon.value.encode(batch["text"][part], merges.value.encode)
                 columns = [batch["doc_id"][part], ids.value_lengths().cast(pa.int64()), _pack(ids) if packed else ids]
                 yield pa.record_batch(columns, names=["doc_id", "n_tokens", "ids"])
 
@@ -93,9 +93,11 @@ def _corpus_lexicon(rows: DataFrame, merges: Broadcast, capacity: int) -> Lexico
         grades = words.groupBy(grade).agg(F.count("*").alias("words"), F.min("uses").alias("uses"))
         needed = grades.select("uses", F.sum("words").over(Window.orderBy(F.desc("grade"))).alias("room"))
         (lowest,) = needed.where(F.col("room") <= capacity).agg(F.min("uses")).first()
-        frequent = words.where(F.col("uses") >= F.lit(lowest)).select("word")
-        entries = frequent.mapInArrow(replay, "word binary, ids array<int>").toArrow()
-    return Lexicon(entries["word"].combine_chunks().cast(pa.binary()), entries["ids"].combine_chunks().cast(IDS))
+        frequent = words.where(F.col("uses") >= F.lit(lowest))
+        entries = frequent.mapInArrow(replay, "word binary, uses long, ids array<int>").toArrow()
+    entries, lexicon = entries.sort_by([("uses", "descending")]), Lexicon(len(entries))
+    lexicon.add(entries["word"].combine_chunks().cast(pa.binary()), entries["ids"].combine_chunks())
+    return lexicon
 
 
 def _pack(ids: pa.ListArray) -> pa.Array:

@@ -7,20 +7,20 @@ carry their leading white space, without changing its ids.
 
 import string
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from hustings.llm.arrays import binary_column, flat_bytes, flat_values, list_column
-from hustings.llm.words import is_space
+from hustings.llm.words import hash_strings, is_space
 
-WordEncoder = Callable[[list[str]], list[list[int]]]
+WordEncoder = Callable[[list[str]], list[list[int]] | pa.ListArray]
 
 IDS = pa.list_(pa.int32())
 # A lexicon holds no longer word, which bounds its bytes. Longer words are encoded wherever they occur.
 MAX_WORD_BYTES = 48
+_SLOTS_PER_WORD = 6
 
 # Classes of characters by their UTF-8 bytes. Leaving a letter out, or taking a character for a space, only saves a cut.
 _WIDE_SPACES = [character.encode() for character in map(chr, range(0x80, 0x3001)) if character.isspace()]
@@ -55,33 +55,42 @@ def encode_words(words: pa.Array, encoder: WordEncoder) -> pa.ListArray:
     return pa.array(encoder([word.decode(errors="replace") for word in words.to_pylist()]), IDS)
 
 
-@dataclass(frozen=True)
 class Lexicon:
-    """Words whose ids are known."""
-
-    words: pa.Array
-    ids: pa.ListArray
-
-    @classmethod
-    def empty(cls) -> "Lexicon":
-        return cls(pa.array([], pa.binary()), pa.array([], IDS))
-
-    def encode(self, texts: pa.Array, encoder: WordEncoder) -> tuple[pa.ListArray, "Lexicon"]:
-        """The ids of each text, and the words that were not known and went through ``encoder``."""
+    """Words whose ids are known, up to ``capacity`` of them.
+
+    A word is filed under its hash and checked by its bytes. The rare one whose slot is taken simply stays unknown.
+    """
+
+    def __init__(self, capacity: int):
+        self._capacity = capacity
+        self._entries = np.zeros(_SLOTS_PER_WORD * capacity + 1, np.int32)
+        # Free slots name entry 0, the empty word, which equals no word of a text.
+        self._words, self._ids = pa.array([b""]), pa.array([[]], IDS)
+
+    def add(self, words: pa.Array, ids: pa.ListArray) -> None:
+        """Take in as many of the distinct ``words`` as there is room for. Of two with one slot, the first gets it."""
+        slots, firsts = np.unique(self._slots(words), return_index=True)
+        fit = (self._entries[slots] == 0) & (pc.binary_length(words).to_numpy()[firsts] <= MAX_WORD_BYTES)
+        taken = np.flatnonzero(fit)[: self._capacity + 1 - len(self._words)]
+        self._entries[slots[taken]] = len(self._words) + np.arange(len(taken))
+        self._words = pa.concat_arrays([self._words, words.take(firsts[taken])])
+        self._ids = pa.concat_arrays([self._ids, ids.take(firsts[taken]).cast(IDS)])
+
+    def encode(self, texts: pa.Array, encoder: WordEncoder, learn: bool = False) -> pa.ListArray:
+        """The ids of each text. Unknown words go through ``encoder``, and are added if the lexicon is to ``learn``."""
         words, offsets = cut_words(texts)
         coded = words.dictionary_encode()
-        entries = pc.index_in(coded.dictionary, self.words).fill_null(-1).to_numpy().copy()
-        unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self.words) + np.arange(len(unknown))
+        entries = self._entries[self._slots(coded.dictionary)]
+        unknown = pc.indices_nonzero(pc.not_equal(self._words.take(entries), coded.dictionary)).to_numpy()
         new_words = coded.dictionary.take(unknown)
-        new = Lexicon(new_words, encode_words(new_words, encoder))
-        ids, id_offsets = flat_values(pa.concat_arrays([self.ids, new.ids]).take(entries).take(coded.indices))
-        return list_column(ids, id_offsets[offsets]), new
-
-    def extended(self, new: "Lexicon", capacity: int) -> "Lexicon":
-        """This lexicon with as many of the short ``new`` words as fit into ``capacity`` entries."""
-        short = np.flatnonzero(pc.binary_length(new.words).to_numpy() <= MAX_WORD_BYTES)
-        added = short[: capacity - len(self.words)]
-        return Lexicon(
-            pa.concat_arrays([self.words, new.words.take(added)]), pa.concat_arrays([self.ids, new.ids.take(added)])
-        )
+        new_ids = encode_words(new_words, encoder)
+        rows = np.arange(len(entries))
+        rows[unknown] = len(entries) + np.arange(len(unknown))
+        ids, id_offsets = flat_values(pa.concat_arrays([self._ids.take(entries), new_ids]).take(rows[coded.indices]))
+        if learn:
+            self.add(new_words, new_ids)
+        return list_column(ids, id_offsets[offsets])
+
+    def _slots(self, words: pa.Array) -> np.ndarray:
+        data, offsets = flat_bytes(words)
+        return (hash_strings(data, offsets[:-1], offsets[1:]) % len(self._entries)).astype(np.intp)

@@ -143,14 +143,15 @@ class _Model:
         """Take in the id of every lane, and predict the next."""
         self._step += 1
         hit1, hit2 = self._order1.learn(ids, self._step), self._order2.learn(ids, self._step)
-        np.add.at(self._successes, 3 * self._situations + hit2 + (hit1 | hit2), 1)
-        np.add.at(self._counts, ids, 1)
-        if self._step.bit_count() == 1:
-            self._rescale()
+        if 2 * self._step <= _LANE_LENGTH:
+            self._successes += np.bincount(3 * self._situations + hit2 + (hit1 | hit2), minlength=3 * _SITUATIONS)
+            np.add.at(self._counts, ids, 1)
+            if self._step.bit_count() == 1:
+                self._rescale()
         self._predict(ids)
 
     def _rescale(self) -> None:
-        """Turn the counts into shares. This is done whenever they have doubled, since they change ever more slowly."""
+        """Turn the counts into shares. That is done whenever they have doubled, and so last in the middle of a lane."""
         self._frequencies = _shares(64 * self._counts + 1, _FREQUENCY_BITS)
         self._starts = offsets_of(self._frequencies).astype(np.int32)
         self._weights = _shares(self._successes.reshape(_SITUATIONS, 3), _WEIGHT_BITS).T.copy()

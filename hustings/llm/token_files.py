@@ -15,7 +15,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 from hustings.llm.arrays import flat_values, list_column, offsets_of, text_portions
 from hustings.llm.columns import ids_and_texts
-from hustings.llm.lexicon import Lexicon, encode_words
+from hustings.llm.lexicon import IDS, Lexicon, encode_words
 from hustings.llm.range_coder import decode_ids, encode_ids
 from hustings.llm.shipping import ship_library
 
@@ -37,7 +37,10 @@ _CHECKSUM = struct.Struct("<I")
 _ENTRY = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
 _BLOCKS = "shard int, start_in_shard long, n_tokens long, block binary"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 1_500_000
+_WORDS_PER_CALL = 64
+# How byte-level vocabularies spell a space and a line break.
+_SPELT_SPACE, _SPELT_LINE_BREAK = "Ġ", "Ċ"
 
 
 class DamagedBlock(ValueError):
@@ -141,17 +144,30 @@ class _TextTokenizer:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._lexicon = Lexicon.empty() if _encodes_word_by_word(json.loads(definition)) else None
+        self._lexicon = Lexicon(_REMEMBERED_WORDS) if _encodes_word_by_word(json.loads(definition)) else None
+        spellings = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        initials = np.array([(spelling or "")[:1] for spelling in spellings])
+        self._opens_with_space, self._is_line_break = initials == _SPELT_SPACE, initials == _SPELT_LINE_BREAK
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._lexicon is None:
             return encode_words(texts.cast(pa.binary()), self._encode_each)
-        ids, new = self._lexicon.encode(texts, self._encode_each)
-        self._lexicon = self._lexicon.extended(new, _REMEMBERED_WORDS)
-        return ids
-
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
-        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        return self._lexicon.encode(texts, self._encode_words, learn=True)
+
+    def _encode_each(self, texts: list[str]) -> pa.ListArray:
+        return pa.array([self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts], IDS)
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """A call costs more than a word does. So plain words go in together, each after its space or a line break."""
+        is_plain = np.array([word.removeprefix(" ").isalnum() for word in words], bool)
+        parted = [word if word[0] == " " else f"\n{word}" for word in compress(words, is_plain)]
+        lines = ["".join(parted[at : at + _WORDS_PER_CALL]) for at in range(0, len(parted), _WORDS_PER_CALL)]
+        ids, _ = flat_values(self._encode_each(lines))
+        is_break = self._is_line_break[ids]
+        starts = np.flatnonzero(np.append(is_break | self._opens_with_space[ids], True))
+        plain = list_column(ids[~is_break], offsets_of(~is_break)[starts])
+        both = pa.concat_arrays([plain, self._encode_each(list(compress(words, ~is_plain)))])
+        return both.take(np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1)
 
 
 def _encodes_word_by_word(definition: dict) -> bool:

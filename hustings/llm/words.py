@@ -39,20 +39,24 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every whole word, with A to Z in lower case."""
-        chunks = octets(np.frombuffer(self.data.tobytes().lower(), np.uint8))
-        lengths = self.ends - self.starts
-
-        def hash_chunk(at: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-            chunk = chunks[at] & _FIRST_BYTES[np.minimum(remaining, 8)]
-            return scramble(chunk + remaining.view(np.uint64) * ORDER_FACTOR)
-
-        hashes = hash_chunk(self.starts, lengths)
-        long = np.flatnonzero(lengths > 8)
-        further = (lengths[long] - 1) // 8
-        word, skipped = np.repeat(long, further), 8 * ranges(1, further)
-        tails = hash_chunk(self.starts[word] + skipped, lengths[word] - skipped)
-        hashes[long] += np.add.reduceat(tails, offsets_of(further)[:-1])
-        return hashes
+        return hash_strings(np.frombuffer(self.data.tobytes().lower(), np.uint8), self.starts, self.ends)
+
+
+def hash_strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each ``data[start:end]``, taken eight bytes at a time."""
+    chunks, lengths = octets(data), ends - starts
+
+    def hash_chunk(at: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        chunk = chunks[at] & _FIRST_BYTES[np.minimum(remaining, 8)]
+        return scramble(scramble(chunk) + remaining.view(np.uint64))
+
+    hashes = hash_chunk(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    owner, skipped = np.repeat(long, further), 8 * ranges(1, further)
+    tails = hash_chunk(starts[owner] + skipped, lengths[owner] - skipped)
+    hashes[long] += np.add.reduceat(tails, offsets_of(further)[:-1])
+    return hashes
 
 
 def ngram_hashes(hashes: np.ndarray, offsets: np.ndarray, n: int) -> np.ndarray:

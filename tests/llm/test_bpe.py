@@ -35,8 +35,10 @@ def tiktoken_encoder(ranks):
 @settings(max_examples=300, deadline=None, derandomize=True)
 @given(texts=st.lists(AWKWARD_TEXT, min_size=1, max_size=5))
 def test_cutting_into_words_and_replaying_merges_changes_no_id(vocabulary, expected_ids, texts):
-    ids, _ = Lexicon.empty().encode(pa.array(texts), vocabulary.encode)
-    assert ids.to_pylist() == [expected_ids(text) for text in texts]
+    lexicon = Lexicon(capacity=5)
+    for _ in range(2):
+        ids = lexicon.encode(pa.array(texts), vocabulary.encode, learn=True)
+        assert ids.to_pylist() == [expected_ids(text) for text in texts]
 
 
 @settings(max_examples=100, deadline=None, derandomize=True)

@@ -1,3 +1,4 @@
+import random
 import zlib
 
 import numpy as np
@@ -69,8 +70,11 @@ def test_damage_anywhere_in_a_block_is_noticed():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_odd_rows_come_back_in_order_from_many_files_and_blocks(spark, tmp_path, tokenizer_dir, name):
     rows = odd_rows() + [(number, f"{prose(number, 50)}. <|endoftext|>", "a") for number in range(100, 200)]
+    draw, awkward = random.Random(0), " \n\t\r\x1c\x85\u00a0\u3000'.,!_stvel1²٣éß×д漢😀"
+    rows += [(number, "".join(draw.choices(awkward, k=80)), "a") for number in range(200, 500)]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_token_files(documents(spark, rows), str(tmp_path / "ids"), str(tokenizer_dir / name), block_text_bytes=2000)
+        docs = documents(spark, rows)
+        write_token_files(docs, str(tmp_path / "ids"), str(tokenizer_dir / name), block_text_bytes=2000)
     read = sorted(records(read_token_files(spark, str(tmp_path / "ids"))), key=lambda row: row["start"])
     encode = whole_text_encoder(tokenizer_dir / name)
 
