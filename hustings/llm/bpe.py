@@ -5,7 +5,7 @@ result is broadcast as a lexicon of bounded size. The tasks that encode the docu
 words it lacks, so its size changes the speed and never the ids. The texts themselves are not shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +20,57 @@ from hustings.llm.merges import Vocabulary
 from hustings.llm.shipping import ship_library
 from hustings.sources.scratch import materialized
 
+LEXICON_WORDS = 500_000
 _PORTION_BYTES = 4 << 20
-_PORTION_IDS = 1 << 20
+_PORTION_IDS = 1 << 18
 
 
-def encode_texts(
-    docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, lexicon_words: int = 500_000
-) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens`` and the ``ids`` of its text, without special tokens.
 
-    ``ids`` is an array, or if ``packed`` the bytes of little-endian unsigned 32-bit integers. A null or empty text has
-    no ids, and a text of any length is encoded whole. Null ids and repeated rows pass through. Other columns are
-    ignored, and an empty table gives no rows. At most ``lexicon_words`` words are broadcast.
+    A null or empty text has no ids, and a text of any length is encoded whole. Null ids and repeated rows pass through.
+    Other columns are ignored, and an empty table gives no rows. At most ``lexicon_words`` words are broadcast.
+    """
+    return _encode(docs, vocabulary, lexicon_words, lambda ids: {"ids": ids}, "ids array<int>")
+
+
+def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Set ``decoded`` to the bytes that the array ``ids`` spells. Other columns stay.
+
+    Null or no ids spell nothing. An id that the vocabulary lacks is an error.
+    """
+    ship_library(encoded.sparkSession)
+    spellings = _broadcast_spellings(encoded, vocabulary)
+
+    @F.arrow_udf("binary")
+    def decode(ids: pa.Array) -> pa.Array:
+        return _spell(ids, spellings.value)
+
+    return encoded.withColumn("decoded", decode("ids"))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
+    """Both of the above in one pass, for ids that are to be stored with a proof that they give their text back.
+
+    Here ``ids`` are packed as they go to a trainer, in the bytes of little-endian unsigned 32-bit integers.
     """
+    spellings = _broadcast_spellings(docs, vocabulary)
+
+    def columns_of(ids: pa.ListArray) -> dict[str, pa.Array]:
+        values, offsets = flat_values(ids)
+        packed = binary_column(values.astype("<u4").view(np.uint8), 4 * offsets)
+        return {"ids": packed, "decoded": _spell(ids, spellings.value)}
+
+    return _encode(docs, vocabulary, lexicon_words, columns_of, "ids binary, decoded binary")
+
+
+def _encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    lexicon_words: int,
+    columns_of: Callable[[pa.ListArray], dict[str, pa.Array]],
+    schema: str,
+) -> DataFrame:
     spark = docs.sparkSession
     ship_library(spark)
     rows = ids_and_texts(docs)
@@ -43,34 +81,10 @@ def encode_texts(
         for batch in batches:
             for part in text_portions(batch["text"], _PORTION_BYTES):
                 ids = lexicon.value.encode(batch["text"][part], merges.value.encode)
-                columns = [batch["doc_id"][part], ids.value_lengths().cast(pa.int64()), _pack(ids) if packed else ids]
-                yield pa.record_batch(columns, names=["doc_id", "n_tokens", "ids"])
-
-    return rows.mapInArrow(encode, f"doc_id long, n_tokens long, ids {'binary' if packed else 'array<int>'}")
-
-
-def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Set ``decoded`` to the bytes that ``ids``, an array or packed, spell. Other columns stay.
-
-    Null or no ids spell nothing. An id that the vocabulary lacks is an error.
-    """
-    ship_library(encoded.sparkSession)
-    spellings = encoded.sparkSession.sparkContext.broadcast(pa.array(vocabulary.spellings(), pa.binary()))
-
-    @F.arrow_udf("binary")
-    def spell(column: pa.Array) -> pa.Array:
-        ids, offsets = flat_values(column) if pa.types.is_list(column.type) else _unpack(column)
-        texts = []
-        for part in portions(offsets, _PORTION_IDS):
-            bounds = offsets[part.start : part.stop + 1]
-            tokens = spellings.value.take(ids[bounds[0] : bounds[-1]])
-            if tokens.null_count:
-                raise ValueError("An id is not in the vocabulary")
-            data, token_offsets = flat_bytes(tokens)
-            texts.append(binary_column(data, token_offsets[bounds - bounds[0]]))
-        return pa.concat_arrays(texts)
+                counts = {"doc_id": batch["doc_id"][part], "n_tokens": ids.value_lengths().cast(pa.int64())}
+                yield pa.record_batch(counts | columns_of(ids))
 
-    return encoded.withColumn("decoded", spell("ids"))
+    return rows.mapInArrow(encode, f"doc_id long, n_tokens long, {schema}")
 
 
 def _corpus_lexicon(rows: DataFrame, merges: Broadcast, capacity: int) -> Lexicon:
@@ -100,13 +114,17 @@ def _corpus_lexicon(rows: DataFrame, merges: Broadcast, capacity: int) -> Lexico
     return lexicon
 
 
-def _pack(ids: pa.ListArray) -> pa.Array:
-    values, offsets = flat_values(ids)
-    return binary_column(values.astype("<u4").view(np.uint8), 4 * offsets)
+def _broadcast_spellings(rows: DataFrame, vocabulary: Vocabulary) -> Broadcast:
+    return rows.sparkSession.sparkContext.broadcast(pa.array(vocabulary.spellings(), pa.binary()))
 
 
-def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = flat_bytes(packed)
-    if np.any(offsets % 4):
-        raise ValueError("Packed ids must fill four bytes each")
-    return data.view("<u4"), offsets // 4
+def _spell(ids: pa.ListArray, spellings: pa.Array) -> pa.Array:
+    texts = []
+    for part in portions(flat_values(ids)[1], _PORTION_IDS):
+        values, offsets = flat_values(ids[part])
+        tokens = spellings.take(values)
+        if tokens.null_count:
+            raise ValueError("An id is not in the vocabulary")
+        data, token_offsets = flat_bytes(tokens)
+        texts.append(binary_column(data, token_offsets[offsets]))
+    return pa.concat_arrays(texts)

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.llm.bpe import decode_ids, encode_texts
+from hustings.llm.bpe import encode_and_decode
 from hustings.llm.exact_dedup import mark_copies
 from hustings.llm.jaccard import near_duplicate_groups
 from hustings.llm.merges import Vocabulary
@@ -56,7 +56,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def tokenise(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's packed ``ids`` in the multilingual vocabulary, with a digest of what they decode to."""
     vocabulary = Vocabulary.load(_tokenizer_file(tokenizer_dir, "byte_bpe_multi_50k.tiktoken"))
-    decoded = decode_ids(encode_texts(docs, vocabulary, packed=True), vocabulary)
+    decoded = encode_and_decode(docs, vocabulary)
     return decoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

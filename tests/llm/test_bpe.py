@@ -63,7 +63,7 @@ def test_odd_rows_round_trip_whatever_the_size_of_the_lexicon(spark, vocabulary,
 
 
 def test_an_empty_table(spark, vocabulary):
-    assert tuples(decode_ids(encode_texts(documents(spark, []), vocabulary, packed=True), vocabulary)) == []
+    assert tuples(decode_ids(encode_texts(documents(spark, []), vocabulary), vocabulary)) == []
 
 
 def test_null_ids_spell_nothing_and_unknown_ones_are_refused(spark, vocabulary):
