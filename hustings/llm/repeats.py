@@ -4,12 +4,13 @@ A *window* is a string of ``length`` bytes. No task can hold a suffix array of t
 such that equal ones always meet. A window's *anchor* is the lowest hash of the shorter strings in it, and a *passage*
 is a stretch of text whose windows have one anchor. Equal windows have equal anchors, hence:
 
-1. Anchors are counted over the corpus. A passage whose anchor no other document has cannot hold a repeat.
+1. Anchors are counted over the corpus. A passage whose anchor no other text has cannot be shared with one.
 2. The other passages go to the shard of their anchor, each distinct one once per block, with its lowest ``doc_id``.
 3. A shard sorts all suffixes of its passages. Equal windows are then neighbours, and learn the lowest id among them.
 4. That id returns to the blocks, which cut the window out of every document with a higher one.
 
-Hashes only choose the shard. Whether two windows are equal is decided on their bytes.
+Identical texts in a block are searched once. Hashes only choose the shard; whether two windows are equal is
+decided on their bytes.
 """
 
 from collections.abc import Callable
@@ -134,12 +135,15 @@ def _doc_ids(block: Block) -> np.ndarray:
     return block.rows["doc_id"].fill_null(_LATEST).to_numpy()
 
 
+def _first_ids(block: Block) -> np.ndarray:
+    """The lowest id among the block's copies of each text."""
+    return _lowest(_doc_ids(block), owners(block.offsets))
+
+
 def _anchors(block: Block, length: int) -> np.ndarray:
-    """The distinct anchors of each text, twice if the text has copies."""
+    """The distinct anchors of each text."""
     passages = _Passages.of(block, length)
-    bounds = np.searchsorted(passages.texts, np.arange(len(block.texts) + 1))
-    anchors, _, offsets = distinct_within(passages.anchors, bounds)
-    return np.repeat(anchors, np.minimum(np.diff(block.offsets), 2)[owners(offsets)])
+    return distinct_within(passages.anchors, np.searchsorted(passages.texts, np.arange(len(block.texts) + 1)))[0]
 
 
 def _lowest(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -150,12 +154,12 @@ def _lowest(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
 
 
 def _send_passages(block: Block, count_of: Callable[[np.ndarray], np.ndarray], length: int, shards: int) -> pa.Table:
-    """One row for each shard, with the block's distinct passages whose anchor occurs in several documents."""
+    """One row for each shard, with the block's distinct passages whose anchor occurs in several texts."""
     passages = _Passages.of(block, length)
     passages = passages.take(np.flatnonzero(count_of(passages.anchors) > 1))
     coded = passages.content(block, length).dictionary_encode()
     kinds = coded.indices.to_numpy()
-    firsts = _lowest(_lowest(_doc_ids(block), owners(block.offsets))[passages.texts], kinds)
+    firsts = _lowest(_first_ids(block)[passages.texts], kinds)
     samples = passages.take(_lowest(np.arange(len(kinds)), kinds))
     addresses = (samples.anchors % shards).astype(np.int64)
     order = np.lexsort((samples.anchors, addresses))
@@ -236,19 +240,33 @@ def _judged_runs(block: Block, verdicts: pa.Table, length: int) -> tuple[np.ndar
     return moved, moved + windows[picked] + length - 1, firsts[picked]
 
 
-def _cut(block: Block, verdicts: pa.Table, length: int) -> pa.Table:
-    """Each row without the runs that an earlier document has."""
+def _removed_spans(block: Block, verdicts: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, start and end of every maximal stretch of runs that an earlier document has."""
     starts, ends, firsts = _judged_runs(block, verdicts, length)
-    _, bounds = flat_bytes(block.texts)
-    texts, run_bounds = owners(block.offsets), np.searchsorted(starts, bounds)
-    counts = np.diff(run_bounds)[texts]
-    runs, rows = ranges(run_bounds[texts], counts), owners(offsets_of(counts))
-    is_repeat = firsts[runs] < _doc_ids(block)[rows]
-    runs, rows = runs[is_repeat], rows[is_repeat]
-    starts, ends = starts[runs] - bounds[texts[rows]], ends[runs] - bounds[texts[rows]]
-
-    spans = run_offsets(rows, np.cumsum(starts > np.roll(ends, 1)))
-    rows, starts, ends = rows[spans[:-1]], starts[spans[:-1]], ends[spans[1:] - 1]
+    bounds, first_ids = flat_bytes(block.texts)[1], _first_ids(block)
+    texts = np.searchsorted(bounds, starts, "right") - 1
+    is_repeat = firsts < first_ids[texts]
+    texts, starts, ends = texts[is_repeat], (starts - bounds[texts])[is_repeat], (ends - bounds[texts])[is_repeat]
+    merged = run_offsets(texts, np.cumsum(starts > np.roll(ends, 1)))
+    texts, starts, ends = texts[merged[:-1]], starts[merged[:-1]], ends[merged[1:] - 1]
+
+    # Those are the spans of each text's first copy. Later ones are filed as further texts that repeat in full.
+    sizes = np.diff(bounds)
+    long = np.flatnonzero(sizes >= length)
+    texts = np.append(texts, len(sizes) + long)
+    starts, ends = np.pad(starts, (0, len(long))), np.append(ends, sizes[long])
+    own = owners(block.offsets)
+    own += len(sizes) * (_doc_ids(block) > first_ids[own])
+    first = np.searchsorted(texts, own)
+    counts = np.searchsorted(texts, own, "right") - first
+    picked = ranges(first, counts)
+    return owners(offsets_of(counts)), starts[picked], ends[picked]
+
+
+def _cut(block: Block, verdicts: pa.Table, length: int) -> pa.Table:
+    """Each row's removed spans, and its bytes without them."""
+    rows, starts, ends = _removed_spans(block, verdicts, length)
+    texts = owners(block.offsets)
     span_offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
     data, row_bounds = flat_bytes(block.texts.take(texts))
     edges = np.column_stack([starts, ends]) + row_bounds[rows, None]
