@@ -16,7 +16,8 @@ from hustings.sources.scratch import materialize
 
 _MARKS = r"^[ \t]*>[ \t>]*"
 # A line such as "On Monday, Ann wrote:" that introduces the quotation below it.
-_ATTRIBUTION = r"(?md)^[^\n]*\b(wrote|writes):[ \t\r]*\n(?=\s*>)"
+_ATTRIBUTION = r"(?md)^.*+(?<=\b(wrote|writes): ?)\n(?=\s*>)"
+_SLOT = ["thread", "slot"]
 _MESSAGE = ["thread", "message"]
 
 
@@ -35,19 +36,19 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     ``conv_id`` is a conversation of its own, null turns come first, and a null role stays null. Repeated rows count
     once, and different messages with one turn are put in an order fixed by their content. No rows give no rows.
     """
-    parsed = materialize(_parse(messages).hint("rebalance"))
-    slots = materialize(parsed.select("thread", "slot").distinct())
+    parsed = materialize(_parse(messages))
+    slots = materialize(parsed.select(_SLOT).distinct())
     numbers = materialize(OrderedGroups(slots, ["thread"], "slot").count_before("message").rows())
-    numbered = parsed.dropDuplicates(["thread", "slot"]).join(numbers, ["thread", "slot"])
-    quotes = _quoted_messages(materialize(numbered.select(*_MESSAGE, "turn", F.inline("prints"))))
+    prints = parsed.join(numbers, _SLOT).select(*_MESSAGE, "turn", F.inline("prints"))
+    quotes = _quoted_messages(prints, sample_from=parsed.select("thread", F.inline("prints")))
     first = F.col("quotes")[0]
     parent = F.coalesce(first["original"], F.when(F.col("message") > 0, F.col("message") - 1))
     replies = materialize(numbers.join(quotes, _MESSAGE, "left").withColumn("parent", parent))
     placed = replies.join(reply_order(replies), _MESSAGE)
     listed = F.transform("quotes", lambda quote: quote.dropFields("order", "original"))
     return (
-        parsed.dropDuplicates(["thread", "slot"])
-        .join(placed, ["thread", "slot"])
+        parsed.dropDuplicates(_SLOT)
+        .join(placed, _SLOT)
         .withColumns({"reply_to": first["turn"], "quotes": F.coalesce(listed, F.array())})
         .select("conv_id", "turn", "role", "text", "quotes", "reply_to", "position", "depth")
     )
@@ -75,7 +76,7 @@ def _parse(messages: DataFrame) -> DataFrame:
     turn = F.col("turn").cast("long")
     sortable_turn = F.coalesce(F.lpad(F.hex(turn.bitwiseXOR(-(1 << 63))), 16, "0"), F.lit("-"))
     lines = F.transform(
-        F.split(F.regexp_replace(whole_text(), _ATTRIBUTION, ""), r"\r?\n"),
+        F.split(F.regexp_replace(F.replace(whole_text(), F.lit("\r\n"), F.lit("\n")), _ATTRIBUTION, ""), "\n"),
         lambda line: F.struct(
             F.length(F.translate(F.regexp_extract(line, _MARKS, 0), " \t", "")).alias("level"),
             F.regexp_replace(line, _MARKS, "").alias("body"),
@@ -124,12 +125,12 @@ def _prints(lines: Column) -> Column:
     return let(F.transform(lines, normalised), all_prints)
 
 
-def _quoted_messages(prints: DataFrame) -> DataFrame:
+def _quoted_messages(prints: DataFrame, sample_from: DataFrame) -> DataFrame:
     """The sorted ``quotes`` of each message that has any. A digest has one original, so the join adds no rows."""
     said = prints.where(F.col("level") == 0).groupBy("thread", "digest")
     originals = said.agg(F.min("message").alias("original"), F.min_by("turn", "message").alias("turn"))
     quoted = prints.where(F.col("level") > 0).drop("turn")
-    matches = salted_join(quoted, originals, ["thread", "digest"], spread_by="message")
+    matches = salted_join(quoted, originals, ["thread", "digest"], spread_by="message", sample_from=sample_from)
     matches = matches.where(F.col("original") < F.col("message")).repartition(*_MESSAGE).distinct()
     by_lines, by_passages = (F.sum(F.when(F.col("is_line") == flag, F.col("characters"))) for flag in (True, False))
     characters = F.greatest(by_lines, by_passages).alias("characters")
