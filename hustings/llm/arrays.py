@@ -94,3 +94,11 @@ def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListAr
 def text_portions(texts: pa.Array, size: int) -> Iterator[slice]:
     """The rows of a text column in groups of about ``size`` bytes, which bounds a task's working memory."""
     return portions(flat_bytes(texts)[1], size)
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """``batches`` cut to about ``size`` bytes of ``text``. What Arrow has freed goes back to the system after each."""
+    for batch in batches:
+        for part in text_portions(batch["text"], size):
+            yield batch[part]
+            pa.default_memory_pool().release_unused()

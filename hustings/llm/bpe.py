@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hustings.llm.arrays import binary_column, flat_bytes, flat_values, portions, text_portions
+from hustings.llm.arrays import binary_column, flat_bytes, flat_values, portions, small_batches
 from hustings.llm.columns import ids_and_texts
 from hustings.llm.lexicon import MAX_WORD_BYTES, Lexicon, cut_words, encode_words
 from hustings.llm.merges import Vocabulary
@@ -21,7 +21,7 @@ from hustings.llm.shipping import ship_library
 from hustings.sources.scratch import materialized
 
 LEXICON_WORDS = 500_000
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 2 << 20
 _PORTION_IDS = 1 << 18
 
 
@@ -78,11 +78,10 @@ def _encode(
     lexicon = spark.sparkContext.broadcast(_corpus_lexicon(rows, merges, lexicon_words))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_portions(batch["text"], _PORTION_BYTES):
-                ids = lexicon.value.encode(batch["text"][part], merges.value.encode)
-                counts = {"doc_id": batch["doc_id"][part], "n_tokens": ids.value_lengths().cast(pa.int64())}
-                yield pa.record_batch(counts | columns_of(ids))
+        for batch in small_batches(batches, _PORTION_BYTES):
+            ids = lexicon.value.encode(batch["text"], merges.value.encode)
+            counts = {"doc_id": batch["doc_id"], "n_tokens": ids.value_lengths().cast(pa.int64())}
+            yield pa.record_batch(counts | columns_of(ids))
 
     return rows.mapInArrow(encode, f"doc_id long, n_tokens long, {schema}")
 
@@ -91,10 +90,9 @@ def _corpus_lexicon(rows: DataFrame, merges: Broadcast, capacity: int) -> Lexico
     """The ids of the corpus's most frequent words: of all down to the lowest count that ``capacity`` has room for."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_portions(batch["text"], 2 * _PORTION_BYTES):
-                words, _ = cut_words(batch["text"][part])
-                yield pa.record_batch(words.value_counts().flatten(), names=["word", "uses"])
+        for batch in small_batches(batches, 3 * _PORTION_BYTES):
+            words, _ = cut_words(batch["text"])
+            yield pa.record_batch(words.value_counts().flatten(), names=["word", "uses"])
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
