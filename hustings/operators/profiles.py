@@ -77,14 +77,18 @@ def flatten_candidates(responses: DataFrame, parties: tuple[str, ...] = PARTIES)
     return _flatten(responses, columns, "candidate_id")
 
 
-def claim_ids(applications: DataFrame, voters: DataFrame) -> DataFrame:
+def claim_ids(applications: DataFrame, roll: DataFrame) -> DataFrame:
     """The ids that the flattened responses ask for, each with its first application and whether it is taken."""
-    return claim_keys(applications, voters.select("voter_id"), ["voter_id"])
+    return claim_keys(applications, roll.select("voter_id", "profile_seq"), ["voter_id"])
 
 
 def settle_applications(applications: DataFrame, claims: DataFrame) -> DataFrame:
-    """Each flattened response, refused if by the ``claims`` its id is ``already_registered`` or a ``duplicate``."""
-    return settle_claims(applications, claims, ["voter_id"], **_REFUSALS)
+    """Each flattened response, refused if by the ``claims`` its id is ``already_registered`` or a ``duplicate``.
+
+    A stored voter is never changed. A response that should have stood, but landed later, is ``out_of_order``.
+    """
+    overtaken = F.col("seq") < F.col("profile_seq")
+    return settle_claims(applications, claims, ["voter_id"], **_REFUSALS, out_of_order=overtaken)
 
 
 def judge_applications(applications: DataFrame, voters: DataFrame) -> DataFrame:

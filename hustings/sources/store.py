@@ -62,8 +62,8 @@ class ElectionStore:
 
     @cached_property
     def roll(self) -> Table:
-        """The voters. ``seq`` is that of the voter message which last replaced the row, if any did."""
-        schema = struct(VOTERS, seq=BIGINT)
+        """The voters. A row has the ``seq`` of the voter message or the ``profile_seq`` of the response behind it."""
+        schema = struct(VOTERS, seq=BIGINT, profile_seq=BIGINT)
         return self.table("voters", schema, opening=self._opening("voters"), keys=["voter_id"], version=["seq"])
 
     @cached_property

@@ -34,7 +34,7 @@ def start_registration(service: Service, store: ElectionStore, responses: DataFr
             ):
                 judged = settle_applications(batch, claims)
                 refused = rejected(judged).select(quarantine.schema.names).distinct()
-                new_voters = accepted(judged).select(VOTERS.names).distinct()
+                new_voters = accepted(judged).select(*VOTERS.names, F.col("seq").alias("profile_seq")).distinct()
                 store.roll.append(new_voters, label, after=partial(quarantine.append, refused, label))
         topic.publish(encode_messages(store.roll.written(label), "voter_id", VOTERS.names), label)
         store.roll.fold()
@@ -68,4 +68,4 @@ def register_voters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_voters_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roll after the whole voter topic has been merged into it."""
-    return replay(spark, data_dir, start_roll_sync, "voter_messages").roll.read()
+    return replay(spark, data_dir, start_roll_sync, "voter_messages").roll.read().select(*VOTERS.names, "seq")

@@ -18,7 +18,7 @@ from hustings.streaming.registration import start_registration
 from hustings.streaming.replay import catch_up
 from hustings.streaming.service import Service
 from hustings.streaming.windows import closed_minutes, start_closed_minutes
-from tests.builders import at, ballot, candidate, frame, message, read_rows, vote, voter
+from tests.builders import at, ballot, candidate, frame, message, read_rows, response, vote, voter
 from tests.comparison import assert_matches_sql, physical_plan, tuples
 
 
@@ -66,6 +66,18 @@ def test_a_vote_that_lands_behind_a_recorded_later_one_is_reported(spark, store,
         assert tuples(quarantine.read(), "seq", "reason") == [(4, "out_of_order"), (6, "already_voted")]
 
 
+def test_a_profile_that_lands_behind_a_stored_later_one_is_reported(store, inbox, run):
+    responses = inbox(RESPONSES)
+    responses.land(response(5, "v1", nat="XA"))
+    run(start_registration, responses)
+    store.roll.compact()
+    responses.land(response(4, "v1", nat="XB"), response(6, "v1", nat="XC"))
+    run(start_registration, responses)
+    refused = store.quarantine("registration", RESPONSES).read()
+    assert tuples(refused, "seq", "reason") == [(4, "out_of_order"), (6, "already_registered")]
+    assert tuples(store.roll.read(), "voter_id", "nationality") == [("v1", "XA")]
+
+
 def test_a_running_election_counts_a_backlog_like_one_that_stops(spark, sample_dir, store, tmp_path, monkeypatch):
     store.import_tables({name: scan_table(spark, sample_dir, name) for name in ("candidates", "voters")})
     landed = [stream_table(spark, sample_dir, name) for name in ("voter_profiles", "ballots")]
