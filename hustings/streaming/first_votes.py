@@ -11,11 +11,12 @@ from hustings.sources.tables import Table
 from hustings.streaming.changelogs import last_published
 from hustings.streaming.replay import replay
 from hustings.streaming.service import Service, State
-from hustings.streaming.state import first_arrivals, first_seen
+from hustings.streaming.state import first_seen
 from hustings.streaming.totals import RunningTotals
 
 FIRST_VOTE_TOPIC = "first_votes_per_candidate"
 
+_CHOICES = struct(seq=BIGINT, voter_id=TEXT, candidate_id=TEXT)
 _TOTALS = struct(candidate_id=TEXT, voters=BIGINT, total_votes=BIGINT)
 _ALERTS = struct(
     voter_id=TEXT, first_seq=BIGINT, first_candidate_id=TEXT, conflict_seq=BIGINT, conflict_candidate_id=TEXT
@@ -27,15 +28,26 @@ def _choices(vote_messages: DataFrame, *fields: str) -> DataFrame:
     return parse_votes(vote_messages, *ids, *fields).dropna(subset=ids).drop("published_at")
 
 
+def late_first_votes(store: ElectionStore) -> Table:
+    """The messages that would have been their voter's first vote, had they arrived in order."""
+    return store.table("late_first_votes", _CHOICES)
+
+
 def start_first_vote_tally(service: Service, store: ElectionStore, vote_messages: DataFrame) -> None:
-    """Publish totals in which each voter counts once, however often their vote is sent or changed."""
-    folder = service.state_folder("first_vote_tally")
+    """Publish totals in which each voter counts once, however often their vote is sent or changed.
+
+    A counted vote is never taken back. An earlier one that lands after it is listed in ``late_first_votes``.
+    """
+    folder, late_votes = service.state_folder("first_vote_tally"), late_first_votes(store)
     totals = RunningTotals(store.spark, folder, _TOTALS, ["candidate_id"], store.topic(FIRST_VOTE_TOPIC))
 
     def add(votes: DataFrame, label: str) -> None:
-        totals.add(votes.select("candidate_id", F.lit(1), F.zeroifnull("vote")).toDF(*_TOTALS.names), label)
+        if not (late := votes.where("is_late")).isEmpty():
+            late_votes.append(late, label)
+        gains = votes.where("is_new").select("candidate_id", F.lit(1), F.zeroifnull("vote"))
+        totals.add(gains.toDF(*_TOTALS.names), label)
 
-    first_votes = first_arrivals(_choices(vote_messages, "vote"), "voter_id")
+    first_votes = first_seen(_choices(vote_messages, "vote"), ["voter_id"]).where("is_new OR is_late")
     service.each_batch("first_vote_tally", first_votes, add, "update", State.LARGE)
 
 
@@ -69,7 +81,7 @@ def start_conflict_alerts(service: Service, store: ElectionStore, vote_messages:
         )
         alerts.append(conflicts.join(alerts.read(), "voter_id", "left_anti"), label)
 
-    service.each_batch("conflict_alerts", firsts.drop("scope", "is_new"), check, "update", State.LARGE)
+    service.each_batch("conflict_alerts", firsts.select(_CHOICES.names), check, "update", State.LARGE)
 
 
 def stream_tally_once_per_voter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,20 +11,24 @@ def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ``dropDuplicates`` will not do here: within a batch it keeps an arbitrary row, and with a watermark it forgets keys
     and drops late first votes. An aggregation has neither fault, and folds a hot key before the shuffle. A key is new
-    as long as all its rows have come in one and the same batch.
+    as long as all its rows have come in one and the same batch. Its row ``is_late`` in the one batch that brings it
+    after an earlier batch had a higher ``seq`` for the key.
     """
     values = [name for name in stream.columns if name not in keys]
+    is_new = F.min("batch_time") == F.max("batch_time")
+    came_now = F.min(F.struct("seq", "batch_time"))["batch_time"] == F.max("batch_time")
     return (
         stream.withColumn("batch_time", F.current_timestamp())
         .groupBy(*keys)
         .agg(
             F.min_by(F.struct(*values), "seq").alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            is_new.alias("is_new"),
+            (came_now & ~is_new).alias("is_late"),
         )
-        .select(*keys, "first.*", "is_new")
+        .select(*keys, "first.*", "is_new", "is_late")
     )
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """Each key's row with the lowest ``seq``, emitted once, in the batch where the key first appears."""
-    return first_seen(stream, [key]).where("is_new").drop("is_new")
+    return first_seen(stream, [key]).where("is_new").drop("is_new", "is_late")

@@ -15,6 +15,7 @@ from hustings.streaming.conversion import read_conversion, start_conversion
 from hustings.streaming.first_votes import (
     FIRST_VOTE_TOPIC,
     conflict_alerts,
+    late_first_votes,
     start_conflict_alerts,
     start_first_vote_tally,
 )
@@ -109,6 +110,16 @@ def test_a_repeated_voter_publishes_nothing_and_a_new_one_only_their_candidate(s
     assert [key for _, key in tuples(store.topic(FIRST_VOTE_TOPIC).read(), "seq", "msg_key")] == ["c0", "c2"]
 
 
+def test_a_first_vote_that_lands_behind_a_counted_one_is_listed_once(store, inbox, run):
+    votes = inbox(MESSAGES)
+    for choices in ({5: "c0"}, {5: "c0", 6: "c1"}, {4: "c1"}, {4: "c1", 7: "c2"}):
+        votes.land(*(message(seq, vote("v1", choice)) for seq, choice in choices.items()))
+        run(start_first_vote_tally, votes)
+    assert tuples(late_first_votes(store).read()) == [(4, "v1", "c1")]
+    (total,) = [json.loads(payload) for (payload,) in tuples(store.topic(FIRST_VOTE_TOPIC).read(), "payload")]
+    assert (total["candidate_id"], total["voters"]) == ("c0", 1)
+
+
 def test_a_conflict_is_raised_once_by_the_batch_that_reveals_it(store, inbox, run):
     votes, alert = inbox(MESSAGES), ("v1", 0, "c0", 2, "c1")
     for seq, (choice, expected) in enumerate([("c0", []), ("c0", []), ("c1", [alert]), ("c2", [alert])]):
