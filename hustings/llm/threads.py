@@ -2,7 +2,8 @@
 
 A walk round a tree enters and leaves every message once, and each step of it follows from a neighbouring message
 alone. Pointer jumping then counts the steps before each one, in a number of passes that grows with the logarithm of
-the longest conversation. Every join is one to one, so no message can be a hot key.
+the longest conversation. Shorter ones drop out as they finish, so each costs only the logarithm of its own length.
+Every join is one to one, so no message can be a hot key.
 """
 
 from functools import reduce
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.operators.ordered import OrderedGroups
-from hustings.sources.scratch import materialize
+from hustings.sources.scratch import Passes, materialize
 
 
 def reply_order(replies: DataFrame) -> DataFrame:
@@ -20,19 +21,20 @@ def reply_order(replies: DataFrame) -> DataFrame:
     ``replies`` has a filled ``thread``, a ``message`` number that counts from 0 in each thread, and the lower number
     of its ``parent``, null for message 0. Replies to one message are in order of their numbers.
     """
-    steps, ranked = materialize(_tour(materialize(replies.select("thread", "message", "parent")))), []
+    passes, placed = Passes(), []
+    steps = passes.materialize(_tour(materialize(replies.select("thread", "message", "parent"))))
     while True:
-        ranked.append(steps.where(F.col("previous").isNull()))
+        placed.append(materialize(_newly_placed(steps)))
         pending = steps.where(F.col("previous").isNotNull())
-        done = reduce(DataFrame.unionByName, ranked)
         if pending.isEmpty():
-            return done.where(F.col("step") % 2 == 0).select(
-                "thread",
-                F.shiftright("step", 1).alias("message"),
-                (F.col("entered") - 1).alias("position"),
-                (F.col("entered") - F.col("left") - 1).alias("depth"),
-            )
-        steps = materialize(_jump(pending, pending.unionByName(done)))
+            return reduce(DataFrame.unionByName, placed)
+        steps = passes.materialize(_jump(pending, steps))
+
+
+def _step(number: Column, previous: Column, entered: Column, left: Column, is_new: bool = True) -> Column:
+    """A step of the walk, with the numbers of messages ``entered`` and ``left`` since the ``previous`` one."""
+    counts = {"step": number, "previous": previous, "entered": entered, "left": left}
+    return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()), F.lit(is_new).alias("is_new"))
 
 
 def _tour(replies: DataFrame) -> DataFrame:
@@ -40,27 +42,29 @@ def _tour(replies: DataFrame) -> DataFrame:
     message = F.col("message")
     siblings = OrderedGroups(replies, ["thread", "parent"], "message").max_before("elder", message).rows()
     youngest = replies.groupBy("thread", "parent").agg(F.max("message")).toDF("thread", "message", "youngest")
-
-    def step(leaves: int, previous: Column) -> Column:
-        return F.struct(
-            (2 * message + leaves).alias("step"),
-            previous.alias("previous"),
-            F.lit(1 - leaves).cast("long").alias("entered"),
-            F.lit(leaves).cast("long").alias("left"),
-        )
-
-    entering = step(0, F.coalesce(2 * F.col("elder") + 1, 2 * F.col("parent")))
-    leaving = step(1, F.coalesce(2 * F.col("youngest") + 1, 2 * message))
+    entering = _step(2 * message, F.coalesce(2 * F.col("elder") + 1, 2 * F.col("parent")), F.lit(1), F.lit(0))
+    leaving = _step(2 * message + 1, F.coalesce(2 * F.col("youngest") + 1, 2 * message), F.lit(0), F.lit(1))
     return siblings.join(youngest, ["thread", "message"], "left").select("thread", F.inline(F.array(entering, leaving)))
 
 
 def _jump(pending: DataFrame, steps: DataFrame) -> DataFrame:
-    """Point each pending step twice as far back, adding the counts of the stretch that it jumps over."""
+    """Point each pending step twice as far back, adding the counts of the stretch that it jumps over.
+
+    A finished step stays only if it was jumped to. If no step lies this far after it, none lies twice as far.
+    """
     targets = steps.select("thread", "step", F.struct("previous", "entered", "left")).toDF("thread", "previous", "far")
-    return pending.join(targets, ["thread", "previous"]).select(
+    far = F.col("far")
+    jumped = _step(F.col("step"), far["previous"], F.col("entered") + far["entered"], F.col("left") + far["left"])
+    target = _step(F.col("previous"), far["previous"], far["entered"], far["left"], is_new=False)
+    both = pending.join(targets, ["thread", "previous"]).select("thread", F.inline(F.array(jumped, target)))
+    return both.where(F.col("is_new") | F.col("previous").isNull())
+
+
+def _newly_placed(steps: DataFrame) -> DataFrame:
+    """The messages whose entering step has just been counted back to the start of its walk."""
+    return steps.where(F.col("is_new") & F.col("previous").isNull() & (F.col("step") % 2 == 0)).select(
         "thread",
-        "step",
-        "far.previous",
-        (F.col("entered") + F.col("far.entered")).alias("entered"),
-        (F.col("left") + F.col("far.left")).alias("left"),
+        F.shiftright("step", 1).alias("message"),
+        (F.col("entered") - 1).alias("position"),
+        (F.col("entered") - F.col("left") - 1).alias("depth"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hustings.llm.quotations import format_chats, link_quotations
 from hustings.llm.threads import reply_order
+from hustings.sources.scratch import Passes
 from tests.comparison import physical_plan, records, tuples
 from tests.llm.corpus import prose, table
 
@@ -92,3 +93,19 @@ def test_chains_stars_and_random_trees_are_read_depth_first(spark):
     expected = [(name, n, place, depth) for name in shapes for place, (n, depth) in enumerate(walk(name, 0, 0))]
     schema = pa.schema({"thread": pa.string(), "message": pa.int64(), "parent": pa.int64()})
     assert tuples(reply_order(table(spark, schema, replies))) == sorted(expected)
+
+
+def test_short_conversations_are_not_carried_through_the_passes_of_a_long_one(spark, monkeypatch):
+    threads_per_pass, store_pass = [], Passes.materialize
+
+    def store_and_count(passes, rows):
+        stored = store_pass(passes, rows)
+        threads_per_pass.append(len(set(tuples(stored, "thread"))))
+        return stored
+
+    monkeypatch.setattr(Passes, "materialize", store_and_count)
+    lengths = {"long": 17} | {f"short {number}": 2 for number in range(20)}
+    replies = [(name, n, n - 1 if n else None) for name, length in lengths.items() for n in range(length)]
+    schema = pa.schema({"thread": pa.string(), "message": pa.int64(), "parent": pa.int64()})
+    assert tuples(reply_order(table(spark, schema, replies))) == sorted((name, n, n, n) for name, n, _ in replies)
+    assert threads_per_pass == [21, 21, 21, 1, 1, 1, 1]
