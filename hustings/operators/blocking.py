@@ -5,15 +5,17 @@ from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hustings.operators.joins import salted_join
-from hustings.operators.similarity import close_texts
+from hustings.operators.joins import broadcast_if_small, salted_join
+from hustings.operators.similarity import MAX_EDITS, close_texts, fingerprint, may_be_close
 from hustings.session import shuffle_partitions
 from hustings.sources.scratch import materialize
 
 _TILE_RECORDS = 128
+# The largest block whose rows one task compares with each other.
+_TASK_RECORDS = 10_000
 
 
 class Rule(NamedTuple):
@@ -32,16 +34,60 @@ def block_pairs(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         return F.when(filled, F.struct(block.alias("block"), F.col(rule.close).alias("text")))
 
     entries = records.select("id", F.inline(F.array(*(entry(number, rule) for number, rule in enumerate(rules)))))
-    pairs = close_records(materialize(entries.dropna()), ["block"], "text", "id")
+    pairs = close_records(entries, ["block"], "text", "id")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def close_records(rows: DataFrame, block: Sequence[str], text: str, record: str) -> DataFrame:
     """Every two rows of a block whose texts are at most two edits apart, as ``a``, ``b`` and ``distance``.
 
-    ``a`` and ``b`` are values of the unique column ``record``. Texts are matched once per spelling, and only then
-    replaced by their bearers. That work is the product of two numbers of bearers, so it is cut into tiles by their
-    exact counts, however small a share of the input they are.
+    ``a`` and ``b`` are values of the unique column ``record``. A block is compared within one task, so its rows are
+    shuffled equally often whatever its size. One with too many rows for that, or too many of one spelling, is spread
+    over tasks instead. Both ways find the same pairs.
+    """
+    rows = rows.select(*block, text, record).dropna(subset=[*block, text])
+    sizes = rows.groupBy(*block).count()
+    large = broadcast_if_small(materialize(sizes.where(F.col("count") > _TASK_RECORDS).select(*block)))
+    whole_block = Window.partitionBy(*block)
+    small = materialize(
+        rows.join(large, list(block), "left_anti")
+        .withColumn("block_size", F.count("*").over(whole_block))
+        .where(F.col("block_size") > 1)
+        .withColumn("bearers", F.count("*").over(Window.partitionBy(*block, text)))
+        .withColumn("repetitive", F.max("bearers").over(whole_block) > _TILE_RECORDS)
+        .select(*rows.columns, "repetitive", fingerprint(text).alias("fingerprint"))
+    )
+    pairs = _pairs_within_tasks(small.where(~F.col("repetitive")), block, text, record)
+
+    repetitive = small.where("repetitive").select(rows.columns)
+    if large.isEmpty() and repetitive.isEmpty():
+        return pairs
+    crowded = materialize(rows.join(large, list(block), "left_semi").unionByName(repetitive))
+    return pairs.union(_pairs_across_tasks(crowded, block, text, record))
+
+
+def _pairs_within_tasks(rows: DataFrame, block: Sequence[str], text: str, record: str) -> DataFrame:
+    """Each block is joined with itself. Edits are counted only where the fingerprints leave a chance."""
+
+    def side(name: str) -> DataFrame:
+        return rows.select(*block, text, "fingerprint", record).toDF(*block, f"text_{name}", f"bits_{name}", name)
+
+    text_a, text_b = F.col("text_a"), F.col("text_b")
+    in_order = (text_a < text_b) | ((text_a == text_b) & (F.col("a") < F.col("b")))
+    return (
+        side("a")
+        .join(side("b").hint("merge"), list(block))
+        .where(may_be_close(F.col("bits_a"), F.col("bits_b")) & in_order)
+        .select("a", "b", F.levenshtein(text_a, text_b, MAX_EDITS).alias("distance"))
+        .where(F.col("distance") >= 0)
+    )
+
+
+def _pairs_across_tasks(rows: DataFrame, block: Sequence[str], text: str, record: str) -> DataFrame:
+    """Texts are matched once per spelling, and only then replaced by their bearers.
+
+    That work is the product of two numbers of bearers, so it is cut into tiles by their exact counts, however small a
+    share of the input they are.
     """
     spelling = [*block, text]
     counts = materialize(rows.groupBy(spelling).agg(F.count("*").alias("bearers")))

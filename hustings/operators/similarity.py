@@ -4,6 +4,8 @@ Cut a text into pieces. Two edits touch at most two of them, so a text within re
 unchanged, shifted by what the touched ones grew or shrank. Each text is filed under its remainder for every choice of
 two pieces, looks itself up under every possible shift, and is compared only with what it finds. No pair can be missed.
 Larger blocks are cut finer, which keeps chance meetings rare.
+
+That costs dozens of shuffled rows a text. Where a block fits a task, ``fingerprint`` rules pairs out for much less.
 """
 
 from collections.abc import Sequence
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from hustings.operators.joins import tiled_join
 
 MAX_EDITS = 2
+_FINGERPRINT_BITS = 64
 
 # How much the two touched pieces can each have grown, in the longer text of a pair.
 _GROWTHS = [
@@ -52,6 +55,23 @@ def close_texts(texts: DataFrame, block: Sequence[str], text: str, block_size: s
     return pairs.where(F.col("distance") > 0).distinct()
 
 
+def fingerprint(text: str) -> Column:
+    """The pairs of neighbouring characters at the start of a text, hashed to bits. More of them would set every bit."""
+
+    def add(bits: Column, place: Column) -> Column:
+        bit = F.pmod(F.hash(F.substring(text, place, 2)), _FINGERPRINT_BITS)
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+
+    places = F.sequence(F.lit(1), F.least(F.length(text), F.lit(_FINGERPRINT_BITS)))
+    return F.aggregate(places, F.lit(0).cast("long"), add)
+
+
+def may_be_close(a: Column, b: Column) -> Column:
+    """True for the fingerprints of all texts within two edits: an edit clears at most two bits and sets at most two."""
+    both = a.bitwiseAND(b)
+    return (F.bit_count(a.bitwiseXOR(both)) <= 2 * MAX_EDITS) & (F.bit_count(b.bitwiseXOR(both)) <= 2 * MAX_EDITS)
+
+
 def _remainder(first_growth: Column, second_growth: Column) -> Column:
     """A hash of the text without its ``first`` and ``second`` piece, had those grown by so many characters."""
     text, first, second = F.col("text"), F.col("first"), F.col("second")

@@ -13,7 +13,7 @@ from hustings.operators.similarity import close_texts
 from hustings.schemas import BIGINT, TEXT, struct
 from tests.brute_force import edit_distance, lowest_reachable
 from tests.builders import frame
-from tests.comparison import tuples
+from tests.comparison import shuffled_rows, tuples
 
 
 @pytest.mark.parametrize("block_size", [2, 50, 10**4, 10**9])
@@ -64,6 +64,41 @@ def test_the_pairs_of_one_large_group_are_spread_although_it_is_a_small_share_of
     assert max(loads) < sum(loads) / 4
 
 
+@pytest.mark.usefixtures("large_table_plans")
+@pytest.mark.parametrize("block_size", [2, 1000])
+def test_a_row_is_not_shuffled_more_often_in_a_larger_block(spark, block_size):
+    name = "concat(md5(string(id DIV 2)), id % 2)"
+    rows = spark.range(2000).selectExpr("id", f"id DIV {block_size} AS block", f"{name} AS name")
+    pairs = close_records(rows, ["block"], "name", "id")
+    assert 0 < shuffled_rows(pairs) <= 2 * 2000
+    assert tuples(pairs) == [(number, number + 1, 1) for number in range(0, 2000, 2)]
+
+
+@pytest.mark.usefixtures("large_table_plans")
+def test_small_large_and_repetitive_blocks_give_the_pairs_of_brute_force(spark):
+    draw = random.Random(0)
+    # Made-up names, misspelt at random.
+    texts = ["", "a", "ann lee", "ann lee", "zo\u00eb \U0001f5f3 quixley", f"{draw.getrandbits(264):x}"]
+    while len(texts) < 150:
+        text = draw.choice(texts)
+        place = draw.randint(0, len(text))
+        texts.append(text[:place] + draw.choice(["", "a", "w", "\U0001f5f3"]) + text[place + draw.randint(0, 1) :])
+    strangers = [f"{draw.getrandbits(96):x}" for _ in range(10_000)]
+    blocks = {"small": texts, "large": texts + strangers, "repetitive": texts + ["not yet known"] * 130, None: texts}
+    rows = [
+        {"id": f"{block} {number:05}", "block": block, "name": name}
+        for block, names in blocks.items()
+        for number, name in enumerate([*names, None, None])
+    ]
+
+    found = close_records(frame(spark, struct(id=TEXT, block=TEXT, name=TEXT), rows), ["block"], "name", "id")
+    by_text = sorted(range(len(texts)), key=texts.__getitem__)
+    distances = [(a, b, edit_distance(texts[a], texts[b])) for a, b in combinations(by_text, 2)]
+    expected = [(block, *pair) for block in blocks if block for pair in distances if pair[-1] <= 2]
+    expected += [("repetitive", a, b, 0) for a, b in combinations(range(150, 280), 2)]
+    assert tuples(found) == sorted((f"{block} {a:05}", f"{block} {b:05}", edits) for block, a, b, edits in expected)
+
+
 def test_a_bloom_filter_knows_all_its_keys_and_few_others(spark):
     keys = spark.range(120_000).select("id", F.concat(F.lit("v"), "id").alias("key"))
     bloom_filter = build_bloom_filter(keys.where("id < 20000"), "key")
